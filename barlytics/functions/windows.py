@@ -5,11 +5,10 @@ number of them share one shuffle and one sort.
 """
 
 import operator
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from functools import cached_property, reduce
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Rows per partial sum. Seven suits the usual window lengths of 7, 14, 21 and 50.
@@ -41,58 +40,31 @@ def later(column: str, rows: int = 1) -> Column:
     return F.lead(column, rows).over(by_date())
 
 
-def percent_change(new: Column, old: Column) -> Column:
-    """The unrounded change from `old` to `new` in percent; null if `old` is 0."""
-    return (F.try_divide(new, old) - 1) * 100
+def block_sums(columns: Iterable[str]) -> dict[str, Column]:
+    """The partial sums that must be added to a series before `trailing_sum` can read it."""
+    return {
+        _block_of(name): _total(earlier(name, back) for back in range(BLOCK_ROWS))
+        for name in columns
+    }
 
 
-@dataclass(frozen=True)
-class Rolling:
-    """Columns that are computed from trailing sums.
+def trailing_sum(column: str, rows: int) -> Column:
+    """The sum over the last `rows` rows; null unless all of them exist and have a value.
 
-    `terms` are the per-row values to be summed, and `outputs` read them through `trailing_sum`.
-
-    A sliding frame re-adds its whole window for every row. Adding up blocks of seven rows first,
-    and then every seventh block, is several times faster. Unlike a difference of running totals
+    A sliding frame adds up its whole window again for every row. Adding blocks of seven rows, and
+    then every seventh block, is several times faster. And unlike a difference of running totals,
     it lets no bad print disturb the windows that do not contain it.
     """
-
-    terms: Mapping[str, Column]
-    outputs: Mapping[str, Column]
-
-    def __or__(self, other: "Rolling") -> "Rolling":
-        """Both sets of columns, computed in the same passes."""
-        return Rolling({**self.terms, **other.terms}, {**self.outputs, **other.outputs})
-
-    def add_to(self, series: DataFrame) -> DataFrame:
-        """`series` with the output columns."""
-        return (
-            series.withColumns(dict(self.terms))
-            .withColumns(self._blocks)
-            .withColumns(dict(self.outputs))
-            .drop(*self.terms, *self._blocks)
-        )
-
-    @cached_property
-    def _blocks(self) -> dict[str, Column]:
-        return {
-            _block_of(term): _total(earlier(term, back) for back in range(BLOCK_ROWS))
-            for term in self.terms
-        }
-
-
-def trailing_sum(term: str, rows: int) -> Column:
-    """The sum of a `Rolling` term over the last `rows` rows; null unless all have a value."""
     if rows < 1:
         raise ValueError(f"A window needs at least one row, not {rows}.")
     in_blocks = rows - rows % BLOCK_ROWS
-    blocks = [earlier(_block_of(term), back) for back in range(0, in_blocks, BLOCK_ROWS)]
-    rest = [earlier(term, back) for back in range(in_blocks, rows)]
+    blocks = [earlier(_block_of(column), back) for back in range(0, in_blocks, BLOCK_ROWS)]
+    rest = [earlier(column, back) for back in range(in_blocks, rows)]
     return _total(blocks + rest)
 
 
-def _block_of(term: str) -> str:
-    return f"{term}_block"
+def _block_of(column: str) -> str:
+    return f"{column}_block"
 
 
 def _total(parts: Iterable[Column]) -> Column:

@@ -8,8 +8,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.formulas import BUY
 from barlytics.functions.rounding import mean_away
-from barlytics.operators.indicators import BUY
 from barlytics.operators.lookups import slice_prices
 from barlytics.operators.reports import latest_with_profile
 from barlytics.operators.series import latest_per_ticker

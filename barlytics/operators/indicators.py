@@ -1,115 +1,109 @@
 """Technical indicators over a series (see `barlytics.operators.series`).
 
-Three rules hold throughout: a rolling value is null until its window is full and while it holds a
-null, a zero divisor gives null, and a formula reads the rounded values of the indicators that it
-builds on.
+The formulas are in `barlytics.functions.formulas`.
 """
 
-from collections.abc import Sequence
-from functools import cache
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.functions.rounding import UNIT_PLACES, round_even, to_units, unscale_even
-from barlytics.functions.windows import (
-    Rolling,
-    by_date,
-    earlier,
-    percent_change,
-    so_far,
-    trailing_sum,
-    whole_series,
-)
+from barlytics.functions import formulas
+from barlytics.functions.windows import block_sums, by_date, earlier, trailing_sum, whole_series
 
 # The standard window lengths, in trading days.
 MA_WINDOWS = (7, 21, 50)
 VOLATILITY_WINDOW = 21
 RSI_PERIOD = 14
 
-# The momentum zones and their edges. A zone includes its upper edge and not its lower one.
-RSI_EDGES = (0, 30, 50, 70, 100)
-RSI_ZONES = ("Oversold", "Neutral-Low", "Neutral-High", "Overbought")
-OVERSOLD, OVERBOUGHT = RSI_ZONES[0], RSI_ZONES[-1]
+_PREVIOUS_CLOSE = "_previous_close"
 
-# The trend signals.
-BUY, SELL, HOLD, INSUFFICIENT_DATA = "Buy", "Sell", "Hold", "Insufficient Data"
+Columns = Mapping[str, Column]
 
 
 def daily_return(series: DataFrame) -> DataFrame:
     """Add `daily_return_pct`: the change in close from the previous row."""
-    change = percent_change(F.col("close"), earlier("close"))
-    return series.withColumn("daily_return_pct", round_even(change, 4))
+    return series.withColumn("daily_return_pct", formulas.daily_return())
 
 
 def volume_change(series: DataFrame) -> DataFrame:
     """Add `volume_change_pct`: the change in volume from the previous row."""
-    change = percent_change(F.col("volume"), earlier("volume"))
-    return series.withColumn("volume_change_pct", round_even(change, 2))
+    return series.withColumn("volume_change_pct", formulas.volume_change())
 
 
 def cumulative_return(series: DataFrame) -> DataFrame:
-    """Add `cumulative_return_pct`: the change from the first row's close, even if that is null."""
-    change = percent_change(F.col("close"), F.first("close").over(so_far()))
-    return series.withColumn("cumulative_return_pct", round_even(change, 4))
+    """Add `cumulative_return_pct`: the change in close from the first row."""
+    return series.withColumn("cumulative_return_pct", formulas.cumulative_return())
 
 
 def price_range(bars: DataFrame) -> DataFrame:
     """Add `price_range`, high minus low, and `price_range_pct`, its share of the close."""
-    spread = round_even(F.col("high") - F.col("low"), 4)
-    share = round_even(F.try_divide(spread, "close") * 100, 4)
-    return bars.withColumns({"price_range": spread, "price_range_pct": share})
+    return bars.withColumns(formulas.price_range())
 
 
 def moving_averages(series: DataFrame, windows: Sequence[int] = MA_WINDOWS) -> DataFrame:
     """Add `ma_<n>` for each window: the simple mean of the last n closes."""
-    return _moving_averages(windows).add_to(series)
+    means = {f"ma_{rows}": formulas.moving_average(trailing_sum, rows) for rows in windows}
+    return _add_rolling(series, formulas.average_terms(), means)
 
 
 def rolling_volatility(returns: DataFrame, window: int = VOLATILITY_WINDOW) -> DataFrame:
     """Add `volatility_<n>`: the sample standard deviation of the last n `daily_return_pct`."""
-    return _volatility(window).add_to(returns)
+    deviation = {f"volatility_{window}": formulas.volatility(trailing_sum, window)}
+    return _add_rolling(returns, formulas.volatility_terms(), deviation)
 
 
 def rsi(series: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
-    """Add `rsi_<n>`: relative strength from the plain sums of the last n rises and falls.
-
-    It is null, not 100, when the window holds no fall.
-    """
-    return _rsi(period).add_to(series)
+    """Add `rsi_<n>`: the relative strength over the last n changes in close."""
+    steps = series.withColumn(_PREVIOUS_CLOSE, earlier("close"))
+    strength = {f"rsi_{period}": formulas.relative_strength(trailing_sum, period)}
+    terms = formulas.strength_terms(_PREVIOUS_CLOSE)
+    return _add_rolling(steps, terms, strength).drop(_PREVIOUS_CLOSE)
 
 
 def above_ma(df: DataFrame, window: int = MA_WINDOWS[-1]) -> DataFrame:
     """Add `above_ma<n>`: 1 if the close is above `ma_<n>`, 0 if not, null without an average."""
-    above = F.col("close") > F.col(f"ma_{window}")
-    return df.withColumn(f"above_ma{window}", above.cast(schemas.FLAG))
+    return df.withColumn(f"above_ma{window}", formulas.is_above(f"ma_{window}"))
 
 
 def rsi_zone(
-    df: DataFrame, edges: Sequence[float] = RSI_EDGES, column: str = "rsi_14"
+    df: DataFrame, edges: Sequence[float] = formulas.RSI_EDGES, column: str = "rsi_14"
 ) -> DataFrame:
-    """Add `rsi_zone`. A strength of exactly 0 lies in no zone."""
-    strength = F.col(column)
-    zones = [
-        F.when((strength > low) & (strength <= high), name)
-        for name, (low, high) in zip(RSI_ZONES, pairwise(edges), strict=True)
-    ]
-    return df.withColumn("rsi_zone", F.coalesce(*zones))
+    """Add `rsi_zone`: Oversold, Neutral-Low, Neutral-High or Overbought."""
+    return df.withColumn("rsi_zone", formulas.momentum_zone(column, edges))
 
 
 def trend_signal(df: DataFrame, fast: str = "ma_7", slow: str = "ma_21") -> DataFrame:
-    """Add `signal` from the levels of two averages: Buy on every day that the fast one is higher."""
-    lead = F.col(fast) - F.col(slow)
-    signal = F.when(lead > 0, BUY).when(lead < 0, SELL).when(lead == 0, HOLD)
-    return df.withColumn("signal", signal.otherwise(INSUFFICIENT_DATA))
+    """Add `signal`: Buy, Sell or Hold as the fast average is above, below or at the slow one."""
+    return df.withColumn("signal", formulas.trend_signal(fast, slow))
 
 
 def enrich_bars(series: DataFrame) -> DataFrame:
-    """Add all thirteen standard indicators. Those that a query does not read are not computed."""
-    enriched = _add_trailing(_add_changes(series))
-    return enriched.select(*series.columns, *schemas.INDICATORS.names)
+    """Add all thirteen standard indicators, in three passes over the sorted rows.
+
+    Those that a query does not read are not computed.
+    """
+    steps = (_changes(), _terms(), _blocks(), _rolling(trailing_sum), _labels())
+    return reduce(DataFrame.withColumns, steps, series).select(_with_indicators(series))
+
+
+def latest_features(series: DataFrame) -> DataFrame:
+    """Each ticker's last fact row, as `enrich_bars` gives it, without enriching all history."""
+    numbered = series.withColumns({**_changes(), "_row": F.row_number().over(by_date())})
+    last_fact = F.max(F.when(has_return(), F.col("_row"))).over(whole_series())
+    aged = numbered.withColumns({**_terms(), "_age": last_fact - F.col("_row")})
+    own_values = [name for name in (*series.columns, *_changes()) if name != "ticker"]
+    latest = (
+        aged.where(F.col("_age").between(0, max(MA_WINDOWS) - 1))
+        .groupBy("ticker")
+        .agg(
+            *[F.max_by(name, "date").alias(name) for name in own_values],
+            *[value.alias(name) for name, value in _rolling(_sum_by_age).items()],
+        )
+    )
+    return latest.withColumns(_labels()).select(_with_indicators(series))
 
 
 def drop_warmup(enriched: DataFrame) -> DataFrame:
@@ -122,57 +116,61 @@ def has_return() -> Column:
     return F.col("daily_return_pct").isNotNull()
 
 
-def latest_features(series: DataFrame) -> DataFrame:
-    """Each ticker's last fact row with all indicators.
+def _add_rolling(series: DataFrame, terms: Columns, outputs: Columns) -> DataFrame:
+    blocks = block_sums(terms)
+    return reduce(DataFrame.withColumns, (terms, blocks, outputs), series).drop(*terms, *blocks)
 
-    The rolling windows are computed for only the rows which that one can see, not for all history.
-    """
-    numbered = _add_changes(series).withColumn("_row", F.row_number().over(by_date()))
-    last_fact = F.max(F.when(has_return(), F.col("_row"))).over(whole_series())
-    aged = numbered.withColumn("_age", last_fact - F.col("_row"))
-    in_sight = aged.where(F.col("_age").between(0, max(MA_WINDOWS) - 1))
-    latest = _add_trailing(in_sight).where(F.col("_age") == 0)
-    return latest.select(*series.columns, *schemas.INDICATORS.names)
 
+def _sum_by_age(term: str, rows: int) -> Column:
+    value = F.when(F.col("_age") < rows, F.col(term))
+    return F.when(F.count(value) == rows, F.sum(value))
 
-def _add_changes(series: DataFrame) -> DataFrame:
-    return cumulative_return(volume_change(daily_return(series)))
 
+def _with_indicators(series: DataFrame) -> list[str]:
+    return [*series.columns, *schemas.INDICATORS.names]
 
-def _add_trailing(changes: DataFrame) -> DataFrame:
-    return trend_signal(rsi_zone(above_ma(price_range(_standard_windows().add_to(changes)))))
+
+# The standard steps never vary, and building one takes hundreds of calls into the JVM.
 
 
 @cache
-def _standard_windows() -> Rolling:
-    return _moving_averages(MA_WINDOWS) | _volatility(VOLATILITY_WINDOW) | _rsi(RSI_PERIOD)
+def _changes() -> Columns:
+    return {
+        "daily_return_pct": formulas.daily_return(),
+        "volume_change_pct": formulas.volume_change(),
+        "cumulative_return_pct": formulas.cumulative_return(),
+        _PREVIOUS_CLOSE: earlier("close"),
+    }
 
 
-def _moving_averages(windows: Sequence[int]) -> Rolling:
-    means = {
-        f"ma_{rows}": unscale_even(trailing_sum("_close", rows) / rows, UNIT_PLACES)
-        for rows in windows
+@cache
+def _terms() -> Columns:
+    return {
+        **formulas.average_terms(),
+        **formulas.volatility_terms(),
+        **formulas.strength_terms(_PREVIOUS_CLOSE),
     }
-    return Rolling({"_close": to_units(F.col("close"))}, means)
 
 
-def _volatility(rows: int) -> Rolling:
-    units = to_units(F.col("daily_return_pct"))
-    spread = rows * trailing_sum("_square", rows) - trailing_sum("_return", rows) ** 2
-    deviation = F.sqrt(F.try_divide(F.abs(spread), F.lit(rows * (rows - 1))))
-    return Rolling(
-        {"_return": units, "_square": units * units},
-        {f"volatility_{rows}": unscale_even(deviation, UNIT_PLACES)},
-    )
+@cache
+def _blocks() -> Columns:
+    return block_sums(_terms())
 
 
-def _rsi(rows: int) -> Rolling:
-    close = to_units(F.col("close"))
-    change = close - to_units(earlier("close"))
-    falls = trailing_sum("_fall", rows)
-    rises = falls + (F.col("_close") - earlier("_close", rows))
-    strength = 100 - F.try_divide(F.lit(100), 1 + F.try_divide(rises, falls))
-    return Rolling(
-        {"_close": close, "_fall": (F.abs(change) - change) / 2},
-        {f"rsi_{rows}": round_even(strength, 2)},
-    )
+@cache
+def _rolling(total: formulas.Summation) -> Columns:
+    return {
+        **{f"ma_{rows}": formulas.moving_average(total, rows) for rows in MA_WINDOWS},
+        "volatility_21": formulas.volatility(total, VOLATILITY_WINDOW),
+        "rsi_14": formulas.relative_strength(total, RSI_PERIOD),
+    }
+
+
+@cache
+def _labels() -> Columns:
+    return {
+        **formulas.price_range(),
+        "above_ma50": formulas.is_above("ma_50"),
+        "rsi_zone": formulas.momentum_zone("rsi_14"),
+        "signal": formulas.trend_signal("ma_7", "ma_21"),
+    }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlytics import schemas
-from barlytics.functions.dates import calendar_day, wall_clock
+from barlytics.functions.dates import wall_clock
 from barlytics.functions.parsing import nan_to_null, parse_date
 from barlytics.functions.rounding import round_even
 from barlytics.operators.scaling import broadcast_if_small
@@ -129,11 +129,12 @@ def extract_window(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Each tracked ticker's newest extract at `run_ts`, cut to the days before `as_of`."""
-    first, last = as_of - timedelta(days=lookback_days), as_of - timedelta(days=1)
+    first_day = as_of - timedelta(days=lookback_days)
+    # Valid date texts sort like their dates, and a filter on the text reaches the Parquet scan.
+    in_window = (F.col("date") >= first_day.isoformat()) & (F.col("date") < as_of.isoformat())
     fetched = quotes.where(F.col("extracted_at") <= wall_clock(run_ts))
-    dated = to_trade_date(newest_extracts(fetched, universe))
-    in_window = dated.where(F.col("date").between(calendar_day(first), calendar_day(last)))
-    return drop_repeats(in_window).select(*quotes.columns)
+    dated = to_trade_date(drop_repeats(newest_extracts(fetched, universe).where(in_window)))
+    return dated.where(F.col("date").isNotNull()).select(*quotes.columns)
 
 
 def extract_bars(

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.functions.dates import month_label, month_start
+from barlytics.functions.formulas import BUY, SELL, percent_change
 from barlytics.functions.rounding import round_even
-from barlytics.functions.windows import earlier, later, percent_change
+from barlytics.functions.windows import earlier, later
 from barlytics.operators.dimensions import attach_profile
-from barlytics.operators.indicators import BUY, SELL
 from barlytics.operators.scaling import broadcast_if_small
 from barlytics.operators.series import MIN_RETURNS, usable_returns
 from barlytics.session import materialized

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.functions.dates import calendar_day
+from barlytics.functions.formulas import BUY
 from barlytics.functions.windows import later
 from barlytics.operators.clustering import cluster_label, standardized
-from barlytics.operators.indicators import BUY, VOLATILITY_WINDOW, enrich_bars
+from barlytics.operators.indicators import VOLATILITY_WINDOW, enrich_bars
 from barlytics.operators.series import MIN_RETURNS, usable_returns
 from barlytics.session import checkpointed, materialized
 

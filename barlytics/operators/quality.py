@@ -39,8 +39,8 @@ def nulls_in(column: str) -> Column:
 
 
 def repeats_of(key: Sequence[str]) -> Column:
-    """Aggregate: the number of rows beyond the first of each key."""
-    return F.count("*") - F.count_distinct(F.struct(*key))
+    """Aggregate: the rows beyond the first of each key. A key with a null repeats no other."""
+    return F.call_function("count", *key) - F.count_distinct(*key)
 
 
 def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.functions.dates import month_label, month_start
+from barlytics.functions.formulas import BUY, SELL
 from barlytics.functions.rounding import (
     mean_away,
     mean_even,
@@ -22,7 +23,6 @@ from barlytics.functions.rounding import (
 )
 from barlytics.functions.windows import by_date, earlier, later
 from barlytics.operators.dimensions import attach_profile
-from barlytics.operators.indicators import BUY, SELL
 from barlytics.operators.scaling import sorted_report, with_place
 from barlytics.operators.series import latest_per_ticker
 

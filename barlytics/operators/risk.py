@@ -4,9 +4,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlytics.functions.formulas import percent_change
 from barlytics.functions.kernels import clip_outliers
 from barlytics.functions.rounding import to_units
-from barlytics.functions.windows import percent_change, so_far, whole_series
+from barlytics.functions.windows import so_far, whole_series
 
 
 def max_drawdown(series: DataFrame) -> DataFrame:

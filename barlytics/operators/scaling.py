@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from barlytics import schemas
@@ -23,13 +23,13 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     Spark learns the size of an aggregate only after it has shuffled the other side too. Beyond the
     limit the join shuffles, and adaptive execution splits its hot keys.
     """
-    stored = checkpointed(df)
     row_bytes = F.lit(BYTES_PER_FIELD * len(df.columns))
     for field in df.schema:
         if field.dataType == schemas.TEXT:
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= limit_bytes else stored
+    size = Observation()
+    stored = checkpointed(df.observe(size, F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")))
+    return F.broadcast(stored) if size.get["bytes"] <= limit_bytes else stored
 
 
 def hot_key_filter(df: DataFrame, key: str) -> Column | None:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlytics.functions.windows import earlier, percent_change
+from barlytics.functions.formulas import percent_change
+from barlytics.functions.windows import earlier
 from barlytics.operators.scaling import hot_key_filter
 from barlytics.schemas import BAR_KEY
 
@@ -21,11 +22,11 @@ MIN_RETURNS = 50
 
 
 def keep_newest(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The row with the greatest `version` for each key.
+    """The row with the greatest `version` for each key; any one of them if no column is named.
 
     Each task sends on only its own best row per key, so a key may have any number of copies.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in version])
+    newest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in version or key])
     numbered = df.withColumn("_age", F.row_number().over(newest_first))
     return numbered.where(F.col("_age") == 1).drop("_age")
 
@@ -55,9 +56,7 @@ def daily_series(
 
 def latest_per_ticker(series: DataFrame) -> DataFrame:
     """Each ticker's row at its own last date, however old that is."""
-    others = [name for name in series.columns if name != "ticker"]
-    latest = series.groupBy("ticker").agg(*[F.max_by(name, "date").alias(name) for name in others])
-    return latest.select(*series.columns)
+    return keep_newest(series, ["ticker"], ["date"])
 
 
 def with_usable_return(series: DataFrame) -> DataFrame:

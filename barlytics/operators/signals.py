@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.windows import earlier, later, percent_change, so_far
+from barlytics.functions.formulas import BUY, OVERBOUGHT, OVERSOLD, SELL, percent_change
+from barlytics.functions.windows import earlier, later, so_far
 from barlytics.operators import indicators
 from barlytics.operators.dimensions import attach_profile
-from barlytics.operators.indicators import BUY, OVERBOUGHT, OVERSOLD, SELL
 from barlytics.operators.series import with_usable_return
 
 

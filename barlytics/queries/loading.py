@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
+from barlytics.functions.formulas import BUY, OVERBOUGHT
 from barlytics.operators import dimensions, lookups
-from barlytics.operators.indicators import BUY, OVERBOUGHT
 from barlytics.plans.load import reload_metadata, run_load
 from barlytics.plans.refresh import refresh_days, try_refresh
 from barlytics.plans.transform import run_transform

@@ -1,26 +1,74 @@
 """Every query that is also stated in SQL gives that statement's columns, types, rows and order."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from barlytics.errors import DataFault
 from barlytics.queries.catalog import all_queries, has_sql, sql_for
+from tests.odd_tables import write_odd_tables, write_tables
 from tests.support import assert_same_rows, in_order, run_sql, tuples
 
-QUERIES = {name: query for name, query in all_queries().items() if has_sql(name)}
+QUERIES = all_queries()
 
 # These add up unrounded doubles, so their last bits depend on the order of summation.
 UNROUNDED_SUMS = {"volume_spike_moves", "market_index", "cross_market_correlation"}
 
+# These run a job for which an empty input is fatal.
+NEED_ROWS = {
+    "extract_bars",
+    "transform_bars",
+    "transform_bar_files",
+    "load_prices",
+    "metadata_listing",
+    "join_metadata",
+    "append_audit",
+    "publish_reports",
+    "publish_dashboard",
+}
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def kind(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def tables(kind, data_dir, tmp_path_factory):
+    if kind == "sample":
+        return data_dir
+    write = write_odd_tables if kind == "odd" else write_tables
+    return write(tmp_path_factory.mktemp(kind))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, kind, tables):
+    """The selected queries, run side by side: on small tables each leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["kind"] == kind]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda n: QUERIES[n](spark, tables).toArrow(), name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
-def assert_matches_sql(spark, data_dir, name):
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(results, kind, tables, name):
+    if kind == "empty" and name in NEED_ROWS:
+        with pytest.raises(DataFault):
+            results[name].result()
+    elif has_sql(name):
+        assert_matches_sql(results[name].result(), tables, name)
+    elif kind == "sample":
+        assert results[name].result().num_rows > 0
+    else:
+        assert results[name].exception() is None
+
+
+def assert_matches_sql(found, tables, name):
     sql = sql_for(name)
-    found, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(tables, sql)
     assert found.column_names == expected.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     arrange = list if sql.splitlines()[-1].startswith("ORDER BY") else in_order
     tolerance = 1e-10 if name in UNROUNDED_SUMS else 0
     assert_same_rows(arrange(tuples(found)), arrange(tuples(expected)), tolerance)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(spark, data_dir, name)
