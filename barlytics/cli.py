@@ -200,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
 
     now = datetime.now().replace(microsecond=0)
     for job in (extract, transform, load, refresh):
-        job.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="default: now")
+        job.add_argument(
+            "--run-time", type=datetime.fromisoformat, default=now, help="default: now"
+        )
     for job in (extract, refresh):
         job.add_argument("--as-of", type=date.fromisoformat, help="first day left out of the bars")
         job.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)

@@ -3,8 +3,8 @@
 Three rules hold throughout: a rolling value is null until its window is full and while it holds a
 null, a zero divisor gives null, and a formula reads the rounded values of those it builds on.
 
-A rolling indicator comes in two parts: the *terms* that are summed, one value per row, and a formula
-of their sums. How to sum is an argument, so one formula serves every row or only the last.
+A rolling indicator comes in two parts: the *terms* that are summed, one value per row, and a
+formula of their sums. How to sum is an argument, so one formula serves every row or only the last.
 """
 
 from collections.abc import Callable, Sequence

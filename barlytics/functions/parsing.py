@@ -62,19 +62,19 @@ def nan_to_null(number: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The comma-separated fields of one CSV line, or null if a quote is left open.
+    """The fields of one CSV line, still in their quotes; null if a quote is left open.
 
     Double quotes may enclose a whole field, with inner quotes doubled. Any other quote is plain
     text. `from_csv` cannot stand in: it needs the field count beforehand, and repairs open quotes.
     """
     terminated = F.concat(line, F.lit(","))
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z"), F.transform(quoted_fields, _unquote)
-    )
+    well_formed = terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z")
+    fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, fields)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text of a CSV field."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    enclosed = field.rlike(rf'\A{_OPENED}"\z')
+    enclosed = field.startswith('"') & field.rlike(rf'\A{_OPENED}"\z')
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

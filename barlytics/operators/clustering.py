@@ -38,7 +38,7 @@ def standardized(df: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 
 def cluster_label(df: DataFrame, axes: Sequence[Column], k: int, seed: int = 0) -> Column:
-    """Fit up to `k` clusters to standardised `axes`, numbered in ascending order of the last axis."""
+    """Fit up to `k` clusters to standardised `axes`, numbered upwards along the last axis."""
     centres, radius = np.zeros((1, len(axes))), 1.0
     while True:
         cells = _grid_cells(df, axes, centres, radius)

@@ -42,7 +42,7 @@ def conform_fact(features: DataFrame, run_ts: datetime) -> DataFrame:
     if complete.schema["above_ma50"].dataType == schemas.TEXT:
         # Tools without a nullable integer write the flag as '1.0'.
         complete = complete.withColumn("above_ma50", parse_count(F.col("above_ma50")))
-    return complete.select(*[F.col(field.name).try_cast(field.dataType) for field in schemas.PRICES])
+    return complete.select([F.col(field.name).try_cast(field.dataType) for field in schemas.PRICES])
 
 
 def build_metadata(prices: DataFrame, universe: DataFrame, run_ts: datetime) -> DataFrame:

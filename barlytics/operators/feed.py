@@ -14,28 +14,27 @@ from barlytics.operators.series import daily_series, keep_newest
 SKETCH_PRECISION = 14
 
 
+def exchange_sessions(bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """Each exchange's trading days, numbered: the dates on which any of its tickers has a bar."""
+    in_order = Window.partitionBy("exchange").orderBy("date")
+    days = _on_exchange(bars, universe).select("exchange", "date").distinct()
+    return days.withColumns(
+        {
+            "session": F.row_number().over(in_order).cast(schemas.COUNT),
+            "session_before": F.lag("date").over(in_order),
+            "session_after": F.lead("date").over(in_order),
+        }
+    )
+
+
 def missing_sessions(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """The runs of sessions that a ticker lacks, and that silently stretch its indicator windows.
 
-    An exchange's sessions are the days on which any of its tickers has a bar. They are numbered,
-    so a gap is a jump between two of a ticker's rows and no ticker-by-day grid is ever built.
+    A gap is a jump in the session number between two rows, so no ticker-by-day grid is built.
     """
-    listed = universe.select("ticker", "exchange").dropna()
-    in_order = Window.partitionBy("exchange").orderBy("date")
-    calendar = (
-        bars.join(listed, "ticker")
-        .select("exchange", "date")
-        .distinct()
-        .withColumns(
-            {
-                "session": F.row_number().over(in_order).cast(schemas.COUNT),
-                "session_before": F.lag("date").over(in_order),
-                "session_after": F.lead("date").over(in_order),
-            }
-        )
-    )
-    days = daily_series(bars.select(*schemas.BAR_KEY), version=()).join(listed, "ticker")
-    gaps = days.join(broadcast_if_small(calendar), ["exchange", "date"]).select(
+    calendar = broadcast_if_small(exchange_sessions(bars, universe))
+    days = _on_exchange(daily_series(bars.select(*schemas.BAR_KEY), version=()), universe)
+    gaps = days.join(calendar, ["exchange", "date"]).select(
         "ticker",
         "exchange",
         earlier("session_after").alias("gap_start"),
@@ -45,6 +44,17 @@ def missing_sessions(bars: DataFrame, universe: DataFrame) -> DataFrame:
     return gaps.where(F.col("sessions_missed") > 0)
 
 
+def stale_tickers(bars: DataFrame, universe: DataFrame) -> DataFrame:
+    """The tickers whose bars stop before their exchange's do, so that "latest" values are old."""
+    to_come = F.max("session").over(Window.partitionBy("exchange")) - F.col("session")
+    lags = exchange_sessions(bars, universe).select(
+        "exchange", F.col("date").alias("last_date"), to_come.alias("sessions_behind")
+    )
+    ends = _on_exchange(bars.groupBy("ticker").agg(F.max("date").alias("last_date")), universe)
+    stale = ends.join(lags.where(F.col("sessions_behind") > 0), ["exchange", "last_date"])
+    return stale.select("ticker", "exchange", "last_date", "sessions_behind")
+
+
 def restated_closes(quotes: DataFrame) -> DataFrame:
     """Every version of a close that differs from the version in the extract before it."""
     closes = dated_quotes(quotes).select(*schemas.BAR_KEY, "extracted_at", "date_text", "close")
@@ -82,6 +92,10 @@ def approx_feed_coverage(quotes: DataFrame) -> DataFrame:
     )
 
 
+def _on_exchange(rows: DataFrame, universe: DataFrame) -> DataFrame:
+    return rows.join(universe.select("ticker", "exchange").dropna(), "ticker")
+
+
 def _changed_versions(versions: DataFrame) -> DataFrame:
     """The versions whose close differs from that of their `previous` one.
 

@@ -47,16 +47,15 @@ def market_index(series: DataFrame, profiles: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     growth = F.product(1 + F.col("market_return_pct") / 100).over(to_date)
-    return _market_returns(_country_returns(series, profiles)).withColumn("index_level", growth * 100)
+    markets = _market_returns(_country_returns(series, profiles))
+    return markets.withColumn("index_level", growth * 100)
 
 
 def cross_market_correlation(series: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each two markets, the correlation of their returns on the days that both trade."""
     markets = _market_returns(_country_returns(series, profiles))
     a, b = (
-        markets.select(
-            "date", F.col("country").alias(f"country_{side}"), F.col("market_return_pct").alias(side)
-        )
+        markets.select("date", "country", "market_return_pct").toDF("date", f"country_{side}", side)
         for side in ("a", "b")
     )
     correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
@@ -93,10 +92,11 @@ def month_end_rankings(series: DataFrame, profiles: DataFrame, top: int = 10) ->
     ends = days.withColumn("_ends", ~F.col("month").eqNullSafe(later("month"))).where("_ends")
     follows_directly = F.add_months(earlier("month"), 1) == F.col("month")
     change = round_even(percent_change(F.col("close"), earlier("close")), 4)
-    returns = ends.withColumn("return_pct", F.when(follows_directly, change))
+    changes = ends.withColumn("return_pct", F.when(follows_directly, change))
+    returns = attach_profile(changes.dropna(subset="return_pct"), profiles)
     # Spark applies the limit on `place` before the shuffle too, so no task gets a whole market.
     place = F.rank().over(Window.partitionBy("country", "month").orderBy(F.desc("return_pct")))
-    placed = attach_profile(returns.dropna(subset="return_pct"), profiles).withColumn("place", place)
+    placed = returns.withColumn("place", place)
     return placed.where(F.col("place") <= top).select(
         "country",
         month_label("month").alias("month"),

@@ -115,10 +115,8 @@ def _fit_logistic(training: DataFrame, label: str, predictors: list[Column]) ->
 def _fit_linear(training: DataFrame, target: Column, predictors: list[Column]) -> Column:
     """The least-squares fit, solved from one pass of means and covariances; null if not unique."""
     variables = [*predictors, target]
-    moments = training.agg(
-        F.array(*[F.avg(variable) for variable in variables]),
-        F.array(*[F.array(*[F.covar_pop(p, variable) for variable in variables]) for p in predictors]),
-    ).first()
+    matrix = [F.array(*[F.covar_pop(x, y) for y in variables]) for x in predictors]
+    moments = training.agg(F.array(*map(F.avg, variables)), F.array(*matrix)).first()
     means, covariances = (np.array(values, dtype=float) for values in moments)
     among_predictors, with_target = covariances[:, :-1], covariances[:, -1]
     variances = np.diag(among_predictors)
@@ -131,7 +129,7 @@ def _fit_linear(training: DataFrame, target: Column, predictors: list[Column]) -
 
 
 def _linear(intercept: float, slopes: np.ndarray, predictors: list[Column]) -> Column:
-    terms = (predictor * slope for predictor, slope in zip(predictors, slopes.tolist(), strict=True))
+    terms = (x * slope for x, slope in zip(predictors, slopes.tolist(), strict=True))
     return sum(terms, F.lit(float(intercept)))
 
 

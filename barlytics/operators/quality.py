@@ -1,8 +1,10 @@
 """Data-quality checks and profiles. They report on rows and never remove one."""
 
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,6 +164,22 @@ def nonpositive_close(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("close") <= 0).groupBy("ticker").agg(F.count("*").alias("bad_rows"))
 
 
+def inconsistent_bars(bars: DataFrame) -> DataFrame:
+    """The bars that contradict themselves: one row for each `rule` that a bar breaks."""
+    low, high = F.col("low"), F.col("high")
+    rules = {
+        "high_below_low": high < low,
+        "open_outside_range": ~F.col("open").between(low, high),
+        "close_outside_range": ~F.col("close").between(low, high),
+        "negative_volume": F.col("volume") < 0,
+        "range_without_volume": (F.col("volume") == 0) & (high > low),
+    }
+    broken = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in rules.items()]))
+    return bars.where(reduce(operator.or_, rules.values())).select(
+        *schemas.BAR_KEY, F.explode(broken).alias("rule"), *schemas.PRICE_COLUMNS, "volume"
+    )
+
+
 def null_profile(
     df: DataFrame,
     columns: Sequence[str] | None = None,
@@ -179,7 +197,8 @@ def null_profile(
         for name in columns or df.columns
         if name not in by
     ]
-    return df.groupBy(*by).agg(F.array(*profiles).alias("profiles")).select(*by, F.inline("profiles"))
+    grouped = df.groupBy(*by).agg(F.array(*profiles).alias("profiles"))
+    return grouped.select(*by, F.inline("profiles"))
 
 
 def duplicate_keys(bars: DataFrame, key: Sequence[str] = schemas.BAR_KEY) -> DataFrame:

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.functions.formulas import BUY, OVERBOUGHT, OVERSOLD, SELL, percent_change
+from barlytics.functions.formulas import (
+    BUY,
+    INSUFFICIENT_DATA,
+    OVERBOUGHT,
+    OVERSOLD,
+    SELL,
+    percent_change,
+)
 from barlytics.functions.windows import earlier, later, so_far
 from barlytics.operators import indicators
 from barlytics.operators.dimensions import attach_profile
@@ -28,6 +35,28 @@ def crossover_outcomes(series: DataFrame, horizons: Sequence[int] = (7, 21)) ->
     return crosses.select("ticker", "date", kind.alias("kind"), "close", *outcomes)
 
 
+def signal_backtest(series: DataFrame) -> DataFrame:
+    """Per ticker: the return from holding it only after a Buy signal, and from always holding it.
+
+    A signal is known at the close, so it earns the next day's return. Both returns cover the same
+    days, those with a usable return that follow a decided signal, and leave out trading costs.
+    """
+    signals = indicators.trend_signal(indicators.moving_averages(with_usable_return(series)))
+    days = signals.withColumn("_standing", earlier("signal")).dropna(subset="return_pct")
+    invested = F.col("_standing") == BUY
+    growth = 1 + F.col("return_pct") / 100
+    return (
+        days.where(F.col("_standing") != INSUFFICIENT_DATA)
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(invested).alias("days_invested"),
+            (100 * F.product(F.when(invested, growth).otherwise(1)) - 100).alias("on_signal_pct"),
+            (100 * F.product(growth) - 100).alias("buy_and_hold_pct"),
+        )
+    )
+
+
 def rsi_episodes(series: DataFrame) -> DataFrame:
     """The unbroken runs of days that a ticker spent overbought, or oversold."""
     zone = F.col("rsi_zone")
@@ -35,8 +64,8 @@ def rsi_episodes(series: DataFrame) -> DataFrame:
         {"_starts": ~zone.eqNullSafe(earlier("rsi_zone")), "_last": later("date").isNull()}
     )
     start_date = F.max(F.when(F.col("_starts"), F.col("date"))).over(so_far())
-    extreme_days = marked.where(zone.isin(OVERSOLD, OVERBOUGHT)).withColumn("start_date", start_date)
-    episodes = extreme_days.groupBy("ticker", "start_date", "rsi_zone").agg(
+    days = marked.where(zone.isin(OVERSOLD, OVERBOUGHT)).withColumn("start_date", start_date)
+    episodes = days.groupBy("ticker", "start_date", "rsi_zone").agg(
         F.max("date").alias("end_date"),
         F.count("*").alias("days"),
         F.when(zone == OVERSOLD, F.min("rsi_14")).otherwise(F.max("rsi_14")).alias("extreme_rsi"),

@@ -66,7 +66,7 @@ def similar_ticker_pairs(
 
     Random hyperplanes (Charikar, 2002) hash the tickers into buckets, once for each of several
     bands. A pair right on the threshold shares no bucket with probability `miss_rate`, and a closer
-    pair is missed more rarely still. Buckets multiply with the tickers, so the work is subquadratic.
+    pair is missed more rarely still. More tickers get more buckets, so the work is subquadratic.
     """
     vectors = materialized(return_vectors(series, comparison), "return-vectors")
     width, threshold = comparison.width, comparison.threshold
@@ -74,7 +74,8 @@ def similar_ticker_pairs(
 
     @F.pandas_udf("array<bigint>")
     def bucket_keys(days: pd.Series, returns: pd.Series) -> pd.Series:
-        return pd.Series(list(hyperplane_keys(unit_vectors(days, returns, width), bands, bits, seed)))
+        keys = hyperplane_keys(unit_vectors(days, returns, width), bands, bits, seed)
+        return pd.Series(list(keys))
 
     def new_pairs(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("ticker")

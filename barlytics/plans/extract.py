@@ -44,7 +44,8 @@ def run_extract(
         write_by_ticker(bars, f"{output}/{BY_TICKER}")
         write_sorted_csv(bars, f"{output}/{COMBINED}")
     write_csv(status.orderBy("ticker"), f"{output}/{STATUS}")
-    return ExtractResult(scan_csv(quotes.sparkSession, f"{output}/{COMBINED}", schemas.BARS), status)
+    saved = scan_csv(quotes.sparkSession, f"{output}/{COMBINED}", schemas.BARS)
+    return ExtractResult(saved, status)
 
 
 def gate_extraction(status: DataFrame) -> None:

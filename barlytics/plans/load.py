@@ -4,6 +4,7 @@ A load writes both tables where no reader looks, checks what it wrote, and only
 Checking the written Parquet means that the input is computed, or parsed, just once.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -51,14 +52,13 @@ def stage_load(
     run.rows_loaded, run.notes = rows, f"Replaced both tables with {tickers} tickers."
 
 
-def reload_metadata(
-    table: VersionedTable, prices: DataFrame, universe: DataFrame, run_ts: datetime
-) -> None:
-    """Rebuild a stand-alone metadata table, which is created if absent and never added to."""
-    table.replace(
-        build_metadata(prices, universe, run_ts),
-        approve=lambda rows: quality.enforce(quality.run_checks(rows, [quality.unique_tickers()])),
-    )
+def reload_table(rows: DataFrame, table: VersionedTable, constraints: Sequence[Check]) -> None:
+    """Replace the whole content of a single table, creating it if absent, unless a rule breaks."""
+
+    def check(written: DataFrame) -> None:
+        quality.enforce(quality.run_checks(written, constraints))
+
+    table.replace(rows, approve=check)
 
 
 def reconcile_counts(bars: DataFrame, location: str) -> DataFrame:

@@ -9,7 +9,7 @@ from barlytics.operators.ingest import QUOTE_VERSION, dated_quotes
 from barlytics.operators.scaling import broadcast_if_small
 from barlytics.operators.series import daily_series, keep_newest
 from barlytics.schemas import BAR_KEY
-from barlytics.sources.versioned import DEFAULT_BUCKETS, VersionedTable, hash_buckets
+from barlytics.sources.versioned import DEFAULT_BUCKETS, VersionedTable, hash_buckets, years_of
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
@@ -18,12 +18,12 @@ WATCHED_FEATURES = ("close", "daily_return_pct", "ma_7", "ma_21", "cumulative_re
 
 
 class BarHistory:
-    """The newest version of every bar, partitioned by year so that a merge skips the distant past."""
+    """The newest version of every bar, partitioned by year so that merges skip the far past."""
 
     _SCHEMA = schemas.schema(schemas.BAR_HISTORY, action=schemas.TEXT, merge_no=schemas.COUNT)
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = VersionedTable(spark, location, self._SCHEMA, "year(date)")
+        self.table = VersionedTable(spark, location, self._SCHEMA, years_of("date"))
 
     def rebuild(self, bars: DataFrame) -> None:
         """Start the history afresh from raw bars."""

@@ -45,7 +45,7 @@ def refresh_tables(
     with audited_run(warehouse, run_ts, EXTRACT) as run:
         extracted = extract_bars(quotes, universe, as_of, run_ts, lookback_days)
         # One partitioning by ticker serves the checks, the windows and the table's layout.
-        with cached(extracted.repartitionByRange("ticker")) as bars:
+        with cached(extracted.repartition("ticker")) as bars:
             gate_extraction(extraction_status(universe, bars))
 
             run.phase = TRANSFORM

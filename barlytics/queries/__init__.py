@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes `(spark, data_dir)`, a folder of input tables, and gives a DataFrame.
+"""Ready-made queries: functions from a session and a folder of input tables to a DataFrame.
 
 They wire the operators and jobs to the inputs with the standard parameters. Jobs write below
 `spark.checkpoint.dir`, to a new folder on every call. The `sql` folder states most results a second

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlytics.operators import markets, models, risk, signals, similarity, smoothing
+from barlytics.operators import markets, models, periods, risk, signals, similarity, smoothing
 from barlytics.operators.ingest import LOOKBACK_DAYS
 from barlytics.queries.common import AS_OF, facts, returns, series, universe
 
@@ -19,6 +19,11 @@ def crossover_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.crossover_outcomes(series(spark, data_dir))
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following the Buy signal would have earned on each ticker, against just holding it."""
+    return signals.signal_backtest(series(spark, data_dir))
+
+
 def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each ticker stayed overbought or oversold."""
     return signals.rsi_episodes(series(spark, data_dir))
@@ -34,6 +39,16 @@ def smoothed_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return smoothing.smoothed_indicators(series(spark, data_dir))
 
 
+def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's open, high, low, close and volume per month."""
+    return periods.monthly_bars(series(spark, data_dir))
+
+
+def dividend_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's dividends over its last year, as a percentage of its last close."""
+    return periods.dividend_yield(series(spark, data_dir))
+
+
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market and day: how many tickers rose, fell, stood above their average or were on Buy."""
     return markets.market_breadth(facts(spark, data_dir), universe(spark, data_dir))
@@ -75,13 +90,14 @@ def outlier_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_ticker_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of tickers, from all markets, whose returns over the last year move almost alike."""
+    """The pairs of tickers, from all markets, whose returns moved almost alike in the last year."""
     return similarity.similar_ticker_pairs(series(spark, data_dir), LAST_YEAR)
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers of an exchange and sector that move together, which is concentrated risk."""
-    return similarity.comovement_groups(series(spark, data_dir), universe(spark, data_dir), LAST_YEAR)
+    tracked = universe(spark, data_dir)
+    return similarity.comovement_groups(series(spark, data_dir), tracked, LAST_YEAR)
 
 
 def risk_return_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,5 +111,5 @@ def next_day_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's volatility, forecast from today's volatility and range, for a held-out period."""
+    """Next month's volatility, forecast from today's and the price range, for a held-out period."""
     return models.volatility_forecast(series(spark, data_dir), MODEL_CUTOFF)

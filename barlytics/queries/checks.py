@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlytics.operators import audit, feed, quality
 from barlytics.plans import load
-from barlytics.queries.common import facts, returns
+from barlytics.queries.common import facts, returns, series
 from barlytics.session import scratch_folder
 from barlytics.sources.inputs import Inputs
 
@@ -26,6 +26,11 @@ def nonpositive_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.nonpositive_close(Inputs(spark, data_dir).bars())
 
 
+def inconsistent_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current bars that contradict themselves, such as a close outside the day's range."""
+    return quality.inconsistent_bars(series(spark, data_dir))
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in each column of the archive, flagged above five percent."""
     return quality.null_profile(Inputs(spark, data_dir).bars())
@@ -67,6 +72,12 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.missing_sessions(inputs.bars(), inputs.universe())
 
 
+def stale_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked tickers whose last bar lags their exchange, and by how many sessions."""
+    inputs = Inputs(spark, data_dir)
+    return feed.stale_tickers(inputs.bars(), inputs.universe())
+
+
 def restated_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the vendor rewrote closes from one extract to the next."""
     return feed.restated_closes(Inputs(spark, data_dir).quotes())

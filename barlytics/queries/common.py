@@ -43,7 +43,8 @@ def latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's stamped features, laid out in ranges of tickers as a stored table wants."""
-    return build_features(daily_series(Inputs(spark, data_dir).bars(), in_ticker_order=True), RUN_TS)
+    in_ranges = daily_series(Inputs(spark, data_dir).bars(), in_ticker_order=True)
+    return build_features(in_ranges, RUN_TS)
 
 
 def extracted(spark: SparkSession, data_dir: str) -> DataFrame:

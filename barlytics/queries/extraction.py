@@ -108,7 +108,7 @@ def replace_ticker_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all quotes into the stored bar history, so that new days come in and corrections win."""
+    """Merge all quotes into the stored bar history: new days are added and corrections win."""
     inputs = Inputs(spark, data_dir)
     history = BarHistory(spark, scratch_folder(spark, "history"))
     history.rebuild(inputs.bars())

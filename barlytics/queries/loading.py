@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.functions.formulas import BUY, OVERBOUGHT
-from barlytics.operators import dimensions, lookups
-from barlytics.plans.load import reload_metadata, run_load
+from barlytics.operators import dimensions, lookups, quality
+from barlytics.plans.load import reload_table, run_load
 from barlytics.plans.refresh import refresh_days, try_refresh
 from barlytics.plans.transform import run_transform
 from barlytics.queries.common import (
@@ -53,7 +53,8 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-ticker dimension from the archive's fact rows, store it and read it back."""
     table = VersionedTable(spark, scratch_folder(spark, METADATA), schemas.METADATA)
-    reload_metadata(table, returns(spark, data_dir), universe(spark, data_dir), RUN_TS)
+    rows = dimensions.build_metadata(returns(spark, data_dir), universe(spark, data_dir), RUN_TS)
+    reload_table(rows, table, [quality.unique_tickers()])
     return table.read()
 
 
@@ -86,12 +87,12 @@ def slice_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, scratch_folder(spark, "prices"), schemas.PRICES)
     table.replace(conform_fact(spark, data_dir))
     prices, profiles = table.read(), universe(spark, data_dir)
-    columns = (*schemas.BAR_KEY, "close", "daily_return_pct", "ma_50", "rsi_14", "rsi_zone", "signal")
     answers = [
-        lookups.slice_prices(prices, profiles, **filters).select(F.lit(name).alias("lookup"), *columns)
+        lookups.slice_prices(prices, profiles, **filters).withColumn("lookup", F.lit(name))
         for name, filters in LOOKUPS.items()
     ]
-    return reduce(DataFrame.unionByName, answers)
+    values = ("close", "daily_return_pct", "ma_50", "rsi_14", "rsi_zone", "signal")
+    return reduce(DataFrame.unionByName, answers).select("lookup", *schemas.BAR_KEY, *values)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class _Killed(BaseException):
-    """Like the end of the process, it passes every handler, so the run records and tidies nothing."""
+    """Like the end of the process, it passes every handler, so the run records nothing."""
 
 
 class _DyingWarehouse(Warehouse):

@@ -16,4 +16,5 @@ SELECT ticker, date,
     n.close, n.daily_return_pct, n.ma_7, n.ma_21, n.cumulative_return_pct, n.signal
 FROM old_rows o FULL JOIN new_rows n USING (ticker, date)
 WHERE (o.close, o.daily_return_pct, o.ma_7, o.ma_21, o.cumulative_return_pct, o.signal)
-    IS DISTINCT FROM (n.close, n.daily_return_pct, n.ma_7, n.ma_21, n.cumulative_return_pct, n.signal)
+    IS DISTINCT FROM
+    (n.close, n.daily_return_pct, n.ma_7, n.ma_21, n.cumulative_return_pct, n.signal)

@@ -2,7 +2,9 @@ WITH days AS (
     SELECT DISTINCT ticker, exchange, date FROM daily_bars JOIN ticker_universe USING (ticker)
     WHERE exchange IS NOT NULL
 ),
-spans AS (SELECT ticker, exchange, min(date) AS first_day, max(date) AS last_day FROM days GROUP BY ALL),
+spans AS (
+    SELECT ticker, exchange, min(date) AS first_day, max(date) AS last_day FROM days GROUP BY ALL
+),
 grid AS (
     SELECT ticker, exchange, date, days.date IS NULL AS missed,
         count(days.date) OVER (PARTITION BY ticker ORDER BY date) AS days_so_far

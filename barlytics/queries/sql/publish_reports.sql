@@ -7,7 +7,8 @@ days AS (
 )
 SELECT unnest(['portfolio_snapshot', 'best_performers', 'worst_performers', 'current_rsi',
     'volatility_ranking', 'price_vs_history']) AS report, count(*) AS n_rows FROM latest
-UNION ALL SELECT unnest(['country_returns', 'country_volatility']), count(DISTINCT country) FROM latest
+UNION ALL SELECT unnest(['country_returns', 'country_volatility']), count(DISTINCT country)
+FROM latest
 UNION ALL SELECT 'rsi_zone_by_country', count(DISTINCT (country, rsi_zone)) FROM days
 WHERE rsi_zone IS NOT NULL
 UNION ALL SELECT 'monthly_return_trend', count(DISTINCT (country, last_day(date))) FROM days

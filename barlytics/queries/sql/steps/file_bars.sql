@@ -29,7 +29,8 @@ body_lines AS (
 ),
 file_bars AS (
     SELECT file_id, line_no, texts[1] AS ticker, texts[2] AS company_name,
-        if(regexp_full_match(texts[3], '\d{4}-\d\d-\d\d'), try_cast(texts[3] AS DATE), NULL) AS date,
+        if(regexp_full_match(texts[3], '\d{4}-\d\d-\d\d'), try_cast(texts[3] AS DATE), NULL)
+            AS date,
         numbers[5] AS open, numbers[6] AS high, numbers[7] AS low, numbers[8] AS close,
         try_cast(trunc(numbers[9]) AS BIGINT) AS volume,
         numbers[10] AS dividends, numbers[11] AS stock_splits,
@@ -43,8 +44,9 @@ file_bars AS (
 ),
 verdicts AS (
     SELECT file_id, file_name, landed_at,
-        coalesce(array_to_string([c FOR c IN ['ticker', 'company_name', 'date', 'open', 'high', 'low',
-            'close', 'volume'] IF NOT list_contains(header, c)], ','), '') AS missing_columns,
+        coalesce(array_to_string([c FOR c IN ['ticker', 'company_name', 'date', 'open', 'high',
+            'low', 'close', 'volume'] IF NOT list_contains(header, c)], ','), '')
+            AS missing_columns,
         coalesce(n_rows, 0) AS data_rows, coalesce(n_bad, 0) AS bad_lines,
         coalesce(n_nonpositive, 0) AS nonpositive_closes,
         missing_columns = '' AND data_rows > 0 AS accepted

@@ -2,7 +2,9 @@ $extracted,
 -- The rows that each successful run loads, and the load that readers see after each run.
 loads AS (
     SELECT * FROM extracted
-    WHERE as_of NOT IN (SELECT as_of FROM extracted GROUP BY as_of, ticker, date HAVING count(*) > 1)
+    WHERE as_of NOT IN (
+        SELECT as_of FROM extracted GROUP BY as_of, ticker, date HAVING count(*) > 1
+    )
     QUALIFY close IS NOT NULL AND lag(close) OVER (PARTITION BY as_of, ticker ORDER BY date) <> 0
 ),
 published AS (

@@ -1,5 +1,7 @@
 WITH $quotes,
-newest AS (SELECT * FROM quotes QUALIFY extracted_at = max(extracted_at) OVER (PARTITION BY ticker)),
+newest AS (
+    SELECT * FROM quotes QUALIFY extracted_at = max(extracted_at) OVER (PARTITION BY ticker)
+),
 series AS (
     SELECT *, NULL AS company_name FROM newest WHERE date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY date_text DESC) = 1

@@ -1,6 +1,7 @@
 WITH $usable_returns,
 days AS (
-    SELECT *, lag(volume) OVER by_date AS volume_before, lead(return_pct) OVER by_date AS next_return
+    SELECT *, lag(volume) OVER by_date AS volume_before,
+        lead(return_pct) OVER by_date AS next_return
     FROM moves
     WINDOW by_date AS (PARTITION BY ticker ORDER BY date)
 )

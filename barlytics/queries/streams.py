@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the input tables with a stop and restart between deliveries."""
+"""The streaming jobs, backfilled from the input tables and restarted between deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 

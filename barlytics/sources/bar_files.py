@@ -4,11 +4,14 @@ The input has one row per file (`schemas.BAR_FILES`). Files are split into lines
 column expressions, so reading is a single pass without a shuffle or a Python worker.
 """
 
+from functools import cache
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.functions.parsing import parse_as, parse_number, split_fields
+from barlytics.functions.parsing import parse_as, parse_number, split_fields, unquote
 
 # Of the files that share a name, the greatest in these columns is the newest.
 FILE_VERSION = ("landed_at", "file_id")
@@ -18,9 +21,9 @@ _FILE = ("file_id", "file_name", "landed_at")
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `*.csv` files under a folder, one row each, landed at their time of last change."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
     changed_at = F.col("_metadata.file_modification_time")
-    return files.select(
+    return reader.text(folder, wholetext=True).select(
         F.xxhash64("_metadata.file_path", changed_at).alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
         changed_at.cast(schemas.STAMP).alias("landed_at"),
@@ -39,17 +42,13 @@ def read_bar_files(files: DataFrame) -> DataFrame:
 
     A column that the file lacks, an empty field and a value that does not parse are all null.
     """
-    rows = _lines(files).where(_is_data_row())
-    texts = rows.select(*_FILE, "line_no", *[_field(name).alias(name) for name in schemas.BARS.names])
-    return texts.withColumns(
-        {field.name: parse_as(F.col(field.name), field.dataType) for field in schemas.BARS}
-    )
+    texts, values = _bar_columns()
+    return _lines(files).where(_is_data_row()).select(*_FILE, "line_no", *texts).withColumns(values)
 
 
 def read_accepted_files(files: DataFrame) -> DataFrame:
     """The bars of the files that `validate_bar_files` accepts."""
-    header = _header(_first_line())
-    return read_bar_files(files.where(F.size(_missing_columns(header)) == 0))
+    return read_bar_files(files.where(F.size(_missing_columns(_header())) == 0))
 
 
 def malformed_lines(files: DataFrame) -> DataFrame:
@@ -83,16 +82,10 @@ def validate_bar_files(files: DataFrame) -> DataFrame:
 
 def _lines(files: DataFrame) -> DataFrame:
     """One row per line, header included, with its fields and the layout of its file."""
-    header = F.col("header")
-    layout = {
-        "width": F.size(header),
-        "missing_columns": F.array_join(_missing_columns(header), ","),
-        **{f"{name}_at": F.array_position(header, name) - 1 for name in schemas.BARS.names},
-    }
-    described = files.withColumn("header", _header(_first_line())).withColumns(layout)
-    numbered = described.select(
-        *_FILE, *layout, F.posexplode(F.split(_content(), r"\r?\n")).alias("index", "line")
-    )
+    layout = _layout()
+    described = files.withColumn("header", _header()).withColumns(layout)
+    lines = F.split(F.replace(_content(), F.lit("\r\n"), F.lit("\n")), "\n")
+    numbered = described.select(*_FILE, *layout, F.posexplode(lines).alias("index", "line"))
     # A one-row generator keeps later filters from being pushed down and splitting the line again.
     return numbered.select(
         *_FILE,
@@ -107,14 +100,29 @@ def _content() -> Column:
     return F.coalesce("content", F.lit(""))
 
 
-def _first_line() -> Column:
-    line = F.split(_content(), r"\r?\n", 2)[0]
-    return F.regexp_replace(line, "\\A\N{BYTE ORDER MARK}", "")
+def _header() -> Column:
+    """The file's column names, in lower case and with `_` for each space."""
+    line = F.regexp_replace(F.split(_content(), r"\r?\n", 2)[0], "\\A\N{BYTE ORDER MARK}", "")
+    names = split_fields(F.translate(line, f"{ascii_uppercase} ", f"{ascii_lowercase}_"))
+    return F.coalesce(F.transform(names, unquote), F.array())
+
+
+@cache
+def _layout() -> dict[str, Column]:
+    header = F.col("header")
+    return {
+        "width": F.size(header),
+        "missing_columns": F.array_join(_missing_columns(header), ","),
+        **{f"{name}_at": F.array_position(header, name) - 1 for name in schemas.BARS.names},
+    }
 
 
-def _header(line: Column) -> Column:
-    names = split_fields(F.replace(F.lower(line), F.lit(" "), F.lit("_")))
-    return F.coalesce(names, F.array())
+@cache
+def _bar_columns() -> tuple[list[Column], dict[str, Column]]:
+    """Each bar column's text, picked from a line's fields, and its value, parsed from the text."""
+    texts = [_field(name).alias(name) for name in schemas.BARS.names]
+    values = {field.name: parse_as(F.col(field.name), field.dataType) for field in schemas.BARS}
+    return texts, values
 
 
 def _missing_columns(header: Column) -> Column:
@@ -122,7 +130,7 @@ def _missing_columns(header: Column) -> Column:
 
 
 def _field(name: str) -> Column:
-    return F.get("fields", F.col(f"{name}_at").cast("int"))
+    return unquote(F.get("fields", F.col(f"{name}_at").cast("int")))
 
 
 def _is_body() -> Column:

@@ -18,62 +18,77 @@ from barlytics.sources.files import Folder, Journal
 
 DEFAULT_BUCKETS = 8
 
-UNPARTITIONED = "0"
+# Up to this many even partitions, a task fills a file of useful size in each without a shuffle.
+MAX_FILES_PER_TASK = 8
 
 
-def hash_buckets(column: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """A partitioning that spreads the values of a column evenly."""
-    return f"pmod(xxhash64({column}), {buckets})"
+@dataclass(frozen=True)
+class Layout:
+    """How rows are partitioned.
+
+    `partition` is a SQL expression with a bounded set of whole-numbered values. With `gather`, rows
+    are shuffled to their partitions first, which keeps files few and still splits a large one.
+    """
+
+    partition: str = "0"
+    gather: bool = False
+
+
+UNPARTITIONED = Layout()
+
 
+def hash_buckets(column: str, buckets: int = DEFAULT_BUCKETS) -> Layout:
+    """Even buckets of a column's values. More buckets make a small merge rewrite less."""
+    return Layout(f"pmod(hash({column}), {buckets})", gather=buckets > MAX_FILES_PER_TASK)
 
-def weeks_of(column: str) -> str:
-    """A partitioning by the week of a date or a wall-clock time."""
-    return f"unix_date(CAST({column} AS DATE)) DIV 7"
+
+def years_of(column: str) -> Layout:
+    """One partition per calendar year."""
+    return Layout(f"year({column})", gather=True)
+
+
+def weeks_of(column: str) -> Layout:
+    """One partition per seven days of a date or a wall-clock time."""
+    return Layout(f"unix_date(CAST({column} AS DATE)) DIV 7", gather=True)
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table. `folders` maps each partition to its path below the table."""
 
-    partitioning: str
+    layout: Layout
     number: int = 0
     batch_id: int | None = None
     folders: dict[str, str] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """The table at `location`; empty until it is first written.
-
-    `partitioning` is a SQL expression that gives each row one of a bounded set of whole numbers.
-    It is fixed by the first write, so a job may reopen the table without knowing it.
-    """
+    """The table at `location`, empty until it is first written. That write fixes its layout."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        partitioning: str = UNPARTITIONED,
+        self, spark: SparkSession, location: str, schema: StructType, layout: Layout = UNPARTITIONED
     ):
         self.spark = spark
         self.schema = schema
         self._root = Folder(spark, location)
+        self._data = self._root / "data"
         self._journal = Journal(self._root / "versions")
-        self._empty = Version(partitioning)
+        self._empty = Version(layout)
 
     def version(self) -> Version:
         """The state that readers see now."""
         record = self._journal.last()
-        return Version(**record) if record else self._empty
+        return Version(Layout(**record.pop("layout")), **record) if record else self._empty
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
         folders = self.version().folders
-        return self._read([folders[key] for key in folders if partitions is None or key in partitions])
+        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
+        return self._read([folders[partition] for partition in sorted(wanted)])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
-        partitions = rows.select(F.expr(self.version().partitioning)).distinct()
+        partitions = rows.select(F.expr(self.version().layout.partition)).distinct()
         return {str(partition) for (partition,) in partitions.collect()}
 
     def replace(
@@ -96,7 +111,7 @@ class VersionedTable:
             if strays := written.keys() - set(partitions):
                 raise ValueError(f"Rows lie outside the replaced partitions: {sorted(strays)}")
             kept = {key: path for key, path in current.folders.items() if key not in partitions}
-        following = Version(current.partitioning, current.number + 1, batch_id, kept | written)
+        following = Version(current.layout, current.number + 1, batch_id, kept | written)
         self._journal.add(asdict(following), following.number)
 
     def merge(
@@ -118,26 +133,26 @@ class VersionedTable:
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, for a retention policy to expire."""
         current = self.version()
-        used = {folder.split("/")[1] for folder in current.folders.values()}
-        data = self._root / "data"
+        used = {folder.partition("/")[0] for folder in current.folders.values()}
         return [
-            f"{data.path}/{name}"
-            for name in data.names()
-            if name not in used and int(name.split("-")[0]) <= current.number
+            f"{self._data.path}/{name}"
+            for name in self._data.names()
+            if name not in used and int(name.partition("-")[0]) <= current.number
         ]
 
     def _read(self, folders: Collection[str]) -> DataFrame:
-        paths = [f"{self._root.path}/{folder}" for folder in folders]
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, current: Version) -> dict[str, str]:
-        name = f"data/{current.number + 1}-{uuid.uuid4().hex}"
-        target = self._root / name
-        rows = rows.select(*self.schema.names).to(self.schema)
-        if current.partitioning == UNPARTITIONED:
+        name = f"{current.number + 1}-{uuid.uuid4().hex}"
+        target = self._data / name
+        rows = rows.to(self.schema)
+        if current.layout == UNPARTITIONED:
             rows.write.parquet(target.path)
-            return {UNPARTITIONED: name}
-        # Rebalancing gives few files per partition, and still splits a large one among tasks.
-        placed = rows.withColumn("part", F.expr(current.partitioning)).hint("rebalance", "part")
+            return {UNPARTITIONED.partition: name}
+        placed = rows.withColumn("part", F.expr(current.layout.partition))
+        if current.layout.gather:
+            placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(target.path)
         return {part.removeprefix("part="): f"{name}/{part}" for part in target.names()}

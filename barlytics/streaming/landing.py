@@ -15,11 +15,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from barlytics.sources.files import Folder
-from barlytics.sources.versioned import VersionedTable
+from barlytics.sources.versioned import Layout, VersionedTable
 
 
 class LandingJob(ABC):
-    """A job that takes in each Parquet file below `landing` once, and keeps all else at `location`."""
+    """Takes in each Parquet file below `landing` once. Progress and tables go to `location`."""
 
     input_schema: ClassVar[StructType]
 
@@ -44,8 +44,8 @@ class LandingJob(ABC):
         """Keep processing new files every `interval`, such as '5 minutes', until stopped."""
         return self._writer(files_per_batch).trigger(processingTime=interval).start()
 
-    def _table(self, name: str, schema: StructType, partitioning: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.location}/{name}", schema, partitioning)
+    def _table(self, name: str, schema: StructType, layout: Layout) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.location}/{name}", schema, layout)
 
     def _writer(self, files_per_batch: int | None) -> DataStreamWriter:
         Folder(self.spark, self.landing).create()

@@ -47,7 +47,8 @@ class NewestExtracts(LandingJob):
         return ingest.tag_identity(dated, self.universe).select(*schemas.BARS.names)
 
     def _newest(self, stored: DataFrame, quotes: DataFrame) -> DataFrame:
-        return ingest.drop_repeats(ingest.newest_extracts(stored.unionByName(quotes), self.universe))
+        extracts = ingest.newest_extracts(stored.unionByName(quotes), self.universe)
+        return ingest.drop_repeats(extracts)
 
 
 class NewestBars(LandingJob):
@@ -162,7 +163,7 @@ class FeedHealth(LandingJob):
         )
         counts = checkpointed(counts.withColumn("hour_start", hour_start("extracted_at")))
         self.extracts.merge(counts, self._add_up, batch_id)
-        # Recomputed, not added to, so that a batch that died between the two writes can be repeated.
+        # Recomputed, not added to, so a batch that died between the two writes can be repeated.
         weeks = self.extracts.partitions_of(counts)
         self.hours.replace(self._by_hour(self.extracts.read(weeks)), weeks)
 

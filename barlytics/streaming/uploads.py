@@ -35,7 +35,7 @@ class CurrentFiles(LandingJob):
         super().__init__(spark, landing, location)
         by_name = hash_buckets("file_name", buckets)
         self.verdicts = self._table("verdicts", self._VERDICTS, by_name)
-        self.bars = self._table("bars", self._BARS, self.verdicts.version().partitioning)
+        self.bars = self._table("bars", self._BARS, self.verdicts.version().layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         verdicts = checkpointed(bar_files.validate_bar_files(batch).select(*self._VERDICTS.names))
@@ -45,8 +45,9 @@ class CurrentFiles(LandingJob):
         current = bar_files.newest_file_ids(self.verdicts.read(touched).where("accepted"))
         arrivals = verdicts.select("file_id", F.lit(True).alias("arrived"))
         current = broadcast_if_small(current.select("file_id").join(arrivals, "file_id", "left"))
-        kept = self.bars.read(touched).join(current.where("arrived IS NULL"), "file_id", "left_semi")
-        fresh = bar_files.read_bar_files(batch.join(current.where("arrived"), "file_id", "left_semi"))
+        still_current, newly_current = current.where("arrived IS NULL"), current.where("arrived")
+        kept = self.bars.read(touched).join(still_current, "file_id", "left_semi")
+        fresh = bar_files.read_bar_files(batch.join(newly_current, "file_id", "left_semi"))
         self.bars.replace(kept.unionByName(fresh.select(*self._BARS.names)), touched)
 
     def rejected(self) -> DataFrame:

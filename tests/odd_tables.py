@@ -148,9 +148,10 @@ def _files(dice: random.Random) -> list[dict]:
             made.append(",".join(fields[: dice.choice([8] * 40 + [4])]))
         return [*made, "", made[3], made[4] + ",extra"]
 
+    shouted = HEADER.upper()
     texts = [
         ("A_B_raw.csv", "\n".join([HEADER, *lines("A.B", 0)])),
-        ("A_B_raw.csv", "\N{BYTE ORDER MARK}" + "\r\n".join([HEADER.upper(), *lines("A.B", 10), ""])),
+        ("A_B_raw.csv", "\r\n".join(["\N{BYTE ORDER MARK}" + shouted, *lines("A.B", 10), ""])),
         ("all.csv", "\n".join([HEADER.replace("_", " "), *lines("A.B", 60), *lines("TWIN1", 0)])),
         ("M_raw.csv", "\n".join([HEADER, *lines("M&N-1", 0)])),
         ("M_raw.csv", "\n".join([HEADER.replace("close", "last"), *lines("M&N-1", 0)])),

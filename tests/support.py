@@ -104,7 +104,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(v is not None, v != v, v if v == v else 0) for v in row])
 
 
-def assert_same_rows(found: Sequence[tuple], expected: Sequence[tuple], tolerance: float = 0) -> None:
+def assert_same_rows(
+    found: Sequence[tuple], expected: Sequence[tuple], tolerance: float = 0
+) -> None:
     """Compare row by row. Numbers must be equal to the last bit unless a tolerance is given."""
     assert len(found) == len(expected)
     for ours, theirs in zip(found, expected, strict=True):

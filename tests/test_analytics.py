@@ -31,7 +31,7 @@ from tests.support import (
 
 
 def series_of(spark, histories):
-    return bars_of(spark, [row for ticker in histories for row in closes(ticker, histories[ticker])])
+    return bars_of(spark, [row for history in histories.items() for row in closes(*history)])
 
 
 def test_drawdown_dates(spark):
@@ -88,7 +88,10 @@ def clip_by_hand(values):
 
 
 @hypothesis_settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.integers(-3, 3), max_size=30), st.lists(st.integers(-(10**9), 10**9), max_size=6))
+@given(
+    usual=st.lists(st.integers(-3, 3), max_size=30),
+    wild=st.lists(st.integers(-(10**9), 10**9), max_size=6),
+)
 def test_clipping_agrees_with_exact_arithmetic(usual, wild):
     values = usual * 3 + wild
     found = clip_outliers(np.array(values, dtype=float), 4)

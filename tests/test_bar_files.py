@@ -58,7 +58,7 @@ def test_very_long_lines_are_read_whole(spark):
         (
             schemas.NUMBER,
             {"1": 1.0, "-1.5": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01},
-            ["NaN", "inf", "Infinity", "n/a", "1,204.5", " 1", "1 ", "1d", "0x1p1", "1e999", "-", "."],
+            "NaN|inf|Infinity|n/a|1,204.5| 1|1 |1d|0x1p1|1e999|-|.".split("|"),
         ),
         (
             schemas.COUNT,

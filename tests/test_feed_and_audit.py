@@ -28,14 +28,16 @@ def test_a_holiday_does_not_break_a_gap(spark):
     days = {"FULL": [0, 1, 3, 4, 5], "GAPPY": [0, 0, 4], "ABROAD": [2]}
     bars = bars_of(spark, [bar(ticker, n, None) for ticker in days for n in days[ticker]])
     universe = universe_of(spark, "FULL", "GAPPY", listing("ABROAD", exchange="SOUTHX"))
-    assert rows_of(feed.missing_sessions(bars, universe)) == [("GAPPY", "NORTHX", day(1), day(3), 2)]
+    gaps = feed.missing_sessions(bars, universe)
+    assert rows_of(gaps) == [("GAPPY", "NORTHX", day(1), day(3), 2)]
 
 
 def test_restatements_are_found_within_and_across_hours(spark):
     dice = random.Random(0)
     times = [hours_later(minute / 60) for minute in sorted(dice.sample(range(6_000), 300))]
     versions = [(time, dice.choice([1.0, 1.0, 1.0, 2.0, None])) for time in times]
-    quotes = quotes_of(spark, [quote("A", 0, close, extracted_at=time) for time, close in versions] * 2)
+    rows = [quote("A", 0, close, extracted_at=time) for time, close in versions]
+    quotes = quotes_of(spark, rows + rows)
     columns = ("previous_extracted_at", "old_close", "extracted_at", "new_close")
     assert rows_of(feed.restated_closes(quotes), *columns) == [
         (*old, *new) for old, new in pairwise(versions) if old[1] != new[1]
@@ -63,8 +65,9 @@ def test_an_empty_feed_still_has_its_total(spark):
 
 def test_only_a_json_array_of_strings_names_tickers(spark):
     # Deliberately corrupted lists, made up for this test.
-    broken = ['["A"', '["A"] x', '["A", 1]', '["A", null]', "['A']", '"A"', '[["A"]]', '["A",]', None]
+    broken = ['["A"', '["A"] x', '["A", 1]', '["A", null]', "['A']", '"A"', '[["A"]]', '["A",]']
     runs = [audit_row(20 + n, "FAILED", text) for n, text in enumerate(broken)] + [
+        audit_row(0, "FAILED", None),
         audit_row(1, "FAILED", '["A", "B"]'),
         audit_row(2, "SUCCESS", ' [ "A" , "A", "\\"" ] '),
         audit_row(3, "success", '["\\u0041"]'),

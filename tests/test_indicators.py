@@ -61,7 +61,9 @@ def test_a_bad_print_leaves_no_trace_once_it_is_out_of_the_window(value):
     assert value("bad print", "volatility_21")[-1] == 0.0
 
 
-@pytest.mark.parametrize("ticker, signal", [("rising", "Buy"), ("falling", "Sell"), ("flat", "Hold")])
+@pytest.mark.parametrize(
+    "ticker, signal", [("rising", "Buy"), ("falling", "Sell"), ("flat", "Hold")]
+)
 def test_the_signal_compares_levels(value, ticker, signal):
     assert value(ticker, "signal") == ["Insufficient Data"] * 20 + [signal] * 40
 
@@ -120,7 +122,8 @@ def test_later_days_other_tickers_and_partitioning_change_no_row(shapes):
 
 
 def test_prices_with_more_than_four_places_are_not_cut_before_averaging(spark):
-    averages = indicators.moving_averages(bars_of(spark, closes("A", [1.00004, 1.00004, 1.00014])), [3])
+    series = bars_of(spark, closes("A", [1.00004, 1.00004, 1.00014]))
+    averages = indicators.moving_averages(series, [3])
     assert column(averages, "ma_3") == [None, None, 1.0001]
 
 
@@ -130,7 +133,11 @@ def test_a_window_needs_a_row(shapes):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(window=st.integers(2, 30), seed=st.integers(0, 1000), gaps=st.sets(st.integers(0, 79), max_size=2))
+@given(
+    window=st.integers(2, 30),
+    seed=st.integers(0, 1000),
+    gaps=st.sets(st.integers(0, 79), max_size=2),
+)
 def test_any_window_length_agrees_with_plain_arithmetic(spark, window, seed, gaps):
     prices = [None if n in gaps else price for n, price in enumerate(walk(random.Random(seed), 80))]
     series = indicators.daily_return(bars_of(spark, closes("A", prices)))

@@ -45,8 +45,9 @@ def test_a_quote_is_cleaned_alike_in_every_session_zone(spark, zone):
 
 
 def test_only_a_whole_valid_date_counts(spark):
-    texts = ["", "NaT", "2024", "2024-03", "2024-3-5 00:00", "2023-02-29", "0000-01-01", " 2024-3-05"]
-    dated = ingest.to_trade_date(quotes_of(spark, [quote("A", 0, 1.0, date=text) for text in texts]))
+    texts = ["", "NaT", "2024", "2024-03", "2024-3-5 00:00", " 2024-3-05"]
+    rows = [quote("A", 0, 1.0, date=text) for text in [*texts, "2023-02-29", "0000-01-01"]]
+    dated = ingest.to_trade_date(quotes_of(spark, rows))
     assert set(column(dated, "date")) == {None}
 
 
@@ -79,7 +80,8 @@ def test_copies_count_once_but_two_quotes_of_a_day_both_stay(spark):
 
 def test_feeds_are_united_by_column_name(spark):
     bars = bars_of(spark, [bar("A", 0, 1.0)])
-    united = ingest.union_bars(bars.select("ticker", "close"), bars.select("volume", "ticker"), bars)
+    feeds = [bars.select("ticker", "close"), bars.select("volume", "ticker"), bars]
+    united = ingest.union_bars(*feeds)
     assert rows_of(united, "ticker", "close", "volume") == [
         ("A", None, 100),
         ("A", 1.0, None),

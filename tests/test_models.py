@@ -91,7 +91,8 @@ def test_direction_scores_as_well_on_held_out_days_as_an_exact_fit(spark, data_d
     found = analytics.next_day_direction(spark, data_dir).orderBy("ticker", "date").toPandas()
     key = ["ticker", "date", "went_up"]
     assert found[key].values.tolist() == held_out[key].values.tolist()
-    assert log_loss(found.p_up) <= log_loss(1 / (1 + np.exp(-np.stack(held_out.x) @ weights))) + 1e-4
+    exact = 1 / (1 + np.exp(-np.stack(held_out.x) @ weights))
+    assert log_loss(found.p_up) <= log_loss(exact) + 1e-4
 
 
 @pytest.mark.parametrize("cutoff", [day(0), day(40)])
@@ -106,7 +107,8 @@ def test_the_volatility_forecast_is_the_least_squares_fit(spark, data_dir):
         data_dir,
         """WITH $features,
         days AS (
-            SELECT *, lead(date, 21) OVER days AS known_on, lead(volatility_21, 21) OVER days AS future
+            SELECT *, lead(date, 21) OVER days AS known_on,
+                lead(volatility_21, 21) OVER days AS future
             FROM enriched WINDOW days AS (PARTITION BY ticker ORDER BY date)
         )
         SELECT ticker, date, known_on, future, [1, ln(volatility_21), ln(price_range_pct)] AS x

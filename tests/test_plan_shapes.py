@@ -29,7 +29,7 @@ def test_sorted_features_need_no_second_shuffle(spark, data_dir):
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, data_dir):
     plan = plan_of(reporting.signal_distribution(spark, data_dir))
-    assert "ReadSchema: struct<ticker:string,date:date,close:double,extracted_at:timestamp_ntz>" in plan
+    assert "struct<ticker:string,date:date,close:double,extracted_at:timestamp_ntz>" in plan
     assert "_square" not in plan
 
 

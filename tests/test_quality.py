@@ -24,7 +24,8 @@ def test_an_empty_input_is_fatal(spark):
 
 
 def test_warnings_are_logged_and_stop_nothing(spark, caplog):
-    findings = quality.enforce(quality.validate_bars(bars_of(spark, closes("A", [0.0, -1.0, None]))))
+    bars = bars_of(spark, closes("A", [0.0, -1.0, None]))
+    findings = quality.enforce(quality.validate_bars(bars))
     assert findings["nonpositive_close"] == 2
     assert "nonpositive_close: 2" in caplog.text
 

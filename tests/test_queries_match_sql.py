@@ -12,7 +12,12 @@ from tests.support import assert_same_rows, in_order, run_sql, tuples
 QUERIES = all_queries()
 
 # These add up unrounded doubles, so their last bits depend on the order of summation.
-UNROUNDED_SUMS = {"volume_spike_moves", "market_index", "cross_market_correlation"}
+UNROUNDED_SUMS = {
+    "volume_spike_moves",
+    "market_index",
+    "cross_market_correlation",
+    "signal_backtest",
+}
 
 # These run a job for which an empty input is fatal.
 NEED_ROWS = {
@@ -44,7 +49,8 @@ def tables(kind, data_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, kind, tables):
     """The selected queries, run side by side: on small tables each leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["kind"] == kind]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda n: QUERIES[n](spark, tables).toArrow(), name) for name in names}

@@ -56,7 +56,8 @@ def test_conforming_drops_unknown_columns_and_coerces_the_flag(spark):
 def test_ties_and_nulls_share_a_place(spark):
     prices = prices_of(spark, "cumulative_return_pct", A=[9.0, None], B=[5.0], C=[5.0], D=[-1.0])
     universe = universe_of(spark)
-    best, worst = reports.best_performers(prices, universe), reports.worst_performers(prices, universe)
+    best = reports.best_performers(prices, universe)
+    worst = reports.worst_performers(prices, universe)
     assert ordered(best, "place", "ticker") == [(1, "B"), (1, "C"), (3, "D"), (4, "A")]
     assert ordered(worst, "place", "ticker") == [(1, "A"), (2, "D"), (3, "B"), (3, "C")]
 
@@ -69,7 +70,8 @@ def test_country_figures_round_halves_away_from_zero(spark):
 
 def test_top_moves_keep_all_ties(spark):
     prices = prices_of(spark, "daily_return_pct", A=[1.0, -9.0, 2.0, -2.0, 2.0])
-    assert ordered(reports.top_moves(prices), "daily_return_pct") == [(-9.0,), (2.0,), (-2.0,), (2.0,)]
+    moves = reports.top_moves(prices)
+    assert ordered(moves, "daily_return_pct") == [(-9.0,), (2.0,), (-2.0,), (2.0,)]
 
 
 def test_signal_changes_and_the_final_streak(spark):
@@ -105,6 +107,7 @@ def test_every_lookup_filter_is_optional(spark):
     assert slice_prices(prices).count() == 4
     assert slice_prices(prices, tickers=[]).count() == 0
     assert slice_prices(prices, start=day(1), end=day(2)).count() == 2
-    assert slice_prices(prices, universe_of(spark, "A"), signal="Buy", country="Northland").count() == 2
+    universe = universe_of(spark, "A")
+    assert slice_prices(prices, universe, signal="Buy", country="Northland").count() == 2
     with pytest.raises(ValueError):
         slice_prices(prices, country="Northland")

@@ -38,7 +38,7 @@ def test_there_is_no_negative_zero(spark, rounding):
 
 def test_means_and_sums_are_exact_on_halves(spark):
     dice = random.Random(0)
-    groups = [[dice.randrange(-(10**7), 10**7) for _ in range(2 * dice.randint(1, 3))] for _ in range(400)]
+    groups = [dice.sample(range(-(10**7), 10**7), dice.choice([2, 4, 6])) for _ in range(400)]
     rows = [{"group": n, "x": units / 1e4} for n, group in enumerate(groups) for units in group]
     found = (
         frame(spark, VALUES, [*rows, {"group": 0, "x": None}])

@@ -1,5 +1,4 @@
 import random
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +12,7 @@ from barlytics.operators.scaling import (
     with_total_before,
 )
 from barlytics.operators.series import daily_series, latest_per_ticker
-from tests.support import FETCHED, bar, bars_of, closes, frame, hours_later, plan_of, rows_of, settings
+from tests.support import bar, bars_of, closes, frame, hours_later, plan_of, rows_of, settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -21,7 +20,8 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 @pytest.mark.parametrize("in_ticker_order", [False, True])
 def test_a_series_has_the_newest_version_of_each_bar(spark, in_ticker_order):
     correction = bar("A", 0, None, extracted_at=hours_later(1))
-    rows = [correction, correction, *closes("A", [1.0, 2.0]), bar(None, 0, 3.0), bar("A", 0, 4.0, date=None)]
+    without_key = [bar(None, 0, 3.0), bar("A", 0, 4.0, date=None)]
+    rows = [correction, correction, *closes("A", [1.0, 2.0]), *without_key]
     series = daily_series(bars_of(spark, rows), in_ticker_order=in_ticker_order)
     assert rows_of(series, "ticker", "close") == [("A", None), ("A", 2.0)]
 
@@ -33,15 +33,14 @@ def test_latest_is_each_tickers_own_last_day(spark):
 
 def test_a_hot_ticker_is_thinned_out_before_it_meets_in_one_task(spark):
     calm = [row for n in range(300) for row in closes(f"T{n}", [1.0, 2.0, 3.0])]
-    versions = [
-        bar("HOT", n % 3, float(n), extracted_at=FETCHED + timedelta(seconds=n)) for n in range(15_000)
-    ]
+    versions = [bar("HOT", n % 3, float(n), extracted_at=hours_later(n)) for n in range(15_000)]
     assert hot_key_filter(bars_of(spark, calm), "ticker") is None
 
     series = daily_series(bars_of(spark, calm + versions))
     assert "WindowGroupLimit" in plan_of(series)
     assert series.count() == len(calm) + 3
-    assert rows_of(series.where("ticker = 'HOT'"), "close") == [(14_997.0,), (14_998.0,), (14_999.0,)]
+    hot = series.where("ticker = 'HOT'")
+    assert rows_of(hot, "close") == [(14_997.0,), (14_998.0,), (14_999.0,)]
 
 
 @pytest.mark.parametrize("limit_bytes, broadcast", [(1_000_000, True), (5_000, False)])

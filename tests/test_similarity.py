@@ -70,8 +70,9 @@ def test_nearly_all_similar_pairs_are_found_once_and_no_others(series, true_pair
 
 
 @pytest.mark.parametrize("chunk_size", [10, 2_000])
-def test_groups_are_exact_however_the_peers_are_cut_up(spark, series, moves, true_pairs, chunk_size):
-    apart = {"COPY1": {"sector": "lending"}, "COPY2": {"exchange": None}, "COPY3": {"exchange": None}}
+def test_groups_are_exact_for_any_chunk_size(spark, series, moves, true_pairs, chunk_size):
+    nowhere = {"exchange": None}
+    apart = {"COPY1": {"sector": "lending"}, "COPY2": nowhere, "COPY3": nowhere}
     listings = [listing(ticker, **apart.get(ticker, {})) for ticker in moves if ticker != "COPY4"]
     links = [pair for pair in true_pairs if not {*apart, "COPY4"} & set(pair)]
     roots = roots_by_hand(moves, links)

@@ -57,7 +57,8 @@ def land(folder, rows):
 def test_newest_rows_first_with_a_crash_in_the_middle_of_a_batch(
     spark, tables, tmp_path, monkeypatch, name
 ):
-    source, time = ("bar_files", "landed_at") if "files" in name else ("vendor_quotes", "extracted_at")
+    on_files = JOBS[name] is CurrentFiles
+    source, time = ("bar_files", "landed_at") if on_files else ("vendor_quotes", "extracted_at")
     rows = pq.read_table(f"{tables}/{source}.parquet").sort_by([(time, "descending")])
     third = len(rows) // 3 + 1
     replace = VersionedTable.replace
@@ -81,7 +82,7 @@ def test_newest_rows_first_with_a_crash_in_the_middle_of_a_batch(
 
 
 @pytest.mark.parametrize("kind", [NewestExtracts, LatestSignals])
-def test_a_newest_extract_without_valid_dates_hides_an_older_one_that_comes_later(spark, tmp_path, kind):
+def test_an_extract_without_valid_dates_hides_an_older_one_that_comes_later(spark, tmp_path, kind):
     job = open_job(kind, spark, tmp_path, universe_of(spark, "A"))
     for row in (quote("A", 0, 1.0, date="NaT", extracted_at=hours_later(1)), quote("A", 0, 1.0)):
         land(tmp_path, arrow_table(schemas.QUOTES, [row]))

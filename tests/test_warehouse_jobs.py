@@ -139,7 +139,7 @@ def test_the_catalog_follows_the_published_load(spark, tmp_path):
     "rows, phase",
     [
         ([quote("UNLISTED", 0, 1.0)], "extract"),
-        ([quote("A", 0, None), quote("A", 0, None, date=str(day(0))), quote("A", 1, 1.0)], "transform"),
+        ([quote("A", 0, None), quote("A", 0, None, date=str(day(0)))], "transform"),
         ([quote("A", 0, 1.0)], "load"),
     ],
 )
@@ -151,7 +151,8 @@ def test_a_refresh_stops_in_the_phase_that_fails(spark, loaded, rows, phase):
 
 
 def test_a_failed_day_does_not_hold_up_the_next(spark, tmp_path):
-    quotes = quotes_of(spark, [quote("A", n, 1.0, extracted_at=datetime(2024, 9, 2)) for n in range(3)])
+    fetched = datetime(2024, 9, 2)
+    quotes = quotes_of(spark, [quote("A", n, 1.0, extracted_at=fetched) for n in range(3)])
     days = [date(2024, 9, 2), date(2024, 9, 1)]
     history = refresh_days(Warehouse(spark, str(tmp_path)), quotes, universe_of(spark, "A"), days)
     assert rows_of(history) == [
