@@ -24,16 +24,32 @@ def smooth_columns(
     """
     carried = dict.fromkeys(rates, np.nan)
     for batch in batches:
-        series = np.cumsum(np.r_[False, batch[starts].to_numpy(zero_copy_only=False)])
+        afresh = np.r_[True, batch[starts].to_numpy(zero_copy_only=False)]
         for name, rate in rates.items():
-            values = pd.Series(np.r_[carried[name], batch[name].to_numpy(zero_copy_only=False)])
-            smooth = values.groupby(series).ewm(alpha=rate, adjust=False).mean().to_numpy()
+            values = np.r_[carried[name], batch[name].to_numpy(zero_copy_only=False)]
+            smooth = _smooth(values, rate, afresh)
             carried[name] = smooth[-1]
             position = batch.schema.get_field_index(name)
             batch = batch.set_column(position, name, pa.array(smooth[1:], from_pandas=True))
         yield batch
 
 
+def _smooth(values: np.ndarray, rate: float, afresh: np.ndarray) -> np.ndarray:
+    """Solve `y[t] = y[t-1] + rate * (values[t] - y[t-1])`, which also restarts after a NaN.
+
+    Each pass doubles the number of earlier rows that a row has taken in, so none loops over rows.
+    """
+    missing = np.isnan(values)
+    decay = np.where(afresh | np.roll(missing, 1), 0.0, 1 - rate)
+    smooth = np.where(missing, 0.0, values) * (1 - decay)
+    reach = 1
+    while decay.any():
+        smooth[reach:] += decay[reach:] * smooth[:-reach]
+        decay[reach:] = decay[reach:] * decay[:-reach]
+        reach *= 2
+    return np.where(missing, np.nan, smooth)
+
+
 def clip_outliers(units: np.ndarray, deviations: int) -> list[dict[str, int]]:
     """Remove values more than `deviations` from the mean of the rest, again and again.
 

@@ -1,14 +1,14 @@
 """How complete and how stable the price feed is."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.functions.dates import hour_start
 from barlytics.functions.windows import earlier
-from barlytics.operators.ingest import dated_quotes, day_text
-from barlytics.operators.scaling import broadcast_if_small
-from barlytics.operators.series import daily_series, keep_newest
+from barlytics.operators.ingest import QUOTE_VERSION, dated_quotes, day_text
+from barlytics.operators.scaling import broadcast_if_small, hot_key_filter
+from barlytics.operators.series import drop_superseded, keep_newest, thin_hot_tickers
 
 # 2**14 registers per sketch give a standard error of about 0.8%.
 SKETCH_PRECISION = 14
@@ -32,8 +32,9 @@ def missing_sessions(bars: DataFrame, universe: DataFrame) -> DataFrame:
 
     A gap is a jump in the session number between two rows, so no ticker-by-day grid is built.
     """
-    calendar = broadcast_if_small(exchange_sessions(bars, universe))
-    days = _on_exchange(daily_series(bars.select(*schemas.BAR_KEY), version=()), universe)
+    keys = thin_hot_tickers(bars.select(*schemas.BAR_KEY), version=())
+    calendar = broadcast_if_small(exchange_sessions(keys, universe))
+    days = _on_exchange(drop_superseded(keys, version=()), universe)
     gaps = days.join(calendar, ["exchange", "date"]).select(
         "ticker",
         "exchange",
@@ -46,8 +47,9 @@ def missing_sessions(bars: DataFrame, universe: DataFrame) -> DataFrame:
 
 def stale_tickers(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """The tickers whose bars stop before their exchange's do, so that "latest" values are old."""
+    keys = thin_hot_tickers(bars.select(*schemas.BAR_KEY), version=())
     to_come = F.max("session").over(Window.partitionBy("exchange")) - F.col("session")
-    lags = exchange_sessions(bars, universe).select(
+    lags = exchange_sessions(keys, universe).select(
         "exchange", F.col("date").alias("last_date"), to_come.alias("sessions_behind")
     )
     ends = _on_exchange(bars.groupBy("ticker").agg(F.max("date").alias("last_date")), universe)
@@ -57,9 +59,12 @@ def stale_tickers(bars: DataFrame, universe: DataFrame) -> DataFrame:
 
 def restated_closes(quotes: DataFrame) -> DataFrame:
     """Every version of a close that differs from the version in the extract before it."""
-    closes = dated_quotes(quotes).select(*schemas.BAR_KEY, "extracted_at", "date_text", "close")
-    versions = keep_newest(closes, [*schemas.BAR_KEY, "extracted_at"], ["date_text"])
-    return _changed_versions(versions.drop("date_text")).select(
+    hot = hot_key_filter(quotes, "ticker", day_text())
+    if hot is None:
+        linked = _link_versions(quotes)
+    else:
+        linked = _link_versions(quotes.where(~hot)).union(_link_hot_versions(quotes.where(hot)))
+    return linked.where(_differs()).select(
         *schemas.BAR_KEY,
         "extracted_at",
         F.col("previous.extracted_at").alias("previous_extracted_at"),
@@ -96,26 +101,43 @@ def _on_exchange(rows: DataFrame, universe: DataFrame) -> DataFrame:
     return rows.join(universe.select("ticker", "exchange").dropna(), "ticker")
 
 
-def _changed_versions(versions: DataFrame) -> DataFrame:
-    """The versions whose close differs from that of their `previous` one.
+def _link_versions(quotes: DataFrame) -> DataFrame:
+    """Each extract's version of a bar with the `previous` one, in a single shuffle."""
+    in_order = Window.partitionBy(*schemas.BAR_KEY).orderBy(*QUOTE_VERSION)
+    versions = (
+        dated_quotes(quotes)
+        .withColumn("_next", F.lead("extracted_at").over(in_order))
+        .where(~F.col("_next").eqNullSafe(F.col("extracted_at")))
+    )
+    return _with_previous(versions, _version_before(in_order))
+
 
-    A ticker that is polled round the clock has too many versions of a bar for one task. They are
-    compared within each hour first; only the first and last of each hour then meet in one window.
+def _link_hot_versions(quotes: DataFrame) -> DataFrame:
+    """The same for bars with too many copies or versions for one task.
+
+    Copies go first. Versions are then linked within each hour, where those that changed nothing can
+    go too, and only the first and the last of each hour meet in one window.
     """
-    version = F.struct("extracted_at", "close")
     previous = F.col("previous")
-    hour = hour_start("extracted_at")
     in_hour = Window.partitionBy(*schemas.BAR_KEY, "_hour").orderBy("extracted_at")
-    linked = versions.withColumn("_hour", hour).withColumns(
-        {"previous": F.lag(version).over(in_hour), "_next": F.lead("extracted_at").over(in_hour)}
+    versions = keep_newest(dated_quotes(quotes), [*schemas.BAR_KEY, "extracted_at"], ["date_text"])
+    linked = versions.withColumn("_hour", hour_start("extracted_at")).withColumns(
+        {"previous": _version_before(in_hour), "_next": F.lead("extracted_at").over(in_hour)}
     )
     inside_hour = previous.isNotNull() & F.col("_next").isNotNull()
     # The edges of all hours share the null hour. The rows between them stay where they are.
     regrouped = linked.where(~inside_hour | _differs()).withColumn(
         "_hour", F.when(inside_hour, F.col("_hour"))
     )
-    stitched = regrouped.withColumn("previous", F.coalesce(previous, F.lag(version).over(in_hour)))
-    return stitched.where(_differs())
+    return _with_previous(regrouped, F.coalesce(previous, _version_before(in_hour)))
+
+
+def _version_before(window: WindowSpec) -> Column:
+    return F.lag(F.struct("extracted_at", "close")).over(window)
+
+
+def _with_previous(versions: DataFrame, previous: Column) -> DataFrame:
+    return versions.select(*schemas.BAR_KEY, "extracted_at", "close", previous.alias("previous"))
 
 
 def _differs() -> Column:

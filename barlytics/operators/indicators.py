@@ -4,13 +4,14 @@ The formulas are in `barlytics.functions.formulas`.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.functions import formulas
+from barlytics.functions.reuse import built_once
 from barlytics.functions.windows import block_sums, by_date, earlier, trailing_sum, whole_series
 
 # The standard window lengths, in trading days.
@@ -130,10 +131,7 @@ def _with_indicators(series: DataFrame) -> list[str]:
     return [*series.columns, *schemas.INDICATORS.names]
 
 
-# The standard steps never vary, and building one takes hundreds of calls into the JVM.
-
-
-@cache
+@built_once
 def _changes() -> Columns:
     return {
         "daily_return_pct": formulas.daily_return(),
@@ -143,7 +141,7 @@ def _changes() -> Columns:
     }
 
 
-@cache
+@built_once
 def _terms() -> Columns:
     return {
         **formulas.average_terms(),
@@ -152,12 +150,12 @@ def _terms() -> Columns:
     }
 
 
-@cache
+@built_once
 def _blocks() -> Columns:
     return block_sums(_terms())
 
 
-@cache
+@built_once
 def _rolling(total: formulas.Summation) -> Columns:
     return {
         **{f"ma_{rows}": formulas.moving_average(total, rows) for rows in MA_WINDOWS},
@@ -166,7 +164,7 @@ def _rolling(total: formulas.Summation) -> Columns:
     }
 
 
-@cache
+@built_once
 def _labels() -> Columns:
     return {
         **formulas.price_range(),

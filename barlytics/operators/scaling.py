@@ -32,14 +32,14 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return F.broadcast(stored) if size.get["bytes"] <= limit_bytes else stored
 
 
-def hot_key_filter(df: DataFrame, key: str) -> Column | None:
+def hot_key_filter(df: DataFrame, *key: Column | str) -> Column | None:
     """A condition for the rows that would overload a task in a shuffle by `key`, if there are any.
 
-    Keys are hashed into one slot per shuffle partition and the slots are counted. That reads a
-    single column and returns one number per slot, however many keys there are.
+    Keys are hashed into one slot per shuffle partition and the slots are counted. That reads only
+    the key and returns one number per slot, however many keys there are.
     """
     slots = max(MIN_SLOTS, shuffle_partitions(df.sparkSession))
-    slot = F.pmod(F.hash(key), F.lit(slots))
+    slot = F.pmod(F.hash(*key), F.lit(slots))
     sizes = dict(df.groupBy(slot).count().collect())
     limit = HOT_FACTOR * sum(sizes.values()) / slots + HOT_MARGIN_ROWS
     hot = sorted(number for number, rows in sizes.items() if rows > limit)

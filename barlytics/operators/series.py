@@ -14,6 +14,9 @@ from barlytics.functions.windows import earlier
 from barlytics.operators.scaling import hot_key_filter
 from barlytics.schemas import BAR_KEY
 
+# Of several rows for one ticker and date, the greatest in these columns supersedes the others.
+BAR_VERSION = ("extracted_at",)
+
 # A daily move of this many percent or more is taken for a bad print or an unadjusted split.
 USABLE_RETURN_LIMIT = 50
 
@@ -31,24 +34,26 @@ def keep_newest(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> Da
     return numbered.where(F.col("_age") == 1).drop("_age")
 
 
-def daily_series(
-    bars: DataFrame, version: Sequence[str] = ("extracted_at",), in_ticker_order: bool = False
-) -> DataFrame:
-    """The newest version of every bar that has a ticker and a date, partitioned by ticker.
+def daily_series(bars: DataFrame, version: Sequence[str] = BAR_VERSION) -> DataFrame:
+    """The newest version of every bar that has a ticker and a date, partitioned by ticker."""
+    return drop_superseded(thin_hot_tickers(bars, version), version)
+
 
-    Versions are resolved in the shuffle and sort that the indicators need anyway. A ticker with so
-    many copies that it would overload its task is first thinned out by ticker and date, which
-    spreads it over the cluster. Finding such tickers runs a small job on the ticker column.
+def thin_hot_tickers(bars: DataFrame, version: Sequence[str] = BAR_VERSION) -> DataFrame:
+    """Make raw bars safe to shuffle by ticker. This runs a small job on the ticker column.
 
-    With `in_ticker_order` the partitions are ranges of tickers, so that a result sorted by ticker
-    and date needs no further shuffle.
+    A ticker with so many copies and versions that it would overload its task is cut down to its
+    series by ticker and date, which spreads it over the cluster. The others are left as they are.
     """
     hot = hot_key_filter(bars, "ticker")
-    bars = bars.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
-    if hot is not None:
-        bars = bars.where(~hot).unionByName(keep_newest(bars.where(hot), BAR_KEY, version))
-    if in_ticker_order:
-        bars = bars.repartitionByRange("ticker")
+    if hot is None:
+        return bars
+    return bars.where(~hot).unionByName(keep_newest(bars.where(hot), BAR_KEY, version))
+
+
+def drop_superseded(thinned: DataFrame, version: Sequence[str] = BAR_VERSION) -> DataFrame:
+    """Turn thinned bars into series, in the shuffle and sort that the indicators need anyway."""
+    bars = thinned.where(F.col("ticker").isNotNull() & F.col("date").isNotNull())
     next_date = F.lead("date").over(Window.partitionBy("ticker").orderBy("date", *version))
     marked = bars.withColumn("_superseded", next_date.eqNullSafe(F.col("date")))
     return marked.where(~F.col("_superseded")).drop("_superseded")

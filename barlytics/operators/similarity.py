@@ -26,6 +26,9 @@ from barlytics.session import materialized
 # Tickers per chunk. About here, shipping two chunks to a task costs as much as comparing them.
 CHUNK_SIZE = 2_000
 
+# Misses come in clumps, which a small result cannot average out, and there bands cost little.
+MIN_BANDS = 6
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -129,11 +132,11 @@ def comovement_groups(
 def hashing_plan(
     tickers: int, bucket_size: int, threshold: float, miss_rate: float
 ) -> tuple[int, int]:
-    """The bands, and planes per band, that give buckets of about this size and this miss rate."""
+    """The bands, and planes per band, that give buckets of about this size and so few misses."""
     bits = max(1, math.ceil(math.log2(max(tickers, 1) / max(bucket_size, 1))))
     apart = 1 - (1 - math.acos(threshold) / math.pi) ** bits
     bands = math.ceil(math.log(miss_rate) / math.log(apart)) if apart else 1
-    return bands, bits
+    return max(bands, MIN_BANDS), bits
 
 
 def _tiles(members: DataFrame, group: Sequence[str], chunk_size: int) -> GroupedData:

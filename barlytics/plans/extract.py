@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.operators.ingest import LOOKBACK_DAYS, extract_bars, extraction_status
-from barlytics.operators.quality import FATAL, WARNING, Check, enforce, run_checks
+from barlytics.operators.quality import FATAL, WARNING, Check, enforce, run_checks, warn_about
 from barlytics.session import cached, checkpointed
 from barlytics.sources.csv_files import scan_csv, write_by_ticker, write_csv, write_sorted_csv
 
@@ -41,6 +41,8 @@ def run_extract(
     with cached(extracted) as bars:
         status = checkpointed(extraction_status(universe, bars))
         gate_extraction(status)
+        warn_about(status.where(F.col("status") == schemas.FAILED), "Tickers without data")
+        warn_about(status.where(F.col("nonpositive_closes") > 0), "Tickers with bad closes")
         write_by_ticker(bars, f"{output}/{BY_TICKER}")
         write_sorted_csv(bars, f"{output}/{COMBINED}")
     write_csv(status.orderBy("ticker"), f"{output}/{STATUS}")

@@ -62,23 +62,25 @@ def reload_table(rows: DataFrame, table: VersionedTable, constraints: Sequence[C
 
 
 def reconcile_counts(bars: DataFrame, location: str) -> DataFrame:
-    """Store the fact rows of `bars` and account, in one row, for every bar on the way."""
-    rows_in = bars.count()
+    """Store the fact rows of `bars` and account, in one row, for every bar on the way.
+
+    The input, the write and the stored table are each counted on their own, so the sums are a test.
+    """
+    rows_in, superseded = bars.agg(F.count("*"), quality.repeats_of(schemas.BAR_KEY)).first()
     tally = Observation()
     series = daily_return(daily_series(bars)).observe(
         tally,
-        (rows_in - F.count("*")).alias("rows_superseded"),
         F.count_if(~has_return()).alias("rows_dropped"),
         F.count_if(has_return()).alias("rows_inserted"),
     )
     table = VersionedTable(bars.sparkSession, location, series.schema)
     table.replace(drop_warmup(series))
-    counts = {"rows_in": rows_in, **tally.get}
-    all_stored = F.count("*") == counts["rows_inserted"]
+    counts = {"rows_in": rows_in, "rows_superseded": superseded, **tally.get}
+    adds_up = rows_in == superseded + sum(tally.get.values())
     return table.read().agg(
         *[F.lit(rows).cast(schemas.COUNT).alias(name) for name, rows in counts.items()],
         F.count("*").alias("rows_verified"),
-        (all_stored & F.lit(rows_in == sum(tally.get.values()))).alias("matches"),
+        ((F.count("*") == counts["rows_inserted"]) & F.lit(adds_up)).alias("matches"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from barlytics.operators import dashboard, reports
 from barlytics.operators.series import latest_per_ticker
 from barlytics.session import checkpointed
-from barlytics.sources.files import Folder, Journal
+from barlytics.sources.files import Folder, Journal, replacing
 from barlytics.sources.warehouse import Snapshot
 
 # Most tables are too small to fill a cluster, so several are written at once.
@@ -105,7 +105,7 @@ def _save_all(spark: SparkSession, recipes: Recipes, output: str) -> DataFrame:
 
     def save(name: str) -> DataFrame:
         table, path = recipes[name](), f"{output}/{name}"
-        table.write.parquet(path, mode="overwrite")
+        replacing(table, path).format("parquet").save()
         saved = spark.read.schema(table.schema).parquet(path)
         return saved.agg(F.lit(name).alias("name"), F.count("*").alias("n_rows"))
 

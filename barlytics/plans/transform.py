@@ -15,7 +15,7 @@ from barlytics.operators.indicators import drop_warmup, enrich_bars, has_return
 from barlytics.operators.ingest import add_absent_columns, stamp
 from barlytics.operators.quality import FATAL, WARNING, Check
 from barlytics.operators.scaling import broadcast_if_small
-from barlytics.operators.series import daily_series
+from barlytics.operators.series import BAR_VERSION, drop_superseded, thin_hot_tickers
 from barlytics.session import cached, checkpointed
 from barlytics.sources import bar_files
 from barlytics.sources.csv_files import scan_csv, write_csv, write_sorted_csv
@@ -65,17 +65,18 @@ def run_transform(
     universe: DataFrame,
     output: str,
     run_ts: datetime,
-    version: Sequence[str] = ("extracted_at",),
+    version: Sequence[str] = BAR_VERSION,
 ) -> TransformResult:
     """Check the bars, derive the indicators and replace the feature CSV below `output`.
 
     Of several rows for one ticker and date, the greatest in the `version` columns counts.
     """
     rows_read = gate_bars(bars)
-    # The market is joined first so that the windows and the sorted write share the last shuffle.
-    placed = attach_market(add_absent_columns(bars, schemas.BARS), universe)
+    thinned = thin_hot_tickers(add_absent_columns(bars, schemas.BARS), version)
+    # The market is joined first, so that ranges of tickers serve the windows and the sorted write.
+    in_ranges = attach_market(thinned, universe).repartitionByRange("ticker")
     tally = Observation()
-    enriched = enrich_bars(daily_series(placed, version, in_ticker_order=True)).observe(
+    enriched = enrich_bars(drop_superseded(in_ranges, version)).observe(
         tally, F.count_if(has_return()).alias("written"), F.count_if(~has_return()).alias("dropped")
     )
     features = stamp(drop_warmup(enriched), "transformed_at", run_ts)

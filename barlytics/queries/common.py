@@ -42,9 +42,8 @@ def latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's stamped features, laid out in ranges of tickers as a stored table wants."""
-    in_ranges = daily_series(Inputs(spark, data_dir).bars(), in_ticker_order=True)
-    return build_features(in_ranges, RUN_TS)
+    """The archive's fact rows with all indicators and the run's time, ready to be loaded."""
+    return build_features(series(spark, data_dir), RUN_TS)
 
 
 def extracted(spark: SparkSession, data_dir: str) -> DataFrame:

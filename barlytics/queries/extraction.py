@@ -34,9 +34,10 @@ def extract_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote of a tracked ticker, with the company's name."""
+    """Each tracked ticker's newest extract as the vendor sent it, with the company's name."""
     inputs = Inputs(spark, data_dir)
-    return ingest.tag_identity(inputs.quotes(), inputs.universe())
+    extracts = ingest.drop_repeats(ingest.newest_extracts(inputs.quotes()))
+    return ingest.tag_identity(extracts, inputs.universe())
 
 
 def to_trade_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +80,9 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_sorted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole archive as CSV sorted by ticker and date, and read it back."""
+    """Export the archive's current bars as CSV sorted by ticker and date, and read it back."""
     export = scratch_folder(spark, "export")
-    csv_files.write_sorted_csv(Inputs(spark, data_dir).bars(), export)
+    csv_files.write_sorted_csv(series(spark, data_dir), export)
     return csv_files.scan_csv(spark, export, schemas.BARS)
 
 

@@ -52,8 +52,8 @@ def drop_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived bar with its country and exchange, null for an unlisted ticker."""
-    return dimensions.attach_market(Inputs(spark, data_dir).bars(), universe(spark, data_dir))
+    """Every current bar with its country and exchange, null for an unlisted ticker."""
+    return dimensions.attach_market(series(spark, data_dir), universe(spark, data_dir))
 
 
 def daily_return(spark: SparkSession, data_dir: str) -> DataFrame:

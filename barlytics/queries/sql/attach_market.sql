@@ -1 +1,2 @@
-SELECT daily_bars.*, country, exchange FROM daily_bars LEFT JOIN ticker_universe USING (ticker)
+WITH $series
+SELECT series.*, country, exchange FROM series LEFT JOIN ticker_universe USING (ticker)

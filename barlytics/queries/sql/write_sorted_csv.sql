@@ -1 +1,2 @@
-SELECT * FROM daily_bars
+WITH $series
+SELECT * FROM series

@@ -4,7 +4,6 @@ The input has one row per file (`schemas.BAR_FILES`). Files are split into lines
 column expressions, so reading is a single pass without a shuffle or a Python worker.
 """
 
-from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.functions.parsing import parse_as, parse_number, split_fields, unquote
+from barlytics.functions.reuse import built_once
 
 # Of the files that share a name, the greatest in these columns is the newest.
 FILE_VERSION = ("landed_at", "file_id")
@@ -107,7 +107,7 @@ def _header() -> Column:
     return F.coalesce(F.transform(names, unquote), F.array())
 
 
-@cache
+@built_once
 def _layout() -> dict[str, Column]:
     header = F.col("header")
     return {
@@ -117,7 +117,7 @@ def _layout() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _bar_columns() -> tuple[list[Column], dict[str, Column]]:
     """Each bar column's text, picked from a line's fields, and its value, parsed from the text."""
     texts = [_field(name).alias(name) for name in schemas.BARS.names]

@@ -9,7 +9,7 @@ from barlytics.errors import DataFault
 from barlytics.functions.parsing import nan_to_null, parse_count
 from barlytics.operators.ingest import add_absent_columns, normalize_columns
 from barlytics.session import shuffle_partitions
-from barlytics.sources.files import Folder
+from barlytics.sources.files import Folder, replacing
 
 _DIALECT = {
     "header": True,
@@ -39,7 +39,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder with CSV parts that, taken in name order, hold the rows in order."""
-    _with_text_stamps(df).write.options(**_DIALECT).csv(path, mode="overwrite")
+    replacing(_with_text_stamps(df), path).format("csv").options(**_DIALECT).save()
 
 
 def write_sorted_csv(bars: DataFrame, path: str) -> None:

@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -34,6 +34,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob, without fetching the others into Python."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to a path that is still free."""
         self._fs.mkdirs(target._location.getParent())
@@ -67,6 +72,14 @@ class Folder:
             raise OSError(f"Could not rename {source.toString()} to {target.toString()}")
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose `save()` replaces earlier output at `path`, and never any other files."""
+    present = Folder(df.sparkSession, path).names()
+    if foreign := [name for name in present if not name.startswith("part-")]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not output of an earlier run.")
+    return df.write.mode("overwrite").option("path", path)
+
+
 class Journal:
     """Numbered JSON records in a folder. Records are only added, and the last one is in force."""
 
@@ -75,12 +88,12 @@ class Journal:
 
     def last(self) -> dict[str, Any] | None:
         """The record in force, or None before the first."""
-        names = self.folder.names()
-        return json.loads(self.folder.read_text(names[-1])) if names else None
+        name = self.folder.last_name("*.json")
+        return json.loads(self.folder.read_text(name)) if name else None
 
     def add(self, record: dict[str, Any], number: int | None = None) -> None:
         """Put a new record in force. Give its `number` to fail if another writer came first."""
         if number is None:
-            names = self.folder.names()
-            number = int(names[-1].removesuffix(".json")) + 1 if names else 1
+            name = self.folder.last_name("*.json")
+            number = int(name.removesuffix(".json")) + 1 if name else 1
         self.folder.add_text(f"{number:012d}.json", json.dumps(record, indent=2))

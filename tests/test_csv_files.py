@@ -66,6 +66,13 @@ def test_a_foreign_file_is_read_by_its_header(spark, tmp_path):
     assert rows_of(features) == [("A", None, 1), ("B", 2.5, None)]
 
 
+def test_a_folder_with_other_files_is_never_replaced(awkward, tmp_path):
+    (tmp_path / "thesis.txt").write_text("the only copy")
+    with pytest.raises(FileExistsError):
+        write_sorted_csv(awkward, str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_a_missing_file_is_fatal(spark, tmp_path):
     with pytest.raises(DataFault, match="No CSV file"):
         scan_csv(spark, str(tmp_path / "absent.csv"), schemas.BARS)

@@ -14,6 +14,7 @@ from tests.support import (
     frame,
     hours_later,
     listing,
+    plan_of,
     quote,
     quotes_of,
     rows_of,
@@ -32,14 +33,16 @@ def test_a_holiday_does_not_break_a_gap(spark):
     assert rows_of(gaps) == [("GAPPY", "NORTHX", day(1), day(3), 2)]
 
 
-def test_restatements_are_found_within_and_across_hours(spark):
+@pytest.mark.parametrize("copies, hot", [(2, False), (50, True)])
+def test_restatements_are_found_within_and_across_hours(spark, copies, hot):
     dice = random.Random(0)
     times = [hours_later(minute / 60) for minute in sorted(dice.sample(range(6_000), 300))]
     versions = [(time, dice.choice([1.0, 1.0, 1.0, 2.0, None])) for time in times]
     rows = [quote("A", 0, close, extracted_at=time) for time, close in versions]
-    quotes = quotes_of(spark, rows + rows)
+    restated = feed.restated_closes(quotes_of(spark, rows * copies))
+    assert ("_hour" in plan_of(restated)) == hot
     columns = ("previous_extracted_at", "old_close", "extracted_at", "new_close")
-    assert rows_of(feed.restated_closes(quotes), *columns) == [
+    assert rows_of(restated, *columns) == [
         (*old, *new) for old, new in pairwise(versions) if old[1] != new[1]
     ]
 

@@ -6,7 +6,7 @@ import pytest
 
 from barlytics.operators.indicators import enrich_bars
 from barlytics.operators.lookups import slice_prices
-from barlytics.operators.series import daily_series
+from barlytics.operators.series import drop_superseded
 from barlytics.queries import analytics, checks, features, reporting
 from barlytics.sources.inputs import Inputs
 from tests.support import day, plan_of, settings
@@ -23,7 +23,7 @@ def test_all_indicators_share_one_shuffle_and_one_sort_without_python(spark, dat
 
 
 def test_sorted_features_need_no_second_shuffle(spark, data_dir):
-    series = daily_series(Inputs(spark, data_dir).bars(), in_ticker_order=True)
+    series = drop_superseded(Inputs(spark, data_dir).bars().repartitionByRange("ticker"))
     assert shuffles(plan_of(enrich_bars(series).orderBy("ticker", "date"))) == 1
 
 

@@ -17,12 +17,11 @@ from tests.support import bar, bars_of, closes, frame, hours_later, plan_of, row
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
-@pytest.mark.parametrize("in_ticker_order", [False, True])
-def test_a_series_has_the_newest_version_of_each_bar(spark, in_ticker_order):
+def test_a_series_has_the_newest_version_of_each_bar(spark):
     correction = bar("A", 0, None, extracted_at=hours_later(1))
     without_key = [bar(None, 0, 3.0), bar("A", 0, 4.0, date=None)]
     rows = [correction, correction, *closes("A", [1.0, 2.0]), *without_key]
-    series = daily_series(bars_of(spark, rows), in_ticker_order=in_ticker_order)
+    series = daily_series(bars_of(spark, rows))
     assert rows_of(series, "ticker", "close") == [("A", None), ("A", 2.0)]
 
 

@@ -9,7 +9,7 @@ from barlytics import schemas
 from barlytics.errors import DataFault
 from barlytics.session import scratch_folder
 from barlytics.sources.files import Folder, Journal
-from barlytics.sources.versioned import VersionedTable
+from barlytics.sources.versioned import Layout, VersionedTable
 from tests.support import rows_of
 
 NUMBERS = schemas.schema(id=schemas.COUNT)
@@ -17,7 +17,7 @@ NUMBERS = schemas.schema(id=schemas.COUNT)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    tens = VersionedTable(spark, str(tmp_path), NUMBERS, "id DIV 10")
+    tens = VersionedTable(spark, str(tmp_path), NUMBERS, Layout("id DIV 10"))
     tens.replace(spark.range(5, 25))
     return tens
 
@@ -76,6 +76,14 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert journal.last() == {"writer": "first"}
 
 
+def test_the_record_with_the_greatest_number_is_in_force(spark, tmp_path):
+    journal = Journal(Folder(spark, str(tmp_path / "new")))
+    assert journal.last() is None
+    for number in range(12):
+        journal.add({"number": number})
+        assert journal.last() == {"number": number}
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
     return SimpleNamespace(conf=settings, sparkContext=context)
