@@ -24,6 +24,7 @@ from barlytics.sources.bar_files import list_csv_files
 from barlytics.sources.csv_files import scan_csv
 from barlytics.sources.inputs import Inputs
 from barlytics.sources.warehouse import Warehouse
+from barlytics.streaming.landing import backfill
 from barlytics.streaming.quotes import FeedHealth, LatestSignals, NewestBars, NewestExtracts
 from barlytics.streaming.uploads import CurrentFiles
 
@@ -145,11 +146,15 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Take in the files that have landed since the last run, or keep following the folder."""
+    inputs = Inputs(spark, args.data)
     if args.job in STREAMS:
         job = STREAMS[args.job](spark, args.landing, args.state)
     else:
-        universe = Inputs(spark, args.data).universe()
-        job = STREAMS_OF_TRACKED_TICKERS[args.job](spark, args.landing, args.state, universe)
+        kind = STREAMS_OF_TRACKED_TICKERS[args.job]
+        job = kind(spark, args.landing, args.state, inputs.universe())
+    if args.backfill:
+        archive = inputs.bar_files() if isinstance(job, CurrentFiles) else inputs.quotes()
+        backfill(job, archive, args.backfill)
     if args.every:
         job.follow(args.every, args.files_per_batch).awaitTermination()
     else:
@@ -219,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*STREAMS_OF_TRACKED_TICKERS, *STREAMS])
     stream.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument(
+        "--backfill", type=int, metavar="N", help="first feed in the input table, in N deliveries"
+    )
 
     query = command("query", _query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name")

@@ -12,7 +12,7 @@ Built = TypeVar("Built")
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     """Cache a function's result per Spark context; an expression does not outlive its JVM."""
 
-    @lru_cache(maxsize=8)
+    @lru_cache(maxsize=256)
     def build_in(context: SparkContext, *arguments: Hashable) -> Built:
         return build(*arguments)
 

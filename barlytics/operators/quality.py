@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.errors import DataFault
+from barlytics.functions.reuse import built_once
 from barlytics.functions.rounding import unscale_even
 
 log = logging.getLogger(__name__)
@@ -248,5 +249,6 @@ def _null_pct(column: str) -> Column:
     return unscale_even(F.try_divide(nulls_in(column) * 10_000.0, F.count("*")), 2)
 
 
+@built_once
 def _too_many_nulls(column: str, threshold: float) -> Column:
     return F.coalesce(_null_pct(column) > threshold, F.lit(False))

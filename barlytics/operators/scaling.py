@@ -1,7 +1,6 @@
 """Steps whose plain form would send a whole table, or a whole hot key, through one machine."""
 
-from itertools import accumulate
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -63,8 +62,8 @@ def with_total_before(df: DataFrame, name: str, amount: Column, order: Column) -
     """
     ranged = checkpointed(df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
-    sizes = (totals.get(number, 0) for number in range(max(totals, default=0)))
-    offsets = F.from_json(F.lit(str(list(accumulate(sizes, initial=0)))), "array<bigint>")
+    sizes = [totals.get(number, 0) for number in range(max(totals, default=0))]
+    offsets = F.lit(np.cumsum([0, *sizes]))
     running = (
         Window.partitionBy("_range")
         .orderBy(order)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
+from barlytics.functions.rounding import exact_sum
 from barlytics.operators.indicators import drop_warmup, enrich_bars
 from barlytics.operators.ingest import QUOTE_VERSION, dated_quotes
 from barlytics.operators.scaling import broadcast_if_small
-from barlytics.operators.series import daily_series, keep_newest
+from barlytics.operators.series import BAR_VERSION, daily_series, keep_newest
 from barlytics.schemas import BAR_KEY
+from barlytics.session import materialized
+from barlytics.sources.csv_files import file_key, read_by_ticker, write_by_ticker
 from barlytics.sources.versioned import DEFAULT_BUCKETS, VersionedTable, hash_buckets, years_of
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
@@ -27,7 +30,7 @@ class BarHistory:
 
     def rebuild(self, bars: DataFrame) -> None:
         """Start the history afresh from raw bars."""
-        newest = keep_newest(bars.select(*schemas.BAR_HISTORY.names), BAR_KEY, ["extracted_at"])
+        newest = keep_newest(bars.select(*schemas.BAR_HISTORY.names), BAR_KEY, BAR_VERSION)
         self.table.replace(newest.withColumns({"action": F.lit(KEPT), "merge_no": F.lit(0)}))
 
     def upsert(self, quotes: DataFrame) -> None:
@@ -82,6 +85,28 @@ class FeatureStore:
         return drop_warmup(self.table.read())
 
 
+def replace_tickers(bars: DataFrame, store: str) -> DataFrame:
+    """Overwrite the per-ticker files of the tickers in `bars`, and sum up what the store holds.
+
+    A replaced ticker loses all its old bars, even those of days that the new ones lack.
+    """
+    fresh = materialized(bars, "fresh-bars")
+    write_by_ticker(fresh, store)
+    stored = (
+        read_by_ticker(bars.sparkSession, store)
+        .groupBy("ticker")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            exact_sum("close").alias("close_sum"),
+        )
+    )
+    replaced = fresh.select("ticker", F.lit(True).alias("replaced")).distinct()
+    marked = stored.join(replaced, "ticker", "left").fillna({"replaced": False})
+    return marked.select("ticker", file_key().alias("file_key"), "replaced", *stored.columns[1:])
+
+
 def feature_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows inserted, updated and deleted between two sets of features, with the new values."""
     watched = F.struct(*WATCHED_FEATURES)

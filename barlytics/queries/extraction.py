@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.functions.rounding import exact_sum
 from barlytics.operators import ingest
 from barlytics.plans.extract import run_extract
-from barlytics.plans.merge import BarHistory
+from barlytics.plans.merge import BarHistory, replace_tickers
 from barlytics.plans.transform import set_aside_malformed
 from barlytics.queries.common import AS_OF, RUN_TS, extracted, series, universe
-from barlytics.session import materialized, scratch_folder
+from barlytics.session import scratch_folder
 from barlytics.sources import bar_files, csv_files
 from barlytics.sources.inputs import Inputs
 
@@ -89,23 +88,8 @@ def write_sorted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_ticker_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive as one CSV per ticker, overwrite the extracted ones, and sum up each."""
     store = scratch_folder(spark, "by-ticker")
-    fresh = materialized(extracted(spark, data_dir), "extracted")
     csv_files.write_by_ticker(series(spark, data_dir), store)
-    csv_files.write_by_ticker(fresh, store)
-    stored = (
-        csv_files.read_by_ticker(spark, store)
-        .groupBy("ticker")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            exact_sum("close").alias("close_sum"),
-        )
-    )
-    replaced = fresh.select("ticker", F.lit(True).alias("replaced")).distinct()
-    marked = stored.join(replaced, "ticker", "left").fillna({"replaced": False})
-    file_key = csv_files.file_key().alias("file_key")
-    return marked.select("ticker", file_key, "replaced", *stored.columns[1:])
+    return replace_tickers(extracted(spark, data_dir), store)
 
 
 def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Loading and refreshing the price and metadata tables, and looking rows up in them."""
 
-from contextlib import suppress
 from datetime import date, timedelta
 from functools import reduce
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from barlytics import schemas
 from barlytics.functions.formulas import BUY, OVERBOUGHT
 from barlytics.operators import dimensions, lookups, quality
+from barlytics.plans.drill import run_recovery_drill
 from barlytics.plans.load import reload_table, run_load
 from barlytics.plans.refresh import refresh_days, try_refresh
 from barlytics.plans.transform import run_transform
@@ -25,7 +25,7 @@ from barlytics.queries.common import (
 from barlytics.session import scratch_folder
 from barlytics.sources.inputs import Inputs
 from barlytics.sources.versioned import VersionedTable
-from barlytics.sources.warehouse import METADATA, Snapshot, Warehouse
+from barlytics.sources.warehouse import METADATA
 
 # One example of each usual kind of lookup.
 LOOKUPS = {
@@ -111,43 +111,7 @@ def scheduled_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: what readers see before a refresh dies in mid-load, after, and on restart.
-
-    Each stage opens the warehouse anew, so it knows nothing but what is stored.
-    """
+    """What readers see before a refresh dies in mid-load, after it, and after its restart."""
     inputs = Inputs(spark, data_dir)
     location = scratch_folder(spark, "warehouse")
-    stages = (
-        ("before", Warehouse, AS_OF - timedelta(days=1)),
-        ("stopped", _DyingWarehouse, AS_OF),
-        ("restarted", Warehouse, AS_OF),
-    )
-    views = []
-    for stage, open_warehouse, as_of in stages:
-        with suppress(_Killed):
-            try_refresh(open_warehouse(spark, location), inputs.quotes(), inputs.universe(), as_of)
-        views.append(_readers_view(stage, Warehouse(spark, location).published()))
-    return reduce(DataFrame.unionByName, views)
-
-
-class _Killed(BaseException):
-    """Like the end of the process, it passes every handler, so the run records nothing."""
-
-
-class _DyingWarehouse(Warehouse):
-    """A warehouse whose writer dies after the prices and before the metadata."""
-
-    def write(self, run_id: int, table: str, rows: DataFrame) -> int:
-        if table == METADATA:
-            raise _Killed
-        return super().write(run_id, table, rows)
-
-
-def _readers_view(stage: str, snapshot: Snapshot) -> DataFrame:
-    prices = snapshot.prices.groupBy(F.lit(stage).alias("stage"), "ticker").agg(
-        F.count("*").alias("fact_rows"),
-        F.max("date").alias("last_date"),
-        F.max_by("close", "date").alias("last_close"),
-    )
-    metadata = snapshot.metadata.select("ticker", "total_records", "loaded_at")
-    return prices.join(metadata, "ticker", "left").select(*prices.columns, *metadata.columns[1:])
+    return run_recovery_drill(inputs.quotes(), inputs.universe(), location, AS_OF)

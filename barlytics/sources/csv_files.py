@@ -21,6 +21,10 @@ _DIALECT = {
 # An empty field is always null. Naming another null text keeps a quoted "" the empty string.
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": "\u0000"}
 
+# Per-ticker folders are spread over this many parents, so that no folder gets too many entries and
+# the store is listed in parallel. An existing store cannot be updated under another number.
+_SHARDS = 64
+
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of them with one header, into the declared types.
@@ -48,15 +52,20 @@ def write_sorted_csv(bars: DataFrame, path: str) -> None:
 
 
 def write_by_ticker(bars: DataFrame, path: str) -> None:
-    """Write one CSV per ticker, replacing the files of these tickers and of no other."""
-    # A fixed task count, because the cost lies in opening files and Spark sizes tasks by bytes.
-    grouped = bars.repartition(shuffle_partitions(bars.sparkSession), "ticker")
-    complete = _with_text_stamps(add_absent_columns(grouped, schemas.BARS))
-    named = complete.select(*schemas.BARS.names, _folder_name().alias("file_key"))
+    """Write one CSV per ticker, replacing the files of these tickers and of no other.
+
+    A ticker's file lies in `<path>/shard=<n>/file_key=<its name>`.
+    """
+    folders = {"shard": F.pmod(F.xxhash64("ticker"), F.lit(_SHARDS)), "file_key": _folder_name()}
+    complete = add_absent_columns(bars, schemas.BARS).select(*schemas.BARS.names)
     (
-        named.sortWithinPartitions("file_key", *schemas.BAR_KEY)
+        _with_text_stamps(complete)
+        .withColumns(folders)
+        # A fixed task count, because the cost lies in opening files and Spark sizes tasks by bytes.
+        .repartition(shuffle_partitions(bars.sparkSession), *folders)
+        .sortWithinPartitions(*folders, "date")
         .write.options(**_DIALECT, partitionOverwriteMode="dynamic")
-        .partitionBy("file_key")
+        .partitionBy(*folders)
         .csv(path, mode="overwrite")
     )
 

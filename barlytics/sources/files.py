@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, for those who do not share our working directory."""
+        return self._fs.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._fs.exists(self._location)

@@ -133,10 +133,10 @@ class Warehouse:
             name = f"{self.database}.{table}"
             folder = self._audit if table == AUDIT_LOG else self._folder(run_id, table)
             if not self.spark.catalog.tableExists(name):
-                self.spark.catalog.createTable(name, folder.path, "parquet", schema)
+                self.spark.catalog.createTable(name, folder.uri, "parquet", schema)
             self.spark.sql(
                 "ALTER TABLE IDENTIFIER(:name) SET LOCATION :path",
-                {"name": name, "path": folder.path},
+                {"name": name, "path": folder.uri},
             )
 
     def superseded_folders(self) -> list[str]:

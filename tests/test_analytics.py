@@ -14,7 +14,7 @@ from barlytics.operators import markets, risk
 from barlytics.operators.indicators import daily_return
 from barlytics.operators.smoothing import smoothed_indicators
 from barlytics.queries import analytics
-from barlytics.queries.catalog import expand_steps
+from barlytics.queries.catalog import sql_for
 from tests.odd_tables import walk
 from tests.support import (
     assert_same_rows,
@@ -60,10 +60,7 @@ def test_a_market_of_one_and_a_constant_market(spark):
 
 def test_quantiles_are_actual_returns_near_their_positions(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    exact = """WITH $features, $profiles
-        SELECT country, strftime(date, '%Y-%m'), list(daily_return_pct ORDER BY daily_return_pct)
-        FROM facts JOIN profiles USING (ticker) GROUP BY ALL ORDER BY ALL"""
-    groups = tuples(run_sql(data_dir, expand_steps(exact)))
+    groups = tuples(run_sql(data_dir, sql_for("sorted_monthly_returns")))
     found = rows_of(analytics.approx_return_quantiles(spark, data_dir))
     for (country, month, returns), row in zip(groups, found, strict=True):
         assert row[:3] == (country, month, len(returns))

@@ -5,6 +5,7 @@ import pytest
 
 from barlytics import schemas
 from barlytics.operators import audit, feed
+from barlytics.queries.catalog import sql_for
 from barlytics.sources.inputs import Inputs
 from tests.support import (
     audit_row,
@@ -49,13 +50,7 @@ def test_restatements_are_found_within_and_across_hours(spark, copies, hot):
 
 def test_coverage_estimates_are_near_the_exact_counts(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    exact = run_sql(
-        data_dir,
-        """SELECT coalesce(day, 'All'), count(*), count(DISTINCT ticker),
-               count(DISTINCT (ticker, left(date, 10)))
-           FROM (SELECT *, extracted_at::DATE::VARCHAR AS day FROM vendor_quotes)
-           GROUP BY ROLLUP (day) ORDER BY 1""",
-    )
+    exact = run_sql(data_dir, sql_for("exact_feed_coverage"))
     assert rows_of(feed.approx_feed_coverage(Inputs(spark, data_dir).quotes())) == [
         (fetch_day, rows, pytest.approx(tickers, rel=0.03), pytest.approx(bars, rel=0.03))
         for fetch_day, rows, tickers, bars in tuples(exact)

@@ -8,7 +8,7 @@ from barlytics import schemas
 from barlytics.operators import models
 from barlytics.operators.clustering import cluster_label, standardized
 from barlytics.queries import analytics
-from barlytics.queries.catalog import expand_steps
+from barlytics.queries.catalog import sql_for
 from tests.odd_tables import walk
 from tests.support import bar, bars_of, closes, day, frame, rows_of, run_sql
 
@@ -52,34 +52,22 @@ def test_clusters_do_not_depend_on_partitioning(spark):
 
 
 def test_tickers_are_clustered_by_the_moments_of_their_usable_returns(spark, data_dir):
-    moments = """WITH $usable_returns
-        SELECT ticker, avg(return_pct) AS mean_return, stddev_samp(return_pct) AS risk
-        FROM usable_returns GROUP BY ticker HAVING count(*) >= 50 ORDER BY ticker"""
-    expected = run_sql(data_dir, expand_steps(moments)).to_pandas()
+    expected = run_sql(data_dir, sql_for("return_moments")).to_pandas()
     found = analytics.risk_return_clusters(spark, data_dir).orderBy("ticker").toPandas()
     assert list(found.ticker) == list(expected.ticker)
     np.testing.assert_allclose(found[["mean_return", "risk"]], expected[["mean_return", "risk"]])
     assert list(found.groupby("cluster").risk.mean().sort_values().index) == [0, 1, 2, 3]
 
 
-def split_examples(data_dir, sql):
-    examples = run_sql(data_dir, expand_steps(sql)).to_pandas().sort_values(["ticker", "date"])
+def split_examples(data_dir, name):
+    examples = run_sql(data_dir, sql_for(name)).to_pandas()
     known = examples.dropna(subset="known_on")
     cutoff = analytics.MODEL_CUTOFF
     return known[known.known_on < cutoff], examples[examples.date >= cutoff]
 
 
 def test_direction_scores_as_well_on_held_out_days_as_an_exact_fit(spark, data_dir):
-    training, held_out = split_examples(
-        data_dir,
-        """WITH $features
-        SELECT ticker, date, lead(date) OVER days AS known_on,
-            (lead(daily_return_pct) OVER days > 0)::INT AS went_up,
-            [1, greatest(-10, least(10, daily_return_pct)), rsi_14, least(10, volatility_21),
-                (signal = 'Buy')::INT] AS x
-        FROM enriched WINDOW days AS (PARTITION BY ticker ORDER BY date)
-        QUALIFY went_up IS NOT NULL AND rsi_14 IS NOT NULL AND volatility_21 IS NOT NULL""",
-    )
+    training, held_out = split_examples(data_dir, "direction_examples")
     x, weights = np.stack(training.x), np.zeros(5)
     for _ in range(10):
         p = 1 / (1 + np.exp(-x @ weights))
@@ -103,17 +91,7 @@ def test_direction_is_a_proper_probability_without_examples_or_with_one_outcome(
 
 
 def test_the_volatility_forecast_is_the_least_squares_fit(spark, data_dir):
-    training, held_out = split_examples(
-        data_dir,
-        """WITH $features,
-        days AS (
-            SELECT *, lead(date, 21) OVER days AS known_on,
-                lead(volatility_21, 21) OVER days AS future
-            FROM enriched WINDOW days AS (PARTITION BY ticker ORDER BY date)
-        )
-        SELECT ticker, date, known_on, future, [1, ln(volatility_21), ln(price_range_pct)] AS x
-        FROM days WHERE volatility_21 > 0 AND price_range_pct > 0""",
-    )
+    training, held_out = split_examples(data_dir, "volatility_examples")
     training = training[training.future > 0]
     weights = np.linalg.lstsq(np.stack(training.x), np.log(training.future), rcond=None)[0]
     found = analytics.volatility_forecast(spark, data_dir).orderBy("ticker", "date").toPandas()

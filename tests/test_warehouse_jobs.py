@@ -5,10 +5,11 @@ import pytest
 
 from barlytics import schemas
 from barlytics.errors import DataFault
+from barlytics.plans.drill import DyingWarehouse, Killed
 from barlytics.plans.load import run_load
 from barlytics.plans.publish import Dashboard, publish_reports
 from barlytics.plans.refresh import refresh_days, refresh_tables
-from barlytics.sources.warehouse import METADATA, PRICES, Warehouse
+from barlytics.sources.warehouse import PRICES, Warehouse
 from tests.support import (
     AS_OF,
     RUN_TS,
@@ -106,16 +107,10 @@ def test_rows_that_do_not_read_back_fail_the_load(spark, location):
 
 
 def test_a_killed_run_publishes_nothing_and_its_number_is_not_reused(spark, tmp_path):
-    class Dying(Warehouse):
-        def write(self, run_id, table, rows):
-            if table == METADATA:
-                raise SystemExit
-            return super().write(run_id, table, rows)
-
     warehouse = Warehouse(spark, str(tmp_path))
     load(warehouse, GOOD)
-    with pytest.raises(SystemExit):
-        load(Dying(spark, str(tmp_path)), closes("HALF", [1.0]))
+    with pytest.raises(Killed):
+        load(DyingWarehouse(spark, str(tmp_path)), closes("HALF", [1.0]))
     assert warehouse.read(2, PRICES).count() == 1
     assert warehouse.status.last()["status"] == "RUNNING"
     assert_holds_the_good_load(warehouse)
