@@ -17,8 +17,9 @@ _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 # Possessive quantifiers keep the cost linear, and the stack flat, on very long fields.
-_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'{_OPENED}"(?=,)|(?!{_OPENED}\z)[^,]*+'
+_ENCLOSED = r'"[^"]*+(?:""[^"]*+)*+"'
+_LEFT_OPEN = r'"[^",]*+(?:""[^",]*+)*+,'
+_FIELD = rf"{_ENCLOSED}(?=,)|(?!{_LEFT_OPEN})[^,]*+"
 
 
 def parse_date(text: Column) -> Column:
@@ -64,8 +65,9 @@ def nan_to_null(number: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line, still in their quotes; null if a quote is left open.
 
-    Double quotes may enclose a whole field, with inner quotes doubled. Any other quote is plain
-    text. `from_csv` cannot stand in: it needs the field count beforehand, and repairs open quotes.
+    Double quotes may enclose a whole field, with inner quotes doubled. Other quotes are plain text,
+    unless one starts a field that ends before the quote does. `from_csv` cannot stand in: it needs
+    the field count beforehand, and it repairs open quotes.
     """
     terminated = F.concat(line, F.lit(","))
     well_formed = terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z")
@@ -76,5 +78,5 @@ def split_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The text of a CSV field."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    enclosed = field.startswith('"') & field.rlike(rf'\A{_OPENED}"\z')
+    enclosed = field.startswith('"') & field.rlike(rf"\A{_ENCLOSED}\z")
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

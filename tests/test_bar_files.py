@@ -25,19 +25,25 @@ def unquoted_fields():
 
 def split_by_hand(line):
     """The fields of a line, one character at a time; None if a quote is left open."""
-    if line.startswith('"'):
-        at, text = 1, ""
-        while line[at : at + 1] != '"' or line[at : at + 2] == '""':
-            if at >= len(line):
-                return None
-            text += line[at]
-            at += 2 if line[at] == '"' else 1
-        if line[at + 1 : at + 2] in ("", ","):
-            return followed_by(text, line[at + 1 :])
     plain = line.partition(",")[0]
+    if line.startswith('"'):
+        end = end_of_quote(line)
+        if end and line[end : end + 1] in ("", ","):
+            return followed_by(line[1 : end - 1].replace('""', '"'), line[end:])
+        if not end_of_quote(plain):
+            return None
     return followed_by(plain, line[len(plain) :])
 
 
+def end_of_quote(text):
+    at = 1
+    while at < len(text):
+        if text[at] == '"' and text[at : at + 2] != '""':
+            return at + 1
+        at += 2 if text[at] == '"' else 1
+    return None
+
+
 def followed_by(field, remainder):
     others = split_by_hand(remainder[1:]) if remainder else []
     return None if others is None else [field, *others]
@@ -50,6 +56,11 @@ def test_every_short_line_splits_as_it_does_by_hand(spark):
     }
 
 
+def test_a_later_quoted_field_does_not_close_an_open_quote(spark):
+    lines = {'"open,"Acme, Inc.",1': None, '"Zen" Bank,5" tall': ['"Zen" Bank', '5" tall']}
+    assert evaluate(spark, unquoted_fields(), lines) == lines
+
+
 def test_very_long_lines_are_read_whole(spark):
     line = '"' + 'ab"",' * 100_000 + '"' + ",x" * 50_000
     [fields] = evaluate(spark, unquoted_fields(), [line]).values()
