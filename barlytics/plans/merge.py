@@ -8,7 +8,13 @@ from barlytics.functions.rounding import exact_sum
 from barlytics.operators.indicators import drop_warmup, enrich_bars
 from barlytics.operators.ingest import QUOTE_VERSION, dated_quotes
 from barlytics.operators.scaling import broadcast_if_small
-from barlytics.operators.series import BAR_VERSION, daily_series, keep_newest
+from barlytics.operators.series import (
+    BAR_VERSION,
+    daily_series,
+    drop_superseded,
+    keep_newest,
+    thin_hot_tickers,
+)
 from barlytics.schemas import BAR_KEY
 from barlytics.session import materialized
 from barlytics.sources.csv_files import file_key, read_by_ticker, write_by_ticker
@@ -66,19 +72,20 @@ class FeatureStore:
 
     def apply(self, bars: DataFrame) -> DataFrame:
         """Take in new, late or corrected bars and return the feature rows that this changed."""
-        tickers = broadcast_if_small(bars.select("ticker").distinct())
-
-        def affected(rows: DataFrame) -> DataFrame:
-            return rows.join(tickers, "ticker", "left_semi")
+        affected = broadcast_if_small(bars.groupBy("ticker").agg(F.min("date").alias("since")))
 
         def recompute(stored: DataFrame, new: DataFrame) -> DataFrame:
-            versions = affected(stored).select(*schemas.BARS.names).unionByName(new)
-            untouched = stored.join(tickers, "ticker", "left_anti")
-            return untouched.unionByName(enrich_bars(daily_series(versions)))
+            known = stored.join(affected, "ticker", "left_semi").select(*schemas.BARS.names)
+            series = drop_superseded(known.unionByName(thin_hot_tickers(new)))
+            return stored.join(affected, "ticker", "left_anti").unionByName(enrich_bars(series))
+
+        def within_reach(features: DataFrame) -> DataFrame:
+            # A bar never changes an earlier row, so those need not be compared.
+            return features.join(affected, "ticker").where(F.col("date") >= F.col("since"))
 
         before = self.read()
         self.table.merge(bars, recompute)
-        return feature_changes(affected(before), affected(self.read()))
+        return feature_changes(within_reach(before), within_reach(self.read()))
 
     def read(self) -> DataFrame:
         """The fact rows with all indicators."""
