@@ -99,19 +99,19 @@ def run_file_transform(
 
     Where files overlap, the newest file wins, and within it the last line.
     """
-    newest = broadcast_if_small(bar_files.newest_file_ids(files).select("file_id"))
-    current = files.join(newest, "file_id", "left_semi")
-    gate_files(current, output)
-    with cached(bar_files.read_accepted_files(current).dropna(subset=schemas.BAR_KEY)) as bars:
+    newest = broadcast_if_small(bar_files.newest_file_ids(files))
+    with cached(bar_files.parse_lines(files.join(newest, "file_id", "left_semi"))) as lines:
+        gate_files(lines, output)
+        bars = bar_files.accepted_bars(lines).dropna(subset=schemas.BAR_KEY)
         return run_transform(bars, universe, output, run_ts, (*bar_files.FILE_VERSION, "line_no"))
 
 
-def gate_files(files: DataFrame, output: str) -> None:
+def gate_files(lines: DataFrame, output: str) -> None:
     """Save the rejected files and the malformed lines; raise `DataFault` if no file is usable."""
-    verdicts = checkpointed(bar_files.validate_bar_files(files))
+    verdicts = checkpointed(bar_files.file_verdicts(lines))
     accepted = F.col("accepted")
     write_csv(verdicts.where(~accepted).drop("accepted"), f"{output}/{REJECTED_FILES}")
-    set_aside_malformed(files, output)
+    set_aside_malformed(lines, output)
     checks = [
         Check("no_usable_file", FATAL, F.count_if(accepted) == 0),
         Check("rejected_files", WARNING, F.count_if(~accepted)),
@@ -120,6 +120,6 @@ def gate_files(files: DataFrame, output: str) -> None:
     quality.enforce(quality.run_checks(verdicts, checks))
 
 
-def set_aside_malformed(files: DataFrame, output: str) -> None:
+def set_aside_malformed(lines: DataFrame, output: str) -> None:
     """Save the lines that cannot be read, with their file and line number, for repair."""
-    write_csv(bar_files.malformed_lines(files), f"{output}/{MALFORMED_LINES}")
+    write_csv(bar_files.malformed_lines(lines), f"{output}/{MALFORMED_LINES}")

@@ -9,7 +9,7 @@ from barlytics.plans.extract import run_extract
 from barlytics.plans.merge import BarHistory, replace_tickers
 from barlytics.plans.transform import set_aside_malformed
 from barlytics.queries.common import AS_OF, RUN_TS, extracted, series, universe
-from barlytics.session import scratch_folder
+from barlytics.session import materialized, scratch_folder
 from barlytics.sources import bar_files, csv_files
 from barlytics.sources.inputs import Inputs
 
@@ -59,21 +59,20 @@ def fill_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars of all landed CSV files. Malformed lines are saved for repair."""
-    files = Inputs(spark, data_dir).bar_files()
-    set_aside_malformed(files, scratch_folder(spark, "landed"))
-    return bar_files.read_bar_files(files).select("file_id", "line_no", *schemas.BARS.names)
+    lines = materialized(_landed_lines(spark, data_dir), "lines")
+    set_aside_malformed(lines, scratch_folder(spark, "landed"))
+    return bar_files.bars_on(lines).select("file_id", "line_no", *schemas.BARS.names)
 
 
 def validate_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each landed CSV file may be used, with its missing columns and bad lines."""
-    verdicts = bar_files.validate_bar_files(Inputs(spark, data_dir).bar_files())
-    return verdicts.drop("landed_at", "reason")
+    return bar_files.file_verdicts(_landed_lines(spark, data_dir)).drop("landed_at", "reason")
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the archive and of the landed CSV files, marked with its feed."""
-    inputs = Inputs(spark, data_dir)
-    feeds = {"archive": inputs.bars(), "files": bar_files.read_bar_files(inputs.bar_files())}
+    landed = bar_files.bars_on(_landed_lines(spark, data_dir))
+    feeds = {"archive": Inputs(spark, data_dir).bars(), "files": landed}
     marked = [bars.withColumn("feed", F.lit(name)) for name, bars in feeds.items()]
     return ingest.union_bars(*marked).select("feed", *schemas.BARS.names)
 
@@ -99,3 +98,7 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     history.rebuild(inputs.bars())
     history.upsert(inputs.quotes())
     return history.read()
+
+
+def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bar_files.parse_lines(Inputs(spark, data_dir).bar_files())

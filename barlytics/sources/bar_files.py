@@ -1,7 +1,8 @@
 """Landed CSV files of bars, each with a header of its own and any amount of damage.
 
-The input has one row per file (`schemas.BAR_FILES`). Files are split into lines and fields by
-column expressions, so reading is a single pass without a shuffle or a Python worker.
+The input has one row per file (`schemas.BAR_FILES`). `parse_lines` reads it with column expressions
+alone, and shuffles only very large files. The bars, the malformed lines and each file's verdict all
+follow from its result, so a job that needs all three parses once.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -10,12 +11,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.functions.parsing import parse_as, parse_number, split_fields, unquote
+from barlytics.functions.parsing import parse_as, split_fields, unquote
 from barlytics.functions.reuse import built_once
+from barlytics.session import shuffle_partitions
 
 # Of the files that share a name, the greatest in these columns is the newest.
 FILE_VERSION = ("landed_at", "file_id")
 
+# A combined file can hold a large share of all lines. Above this size it is parsed in pieces.
+LARGE_FILE_BYTES = 1024 * 1024
+LINES_PER_PIECE = 2_000
+
+# The kinds of line.
+HEADER, DATA, EMPTY = "header", "data", "empty"
+UNCLOSED_QUOTE, WRONG_WIDTH = "unclosed quote", "wrong field count"
+
 _FILE = ("file_id", "file_name", "landed_at")
 
 
@@ -34,44 +44,63 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 def newest_file_ids(files: DataFrame) -> DataFrame:
     """The `file_id` of the newest file of each name. The contents are not read."""
     newest = F.max_by("file_id", F.struct(*FILE_VERSION)).alias("file_id")
-    return files.groupBy("file_name").agg(newest)
+    return files.groupBy("file_name").agg(newest).select("file_id")
 
 
-def read_bar_files(files: DataFrame) -> DataFrame:
-    """The typed bar on every well-formed line, with its file and `line_no`.
+def parse_lines(files: DataFrame) -> DataFrame:
+    """One row per line, with its file, `line_no` and `kind`. Even an empty file has a header.
 
-    A column that the file lacks, an empty field and a value that does not parse are all null.
+    A data line carries its typed bar, and a malformed one its text as `line`.
     """
-    texts, values = _bar_columns()
-    return _lines(files).where(_is_data_row()).select(*_FILE, "line_no", *texts).withColumns(values)
+    about_file = [*_FILE, *_layout()]
+    # The outer form spares a test for empty files, for which Spark would split each file twice.
+    lines = _pieces(files).select(
+        *about_file, "lines_before", F.posexplode_outer("lines").alias("index", "line")
+    )
+    # A one-row generator keeps later filters from being pushed down and splitting the line again.
+    split = lines.select(
+        *about_file,
+        (F.col("lines_before") + F.col("index") + 1).cast(schemas.COUNT).alias("line_no"),
+        "line",
+        F.explode(F.array(split_fields(F.col("line")))).alias("fields"),
+    )
+    texts = split.withColumn("kind", _kind()).select(
+        *_FILE,
+        "missing_columns",
+        "line_no",
+        "kind",
+        F.when(_is_malformed(), F.col("line")).alias("line"),
+        *_bar_texts(),
+    )
+    return texts.withColumns(_bar_values())
 
 
-def read_accepted_files(files: DataFrame) -> DataFrame:
-    """The bars of the files that `validate_bar_files` accepts."""
-    return read_bar_files(files.where(F.size(_missing_columns(_header())) == 0))
+def bars_on(lines: DataFrame) -> DataFrame:
+    """The bar on every data line. An absent column, an empty field or a bad value is null."""
+    return lines.where(_is_data()).select(*_FILE, "line_no", *schemas.BARS.names)
 
 
-def malformed_lines(files: DataFrame) -> DataFrame:
-    """The lines that `read_bar_files` skips, with their place and what is wrong with them."""
-    reason = F.when(F.col("fields").isNull(), "unclosed quote").otherwise("wrong field count")
-    lines = _lines(files).where(_is_malformed())
-    return lines.select("file_id", "file_name", "line_no", reason.alias("reason"), "line")
+def accepted_bars(lines: DataFrame) -> DataFrame:
+    """The bars of the files that `file_verdicts` accepts."""
+    return bars_on(lines.where(F.col("missing_columns") == ""))
 
 
-def validate_bar_files(files: DataFrame) -> DataFrame:
-    """The verdict on each file, with the `reason` for a rejection.
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that cannot be read, with their place and the reason."""
+    return lines.where(_is_malformed()).select(
+        "file_id", "file_name", "line_no", F.col("kind").alias("reason"), "line"
+    )
+
+
+def file_verdicts(lines: DataFrame) -> DataFrame:
+    """Whether each file is `accepted`, and the `reason` if not.
 
     A file needs all required columns and a data row. Bad lines and bad closes only warn.
     """
-    nonpositive = parse_number(_field("close")) <= 0
-    counts = (
-        _lines(files)
-        .groupBy(*_FILE, "missing_columns")
-        .agg(
-            F.count_if(_is_data_row()).alias("data_rows"),
-            F.count_if(_is_malformed()).alias("bad_lines"),
-            F.count_if(_is_data_row() & nonpositive).alias("nonpositive_closes"),
-        )
+    counts = lines.groupBy(*_FILE, "missing_columns").agg(
+        F.count_if(_is_data()).alias("data_rows"),
+        F.count_if(_is_malformed()).alias("bad_lines"),
+        F.count_if(F.col("close") <= 0).alias("nonpositive_closes"),
     )
     missing = F.col("missing_columns")
     reason = F.when(missing != "", F.concat(F.lit("missing columns: "), missing)).when(
@@ -80,26 +109,26 @@ def validate_bar_files(files: DataFrame) -> DataFrame:
     return counts.withColumns({"accepted": reason.isNull(), "reason": reason})
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """One row per line, header included, with its fields and the layout of its file."""
-    layout = _layout()
-    described = files.withColumn("header", _header()).withColumns(layout)
+def _pieces(files: DataFrame) -> DataFrame:
+    """Runs of lines: one for an ordinary file, and many, spread over tasks, for a large one."""
     lines = F.split(F.replace(_content(), F.lit("\r\n"), F.lit("\n")), "\n")
-    numbered = described.select(*_FILE, *layout, F.posexplode(lines).alias("index", "line"))
-    # A one-row generator keeps later filters from being pushed down and splitting the line again.
-    return numbered.select(
-        *_FILE,
-        *layout,
-        (F.col("index").cast(schemas.COUNT) + 1).alias("line_no"),
-        "line",
-        F.explode(F.array(split_fields(F.col("line")))).alias("fields"),
+    described = files.withColumn("header", _header()).withColumns({**_layout(), "lines": lines})
+    is_large = F.octet_length(_content()) > LARGE_FILE_BYTES
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.size("lines") - 1, F.lit(LINES_PER_PIECE)),
+        lambda before: F.struct(before, F.slice("lines", before + 1, LINES_PER_PIECE)),
     )
+    about_file = [*_FILE, *_layout()]
+    whole = described.where(~is_large).select(*about_file, F.lit(0).alias("lines_before"), "lines")
+    cut = described.where(is_large).select(*about_file, F.inline(pieces))
+    return whole.union(cut.repartition(shuffle_partitions(files.sparkSession)))
 
 
 def _content() -> Column:
     return F.coalesce("content", F.lit(""))
 
 
+@built_once
 def _header() -> Column:
     """The file's column names, in lower case and with `_` for each space."""
     line = F.regexp_replace(F.split(_content(), r"\r?\n", 2)[0], "\\A\N{BYTE ORDER MARK}", "")
@@ -109,41 +138,41 @@ def _header() -> Column:
 
 @built_once
 def _layout() -> dict[str, Column]:
+    """What is read from the header once per file: its width and where each bar column stands."""
     header = F.col("header")
-    return {
-        "width": F.size(header),
-        "missing_columns": F.array_join(_missing_columns(header), ","),
-        **{f"{name}_at": F.array_position(header, name) - 1 for name in schemas.BARS.names},
+    missing = F.array_except(F.lit(list(schemas.REQUIRED_BAR_COLUMNS)), header)
+    places = {
+        f"{name}_at": F.array_position(header, name).cast("int") - 1 for name in schemas.BARS.names
     }
+    return {"width": F.size(header), "missing_columns": F.array_join(missing, ","), **places}
 
 
-@built_once
-def _bar_columns() -> tuple[list[Column], dict[str, Column]]:
-    """Each bar column's text, picked from a line's fields, and its value, parsed from the text."""
-    texts = [_field(name).alias(name) for name in schemas.BARS.names]
-    values = {field.name: parse_as(F.col(field.name), field.dataType) for field in schemas.BARS}
-    return texts, values
-
-
-def _missing_columns(header: Column) -> Column:
-    return F.array_except(F.lit(list(schemas.REQUIRED_BAR_COLUMNS)), header)
-
-
-def _field(name: str) -> Column:
-    return unquote(F.get("fields", F.col(f"{name}_at").cast("int")))
+def _kind() -> Column:
+    return (
+        F.when(F.col("line_no") == 1, HEADER)
+        .when(F.col("line") == "", EMPTY)
+        .when(F.col("fields").isNull(), UNCLOSED_QUOTE)
+        .when(F.size("fields") != F.col("width"), WRONG_WIDTH)
+        .otherwise(DATA)
+    )
 
 
-def _is_body() -> Column:
-    return (F.col("line_no") > 1) & (F.col("line") != "")
+def _is_data() -> Column:
+    return F.col("kind") == DATA
 
 
-def _fits_header() -> Column:
-    return F.array_size("fields").eqNullSafe(F.col("width"))
+def _is_malformed() -> Column:
+    return F.col("kind").isin(UNCLOSED_QUOTE, WRONG_WIDTH)
 
 
-def _is_data_row() -> Column:
-    return _is_body() & _fits_header()
+@built_once
+def _bar_texts() -> list[Column]:
+    return [
+        F.when(_is_data(), unquote(F.get("fields", f"{name}_at"))).alias(name)
+        for name in schemas.BARS.names
+    ]
 
 
-def _is_malformed() -> Column:
-    return _is_body() & ~_fits_header()
+@built_once
+def _bar_values() -> dict[str, Column]:
+    return {field.name: parse_as(F.col(field.name), field.dataType) for field in schemas.BARS}

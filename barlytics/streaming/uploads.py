@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barlytics import schemas
 from barlytics.operators.scaling import broadcast_if_small
 from barlytics.schemas import BOOLEAN, COUNT, STAMP, TEXT
-from barlytics.session import checkpointed
+from barlytics.session import cached
 from barlytics.sources import bar_files
 from barlytics.sources.versioned import DEFAULT_BUCKETS, hash_buckets
 from barlytics.streaming.landing import LandingJob
@@ -38,17 +38,10 @@ class CurrentFiles(LandingJob):
         self.bars = self._table("bars", self._BARS, self.verdicts.version().layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        verdicts = checkpointed(bar_files.validate_bar_files(batch).select(*self._VERDICTS.names))
-        self.verdicts.merge(verdicts, lambda old, new: old.unionByName(new).distinct(), batch_id)
-
-        touched = self.verdicts.partitions_of(verdicts)
-        current = bar_files.newest_file_ids(self.verdicts.read(touched).where("accepted"))
-        arrivals = verdicts.select("file_id", F.lit(True).alias("arrived"))
-        current = broadcast_if_small(current.select("file_id").join(arrivals, "file_id", "left"))
-        still_current, newly_current = current.where("arrived IS NULL"), current.where("arrived")
-        kept = self.bars.read(touched).join(still_current, "file_id", "left_semi")
-        fresh = bar_files.read_bar_files(batch.join(newly_current, "file_id", "left_semi"))
-        self.bars.replace(kept.unionByName(fresh.select(*self._BARS.names)), touched)
+        with cached(bar_files.parse_lines(batch)) as lines:
+            verdicts = bar_files.file_verdicts(lines).select(*self._VERDICTS.names)
+            self.verdicts.merge(verdicts, self._each_file_once, batch_id)
+            self._switch_to_current(lines, self.verdicts.partitions_of(lines))
 
     def rejected(self) -> DataFrame:
         """The files that were turned down, each with the reason."""
@@ -77,3 +70,17 @@ class CurrentFiles(LandingJob):
             )
         )
         return names.join(contents, "file_name", "left").fillna({"n_rows": 0, "n_tickers": 0})
+
+    @staticmethod
+    def _each_file_once(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
+        return stored.unionByName(verdicts).distinct()
+
+    def _switch_to_current(self, lines: DataFrame, partitions: set[str]) -> None:
+        """Store the bars of the new files that are current, and drop those that they replace."""
+        good_files = self.verdicts.read(partitions).where("accepted")
+        current = broadcast_if_small(bar_files.newest_file_ids(good_files))
+        # A repeated batch finds its own files stored already.
+        arrived = broadcast_if_small(lines.select("file_id").distinct())
+        stored = self.bars.read(partitions).join(arrived, "file_id", "left_anti")
+        bars = stored.unionByName(bar_files.bars_on(lines).select(*self._BARS.names))
+        self.bars.replace(bars.join(current, "file_id", "left_semi"), partitions)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barlytics import schemas
 from barlytics.functions.parsing import parse_as, split_fields, unquote
 from barlytics.sources import bar_files
+from barlytics.sources.bar_files import parse_lines
 from tests.support import HEADER, files_of, frame, rows_of, upload
 
 LINE = "A,Acme,2024-01-02,1,2,0.5,1.5,100"
@@ -104,24 +105,32 @@ def test_each_file_is_read_by_its_own_header(spark):
         upload(1, f"{HEADER}\n\n{LINE}\n{LINE}"),
         upload(2, '\N{BYTE ORDER MARK}"CLOSE",Company Name,Extra,close\r\n7," B, Inc. ",x,8\r\n'),
     )
-    bars = bar_files.read_bar_files(files)
+    bars = bar_files.bars_on(parse_lines(files))
     assert rows_of(bars, "file_id", "line_no", "ticker", "company_name", "close") == [
         (1, 3, "A", "Acme", 1.5),
         (1, 4, "A", "Acme", 1.5),
         (2, 2, None, " B, Inc. ", 7.0),
     ]
-    assert rows_of(bar_files.read_accepted_files(files), "file_id") == [(1,), (1,)]
+    assert rows_of(bar_files.accepted_bars(parse_lines(files)), "file_id") == [(1,), (1,)]
 
 
 def test_malformed_lines_are_set_aside_with_their_place(spark):
     broken = LINE.replace("Acme", '"Ac\nme"')
     files = files_of(spark, upload(1, f"{HEADER}\n{LINE},9\n{broken}\n{LINE}"))
-    assert rows_of(bar_files.malformed_lines(files), "line_no", "reason") == [
+    assert rows_of(bar_files.malformed_lines(parse_lines(files)), "line_no", "reason") == [
         (2, "wrong field count"),
         (3, "unclosed quote"),
         (4, "wrong field count"),
     ]
-    assert rows_of(bar_files.read_bar_files(files), "line_no") == [(5,)]
+    assert rows_of(bar_files.bars_on(parse_lines(files)), "line_no") == [(5,)]
+
+
+def test_a_large_file_is_spread_over_tasks_and_keeps_its_line_numbers(spark):
+    lines = [f"A,Acme,2024-01-02,1,2,0.5,1.5,{line_no}" for line_no in range(2, 40_002)]
+    files = files_of(spark, upload(1, "\r\n".join([HEADER, *lines])))
+    bars = bar_files.bars_on(parse_lines(files))
+    assert rows_of(bars, "line_no", "volume") == [(n, n) for n in range(2, 40_002)]
+    assert bars.select(F.spark_partition_id()).distinct().count() > 4
 
 
 def test_every_file_gets_a_verdict(spark):
@@ -133,7 +142,7 @@ def test_every_file_gets_a_verdict(spark):
         upload(4, None),
     )
     counts = ("missing_columns", "data_rows", "bad_lines", "nonpositive_closes", "accepted")
-    assert rows_of(bar_files.validate_bar_files(files), "file_id", *counts) == [
+    assert rows_of(bar_files.file_verdicts(parse_lines(files)), "file_id", *counts) == [
         (1, "", 1, 1, 1, True),
         (2, "", 0, 0, 0, False),
         (3, "high,low", 1, 0, 0, False),
@@ -149,5 +158,5 @@ def test_the_newest_file_landed_last_whatever_its_number(spark):
 def test_a_folder_of_real_files_can_be_read(spark, tmp_path):
     (tmp_path / "A_raw.csv").write_bytes(f"{HEADER}\r\n{LINE}\r\n".encode())
     (tmp_path / "notes.txt").write_text("no bars here")
-    bars = bar_files.read_bar_files(bar_files.list_csv_files(spark, str(tmp_path)))
+    bars = bar_files.bars_on(parse_lines(bar_files.list_csv_files(spark, str(tmp_path))))
     assert rows_of(bars, "file_name", "ticker", "volume") == [("A_raw.csv", "A", 100)]

@@ -73,6 +73,11 @@ def test_a_folder_with_other_files_is_never_replaced(awkward, tmp_path):
     assert (tmp_path / "thesis.txt").exists()
 
 
+def test_a_file_without_a_header_has_no_columns(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    assert scan_csv(spark, str(tmp_path), schemas.BARS).columns == []
+
+
 def test_a_missing_file_is_fatal(spark, tmp_path):
     with pytest.raises(DataFault, match="No CSV file"):
         scan_csv(spark, str(tmp_path / "absent.csv"), schemas.BARS)

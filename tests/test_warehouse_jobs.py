@@ -90,6 +90,12 @@ def test_a_refused_load_is_audited_and_changes_no_table(loaded, rows, cause):
     assert_holds_the_good_load(loaded)
 
 
+def test_the_price_files_are_sorted_for_lookups(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load(warehouse, frame(spark, schemas.FEATURES, reversed(GOOD)).coalesce(1))
+    assert [row.close for row in warehouse.published().prices.collect()] == [1.0, 2.0, 3.0]
+
+
 def test_a_load_needs_the_required_columns(spark, loaded):
     with pytest.raises(DataFault, match="rsi_14"):
         load(loaded, frame(spark, schemas.FEATURES, GOOD).drop("rsi_14", "dividends"))
