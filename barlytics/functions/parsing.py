@@ -63,7 +63,7 @@ def nan_to_null(number: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of one CSV line, still in their quotes; null if a quote is left open.
+    """The fields of one CSV line, or null if a quote is left open.
 
     Double quotes may enclose a whole field, with inner quotes doubled. Other quotes are plain text,
     unless one starts a field that ends before the quote does. `from_csv` cannot stand in: it needs
@@ -71,12 +71,11 @@ def split_fields(line: Column) -> Column:
     """
     terminated = F.concat(line, F.lit(","))
     well_formed = terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z")
-    fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+    fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")), _unquote)
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, fields)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a CSV field."""
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     enclosed = field.startswith('"') & field.rlike(rf"\A{_ENCLOSED}\z")
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

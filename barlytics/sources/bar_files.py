@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.functions.parsing import parse_as, split_fields, unquote
+from barlytics.functions.parsing import parse_as, split_fields
 from barlytics.functions.reuse import built_once
 from barlytics.session import shuffle_partitions
 
@@ -64,15 +64,11 @@ def parse_lines(files: DataFrame) -> DataFrame:
         "line",
         F.explode(F.array(split_fields(F.col("line")))).alias("fields"),
     )
-    texts = split.withColumn("kind", _kind()).select(
-        *_FILE,
-        "missing_columns",
-        "line_no",
-        "kind",
-        F.when(_is_malformed(), F.col("line")).alias("line"),
-        *_bar_texts(),
+    sorted_out = split.withColumn("kind", _kind()).withColumn(
+        "fields", F.when(_is_data(), F.col("fields"))
     )
-    return texts.withColumns(_bar_values())
+    bad_line = F.when(_is_malformed(), F.col("line")).alias("line")
+    return sorted_out.select(*_FILE, "missing_columns", "line_no", "kind", bad_line, *_bar_values())
 
 
 def bars_on(lines: DataFrame) -> DataFrame:
@@ -133,7 +129,7 @@ def _header() -> Column:
     """The file's column names, in lower case and with `_` for each space."""
     line = F.regexp_replace(F.split(_content(), r"\r?\n", 2)[0], "\\A\N{BYTE ORDER MARK}", "")
     names = split_fields(F.translate(line, f"{ascii_uppercase} ", f"{ascii_lowercase}_"))
-    return F.coalesce(F.transform(names, unquote), F.array())
+    return F.coalesce(names, F.array())
 
 
 @built_once
@@ -166,13 +162,8 @@ def _is_malformed() -> Column:
 
 
 @built_once
-def _bar_texts() -> list[Column]:
+def _bar_values() -> list[Column]:
     return [
-        F.when(_is_data(), unquote(F.get("fields", f"{name}_at"))).alias(name)
-        for name in schemas.BARS.names
+        parse_as(F.get("fields", f"{field.name}_at"), field.dataType).alias(field.name)
+        for field in schemas.BARS
     ]
-
-
-@built_once
-def _bar_values() -> dict[str, Column]:
-    return {field.name: parse_as(F.col(field.name), field.dataType) for field in schemas.BARS}

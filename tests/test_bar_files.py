@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.functions.parsing import parse_as, split_fields, unquote
+from barlytics.functions.parsing import parse_as, split_fields
 from barlytics.sources import bar_files
 from barlytics.sources.bar_files import parse_lines
 from tests.support import HEADER, files_of, frame, rows_of, upload
@@ -20,10 +20,6 @@ def evaluate(spark, expression, texts):
     return dict(rows.select("text", expression).collect())
 
 
-def unquoted_fields():
-    return F.transform(split_fields(F.col("text")), unquote)
-
-
 def split_by_hand(line):
     """The fields of a line, one character at a time; None if a quote is left open."""
     plain = line.partition(",")[0]
@@ -52,19 +48,19 @@ def followed_by(field, remainder):
 
 def test_every_short_line_splits_as_it_does_by_hand(spark):
     lines = ["".join(text) for size in range(8) for text in itertools.product('a,"', repeat=size)]
-    assert evaluate(spark, unquoted_fields(), lines) == {
+    assert evaluate(spark, split_fields(F.col("text")), lines) == {
         line: split_by_hand(line) for line in lines
     }
 
 
 def test_a_later_quoted_field_does_not_close_an_open_quote(spark):
     lines = {'"open,"Acme, Inc.",1': None, '"Zen" Bank,5" tall': ['"Zen" Bank', '5" tall']}
-    assert evaluate(spark, unquoted_fields(), lines) == lines
+    assert evaluate(spark, split_fields(F.col("text")), lines) == lines
 
 
 def test_very_long_lines_are_read_whole(spark):
     line = '"' + 'ab"",' * 100_000 + '"' + ",x" * 50_000
-    [fields] = evaluate(spark, unquoted_fields(), [line]).values()
+    [fields] = evaluate(spark, split_fields(F.col("text")), [line]).values()
     assert fields == ['ab",' * 100_000, *["x"] * 50_000]
 
 

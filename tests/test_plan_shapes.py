@@ -8,6 +8,7 @@ from barlytics.operators.indicators import enrich_bars
 from barlytics.operators.lookups import slice_prices
 from barlytics.operators.series import drop_superseded
 from barlytics.queries import analytics, checks, features, reporting
+from barlytics.sources.bar_files import parse_lines
 from barlytics.sources.inputs import Inputs
 from tests.support import day, plan_of, settings
 
@@ -40,6 +41,15 @@ def test_a_tracked_list_too_large_to_broadcast_adds_no_shuffle_of_the_bars(spark
     assert plan.count("Exchange hashpartitioning(ticker") == plan.count("FileScan") == 2
 
 
+def test_the_code_that_runs_per_row_is_short_enough_for_the_jit_compiler(spark, data_dir, capsys):
+    inputs = Inputs(spark, data_dir)
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        parse_lines(inputs.bar_files()).explain("codegen")
+        enrich_bars(drop_superseded(inputs.bars())).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_lookups_reach_the_scan(spark, data_dir):
     rows = slice_prices(Inputs(spark, data_dir).bars(), tickers=["A"], start=day(0))
     with settings(spark, {"spark.sql.maxMetadataStringLength": 500}):
