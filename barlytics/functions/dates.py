@@ -13,6 +13,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast(schemas.STAMP)
 
 
+def utc_clock(instant: Column) -> Column:
+    """A point in time as the wall-clock time in UTC. A cast would use the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(datetime(1970, 1, 1)))
+
+
 def calendar_day(day: date) -> Column:
     """A date literal."""
     return F.lit(day.isoformat()).cast(schemas.DATE)

@@ -18,7 +18,7 @@ from barlytics.operators.series import (
 from barlytics.schemas import BAR_KEY
 from barlytics.session import materialized
 from barlytics.sources.csv_files import file_key, read_by_ticker, write_by_ticker
-from barlytics.sources.versioned import DEFAULT_BUCKETS, VersionedTable, hash_buckets, years_of
+from barlytics.sources.versioned import VersionedTable, hash_buckets, years_of
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
@@ -63,8 +63,9 @@ class FeatureStore:
 
     _SCHEMA = schemas.schema(schemas.BARS, schemas.INDICATORS)
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = VersionedTable(spark, location, self._SCHEMA, hash_buckets("ticker", buckets))
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
+        layout = hash_buckets(spark, "ticker", buckets)
+        self.table = VersionedTable(spark, location, self._SCHEMA, layout)
 
     def rebuild(self, bars: DataFrame) -> None:
         """Compute and store the features of all `bars`."""

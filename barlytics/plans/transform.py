@@ -28,7 +28,7 @@ FEATURES, REJECTED_FILES, MALFORMED_LINES = "features", "rejected_files", "malfo
 
 @dataclass(frozen=True)
 class RowCounts:
-    """What became of the input. Superseded rows are copies and older versions of a bar."""
+    """What became of the input. Copies, older versions and keyless rows count as superseded."""
 
     read: int
     superseded: int

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size cached partitions by their data too, so that a small load does not write many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keep a whole series in memory. The default of 4096 rows is only sixteen years of bars.
     "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
     "spark.checkpoint.compress": "true",

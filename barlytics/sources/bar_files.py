@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
+from barlytics.functions.dates import utc_clock
 from barlytics.functions.parsing import parse_as, split_fields
 from barlytics.functions.reuse import built_once
 from barlytics.session import shuffle_partitions
@@ -36,7 +37,7 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return reader.text(folder, wholetext=True).select(
         F.xxhash64("_metadata.file_path", changed_at).alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),
-        changed_at.cast(schemas.STAMP).alias("landed_at"),
+        utc_clock(changed_at).alias("landed_at"),
         F.col("value").alias("content"),
     )
 

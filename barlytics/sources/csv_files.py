@@ -26,15 +26,22 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "nullVal
 _SHARDS = 64
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
+) -> DataFrame:
     """Read a CSV file, or a folder of them with one header, into the declared types.
 
     Columns are matched by name. Unknown ones are dropped and absent ones stay absent, for the
     caller's checks to find. For files with differing headers, see `barlytics.sources.bar_files`.
+
+    Allowing line breaks in quotes keeps each file in one task, which suits the parts Spark writes.
+    For one very large file without such breaks, turn `multiline` off and it is read in splits.
     """
     if not Folder(spark, path).names():
         raise DataFault(f"No CSV file at {path}")
-    text = spark.read.options(**_READ_OPTIONS).csv(path, recursiveFileLookup=True)
+    text = spark.read.options(**_READ_OPTIONS).csv(
+        path, multiLine=multiline, recursiveFileLookup=True
+    )
     named = normalize_columns(text, schema.names)
     return named.withColumns(
         {name: _from_text(F.col(name), schema[name].dataType) for name in named.columns}

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barlytics.session import shuffle_partitions
 from barlytics.sources.files import Folder, Journal
 
-DEFAULT_BUCKETS = 8
-
 # Up to this many even partitions, a task fills a file of useful size in each without a shuffle.
 MAX_FILES_PER_TASK = 8
 
+# By default a bucket holds what this many tasks of a shuffle over the whole table hold.
+TASKS_PER_BUCKET = 32
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -37,8 +39,9 @@ class Layout:
 UNPARTITIONED = Layout()
 
 
-def hash_buckets(column: str, buckets: int = DEFAULT_BUCKETS) -> Layout:
+def hash_buckets(spark: SparkSession, column: str, buckets: int | None = None) -> Layout:
     """Even buckets of a column's values. More buckets make a small merge rewrite less."""
+    buckets = buckets or max(MAX_FILES_PER_TASK, shuffle_partitions(spark) // TASKS_PER_BUCKET)
     return Layout(f"pmod(hash({column}), {buckets})", gather=buckets > MAX_FILES_PER_TASK)
 
 

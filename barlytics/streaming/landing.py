@@ -7,6 +7,7 @@ and batching do not matter.
 
 import uuid
 from abc import ABC, abstractmethod
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from barlytics.sources.files import Folder
-from barlytics.sources.versioned import Layout, VersionedTable
+from barlytics.sources.versioned import Layout, VersionedTable, hash_buckets
 
 
+@dataclass(eq=False)
 class LandingJob(ABC):
-    """Takes in each Parquet file below `landing` once. Progress and tables go to `location`."""
+    """Takes in each Parquet file below `landing` once. Progress and tables go to `location`.
+
+    A batch rewrites only the `buckets` that it has rows for. Their number is fixed by the first
+    batch, and by default follows the session's shuffle partitions.
+    """
 
     input_schema: ClassVar[StructType]
 
-    def __init__(self, spark: SparkSession, landing: str, location: str):
-        self.spark = spark
-        self.landing = landing
-        self.location = location
+    spark: SparkSession
+    landing: str
+    location: str
+    buckets: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -47,6 +53,9 @@ class LandingJob(ABC):
     def _table(self, name: str, schema: StructType, layout: Layout) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.location}/{name}", schema, layout)
 
+    def _buckets_of(self, column: str) -> Layout:
+        return hash_buckets(self.spark, column, self.buckets)
+
     def _writer(self, files_per_batch: int | None) -> DataStreamWriter:
         Folder(self.spark, self.landing).create()
         reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)

@@ -1,6 +1,8 @@
 """Streaming jobs on the vendor's quotes, which arrive late, twice, in pieces and out of order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlytics import schemas
@@ -12,12 +14,13 @@ from barlytics.operators.dimensions import attach_profile
 from barlytics.operators.series import keep_newest
 from barlytics.schemas import BAR_KEY, BOOLEAN, COUNT, DATE, NUMBER, STAMP, TEXT
 from barlytics.session import checkpointed
-from barlytics.sources.versioned import DEFAULT_BUCKETS, hash_buckets, weeks_of
+from barlytics.sources.versioned import weeks_of
 from barlytics.streaming.landing import LandingJob
 
 _CLEAN_QUOTES = schemas.schema(schemas.BAR_HISTORY, date_text=TEXT)
 
 
+@dataclass(eq=False)
 class NewestExtracts(LandingJob):
     """Keeps the cleaned bars of each tracked ticker's newest extract. Older extracts vanish.
 
@@ -27,17 +30,10 @@ class NewestExtracts(LandingJob):
 
     input_schema = schemas.QUOTES
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        landing: str,
-        location: str,
-        universe: DataFrame,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
-        super().__init__(spark, landing, location)
-        self.universe = universe
-        self.bars = self._table("bars", _CLEAN_QUOTES, hash_buckets("ticker", buckets))
+    universe: DataFrame
+
+    def __post_init__(self) -> None:
+        self.bars = self._table("bars", _CLEAN_QUOTES, self._buckets_of("ticker"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.bars.merge(ingest.clean_quotes(batch), self._newest, batch_id)
@@ -51,17 +47,15 @@ class NewestExtracts(LandingJob):
         return ingest.drop_repeats(extracts)
 
 
+@dataclass(eq=False)
 class NewestBars(LandingJob):
     """Keeps the newest version of every bar ever seen, and when its first version was fetched."""
 
     input_schema = schemas.QUOTES
     _SCHEMA = schemas.schema(_CLEAN_QUOTES, first_extracted_at=STAMP)
 
-    def __init__(
-        self, spark: SparkSession, landing: str, location: str, buckets: int = DEFAULT_BUCKETS
-    ):
-        super().__init__(spark, landing, location)
-        self.bars = self._table("bars", self._SCHEMA, hash_buckets("ticker", buckets))
+    def __post_init__(self) -> None:
+        self.bars = self._table("bars", self._SCHEMA, self._buckets_of("ticker"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         quotes = ingest.dated_quotes(batch).withColumn("first_extracted_at", F.col("extracted_at"))
@@ -83,6 +77,7 @@ class NewestBars(LandingJob):
         return merged.select(*BAR_KEY, "newest.*", "first_extracted_at")
 
 
+@dataclass(eq=False)
 class LatestSignals(LandingJob):
     """Keeps each ticker's current close, moving averages and signal.
 
@@ -103,11 +98,8 @@ class LatestSignals(LandingJob):
     )
     _SCHEMA = schemas.schema(_SIGNALS, date_text=TEXT, is_latest=BOOLEAN)
 
-    def __init__(
-        self, spark: SparkSession, landing: str, location: str, buckets: int = DEFAULT_BUCKETS
-    ):
-        super().__init__(spark, landing, location)
-        self.signals = self._table("signals", self._SCHEMA, hash_buckets("ticker", buckets))
+    def __post_init__(self) -> None:
+        self.signals = self._table("signals", self._SCHEMA, self._buckets_of("ticker"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         closes = ingest.clean_quotes(batch).select(*BAR_KEY, *ingest.QUOTE_VERSION, "close")
@@ -129,6 +121,7 @@ class LatestSignals(LandingJob):
         return signals.withColumn("is_latest", later("date").isNull())
 
 
+@dataclass(eq=False)
 class FeedHealth(LandingJob):
     """Keeps counts of the quotes, extracts and defects per exchange and hour of fetching.
 
@@ -142,9 +135,9 @@ class FeedHealth(LandingJob):
     _COUNTS = schemas.schema(_DEFECTS, n_rows=COUNT)
     _VOLUMES = schemas.schema(hour_start=STAMP, exchange=TEXT, n_rows=COUNT, n_extracts=COUNT)
 
-    def __init__(self, spark: SparkSession, landing: str, location: str, universe: DataFrame):
-        super().__init__(spark, landing, location)
-        self.universe = universe
+    universe: DataFrame
+
+    def __post_init__(self) -> None:
         weekly = weeks_of("hour_start")
         self.extracts = self._table("extracts", schemas.schema(self._EXTRACT, self._COUNTS), weekly)
         self.hours = self._table("hours", schemas.schema(self._VOLUMES, self._DEFECTS), weekly)

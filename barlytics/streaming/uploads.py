@@ -1,6 +1,8 @@
 """The streaming job on uploaded CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics import schemas
@@ -8,10 +10,10 @@ from barlytics.operators.scaling import broadcast_if_small
 from barlytics.schemas import BOOLEAN, COUNT, STAMP, TEXT
 from barlytics.session import cached
 from barlytics.sources import bar_files
-from barlytics.sources.versioned import DEFAULT_BUCKETS, hash_buckets
 from barlytics.streaming.landing import LandingJob
 
 
+@dataclass(eq=False)
 class CurrentFiles(LandingJob):
     """Keeps the bars of the newest good file of each name, so a broken upload replaces nothing.
 
@@ -29,12 +31,8 @@ class CurrentFiles(LandingJob):
     )
     _BARS = schemas.schema(schemas.BARS, file_id=COUNT, file_name=TEXT, line_no=COUNT)
 
-    def __init__(
-        self, spark: SparkSession, landing: str, location: str, buckets: int = DEFAULT_BUCKETS
-    ):
-        super().__init__(spark, landing, location)
-        by_name = hash_buckets("file_name", buckets)
-        self.verdicts = self._table("verdicts", self._VERDICTS, by_name)
+    def __post_init__(self) -> None:
+        self.verdicts = self._table("verdicts", self._VERDICTS, self._buckets_of("file_name"))
         self.bars = self._table("bars", self._BARS, self.verdicts.version().layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """Reading landed CSV files. Their text, and all damage to it, is made up for these tests."""
 
 import itertools
+import os
 from datetime import date, datetime
 
 import pytest
@@ -153,6 +154,8 @@ def test_the_newest_file_landed_last_whatever_its_number(spark):
 
 def test_a_folder_of_real_files_can_be_read(spark, tmp_path):
     (tmp_path / "A_raw.csv").write_bytes(f"{HEADER}\r\n{LINE}\r\n".encode())
+    os.utime(tmp_path / "A_raw.csv", (0, 1_704_067_200))
     (tmp_path / "notes.txt").write_text("no bars here")
     bars = bar_files.bars_on(parse_lines(bar_files.list_csv_files(spark, str(tmp_path))))
     assert rows_of(bars, "file_name", "ticker", "volume") == [("A_raw.csv", "A", 100)]
+    assert rows_of(bars, "landed_at") == [(datetime(2024, 1, 1),)]

@@ -66,6 +66,14 @@ def test_a_foreign_file_is_read_by_its_header(spark, tmp_path):
     assert rows_of(features) == [("A", None, 1), ("B", 2.5, None)]
 
 
+def test_a_large_file_without_line_breaks_in_quotes_can_be_read_in_splits(spark, tmp_path):
+    (tmp_path / "bars.csv").write_text("ticker,volume\n" + "".join(f",{n}\n" for n in range(999)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        bars = scan_csv(spark, str(tmp_path), schemas.BARS, multiline=False)
+        assert bars.rdd.getNumPartitions() > 1
+        assert rows_of(bars) == [(None, n) for n in range(999)]
+
+
 def test_a_folder_with_other_files_is_never_replaced(awkward, tmp_path):
     (tmp_path / "thesis.txt").write_text("the only copy")
     with pytest.raises(FileExistsError):

@@ -1,9 +1,13 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
+from barlytics.functions import kernels
 from barlytics.operators.indicators import enrich_bars
 from barlytics.operators.lookups import slice_prices
 from barlytics.operators.series import drop_superseded
@@ -50,6 +54,12 @@ def test_the_code_that_runs_per_row_is_short_enough_for_the_jit_compiler(spark,
     assert max(map(int, sizes)) < 8_000
 
 
+def test_tasks_need_no_copy_of_the_library(tmp_path):
+    sent = cloudpickle.dumps([kernels.smooth_columns, kernels.clip_outliers, kernels.similar_rows])
+    receive = "import pickle, sys; pickle.load(sys.stdin.buffer); exit('barlytics' in sys.modules)"
+    subprocess.run([sys.executable, "-c", receive], input=sent, cwd=tmp_path, check=True)
+
+
 def test_lookups_reach_the_scan(spark, data_dir):
     rows = slice_prices(Inputs(spark, data_dir).bars(), tickers=["A"], start=day(0))
     with settings(spark, {"spark.sql.maxMetadataStringLength": 500}):

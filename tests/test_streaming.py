@@ -104,6 +104,17 @@ def test_a_file_is_taken_in_once_however_old_it_claims_to_be(spark, tmp_path):
     assert rows_of(job.read(), "n_rows", "n_extracts") == [(2, 1)]
 
 
+def test_a_batch_for_one_ticker_rewrites_only_its_bucket(spark, tmp_path):
+    job = NewestBars(spark, str(tmp_path / "landing"), str(tmp_path / "state"), buckets=12)
+    land(tmp_path, arrow_table(schemas.QUOTES, [quote(f"T{n}", 0, 1.0) for n in range(200)]))
+    job.catch_up()
+    before = set(job.read().inputFiles())
+    land(tmp_path, arrow_table(schemas.QUOTES, [quote("T0", 1, 2.0)]))
+    job.catch_up()
+    assert (len(before), len(before - set(job.read().inputFiles()))) == (12, 1)
+    assert job.read().count() == 201
+
+
 def test_a_broken_upload_is_recorded_and_replaces_nothing(spark, tmp_path):
     job = open_job(CurrentFiles, spark, tmp_path, None)
     # Made-up files: two good ones, and then one cut off after its header.
