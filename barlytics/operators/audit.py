@@ -14,10 +14,15 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"\s*+'
 _JSON_STRINGS = rf"\A\s*+\[\s*+(?:{_JSON_STRING}(?:,\s*+{_JSON_STRING})*+)?\]\s*+\z"
 
 
-def load_freshness(audit_log: DataFrame, universe: DataFrame) -> DataFrame:
-    """For each tracked ticker: its successful loads, the last of them, and the failures since."""
+def load_freshness(
+    audit_log: DataFrame, universe: DataFrame, long_lists: DataFrame | None = None
+) -> DataFrame:
+    """For each tracked ticker: its successful loads, the last of them, and the failures since.
+
+    `long_lists` adds the tickers of very large runs (see `Warehouse.long_ticker_lists`).
+    """
     successes = (
-        _mentions(audit_log.where(_succeeded()))
+        _mentions(audit_log.where(_succeeded()), long_lists)
         .groupBy("ticker")
         .agg(
             F.count("*").alias("successes"),
@@ -26,7 +31,7 @@ def load_freshness(audit_log: DataFrame, universe: DataFrame) -> DataFrame:
         )
     )
     tracked = universe.select("ticker").join(successes, "ticker", "left").fillna({"successes": 0})
-    failures = _mentions(audit_log.where(~_succeeded())).withColumn(
+    failures = _mentions(audit_log.where(~_succeeded()), long_lists).withColumn(
         "_salt", F.pmod(F.hash("run_id"), F.lit(SALTS))
     )
     last_success = F.col("last_success_run_id")
@@ -64,8 +69,11 @@ def _succeeded() -> Column:
     return F.col("status") == schemas.SUCCESS
 
 
-def _mentions(runs: DataFrame) -> DataFrame:
+def _mentions(runs: DataFrame, long_lists: DataFrame | None) -> DataFrame:
     """One row for each run and each distinct ticker that it names."""
     names = F.array_distinct(F.from_json("tickers", "array<string>"))
     listing = runs.where(F.col("tickers").rlike(_JSON_STRINGS))
-    return listing.select("run_id", "run_timestamp", F.explode(names).alias("ticker"))
+    named = listing.select("run_id", "run_timestamp", F.explode(names).alias("ticker"))
+    if long_lists is None:
+        return named
+    return named.unionByName(runs.select("run_id", "run_timestamp").join(long_lists, "run_id"))

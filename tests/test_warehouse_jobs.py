@@ -5,6 +5,7 @@ import pytest
 
 from barlytics import schemas
 from barlytics.errors import DataFault
+from barlytics.operators.audit import load_freshness
 from barlytics.plans.drill import DyingWarehouse, Killed
 from barlytics.plans.load import run_load
 from barlytics.plans.publish import Dashboard, publish_reports
@@ -90,6 +91,18 @@ def test_a_refused_load_is_audited_and_changes_no_table(loaded, rows, cause):
     assert_holds_the_good_load(loaded)
 
 
+def test_a_ticker_list_too_long_for_one_row_is_kept_whole_as_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barlytics.sources.warehouse.MAX_LISTED_TICKERS", 1)
+    warehouse = Warehouse(spark, str(tmp_path))
+    load(warehouse, closes("A", [1.0]))
+    load(warehouse, GOOD)
+    audit_log, long_lists = warehouse.audit_log(), warehouse.long_ticker_lists()
+    assert rows_of(audit_log, "run_id", "tickers") == [(1, '["A"]'), (2, None)]
+    assert rows_of(long_lists) == [(2, "A"), (2, "B")]
+    freshness = load_freshness(audit_log, universe_of(spark, "A", "B"), long_lists)
+    assert rows_of(freshness, "ticker", "successes") == [("A", 2), ("B", 1)]
+
+
 def test_the_price_files_are_sorted_for_lookups(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     load(warehouse, frame(spark, schemas.FEATURES, reversed(GOOD)).coalesce(1))
