@@ -43,6 +43,11 @@ def round_away(value: Column, places: int) -> Column:
     return unscale_away(to_units(value) / 10.0 ** (UNIT_PLACES - places), places)
 
 
+def round_down(value: Column) -> Column:
+    """The floor as a double. `floor` alone gives a long, which cuts off very large values."""
+    return F.when(F.abs(value) < 2.0**53, F.floor(value)).otherwise(value)
+
+
 def exact_sum(column: str) -> Column:
     """Aggregate: the sum of the non-null values, whatever their order."""
     return F.sum(to_units(F.col(column))) / UNITS_PER_ONE

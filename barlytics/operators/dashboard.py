@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.formulas import BUY
-from barlytics.functions.rounding import mean_away
+from barlytics.functions.rounding import mean_away, round_down
 from barlytics.operators.lookups import slice_prices
 from barlytics.operators.reports import latest_with_profile
 from barlytics.operators.series import latest_per_ticker
@@ -51,7 +51,7 @@ def indicator_series(prices: DataFrame, tickers: Collection[str] | None = None)
 
 def return_histogram(prices: DataFrame, width: float = 0.5) -> DataFrame:
     """Each ticker's daily returns counted in bins that include their lower edge."""
-    bin_start = F.floor(F.col("daily_return_pct") / width) * float(width)
+    bin_start = round_down(F.col("daily_return_pct") / width) * width
     return (
         prices.dropna(subset="daily_return_pct")
         .groupBy("ticker", bin_start.alias("bin_start"))

@@ -88,9 +88,9 @@ def test_the_summary_takes_the_last_known_return_and_the_headline_does_not(spark
 
 
 def test_a_histogram_bin_includes_its_lower_edge(spark):
-    prices = prices_of(spark, "daily_return_pct", A=[-0.1, 0.0, 0.4999, 0.5, 9900.0])
+    prices = prices_of(spark, "daily_return_pct", A=[-0.1, 0.0, 0.4999, 0.5, 9900.0, 1e21])
     bins = rows_of(dashboard.return_histogram(prices), "bin_start", "days")
-    assert bins == [(-0.5, 1), (0.0, 2), (0.5, 1), (9900.0, 1)]
+    assert bins == [(-0.5, 1), (0.0, 2), (0.5, 1), (9900.0, 1), (1e21, 1)]
 
 
 def test_a_tie_for_the_lead_goes_to_the_least_ticker(spark):
