@@ -4,7 +4,7 @@ import pytest
 
 from barlytics.cli import main
 from barlytics.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import HEADER, day, rows_of
 
 RUN_TIME = "--run-time 2024-10-01T06:00"
 
@@ -34,6 +34,16 @@ def test_the_three_phases_through_csv_load_what_the_refresh_loads(spark, run, tm
     assert "Insufficient Data" in run("describe --warehouse {out}/whole")
 
 
+def test_a_folder_of_uploads_can_be_transformed_loaded_and_reported_on(run, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    lines = [f"ACME,Acme,{day(n)},1,2,1,{10 + n},5" for n in range(3)]
+    (tmp_path / "uploads" / "ACME_raw.csv").write_text("\n".join([HEADER, *lines]))
+    assert "ACME" in run("transform --data {data} --uploads {out}/uploads --output {out}")
+    run("load --data {data} --features {out}/features --warehouse {out}/tables")
+    assert "top_moves" in run("reports --warehouse {out}/tables --output {out}/reports")
+    assert "overview" in run("dashboard --warehouse {out}/tables --output {out}/dashboard")
+
+
 def test_a_fatal_finding_gives_exit_code_one(run):
     assert "No run" in run("status --warehouse {out}")
     run("load --data {data} --features {out}/absent --warehouse {out}", exit_code=1)

@@ -34,6 +34,13 @@ def test_a_holiday_does_not_break_a_gap(spark):
     assert rows_of(gaps) == [("GAPPY", "NORTHX", day(1), day(3), 2)]
 
 
+def test_staleness_is_counted_in_sessions_of_the_own_exchange(spark):
+    days = {"LIVE": [0, 5, 9], "STALE": [0], "ABROAD": [2], "UNLISTED": [0]}
+    bars = bars_of(spark, [bar(ticker, n, 1.0) for ticker in days for n in days[ticker]])
+    universe = universe_of(spark, "LIVE", "STALE", listing("ABROAD", exchange="SOUTHX"))
+    assert rows_of(feed.stale_tickers(bars, universe)) == [("STALE", "NORTHX", day(0), 2)]
+
+
 @pytest.mark.parametrize("copies, hot", [(2, False), (50, True)])
 def test_restatements_are_found_within_and_across_hours(spark, copies, hot):
     dice = random.Random(0)

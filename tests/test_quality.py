@@ -72,6 +72,17 @@ def test_each_constraint_counts_its_own_violations(spark):
     }
 
 
+def test_a_bar_is_listed_once_for_each_rule_that_it_breaks(spark):
+    rows = [bar("A", 0, 5.0), bar("A", 1, None), bar("A", 2, 500.0, open=5.0, low=None, high=6.0)]
+    broken = quality.inconsistent_bars(bars_of(spark, [*rows, bar("B", 0, 1.0, low=2.0)]))
+    assert rows_of(broken, "ticker", "rule") == [
+        ("A", "close_outside_range"),
+        ("B", "close_outside_range"),
+        ("B", "high_below_low"),
+        ("B", "open_outside_range"),
+    ]
+
+
 def test_a_long_list_of_offenders_is_cut_short_in_the_log(spark, caplog):
     quality.warn_about(bars_of(spark, [bar(f"T{n:02d}", 0, 1.0) for n in range(30)]), "Suspects")
     assert "Suspects: T00, T01" in caplog.text and "T19 and more" in caplog.text

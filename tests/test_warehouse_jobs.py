@@ -164,6 +164,19 @@ def test_a_refresh_stops_in_the_phase_that_fails(spark, loaded, rows, phase):
     assert_holds_the_good_load(loaded)
 
 
+def test_repeating_a_refresh_changes_only_the_audit_log(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    quotes = quotes_of(spark, [quote("A", n, 10.0 * (n + 1)) for n in range(3)])
+    states = []
+    for _ in range(2):
+        refresh_tables(warehouse, quotes, universe_of(spark, "A"), AS_OF)
+        snapshot = warehouse.published()
+        states.append((rows_of(snapshot.prices), rows_of(snapshot.metadata)))
+    assert states[0] == states[1]
+    assert rows_of(snapshot.metadata, "total_records", "avg_close") == [(2, 25.0)]
+    assert rows_of(warehouse.audit_log(), "run_id") == [(1,), (2,)]
+
+
 def test_a_failed_day_does_not_hold_up_the_next(spark, tmp_path):
     fetched = datetime(2024, 9, 2)
     quotes = quotes_of(spark, [quote("A", n, 1.0, extracted_at=fetched) for n in range(3)])
