@@ -29,6 +29,9 @@ CHUNK_SIZE = 2_000
 # Misses come in clumps, which a small result cannot average out, and there bands cost little.
 MIN_BANDS = 6
 
+# Every task draws the same hyperplanes from this, and so does every run.
+HYPERPLANE_SEED = 0
+
 
 @dataclass(frozen=True)
 class Comparison:
@@ -63,7 +66,6 @@ def similar_ticker_pairs(
     comparison: Comparison,
     miss_rate: float = 0.02,
     chunk_size: int = CHUNK_SIZE,
-    seed: int = 0,
 ) -> DataFrame:
     """The pairs of tickers, from all markets, that reach the threshold, with their true similarity.
 
@@ -73,12 +75,6 @@ def similar_ticker_pairs(
     """
     vectors = materialized(return_vectors(series, comparison), "return-vectors")
     width, threshold = comparison.width, comparison.threshold
-    bands, bits = hashing_plan(vectors.count(), chunk_size // 2, threshold, miss_rate)
-
-    @F.pandas_udf("array<bigint>")
-    def bucket_keys(days: pd.Series, returns: pd.Series) -> pd.Series:
-        keys = hyperplane_keys(unit_vectors(days, returns, width), bands, bits, seed)
-        return pd.Series(list(keys))
 
     def new_pairs(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("ticker")
@@ -90,21 +86,26 @@ def similar_ticker_pairs(
         tickers = tile["ticker"].to_numpy()
         return pd.DataFrame({"ticker_a": tickers[a], "ticker_b": tickers[b], "similarity": cosines})
 
-    hashed = materialized(vectors.withColumn("keys", bucket_keys("days", "returns")), "buckets")
-    members = hashed.select("*", F.posexplode("keys").alias("band", "bucket"))
+    members = _bucketed(vectors, comparison, miss_rate, chunk_size)
     return _tiles(members, ["band", "bucket"], chunk_size).applyInPandas(
         new_pairs, "ticker_a string, ticker_b string, similarity double"
     )
 
 
 def comovement_groups(
-    series: DataFrame, universe: DataFrame, comparison: Comparison, chunk_size: int = CHUNK_SIZE
+    series: DataFrame,
+    universe: DataFrame,
+    comparison: Comparison,
+    miss_rate: float = 0.0,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Each ticker's group: the peers that it moves with, directly or through others.
 
-    Peers share an exchange and a sector. The search is exact, so its arithmetic grows with the
-    square of a peer group. Its output does not: a tile reports one link per ticker, enough to keep
+    Peers share an exchange and a sector. A tile reports one link per ticker, enough to keep
     connected what it found connected.
+
+    By default no link is missed, for which the arithmetic grows with the square of a peer group.
+    With millions of peers, allow a `miss_rate` and they are hashed as in `similar_ticker_pairs`.
     """
     vectors = materialized(return_vectors(series, comparison), "return-vectors")
     width, threshold = comparison.width, comparison.threshold
@@ -117,7 +118,11 @@ def comovement_groups(
         return links[links["ticker"] != links["peer"]]
 
     peers = vectors.join(universe.select("ticker", "exchange", "sector").dropna(), "ticker")
-    links = _tiles(peers, ["exchange", "sector"], chunk_size).applyInPandas(
+    group = ["exchange", "sector"]
+    if miss_rate:
+        peers = _bucketed(peers, comparison, miss_rate, chunk_size)
+        group += ["band", "bucket"]
+    links = _tiles(peers, group, chunk_size).applyInPandas(
         spanning_links, "ticker string, peer string"
     )
     roots = connected_components(links).toDF("ticker", "group_ticker")
@@ -139,6 +144,22 @@ def hashing_plan(
     return max(bands, MIN_BANDS), bits
 
 
+def _bucketed(
+    vectors: DataFrame, comparison: Comparison, miss_rate: float, chunk_size: int
+) -> DataFrame:
+    """Each vector once per `band`, with its `bucket` there and its `keys` in all bands."""
+    width = comparison.width
+    bands, bits = hashing_plan(vectors.count(), chunk_size // 2, comparison.threshold, miss_rate)
+
+    @F.pandas_udf("array<bigint>")
+    def bucket_keys(days: pd.Series, returns: pd.Series) -> pd.Series:
+        keys = hyperplane_keys(unit_vectors(days, returns, width), bands, bits, HYPERPLANE_SEED)
+        return pd.Series(list(keys))
+
+    hashed = materialized(vectors.withColumn("keys", bucket_keys("days", "returns")), "buckets")
+    return hashed.select("*", F.posexplode("keys").alias("band", "bucket"))
+
+
 def _tiles(members: DataFrame, group: Sequence[str], chunk_size: int) -> GroupedData:
     """Cut each group into chunks and bring every two chunks of a group together exactly once."""
     crowded = (

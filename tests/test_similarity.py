@@ -69,8 +69,8 @@ def test_nearly_all_similar_pairs_are_found_once_and_no_others(series, true_pair
         assert similarity == pytest.approx(true_pairs[a, b], abs=1e-9)
 
 
-@pytest.mark.parametrize("chunk_size", [10, 2_000])
-def test_groups_are_exact_for_any_chunk_size(spark, series, moves, true_pairs, chunk_size):
+@pytest.mark.parametrize("options", [{}, {"chunk_size": 10}, {"chunk_size": 40, "miss_rate": 1e-6}])
+def test_groups_equal_those_from_all_pairs(spark, series, moves, true_pairs, options):
     nowhere = {"exchange": None}
     apart = {"COPY1": {"sector": "lending"}, "COPY2": nowhere, "COPY3": nowhere}
     listings = [listing(ticker, **apart.get(ticker, {})) for ticker in moves if ticker != "COPY4"]
@@ -78,7 +78,7 @@ def test_groups_are_exact_for_any_chunk_size(spark, series, moves, true_pairs, c
     roots = roots_by_hand(moves, links)
     sizes = Counter(roots.values())
     assert sizes["CHAIN0"] > 10
-    groups = comovement_groups(series, universe_of(spark, *listings), PERIOD, chunk_size)
+    groups = comovement_groups(series, universe_of(spark, *listings), PERIOD, **options)
     assert rows_of(groups) == sorted((ticker, root, sizes[root]) for ticker, root in roots.items())
 
 
