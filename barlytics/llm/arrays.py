@@ -102,3 +102,9 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one Arrow struct column."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def sorted_set(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    ordered = np.sort(values, axis=None)
+    return ordered[run_starts(ordered)]

@@ -12,6 +12,7 @@ from barlytics.llm.arrays import bounds_of
 
 # Array code needs some forty bytes per character, so an Arrow batch is worked on in slices.
 SLICE_BYTES = 1 << 20
+ROW_BYTES = 64
 
 
 def whole_text(column: Column | str) -> Column:
@@ -21,8 +22,8 @@ def whole_text(column: Column | str) -> Column:
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows with at most `limit` bytes of text. A longer text is a slice of its own."""
-    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    """Consecutive rows with about `limit` bytes of text. A longer text is a slice of its own."""
+    bounds = bounds_of(pc.binary_length(texts).to_numpy() + ROW_BYTES)
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
