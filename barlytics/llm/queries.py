@@ -7,9 +7,13 @@ from barlytics.llm.corpus import Corpus, held_out
 from barlytics.llm.decontamination import find_contamination
 from barlytics.llm.encoding import Vocabulary
 from barlytics.llm.language import fit_language_model, identify_languages
+from barlytics.llm.near_duplicates import near_duplicate_classes
 from barlytics.llm.packing import Cutter, cut_documents, pack_best_fit
+from barlytics.llm.pii import find_personal_data, fit_pii_model
+from barlytics.llm.pii_patterns import PATTERNS
 from barlytics.llm.token_counts import count_tokens
 from barlytics.llm.token_files import read_token_files, write_token_files
+from barlytics.llm.toxicity import fit_from_reviews, score_toxicity
 from barlytics.session import scratch_folder
 
 END_OF_DOCUMENT = 2
@@ -45,6 +49,12 @@ WHERE NOT is_item
 """
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = near_duplicate_classes(Corpus(spark, data_dir).documents())
+    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and its spans, by a model of the rows not held out."""
     docs = Corpus(spark, data_dir).documents()
@@ -54,6 +64,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw neither text nor label of a held-out row."""
+    corpus = Corpus(spark, data_dir)
+    docs = corpus.documents().select("doc_id", "text")
+    model = fit_from_reviews(docs.where(~held_out()), corpus.labels().where(~held_out()))
+    return score_toxicity(docs, model).select("doc_id", _held_out(), "score", "predicted")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of which benchmark items."""
     corpus = Corpus(spark, data_dir)
@@ -68,6 +86,25 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the pattern matches."""
+    docs = Corpus(spark, data_dir).documents().select("doc_id", "text")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return find_personal_data(docs, fit_pii_model(docs)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece when all documents are packed into 1024 tokens."""
     return packing_manifest(Corpus(spark, data_dir).documents())
