@@ -117,8 +117,6 @@ AUDIT_LOG = schema(
     notes=TEXT,
 )
 
-AUDIT_TICKERS = schema(run_id=COUNT, ticker=TEXT)
-
 # The outcomes of a run, as the audit log spells them.
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"

@@ -3,7 +3,6 @@
     <location>/loads/<run_id>/stock_prices      written once, never changed
     <location>/loads/<run_id>/stock_metadata
     <location>/etl_audit_log                    one row appended per run
-    <location>/etl_audit_tickers                the tickers of runs with too many for one row
     <location>/status                           one record added per change of state
 
 The published load is the newest one with a SUCCESS row in the audit log. Appending that row
@@ -23,9 +22,6 @@ from barlytics.sources.files import Folder, Journal
 
 PRICES, METADATA, AUDIT_LOG = "stock_prices", "stock_metadata", "etl_audit_log"
 
-# The most tickers that an audit row lists itself. A longer list is stored as rows instead.
-MAX_LISTED_TICKERS = 1_000_000
-
 _SCHEMAS = {PRICES: schemas.PRICES, METADATA: schemas.METADATA, AUDIT_LOG: schemas.AUDIT_LOG}
 _SORT_KEYS = {PRICES: schemas.BAR_KEY, METADATA: ("ticker",)}
 
@@ -51,7 +47,6 @@ class Warehouse:
         self._root = Folder(spark, location)
         self._loads = self._root / "loads"
         self._audit = self._root / AUDIT_LOG
-        self._long_lists = self._root / "etl_audit_tickers"
         self.status = Journal(self._root / "status")
 
     def create_tables(self, history: DataFrame | None = None) -> None:
@@ -59,7 +54,7 @@ class Warehouse:
         if history is not None and not self._audit.names():
             history.to(schemas.AUDIT_LOG).write.parquet(self._audit.path, mode="append")
         empty_load = [self._folder(None, table) for table in (PRICES, METADATA)]
-        for folder in (self._audit, self._long_lists, *empty_load):
+        for folder in (self._audit, *empty_load):
             folder.create()
         self.update_catalog()
 
@@ -67,10 +62,6 @@ class Warehouse:
         """Every run so far."""
         return self.spark.read.schema(schemas.AUDIT_LOG).parquet(self._audit.path)
 
-    def long_ticker_lists(self) -> DataFrame:
-        """A row per `run_id` and `ticker`, for the runs whose audit row could not list them."""
-        return self.spark.read.schema(schemas.AUDIT_TICKERS).parquet(self._long_lists.path)
-
     def published(self) -> Snapshot:
         """The newest complete load."""
         run_id = self._published_run_id()
@@ -115,12 +106,14 @@ class Warehouse:
         tickers: DataFrame | None = None,
     ) -> None:
         """Record a run. `tickers` has one row for each ticker that it loaded, or tried to."""
-        entry = self._list_tickers(run_id, tickers).select(
+        if tickers is None:
+            tickers = self.spark.range(0, numPartitions=1).select(F.lit("").alias("ticker"))
+        entry = tickers.agg(
             F.lit(run_id).alias("run_id"),
             F.lit(phase).alias("phase"),
             wall_clock(run_ts).alias("run_timestamp"),
             F.lit(rows_loaded).alias("rows_loaded"),
-            "tickers",
+            F.to_json(F.sort_array(F.collect_list("ticker"))).alias("tickers"),
             F.lit(status).alias("status"),
             F.lit(notes).alias("notes"),
         )
@@ -154,17 +147,6 @@ class Warehouse:
             if published is not None and run_id < published
         ]
 
-    def _list_tickers(self, run_id: int, tickers: DataFrame | None) -> DataFrame:
-        """One row with the JSON list, or with null once a list too long for that is stored."""
-        one_row = self.spark.range(1, numPartitions=1)
-        if tickers is None:
-            return one_row.withColumn("tickers", F.lit("[]"))
-        if tickers.count() <= MAX_LISTED_TICKERS:
-            return tickers.agg(F.to_json(F.sort_array(F.collect_list("ticker"))).alias("tickers"))
-        rows = tickers.withColumn("run_id", F.lit(run_id)).to(schemas.AUDIT_TICKERS)
-        rows.write.parquet(self._long_lists.path, mode="append")
-        return one_row.withColumn("tickers", F.lit(None))
-
     def _folder(self, run_id: int | None, table: str) -> Folder:
         return self._loads / f"{_EMPTY_LOAD if run_id is None else run_id}/{table}"
 

@@ -91,16 +91,16 @@ def test_a_refused_load_is_audited_and_changes_no_table(loaded, rows, cause):
     assert_holds_the_good_load(loaded)
 
 
-def test_a_ticker_list_too_long_for_one_row_is_kept_whole_as_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("barlytics.sources.warehouse.MAX_LISTED_TICKERS", 1)
-    warehouse = Warehouse(spark, str(tmp_path))
-    load(warehouse, closes("A", [1.0]))
-    load(warehouse, GOOD)
-    audit_log, long_lists = warehouse.audit_log(), warehouse.long_ticker_lists()
-    assert rows_of(audit_log, "run_id", "tickers") == [(1, '["A"]'), (2, None)]
-    assert rows_of(long_lists) == [(2, "A"), (2, "B")]
-    freshness = load_freshness(audit_log, universe_of(spark, "A", "B"), long_lists)
-    assert rows_of(freshness, "ticker", "successes") == [("A", 2), ("B", 1)]
+def test_the_audit_log_of_real_loads_tells_every_tickers_freshness(spark, tmp_path):
+    warehouse, tickers = Warehouse(spark, str(tmp_path)), [f'T"{n:04d}' for n in range(3000)]
+    load(warehouse, [bar(ticker, 0, 1.0) for ticker in tickers])
+    load(warehouse, closes(tickers[0], [1.0]))
+    freshness = load_freshness(warehouse.audit_log(), universe_of(spark, *tickers, "UNSEEN"))
+    assert rows_of(freshness, "ticker", "successes", "last_success_run_id") == [
+        (tickers[0], 2, 2),
+        *[(ticker, 1, 1) for ticker in tickers[1:]],
+        ("UNSEEN", 0, None),
+    ]
 
 
 def test_the_price_files_are_sorted_for_lookups(spark, tmp_path):
