@@ -148,10 +148,10 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Take in the files that have landed since the last run, or keep following the folder."""
     inputs = Inputs(spark, args.data)
     if args.job in STREAMS:
-        job = STREAMS[args.job](spark, args.landing, args.state, buckets=args.buckets)
+        job = STREAMS[args.job](spark, args.landing, args.state)
     else:
         kind = STREAMS_OF_TRACKED_TICKERS[args.job]
-        job = kind(spark, args.landing, args.state, inputs.universe(), buckets=args.buckets)
+        job = kind(spark, args.landing, args.state, inputs.universe())
     if args.backfill:
         archive = inputs.bar_files() if isinstance(job, CurrentFiles) else inputs.quotes()
         backfill(job, archive, args.backfill)
@@ -159,6 +159,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         job.follow(args.every, args.files_per_batch).awaitTermination()
     else:
         job.catch_up(args.files_per_batch)
+        if args.compact:
+            job.compact()
         _show(args, job.read())
 
 
@@ -224,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*STREAMS_OF_TRACKED_TICKERS, *STREAMS])
     stream.add_argument("--every", help="keep running, with a batch every '5 minutes', say")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--buckets", type=int, help="number of parts of a new table")
+    stream.add_argument("--compact", action="store_true", help="then fold the tables' layers")
     stream.add_argument(
         "--backfill", type=int, metavar="N", help="first feed in the input table, in N deliveries"
     )

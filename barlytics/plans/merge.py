@@ -18,7 +18,8 @@ from barlytics.operators.series import (
 from barlytics.schemas import BAR_KEY
 from barlytics.session import materialized
 from barlytics.sources.csv_files import file_key, read_by_ticker, write_by_ticker
-from barlytics.sources.versioned import VersionedTable, hash_buckets, years_of
+from barlytics.sources.layered import LayeredTable
+from barlytics.sources.versioned import VersionedTable, years_of
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
@@ -58,39 +59,40 @@ class FeatureStore:
     """Stored indicators that late bars update, recomputing only the tickers that they belong to.
 
     The table also holds the rows without a return. They feed the windows and the cumulative base,
-    so with them an update needs nothing but the table and the new bars.
+    so with them an update needs nothing but the table and the new bars. It writes only the rows
+    from each ticker's first late bar on.
     """
 
-    _SCHEMA = schemas.schema(schemas.BARS, schemas.INDICATORS)
+    _SCHEMA = schemas.schema(schemas.BARS, schemas.INDICATORS, merge_no=schemas.COUNT)
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
-        layout = hash_buckets(spark, "ticker", buckets)
-        self.table = VersionedTable(spark, location, self._SCHEMA, layout)
+    def __init__(self, spark: SparkSession, location: str):
+        self.table = LayeredTable(
+            spark, location, self._SCHEMA, lambda rows: drop_superseded(rows, ["merge_no"])
+        )
 
     def rebuild(self, bars: DataFrame) -> None:
         """Compute and store the features of all `bars`."""
-        self.table.replace(enrich_bars(daily_series(bars)))
+        self.table.replace(enrich_bars(daily_series(bars)).withColumn("merge_no", F.lit(0)))
 
     def apply(self, bars: DataFrame) -> DataFrame:
         """Take in new, late or corrected bars and return the feature rows that this changed."""
         affected = broadcast_if_small(bars.groupBy("ticker").agg(F.min("date").alias("since")))
 
-        def recompute(stored: DataFrame, new: DataFrame) -> DataFrame:
-            known = stored.join(affected, "ticker", "left_semi").select(*schemas.BARS.names)
-            series = drop_superseded(known.unionByName(thin_hot_tickers(new)))
-            return stored.join(affected, "ticker", "left_anti").unionByName(enrich_bars(series))
-
         def within_reach(features: DataFrame) -> DataFrame:
-            # A bar never changes an earlier row, so those need not be compared.
+            # A bar never changes an earlier row, so those are neither written nor compared.
             return features.join(affected, "ticker").where(F.col("date") >= F.col("since"))
 
-        before = self.read()
-        self.table.merge(bars, recompute)
-        return feature_changes(within_reach(before), within_reach(self.read()))
+        before = self.table.read(affected.select("ticker"))
+        known = before.select(*schemas.BARS.names)
+        features = enrich_bars(drop_superseded(known.unionByName(thin_hot_tickers(bars))))
+        merge_no = F.lit(self.table.version() + 1)
+        self.table.merge(within_reach(features).withColumn("merge_no", merge_no))
+        after = self.table.read(affected.select("ticker"))
+        return feature_changes(*(within_reach(drop_warmup(rows)) for rows in (before, after)))
 
     def read(self) -> DataFrame:
         """The fact rows with all indicators."""
-        return drop_warmup(self.table.read())
+        return drop_warmup(self.table.read()).drop("merge_no")
 
 
 def replace_tickers(bars: DataFrame, store: str) -> DataFrame:

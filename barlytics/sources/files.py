@@ -28,6 +28,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._fs.exists(self._location)
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._location)

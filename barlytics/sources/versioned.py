@@ -3,7 +3,8 @@
 Spark's own overwrite deletes before it writes, so a job that stops halfway loses data. Here every
 change goes to a new folder, and a small record written last says which folder holds each
 partition. Readers see the old table until that moment, and untouched partitions are not rewritten.
-A table has one writer at a time.
+That suits changes that cluster in time; for scattered ones see `barlytics.sources.layered`. A table
+has one writer at a time.
 """
 
 import uuid
@@ -14,15 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlytics.session import shuffle_partitions
 from barlytics.sources.files import Folder, Journal
 
-# Up to this many even partitions, a task fills a file of useful size in each without a shuffle.
-MAX_FILES_PER_TASK = 8
-
-# By default a bucket holds what this many tasks of a shuffle over the whole table hold.
-TASKS_PER_BUCKET = 32
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,12 +33,6 @@ class Layout:
 UNPARTITIONED = Layout()
 
 
-def hash_buckets(spark: SparkSession, column: str, buckets: int | None = None) -> Layout:
-    """Even buckets of a column's values. More buckets make a small merge rewrite less."""
-    buckets = buckets or max(MAX_FILES_PER_TASK, shuffle_partitions(spark) // TASKS_PER_BUCKET)
-    return Layout(f"pmod(hash({column}), {buckets})", gather=buckets > MAX_FILES_PER_TASK)
-
-
 def years_of(column: str) -> Layout:
     """One partition per calendar year."""
     return Layout(f"year({column})", gather=True)

@@ -7,7 +7,8 @@ and batching do not matter.
 
 import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +17,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from barlytics.sources.files import Folder
-from barlytics.sources.versioned import Layout, VersionedTable, hash_buckets
+from barlytics.sources.layered import LayeredTable
 
 
 @dataclass(eq=False)
 class LandingJob(ABC):
-    """Takes in each Parquet file below `landing` once. Progress and tables go to `location`.
-
-    A batch rewrites only the `buckets` that it has rows for. Their number is fixed by the first
-    batch, and by default follows the session's shuffle partitions.
-    """
+    """Takes in each Parquet file below `landing` once. Progress and tables go to `location`."""
 
     input_schema: ClassVar[StructType]
 
     spark: SparkSession
     landing: str
     location: str
-    buckets: int | None = field(default=None, kw_only=True)
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -50,11 +46,16 @@ class LandingJob(ABC):
         """Keep processing new files every `interval`, such as '5 minutes', until stopped."""
         return self._writer(files_per_batch).trigger(processingTime=interval).start()
 
-    def _table(self, name: str, schema: StructType, layout: Layout) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.location}/{name}", schema, layout)
+    def compact(self) -> None:
+        """Fold what the batches have added into one layer per table, which makes reading cheap."""
+        for table in vars(self).values():
+            if isinstance(table, LayeredTable):
+                table.compact()
 
-    def _buckets_of(self, column: str) -> Layout:
-        return hash_buckets(self.spark, column, self.buckets)
+    def _table(
+        self, name: str, schema: StructType, reduce: Callable[[DataFrame], DataFrame]
+    ) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.location}/{name}", schema, reduce)
 
     def _writer(self, files_per_batch: int | None) -> DataStreamWriter:
         Folder(self.spark, self.landing).create()

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlytics import schemas
 from barlytics.functions.dates import hour_start
@@ -11,10 +12,11 @@ from barlytics.functions.parsing import nan_to_null
 from barlytics.functions.windows import later
 from barlytics.operators import indicators, ingest
 from barlytics.operators.dimensions import attach_profile
+from barlytics.operators.scaling import broadcast_if_small
 from barlytics.operators.series import keep_newest
 from barlytics.schemas import BAR_KEY, BOOLEAN, COUNT, DATE, NUMBER, STAMP, TEXT
 from barlytics.session import checkpointed
-from barlytics.sources.versioned import weeks_of
+from barlytics.sources.versioned import VersionedTable, weeks_of
 from barlytics.streaming.landing import LandingJob
 
 _CLEAN_QUOTES = schemas.schema(schemas.BAR_HISTORY, date_text=TEXT)
@@ -33,18 +35,17 @@ class NewestExtracts(LandingJob):
     universe: DataFrame
 
     def __post_init__(self) -> None:
-        self.bars = self._table("bars", _CLEAN_QUOTES, self._buckets_of("ticker"))
+        self.bars = self._table("bars", _CLEAN_QUOTES, self._newest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.bars.merge(ingest.clean_quotes(batch), self._newest, batch_id)
+        self.bars.merge(ingest.clean_quotes(batch), batch_id)
 
     def read(self) -> DataFrame:
         dated = self.bars.read().dropna(subset="date")
         return ingest.tag_identity(dated, self.universe).select(*schemas.BARS.names)
 
-    def _newest(self, stored: DataFrame, quotes: DataFrame) -> DataFrame:
-        extracts = ingest.newest_extracts(stored.unionByName(quotes), self.universe)
-        return ingest.drop_repeats(extracts)
+    def _newest(self, quotes: DataFrame) -> DataFrame:
+        return ingest.drop_repeats(ingest.newest_extracts(quotes, self.universe))
 
 
 @dataclass(eq=False)
@@ -55,24 +56,20 @@ class NewestBars(LandingJob):
     _SCHEMA = schemas.schema(_CLEAN_QUOTES, first_extracted_at=STAMP)
 
     def __post_init__(self) -> None:
-        self.bars = self._table("bars", self._SCHEMA, self._buckets_of("ticker"))
+        self.bars = self._table("bars", self._SCHEMA, self._newest)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         quotes = ingest.dated_quotes(batch).withColumn("first_extracted_at", F.col("extracted_at"))
-        self.bars.merge(quotes, self._newest, batch_id)
+        self.bars.merge(quotes, batch_id)
 
     def read(self) -> DataFrame:
         return self.bars.read().drop("date_text")
 
     @staticmethod
-    def _newest(stored: DataFrame, quotes: DataFrame) -> DataFrame:
-        merged = (
-            stored.unionByName(quotes)
-            .groupBy(*BAR_KEY)
-            .agg(
-                F.max(F.struct(*ingest.QUOTE_VERSION, *schemas.BAR_VALUES.names)).alias("newest"),
-                F.min("first_extracted_at").alias("first_extracted_at"),
-            )
+    def _newest(quotes: DataFrame) -> DataFrame:
+        merged = quotes.groupBy(*BAR_KEY).agg(
+            F.max(F.struct(*ingest.QUOTE_VERSION, *schemas.BAR_VALUES.names)).alias("newest"),
+            F.min("first_extracted_at").alias("first_extracted_at"),
         )
         return merged.select(*BAR_KEY, "newest.*", "first_extracted_at")
 
@@ -96,19 +93,26 @@ class LatestSignals(LandingJob):
         ma_21=NUMBER,
         signal=TEXT,
     )
-    _SCHEMA = schemas.schema(_SIGNALS, date_text=TEXT, is_latest=BOOLEAN)
+    _SCHEMA = schemas.schema(_SIGNALS, date_text=TEXT, is_latest=BOOLEAN, batch_id=COUNT)
 
     def __post_init__(self) -> None:
-        self.signals = self._table("signals", self._SCHEMA, self._buckets_of("ticker"))
+        self.signals = self._table("signals", self._SCHEMA, self._last_update)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         closes = ingest.clean_quotes(batch).select(*BAR_KEY, *ingest.QUOTE_VERSION, "close")
-        self.signals.merge(closes, self._advance, batch_id)
+        stored = self.signals.read(broadcast_if_small(batch.select("ticker").distinct()))
+        updated = self._advance(stored, closes).withColumn("batch_id", F.lit(batch_id))
+        self.signals.merge(updated, batch_id)
 
     def read(self) -> DataFrame:
         latest = self.signals.read().where("is_latest").dropna(subset="date")
         return latest.select(*self._SIGNALS.names)
 
+    @staticmethod
+    def _last_update(rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy("ticker").orderBy(F.desc("batch_id")))
+        return rows.withColumn("age", age).where(F.col("age") == 1)
+
     def _advance(self, stored: DataFrame, closes: DataFrame) -> DataFrame:
         extracts = ingest.newest_extracts(stored.select(*closes.columns).unionByName(closes))
         # Undated quotes shrink to one row without a close, which only holds the extract's time.
@@ -138,9 +142,8 @@ class FeedHealth(LandingJob):
     universe: DataFrame
 
     def __post_init__(self) -> None:
-        weekly = weeks_of("hour_start")
-        self.extracts = self._table("extracts", schemas.schema(self._EXTRACT, self._COUNTS), weekly)
-        self.hours = self._table("hours", schemas.schema(self._VOLUMES, self._DEFECTS), weekly)
+        self.extracts = self._weekly("extracts", schemas.schema(self._EXTRACT, self._COUNTS))
+        self.hours = self._weekly("hours", schemas.schema(self._VOLUMES, self._DEFECTS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         close = nan_to_null(F.col("close"))
@@ -163,6 +166,9 @@ class FeedHealth(LandingJob):
     def read(self) -> DataFrame:
         return self.hours.read()
 
+    def _weekly(self, name: str, schema: StructType) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.location}/{name}", schema, weeks_of("hour_start"))
+
     def _add_up(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in self._COUNTS.names]
         return stored.unionByName(counts).groupBy(*self._EXTRACT.names).agg(*totals)

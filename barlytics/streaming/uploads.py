@@ -29,17 +29,18 @@ class CurrentFiles(LandingJob):
         accepted=BOOLEAN,
         reason=TEXT,
     )
-    _BARS = schemas.schema(schemas.BARS, file_id=COUNT, file_name=TEXT, line_no=COUNT)
+    _BARS = schemas.schema(
+        schemas.BARS, file_id=COUNT, file_name=TEXT, landed_at=STAMP, line_no=COUNT
+    )
 
     def __post_init__(self) -> None:
-        self.verdicts = self._table("verdicts", self._VERDICTS, self._buckets_of("file_name"))
-        self.bars = self._table("bars", self._BARS, self.verdicts.version().layout)
+        self.verdicts = self._table("verdicts", self._VERDICTS, lambda rows: rows.distinct())
+        self.bars = self._table("bars", self._BARS, self._of_newest_files)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(bar_files.parse_lines(batch)) as lines:
-            verdicts = bar_files.file_verdicts(lines).select(*self._VERDICTS.names)
-            self.verdicts.merge(verdicts, self._each_file_once, batch_id)
-            self._switch_to_current(lines, self.verdicts.partitions_of(lines))
+            self.verdicts.merge(bar_files.file_verdicts(lines), batch_id)
+            self.bars.merge(bar_files.accepted_bars(lines), batch_id)
 
     def rejected(self) -> DataFrame:
         """The files that were turned down, each with the reason."""
@@ -70,15 +71,7 @@ class CurrentFiles(LandingJob):
         return names.join(contents, "file_name", "left").fillna({"n_rows": 0, "n_tickers": 0})
 
     @staticmethod
-    def _each_file_once(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
-        return stored.unionByName(verdicts).distinct()
-
-    def _switch_to_current(self, lines: DataFrame, partitions: set[str]) -> None:
-        """Store the bars of the new files that are current, and drop those that they replace."""
-        good_files = self.verdicts.read(partitions).where("accepted")
-        current = broadcast_if_small(bar_files.newest_file_ids(good_files))
-        # A repeated batch finds its own files stored already.
-        arrived = broadcast_if_small(lines.select("file_id").distinct())
-        stored = self.bars.read(partitions).join(arrived, "file_id", "left_anti")
-        bars = stored.unionByName(bar_files.bars_on(lines).select(*self._BARS.names))
-        self.bars.replace(bars.join(current, "file_id", "left_semi"), partitions)
+    def _of_newest_files(bars: DataFrame) -> DataFrame:
+        """Every good file has a bar, so the bars alone tell which files are current."""
+        current = broadcast_if_small(bar_files.newest_file_ids(bars))
+        return bars.join(current, "file_id", "left_semi").distinct()

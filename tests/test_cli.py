@@ -52,7 +52,8 @@ def test_a_fatal_finding_gives_exit_code_one(run):
 
 def test_a_stream_can_be_started_from_the_archive(run):
     stream = "stream signals --data {data} --landing {out}/landing --state {out}/state"
-    assert run(stream + " --backfill 2") == run(stream) != run(stream.replace("{out}", "{out}/new"))
+    started = run(stream + " --backfill 2 --compact")
+    assert started == run(stream) != run(stream.replace("{out}", "{out}/new"))
 
 
 def test_queries_can_be_listed_and_run_by_name(run):

@@ -1,10 +1,22 @@
 import random
 
+import pytest
+
 from barlytics.operators.indicators import drop_warmup, enrich_bars
 from barlytics.operators.series import daily_series
 from barlytics.plans.merge import BarHistory, FeatureStore
 from tests.odd_tables import walk
-from tests.support import bar, bars_of, closes, day, hours_later, quote, quotes_of, rows_of
+from tests.support import (
+    bar,
+    bars_of,
+    closes,
+    day,
+    hours_later,
+    quote,
+    quotes_of,
+    rows_of,
+    stored_rows,
+)
 
 
 def test_only_a_later_quote_replaces_a_bar_and_a_second_merge_changes_nothing(spark, tmp_path):
@@ -40,7 +52,7 @@ def test_late_bars_give_the_same_features_as_a_full_rebuild(spark, tmp_path):
         bar("A", 60, 1.0, extracted_at=hours_later(-1)),
         *closes("NEW", [1.0, 2.0]),
     ]
-    store = FeatureStore(spark, str(tmp_path), buckets=1)
+    store = FeatureStore(spark, str(tmp_path))
     store.rebuild(bars_of(spark, early))
     changes = store.apply(bars_of(spark, late))
 
@@ -54,3 +66,13 @@ def test_late_bars_give_the_same_features_as_a_full_rebuild(spark, tmp_path):
     assert store.apply(bars_of(spark, late)).count() == 0
     rebuilt = drop_warmup(enrich_bars(daily_series(bars_of(spark, early + late))))
     assert rows_of(store.read()) == rows_of(rebuilt)
+
+
+@pytest.mark.parametrize("tickers", [50, 500])
+def test_late_bars_write_only_the_rows_that_they_can_change(spark, tmp_path, tickers):
+    store = FeatureStore(spark, str(tmp_path))
+    early = [bar(f"T{n}", number, 1.0) for n in range(tickers) for number in range(9)]
+    store.rebuild(bars_of(spark, early))
+    late = [bar(f"T{n}", 7, 2.0, extracted_at=hours_later(1)) for n in range(30)]
+    assert store.apply(bars_of(spark, late)).count() == 60
+    assert stored_rows(tmp_path) == 9 * tickers + 60

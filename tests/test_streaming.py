@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from barlytics import schemas
 from barlytics.queries.catalog import sql_for
+from barlytics.sources.files import Journal
 from barlytics.sources.inputs import Inputs
-from barlytics.sources.versioned import VersionedTable
 from barlytics.streaming.quotes import FeedHealth, LatestSignals, NewestBars, NewestExtracts
 from barlytics.streaming.uploads import CurrentFiles
 from tests.odd_tables import write_odd_tables
@@ -21,6 +21,7 @@ from tests.support import (
     quote,
     rows_of,
     run_sql,
+    stored_rows,
     tuples,
     universe_of,
     upload,
@@ -61,10 +62,10 @@ def test_newest_rows_first_with_a_crash_in_the_middle_of_a_batch(
     source, time = ("bar_files", "landed_at") if on_files else ("vendor_quotes", "extracted_at")
     rows = pq.read_table(f"{tables}/{source}.parquet").sort_by([(time, "descending")])
     third = len(rows) // 3 + 1
-    replace = VersionedTable.replace
+    publish = Journal.add
 
-    def replace_and_crash(*arguments, **options):
-        replace(*arguments, **options)
+    def publish_and_crash(*arguments, **options):
+        publish(*arguments, **options)
         raise OSError("the job died after a write, before saving its progress")
 
     def restarted():
@@ -74,7 +75,7 @@ def test_newest_rows_first_with_a_crash_in_the_middle_of_a_batch(
     restarted().catch_up()
     land(tmp_path, rows[third : 2 * third])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(VersionedTable, "replace", replace_and_crash)
+        patch.setattr(Journal, "add", publish_and_crash)
         restarted().catch_up()
     land(tmp_path, rows[2 * third :])
     restarted().catch_up()
@@ -104,15 +105,30 @@ def test_a_file_is_taken_in_once_however_old_it_claims_to_be(spark, tmp_path):
     assert rows_of(job.read(), "n_rows", "n_extracts") == [(2, 1)]
 
 
-def test_a_batch_for_one_ticker_rewrites_only_its_bucket(spark, tmp_path):
-    job = NewestBars(spark, str(tmp_path / "landing"), str(tmp_path / "state"), buckets=12)
-    land(tmp_path, arrow_table(schemas.QUOTES, [quote(f"T{n}", 0, 1.0) for n in range(200)]))
+def delivery_for(kind, tickers, hour):
+    """One made-up bar for each of so many tickers, as quotes or as files."""
+    if kind is CurrentFiles:
+        texts = [f"{HEADER}\nT{n},Acme,2024-01-02,1,1,1,{hour},5" for n in range(tickers)]
+        files = [upload(9000 * hour + n, text, f"T{n}.csv", hour) for n, text in enumerate(texts)]
+        return arrow_table(schemas.BAR_FILES, files)
+    quotes = [quote(f"T{n}", 0, hour, extracted_at=hours_later(hour)) for n in range(tickers)]
+    return arrow_table(schemas.QUOTES, quotes)
+
+
+@pytest.mark.parametrize("tickers", [100, 1000])
+@pytest.mark.parametrize("kind", [NewestExtracts, NewestBars, LatestSignals, CurrentFiles])
+def test_a_batch_writes_its_own_rows_however_large_the_table(spark, tmp_path, kind, tickers):
+    job = open_job(kind, spark, tmp_path, universe_of(spark, *[f"T{n}" for n in range(tickers)]))
+    land(tmp_path, delivery_for(kind, tickers, hour=1))
     job.catch_up()
-    before = set(job.read().inputFiles())
-    land(tmp_path, arrow_table(schemas.QUOTES, [quote("T0", 1, 2.0)]))
+    before = stored_rows(tmp_path / "state")
+    land(tmp_path, delivery_for(kind, 30, hour=2))
     job.catch_up()
-    assert (len(before), len(before - set(job.read().inputFiles()))) == (12, 1)
-    assert job.read().count() == 201
+    # A file is stored as a verdict and as its bar.
+    assert stored_rows(tmp_path / "state") - before == (60 if kind is CurrentFiles else 30)
+    result = rows_of(job.read())
+    job.compact()
+    assert rows_of(job.read()) == result and len(result) == tickers
 
 
 def test_a_broken_upload_is_recorded_and_replaces_nothing(spark, tmp_path):
