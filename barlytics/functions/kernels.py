@@ -50,31 +50,42 @@ def _smooth(values: np.ndarray, rate: float, afresh: np.ndarray) -> np.ndarray:
     return np.where(missing, np.nan, smooth)
 
 
-def clip_outliers(units: np.ndarray, deviations: int) -> list[dict[str, int]]:
-    """Remove values more than `deviations` from the mean of the rest, again and again.
+def clip_outliers(units: np.ndarray, owners: np.ndarray, deviations: int) -> np.ndarray:
+    """Remove values more than `deviations` from the mean of their owner's rest, again and again.
 
-    Returns the `position` and `pass_no` of each. The whole-numbered `units` are compared in exact
-    integer arithmetic, so a value right on the limit stays.
+    Returns the pass that removed each value, or 0. `owners` is sorted, and all owners advance
+    together. The whole-numbered `units` are compared in floating point, and in exact integers only
+    where that is too close to call, so a value right on the limit stays.
     """
-    order = np.argsort(units)
-    values = list(map(int, units[order].tolist()))
-    total, squares = sum(values), sum(value * value for value in values)
-    low, high = 0, len(values)
-    removed = []
-    for pass_no in range(1, len(values)):
-        count, before = high - low, (low, high)
-        limit = deviations**2 * count * (count * squares - total**2)
-        while low < high and (count * values[low] - total) ** 2 * (count - 1) > limit:
-            low += 1
-        while low < high and (count * values[high - 1] - total) ** 2 * (count - 1) > limit:
-            high -= 1
-        if (low, high) == before:
-            break
-        for rank in (*range(before[0], low), *range(high, before[1])):
-            removed.append({"position": int(order[rank]), "pass_no": pass_no})
-            total -= values[rank]
-            squares -= values[rank] ** 2
-    return removed
+    passes, live = np.zeros(len(units), np.int32), np.arange(len(units))
+    pass_no = 0
+    while len(live):
+        pass_no += 1
+        starts = np.flatnonzero(np.diff(owners[live], prepend=-1))
+        far = _beyond_limit(units[live], starts, deviations)
+        passes[live[far]] = pass_no
+        live = live[~far & np.isin(owners[live], owners[live[far]])]
+    return passes
+
+
+def _beyond_limit(values: np.ndarray, starts: np.ndarray, deviations: int) -> np.ndarray:
+    sizes = np.diff(starts, append=len(values))
+    group = np.repeat(np.arange(len(starts)), sizes)
+    with np.errstate(over="ignore", invalid="ignore"):
+        shifted = values - values[starts][group]
+        squares = (shifted - (np.add.reduceat(shifted, starts) / sizes)[group]) ** 2
+        limit = deviations**2 * np.add.reduceat(squares, starts)[group]
+        excess = squares * (sizes - 1)[group] - limit
+        far, certain = excess > 0, np.isfinite(excess) & (np.abs(excess) >= 1e-9 * limit)
+    for doubtful in np.unique(group[~certain]):
+        count = int(sizes[doubtful])
+        span = slice(starts[doubtful], starts[doubtful] + count)
+        exact = [int(value) for value in values[span]]
+        total = sum(exact)
+        offsets = [(count * value - total) ** 2 for value in exact]
+        bound = deviations**2 * sum(offsets)
+        far[span] = [offset * (count - 1) > bound for offset in offsets]
+    return far
 
 
 def unit_vectors(days: pd.Series, returns: pd.Series, width: int) -> np.ndarray:
@@ -92,6 +103,27 @@ def hyperplane_keys(vectors: np.ndarray, bands: int, bits: int, seed: int) -> np
     return sides @ (1 << np.arange(bits))
 
 
+def coarse_vectors(vectors: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Unit vectors at one byte per day, and the angle by which that turns each of them."""
+    coarse = np.rint(vectors * 127 / np.abs(vectors).max(axis=1, keepdims=True))
+    cosines = (coarse * vectors).sum(axis=1) / np.linalg.norm(coarse, axis=1)
+    return [row.tobytes() for row in coarse.astype(np.int8)], np.arccos(cosines.clip(max=1))
+
+
+def may_be_similar(tile: pd.DataFrame, threshold: float) -> np.ndarray:
+    """Which rows of a tile can be in one of its `similar_rows`, judged by their coarse vectors.
+
+    Angles obey the triangle inequality, so allowing for each vector's own error misses no pair.
+    """
+    vectors = np.frombuffer(b"".join(tile["coarse"]), np.int8).reshape(len(tile), -1)
+    vectors = vectors[:, vectors.any(axis=0)].astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    widest = min(np.pi, np.arccos(threshold) + 2 * tile["error"].max())
+    rounding = vectors.shape[1] * np.finfo(np.float32).eps
+    a, b, _ = _close_pairs(tile, vectors, np.cos(widest) - rounding)
+    return np.bincount(np.r_[a, b], minlength=len(tile)) > 0
+
+
 def similar_rows(
     tile: pd.DataFrame, width: int, threshold: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,7 +132,12 @@ def similar_rows(
     A tile of two different chunks compares the one with the other, and neither with itself.
     """
     vectors = unit_vectors(tile["days"], tile["returns"], width)
-    vectors = vectors[:, vectors.any(axis=0)]
+    return _close_pairs(tile, vectors[:, vectors.any(axis=0)], threshold)
+
+
+def _close_pairs(
+    tile: pd.DataFrame, vectors: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     left = np.flatnonzero(tile["chunk"] == tile["low_chunk"])
     right = np.flatnonzero(tile["chunk"] == tile["high_chunk"])
     cosines = vectors[left] @ vectors[right].T

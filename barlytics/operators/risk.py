@@ -1,6 +1,7 @@
 """Losses and extreme days in each ticker's history."""
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,20 +32,30 @@ def outlier_returns(prices: DataFrame, deviations: int = 4) -> DataFrame:
 
     Each pass leaves out what earlier ones found, so that a large error cannot hide a smaller one.
     A ticker's returns, at most one per calendar day, are gathered once and all passes run on them
-    in place; a Spark job per pass would read every ticker again for the sake of the slowest.
+    in place; a Spark job per pass would read every ticker again for the sake of the slowest. Only
+    tickers whose most extreme return comes near the limit leave the JVM for that.
     """
 
-    @F.pandas_udf("array<struct<position: int, pass_no: int>>")
-    def outliers(units: pd.Series) -> pd.Series:
-        return units.map(lambda values: clip_outliers(values, deviations))
-
-    day = F.struct("date", "daily_return_pct", to_units(F.col("daily_return_pct")).alias("units"))
+    @F.arrow_udf("array<int>")
+    def passes(units: pa.Array) -> pa.Array:
+        sizes = units.value_lengths().to_numpy()
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        found = clip_outliers(units.flatten().to_numpy(), owners, deviations)
+        return pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()].astype(np.int32), found)
+
+    units = to_units(F.col("daily_return_pct"))
+    day = F.struct("date", "daily_return_pct", units.alias("units"))
+    reach = F.greatest(F.max(units) - F.avg(units), F.avg(units) - F.min(units))
+    limit = F.stddev_samp(units) * deviations
+    calm = (reach <= limit * 0.999) & (limit < float("inf"))
     histories = (
         prices.dropna(subset="daily_return_pct")
         .groupBy("ticker")
-        .agg(F.collect_list(day).alias("days"))
+        .agg(F.collect_list(day).alias("days"), calm.alias("calm"))
+        .where(~F.col("calm"))
     )
-    flagged = histories.select("ticker", "days", F.inline(outliers("days.units")))
-    return flagged.withColumn("day", F.col("days")[F.col("position")]).select(
-        "ticker", "day.date", "day.daily_return_pct", "pass_no"
+    judged = histories.withColumn("pass_no", passes.asNondeterministic()("days.units"))
+    days = judged.select("ticker", F.inline(F.arrays_zip("days", "pass_no")))
+    return days.where(F.col("pass_no") > 0).select(
+        "ticker", "days.date", "days.daily_return_pct", "pass_no"
     )

@@ -4,6 +4,9 @@ Two tickers' similarity is the cosine of their return vectors over a period, a m
 as 0. Both searches put tickers into groups that could hold a match, cut every group into tiles of
 bounded size, and search each tile with one matrix product. Only matches leave a task, and a group
 of any size is spread over the cluster.
+
+A ticker goes to many tiles, so it travels as a coarse vector of one byte per day. Its exact returns
+follow only to the tiles in which that leaves a match possible.
 """
 
 import math
@@ -17,7 +20,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barlytics.functions.dates import calendar_day
-from barlytics.functions.kernels import hyperplane_keys, least_connected, similar_rows, unit_vectors
+from barlytics.functions.kernels import (
+    coarse_vectors,
+    hyperplane_keys,
+    least_connected,
+    may_be_similar,
+    similar_rows,
+    unit_vectors,
+)
 from barlytics.operators.components import connected_components
 from barlytics.operators.scaling import broadcast_if_small
 from barlytics.operators.series import MIN_RETURNS, usable_returns
@@ -86,8 +96,8 @@ def similar_ticker_pairs(
         tickers = tile["ticker"].to_numpy()
         return pd.DataFrame({"ticker_a": tickers[a], "ticker_b": tickers[b], "similarity": cosines})
 
-    members = _bucketed(vectors, comparison, miss_rate, chunk_size)
-    return _tiles(members, ["band", "bucket"], chunk_size).applyInPandas(
+    hashed = _with_keys(vectors, comparison, miss_rate, chunk_size)
+    return _promising_tiles(hashed, [], comparison, chunk_size).applyInPandas(
         new_pairs, "ticker_a string, ticker_b string, similarity double"
     )
 
@@ -118,11 +128,9 @@ def comovement_groups(
         return links[links["ticker"] != links["peer"]]
 
     peers = vectors.join(universe.select("ticker", "exchange", "sector").dropna(), "ticker")
-    group = ["exchange", "sector"]
     if miss_rate:
-        peers = _bucketed(peers, comparison, miss_rate, chunk_size)
-        group += ["band", "bucket"]
-    links = _tiles(peers, group, chunk_size).applyInPandas(
+        peers = _with_keys(peers, comparison, miss_rate, chunk_size)
+    links = _promising_tiles(peers, ["exchange", "sector"], comparison, chunk_size).applyInPandas(
         spanning_links, "ticker string, peer string"
     )
     roots = connected_components(links).toDF("ticker", "group_ticker")
@@ -144,10 +152,10 @@ def hashing_plan(
     return max(bands, MIN_BANDS), bits
 
 
-def _bucketed(
+def _with_keys(
     vectors: DataFrame, comparison: Comparison, miss_rate: float, chunk_size: int
 ) -> DataFrame:
-    """Each vector once per `band`, with its `bucket` there and its `keys` in all bands."""
+    """Add `keys`: each vector's bucket in every band."""
     width = comparison.width
     bands, bits = hashing_plan(vectors.count(), chunk_size // 2, comparison.threshold, miss_rate)
 
@@ -156,11 +164,36 @@ def _bucketed(
         keys = hyperplane_keys(unit_vectors(days, returns, width), bands, bits, HYPERPLANE_SEED)
         return pd.Series(list(keys))
 
-    hashed = materialized(vectors.withColumn("keys", bucket_keys("days", "returns")), "buckets")
-    return hashed.select("*", F.posexplode("keys").alias("band", "bucket"))
+    return materialized(vectors.withColumn("keys", bucket_keys("days", "returns")), "buckets")
+
+
+def _promising_tiles(
+    vectors: DataFrame, peers: Sequence[str], comparison: Comparison, chunk_size: int
+) -> GroupedData:
+    """The tiles of each peer group, and bucket if any, with the vectors that may match there."""
+    width, threshold = comparison.width, comparison.threshold
+
+    @F.pandas_udf("coarse binary, error double")
+    def coarsen(days: pd.Series, returns: pd.Series) -> pd.DataFrame:
+        coarse, errors = coarse_vectors(unit_vectors(days, returns, width))
+        return pd.DataFrame({"coarse": coarse, "error": errors})
+
+    def promising(tile: pd.DataFrame) -> pd.DataFrame:
+        return tile.loc[may_be_similar(tile, threshold), places]
+
+    sketched = vectors.withColumn("sketch", coarsen("days", "returns")).select("*", "sketch.*")
+    members = materialized(sketched.drop("days", "returns", "sketch"), "coarse-vectors")
+    group = list(peers)
+    if "keys" in members.columns:
+        members = members.select("*", F.posexplode("keys").alias("band", "bucket")).drop("keys")
+        group += ["band", "bucket"]
+    tile = [*group, "low_chunk", "high_chunk"]
+    places, tiled = [*tile, "chunk", "ticker"], _tiled(members, group, chunk_size)
+    found = tiled.groupBy(*tile).applyInPandas(promising, tiled.select(*places).schema)
+    return vectors.drop(*peers).join(broadcast_if_small(found), "ticker").groupBy(*tile)
 
 
-def _tiles(members: DataFrame, group: Sequence[str], chunk_size: int) -> GroupedData:
+def _tiled(members: DataFrame, group: Sequence[str], chunk_size: int) -> DataFrame:
     """Cut each group into chunks and bring every two chunks of a group together exactly once."""
     crowded = (
         members.groupBy(*group)
@@ -173,7 +206,6 @@ def _tiles(members: DataFrame, group: Sequence[str], chunk_size: int) -> Grouped
         F.pmod(F.xxhash64("ticker"), "chunks").alias("chunk"),
         F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("partner"),
     )
-    tiled = copies.withColumns(
+    return copies.withColumns(
         {"low_chunk": F.least("chunk", "partner"), "high_chunk": F.greatest("chunk", "partner")}
     )
-    return tiled.groupBy(*group, "low_chunk", "high_chunk")

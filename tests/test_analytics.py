@@ -84,6 +84,15 @@ def clip_by_hand(values):
     return passes
 
 
+def clipped(*histories):
+    owners = np.repeat(np.arange(len(histories)), [len(history) for history in histories])
+    passes = clip_outliers(np.array(sum(histories, []), dtype=float), owners, 4)
+    return [
+        {at: pass_no for at, pass_no in enumerate(passes[owners == owner]) if pass_no}
+        for owner in range(len(histories))
+    ]
+
+
 @hypothesis_settings(deadline=None, derandomize=True, database=None)
 @given(
     usual=st.lists(st.integers(-3, 3), max_size=30),
@@ -91,13 +100,13 @@ def clip_by_hand(values):
 )
 def test_clipping_agrees_with_exact_arithmetic(usual, wild):
     values = usual * 3 + wild
-    found = clip_outliers(np.array(values, dtype=float), 4)
-    assert {entry["position"]: entry["pass_no"] for entry in found} == clip_by_hand(values)
+    histories = [values, usual, values[::-1]]
+    assert clipped(*histories) == [clip_by_hand(history) for history in histories]
 
 
 def test_a_value_right_on_the_limit_stays():
-    assert clip_outliers(np.array([-7.0, 7.0] + [0.0] * 31), 4) == []
-    assert len(clip_outliers(np.array([-7.0, 7.0] + [0.0] * 32), 4)) == 2
+    for size in (7, 2**700):
+        assert clipped([-size, size] + [0] * 31, [-size, size] + [0] * 32) == [{}, {0: 1, 1: 1}]
 
 
 def test_large_errors_do_not_hide_smaller_ones(spark):

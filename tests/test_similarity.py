@@ -4,9 +4,10 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from barlytics.functions.kernels import least_connected
+from barlytics.functions.kernels import coarse_vectors, least_connected, may_be_similar
 from barlytics.operators.components import connected_components
 from barlytics.operators.similarity import (
     Comparison,
@@ -82,6 +83,17 @@ def test_groups_equal_those_from_all_pairs(spark, series, moves, true_pairs, opt
     assert rows_of(groups) == sorted((ticker, root, sizes[root]) for ticker, root in roots.items())
 
 
+def test_coarse_vectors_keep_every_pair_on_the_threshold_and_dismiss_clear_misses():
+    dice = np.random.default_rng(1)
+    for cosine in [0.8, 0.7] * 100:
+        one, across = np.linalg.qr(dice.standard_t(3, size=(250, 2)))[0].T
+        other = cosine * one + math.sqrt(1 - cosine**2) * across
+        coarse, errors = coarse_vectors(np.stack([one, other]))
+        chunks = dict.fromkeys(["chunk", "low_chunk", "high_chunk"], 0)
+        tile = pd.DataFrame({"coarse": coarse, "error": errors, **chunks})
+        assert may_be_similar(tile, 0.8).tolist() == [cosine == 0.8] * 2
+
+
 @pytest.mark.parametrize("tickers", [0, 700, 10**6, 10**9])
 def test_the_hashing_plan_keeps_buckets_small_and_misses_rare(tickers):
     bands, bits = hashing_plan(tickers, 1_000, threshold=0.8, miss_rate=0.02)
