@@ -1,7 +1,7 @@
 """Landed CSV files of bars, each with a header of its own and any amount of damage.
 
 The input has one row per file (`schemas.BAR_FILES`). `parse_lines` reads it with column expressions
-alone, and shuffles only very large files. The bars, the malformed lines and each file's verdict all
+alone, in one scan of the files' contents. The bars, the malformed lines and each file's verdict all
 follow from its result, so a job that needs all three parses once.
 """
 
@@ -19,8 +19,7 @@ from barlytics.session import shuffle_partitions
 # Of the files that share a name, the greatest in these columns is the newest.
 FILE_VERSION = ("landed_at", "file_id")
 
-# A combined file can hold a large share of all lines. Above this size it is parsed in pieces.
-LARGE_FILE_BYTES = 1024 * 1024
+# A combined file can hold a large share of all lines, so files are parsed in pieces.
 LINES_PER_PIECE = 2_000
 
 # The kinds of line.
@@ -107,18 +106,15 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
 
 def _pieces(files: DataFrame) -> DataFrame:
-    """Runs of lines: one for an ordinary file, and many, spread over tasks, for a large one."""
+    """Runs of lines, dealt evenly over the tasks: one for most files, and many for a large one."""
     lines = F.split(F.replace(_content(), F.lit("\r\n"), F.lit("\n")), "\n")
-    described = files.withColumn("header", _header()).withColumns({**_layout(), "lines": lines})
-    is_large = F.octet_length(_content()) > LARGE_FILE_BYTES
+    described = files.withColumn("header", _header()).withColumns({**_layout(), "text": lines})
     pieces = F.transform(
-        F.sequence(F.lit(0), F.size("lines") - 1, F.lit(LINES_PER_PIECE)),
-        lambda before: F.struct(before, F.slice("lines", before + 1, LINES_PER_PIECE)),
+        F.sequence(F.lit(0), F.size("text") - 1, F.lit(LINES_PER_PIECE)),
+        lambda before: F.struct(before, F.slice("text", before + 1, LINES_PER_PIECE)),
     )
-    about_file = [*_FILE, *_layout()]
-    whole = described.where(~is_large).select(*about_file, F.lit(0).alias("lines_before"), "lines")
-    cut = described.where(is_large).select(*about_file, F.inline(pieces))
-    return whole.union(cut.repartition(shuffle_partitions(files.sparkSession)))
+    cut = described.select(*_FILE, *_layout(), F.inline(pieces).alias("lines_before", "lines"))
+    return cut.repartition(shuffle_partitions(files.sparkSession), "file_id", "lines_before")
 
 
 def _content() -> Column:

@@ -54,6 +54,10 @@ def test_the_code_that_runs_per_row_is_short_enough_for_the_jit_compiler(spark,
     assert max(map(int, sizes)) < 8_000
 
 
+def test_landed_files_are_scanned_once(spark, data_dir):
+    assert plan_of(parse_lines(Inputs(spark, data_dir).bar_files())).count("FileScan") == 1
+
+
 def test_tasks_need_no_copy_of_the_library(tmp_path):
     sent = cloudpickle.dumps([kernels.smooth_columns, kernels.clip_outliers, kernels.similar_rows])
     receive = "import pickle, sys; pickle.load(sys.stdin.buffer); exit('barlytics' in sys.modules)"
