@@ -43,6 +43,7 @@ _PATHS = {
     "landing": "folder in which Parquet files arrive",
     "state": "folder for the stream's progress and tables",
 }
+_SPLIT_FILES = "read a large CSV file with many tasks; its quotes must hold no line breaks"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -79,7 +80,9 @@ def _transform(spark: SparkSession, args: Arguments) -> None:
         files = list_csv_files(spark, args.uploads)
         result = run_file_transform(files, inputs.universe(), args.output, args.run_time)
     else:
-        bars = scan_csv(spark, args.bars, schemas.BARS) if args.bars else inputs.bars_as_stored()
+        multiline = not args.split_files
+        csv = args.bars and scan_csv(spark, args.bars, schemas.BARS, multiline)
+        bars = csv or inputs.bars_as_stored()
         result = run_transform(bars, inputs.universe(), args.output, args.run_time)
     _show(args, reports.first_rows(result.features), reports.feature_summary(result.features))
 
@@ -88,7 +91,9 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     """Replace the price and metadata tables with a feature CSV."""
     universe = Inputs(spark, args.data).universe()
     warehouse = Warehouse(spark, args.warehouse, args.database)
-    run_load(warehouse, args.features, universe, args.run_time, not args.refuse_renames)
+    options = {"allow_renames": not args.refuse_renames, "multiline": not args.split_files}
+    run = run_load(warehouse, args.features, universe, args.run_time, **options)
+    print(json.dumps(run.report, indent=2))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -210,6 +215,8 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--run-time", type=datetime.fromisoformat, default=now, help="default: now"
         )
+    for job in (transform, load):
+        job.add_argument("--split-files", action="store_true", help=_SPLIT_FILES)
     for job in (extract, refresh):
         job.add_argument("--as-of", type=date.fromisoformat, help="first day left out of the bars")
         job.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)

@@ -23,7 +23,8 @@ RSI_ZONES = ("Oversold", "Neutral-Low", "Neutral-High", "Overbought")
 OVERSOLD, OVERBOUGHT = RSI_ZONES[0], RSI_ZONES[-1]
 
 # The trend signals.
-BUY, SELL, HOLD, INSUFFICIENT_DATA = "Buy", "Sell", "Hold", "Insufficient Data"
+SIGNALS = ("Buy", "Sell", "Hold", "Insufficient Data")
+BUY, SELL, HOLD, INSUFFICIENT_DATA = SIGNALS
 
 Summation = Callable[[str, int], Column]
 

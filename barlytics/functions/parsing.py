@@ -13,6 +13,7 @@ from barlytics import schemas
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _DATE = rf"\A{_DAY}\z"
 _TIMESTAMP = rf"\A{_DAY} \d\d:\d\d:\d\d\z"
+_FINE_TIMESTAMP = rf"\A{_DAY}[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
@@ -32,6 +33,11 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), text.try_cast(schemas.STAMP))
 
 
+def parse_fine_timestamp(text: Column) -> Column:
+    """The same with up to six decimals of a second, and with a space or a T after the date."""
+    return F.when(text.rlike(_FINE_TIMESTAMP), text.try_cast(schemas.STAMP))
+
+
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
     number = F.when(text.rlike(_DECIMAL), text.try_cast(schemas.NUMBER))

@@ -32,13 +32,18 @@ def normalize_columns(df: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Where several columns get the same name, the first wins.
     """
-    names = [name.lower().replace(" ", "_") for name in df.columns]
+    names = [_normal_name(name) for name in df.columns]
     by_position = df.toDF(*[f"_{position}" for position in range(len(names))])
     return by_position.select(
         *[F.col(f"_{names.index(name)}").alias(name) for name in keep if name in names]
     )
 
 
+def unknown_columns(df: DataFrame, known: Sequence[str]) -> list[str]:
+    """The columns whose names, once normalised, are not among the known ones."""
+    return [name for name in df.columns if _normal_name(name) not in known]
+
+
 def add_absent_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Add a null column for each field of `schema` that `df` lacks."""
     absent = [field for field in schema if field.name not in df.columns]
@@ -170,3 +175,7 @@ def extraction_status(universe: DataFrame, bars: DataFrame) -> DataFrame:
 def union_bars(*feeds: DataFrame) -> DataFrame:
     """All rows of all feeds, matched by column name. A column that a feed lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
+
+
+def _normal_name(name: str) -> str:
+    return name.lower().replace(" ", "_")

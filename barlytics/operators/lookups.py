@@ -22,8 +22,9 @@ def slice_prices(
 ) -> DataFrame:
     """The rows that pass every filter given; `start` and `end` are included.
 
-    The filters reach the Parquet scan, and none changes an indicator. `country` is looked up in
-    `profiles`, the metadata table or the tracked list.
+    The filters reach the Parquet scan, and none changes an indicator. On a table partitioned by
+    `month`, as the warehouse's is, only the files of the months asked for are opened. `country` is
+    looked up in `profiles`, the metadata table or the tracked list.
     """
     rows = prices
     if tickers is not None:
@@ -32,6 +33,9 @@ def slice_prices(
         rows = rows.where(F.col("date") >= calendar_day(start))
     if end is not None:
         rows = rows.where(F.col("date") <= calendar_day(end))
+    if (start or end) and "month" in prices.columns:
+        first, last = (day.isoformat()[:-3] for day in (start or date.min, end or date.max))
+        rows = rows.where(F.col("month").between(first, last))
     if signal is not None:
         rows = rows.where(F.col("signal") == signal)
     if zone is not None:

@@ -104,21 +104,37 @@ def unique_tickers() -> Check:
     return Check("metadata_ticker_unique", FATAL, repeats_of(["ticker"]))
 
 
-def null_warnings(columns: Sequence[str]) -> list[Check]:
-    """For each column, a warning that counts its nulls if their share is above the limit."""
-    return [
-        Check(
-            f"many_nulls_in_{name}",
-            WARNING,
-            F.when(_too_many_nulls(name, NULL_PCT_LIMIT), nulls_in(name)).otherwise(0),
-        )
-        for name in columns
+def ticker_tallies(bars: DataFrame, rules: Sequence[Check] = ()) -> DataFrame:
+    """Per ticker: its rows, its non-positive closes, its nulls per column and what breaks `rules`.
+
+    One pass then serves a job's gate, its list of offenders and its search for hot tickers.
+    """
+    return bars.groupBy("ticker").agg(
+        F.count("*").alias("n_rows"),
+        _nonpositive_close().violations.alias("bad_rows"),
+        *[nulls_in(name).alias(f"null_{name}") for name in bars.columns],
+        *[rule.violations.alias(rule.name) for rule in rules],
+    )
+
+
+def validate_tallies(tallies: DataFrame, rules: Sequence[Check] = ()) -> DataFrame:
+    """The findings on all bars, from their `ticker_tallies`."""
+    rows = F.coalesce(F.sum("n_rows"), F.lit(0))
+    nulls = [name for name in tallies.columns if name.startswith("null_")]
+    checks = [
+        Check("empty_input", FATAL, rows == 0),
+        Check("rows", INFO, rows),
+        *[Check(rule.name, rule.severity, F.sum(rule.name)) for rule in rules],
     ]
+    for name in nulls:
+        excessive = F.when(_percentage(F.sum(name), rows) > NULL_PCT_LIMIT, F.sum(name))
+        checks.append(Check(f"many_nulls_in_{name.removeprefix('null_')}", WARNING, excessive))
+    return run_checks(tallies, checks)
 
 
-def row_count() -> Check:
-    """Not a rule: it lets a job learn the size of its input from the pass that checks it."""
-    return Check("rows", INFO, F.count("*"))
+def label_counts(column: str, labels: Sequence[str]) -> list[Check]:
+    """Not rules: they let a job learn how often each label occurs from the pass that checks it."""
+    return [Check(f"{column} {each}", INFO, F.count_if(F.col(column) == each)) for each in labels]
 
 
 def check_single_names(bars: DataFrame) -> DataFrame:
@@ -152,14 +168,6 @@ def require_columns(df: DataFrame, required: Sequence[str]) -> None:
         raise DataFault(f"The input lacks these columns: {', '.join(missing)}")
 
 
-def warn_about(offenders: DataFrame, what: str, column: str = "ticker") -> None:
-    """Log the first few offenders, if there are any. A log line is no place for a whole list."""
-    first = offenders.select(column).orderBy(column).take(NAMES_PER_LOG_LINE + 1)
-    if first:
-        names = ", ".join(str(row[column]) for row in first[:NAMES_PER_LOG_LINE])
-        log.warning("%s: %s%s", what, names, " and more" if len(first) > NAMES_PER_LOG_LINE else "")
-
-
 def nonpositive_close(bars: DataFrame) -> DataFrame:
     """The tickers with zero or negative closes, and how many such rows each has."""
     return bars.where(F.col("close") <= 0).groupBy("ticker").agg(F.count("*").alias("bad_rows"))
@@ -246,7 +254,11 @@ def _nonpositive_close() -> Check:
 
 
 def _null_pct(column: str) -> Column:
-    return unscale_even(F.try_divide(nulls_in(column) * 10_000.0, F.count("*")), 2)
+    return _percentage(nulls_in(column), F.count("*"))
+
+
+def _percentage(part: Column, whole: Column) -> Column:
+    return unscale_even(F.try_divide(part * 10_000.0, whole), 2)
 
 
 @built_once

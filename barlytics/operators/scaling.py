@@ -31,17 +31,18 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     return F.broadcast(stored) if size.get["bytes"] <= limit_bytes else stored
 
 
-def hot_key_filter(df: DataFrame, *key: Column | str) -> Column | None:
+def hot_key_filter(df: DataFrame, *key: Column | str, rows: str | None = None) -> Column | None:
     """A condition for the rows that would overload a task in a shuffle by `key`, if there are any.
 
     Keys are hashed into one slot per shuffle partition and the slots are counted. That reads only
-    the key and returns one number per slot, however many keys there are.
+    the key and returns one number per slot, however many keys there are. If `df` is already a
+    summary, `rows` names the column that says how many rows each of its own stands for.
     """
     slots = max(MIN_SLOTS, shuffle_partitions(df.sparkSession))
     slot = F.pmod(F.hash(*key), F.lit(slots))
-    sizes = dict(df.groupBy(slot).count().collect())
+    sizes = dict(df.groupBy(slot).agg(F.sum(rows or F.lit(1))).collect())
     limit = HOT_FACTOR * sum(sizes.values()) / slots + HOT_MARGIN_ROWS
-    hot = sorted(number for number, rows in sizes.items() if rows > limit)
+    hot = sorted(number for number, size in sizes.items() if size > limit)
     return slot.isin(hot) if hot else None
 
 

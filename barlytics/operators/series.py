@@ -39,13 +39,17 @@ def daily_series(bars: DataFrame, version: Sequence[str] = BAR_VERSION) -> DataF
     return drop_superseded(thin_hot_tickers(bars, version), version)
 
 
-def thin_hot_tickers(bars: DataFrame, version: Sequence[str] = BAR_VERSION) -> DataFrame:
-    """Make raw bars safe to shuffle by ticker. This runs a small job on the ticker column.
+def thin_hot_tickers(
+    bars: DataFrame, version: Sequence[str] = BAR_VERSION, tallies: DataFrame | None = None
+) -> DataFrame:
+    """Make raw bars safe to shuffle by ticker.
 
     A ticker with so many copies and versions that it would overload its task is cut down to its
     series by ticker and date, which spreads it over the cluster. The others are left as they are.
+    To tell them apart, this runs a small job on the ticker column, or on `tallies` of `n_rows`.
     """
-    hot = hot_key_filter(bars, "ticker")
+    counted, rows = (bars, None) if tallies is None else (tallies, "n_rows")
+    hot = hot_key_filter(counted, "ticker", rows=rows)
     if hot is None:
         return bars
     return bars.where(~hot).unionByName(keep_newest(bars.where(hot), BAR_KEY, version))

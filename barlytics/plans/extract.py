@@ -1,5 +1,6 @@
 """The extraction job: landed quotes in, a year of clean bars out as CSV."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.operators.ingest import LOOKBACK_DAYS, extract_bars, extraction_status
-from barlytics.operators.quality import FATAL, WARNING, Check, enforce, run_checks, warn_about
+from barlytics.operators.quality import FATAL, WARNING, Check, enforce, run_checks
+from barlytics.plans.findings import STATUS
 from barlytics.session import cached, checkpointed
-from barlytics.sources.csv_files import scan_csv, write_by_ticker, write_csv, write_sorted_csv
+from barlytics.sources.csv_files import BY_TICKER, scan_csv, write_csv, write_ticker_files
+from barlytics.sources.files import Editions
 
-# The folders that the job writes below its output.
-COMBINED, BY_TICKER, STATUS = "combined", "by_ticker", "status"
+log = logging.getLogger(__name__)
+
+COMBINED = "combined"
 
 
 @dataclass(frozen=True)
@@ -34,24 +38,23 @@ def run_extract(
 ) -> ExtractResult:
     """Write the tracked tickers' bars, per ticker and combined, and a status row for each ticker.
 
-    A ticker without data is reported and skipped. If none has any, `DataFault` is raised before
-    earlier output is touched.
+    A ticker without data is reported and skipped. If none has any, `DataFault` is raised. The three
+    outputs replace those of the last run together, and only if all of them were written.
     """
+    spark = quotes.sparkSession
     extracted = extract_bars(quotes, universe, as_of, run_ts, lookback_days)
-    with cached(extracted) as bars:
-        status = checkpointed(extraction_status(universe, bars))
-        gate_extraction(status)
-        warn_about(status.where(F.col("status") == schemas.FAILED), "Tickers without data")
-        warn_about(status.where(F.col("nonpositive_closes") > 0), "Tickers with bad closes")
-        write_by_ticker(bars, f"{output}/{BY_TICKER}")
-        write_sorted_csv(bars, f"{output}/{COMBINED}")
-    write_csv(status.orderBy("ticker"), f"{output}/{STATUS}")
-    saved = scan_csv(quotes.sparkSession, f"{output}/{COMBINED}", schemas.BARS)
-    return ExtractResult(saved, status)
-
-
-def gate_extraction(status: DataFrame) -> None:
-    """Warn of tickers without data or with bad closes; raise `DataFault` if none has data."""
+    with Editions(spark, output).publishing() as folder, cached(extracted) as bars:
+        status = gate_extraction(universe, bars, folder)
+        write_ticker_files(bars, f"{folder}/{BY_TICKER}")
+        write_csv(bars.orderBy(*schemas.BAR_KEY), f"{folder}/{COMBINED}")
+    return ExtractResult(scan_csv(spark, f"{folder}/{COMBINED}", schemas.BARS), status)
+
+
+def gate_extraction(universe: DataFrame, bars: DataFrame, folder: str) -> DataFrame:
+    """Save and return every tracked ticker's status; raise `DataFault` if none has data."""
+    status = checkpointed(extraction_status(universe, bars))
+    write_csv(status, f"{folder}/{STATUS}")
+    log.info("Every ticker's outcome is listed in %s/%s", folder, STATUS)
     has_data = F.col("status") == schemas.SUCCESS
     checks = [
         Check("no_ticker_has_data", FATAL, F.count_if(has_data) == 0),
@@ -59,3 +62,4 @@ def gate_extraction(status: DataFrame) -> None:
         Check("tickers_with_bad_closes", WARNING, F.count_if(F.col("nonpositive_closes") > 0)),
     ]
     enforce(run_checks(status, checks))
+    return status

@@ -4,6 +4,7 @@ A load writes both tables where no reader looks, checks what it wrote, and only
 Checking the written Parquet means that the input is computed, or parsed, just once.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -11,16 +12,21 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from barlytics import schemas
+from barlytics.functions.formulas import RSI_ZONES, SIGNALS
 from barlytics.operators import quality
 from barlytics.operators.dimensions import build_metadata, conform_fact
 from barlytics.operators.indicators import daily_return, drop_warmup, has_return
+from barlytics.operators.ingest import unknown_columns
 from barlytics.operators.quality import FATAL, Check
 from barlytics.operators.series import daily_series
+from barlytics.plans.findings import THIN_SERIES, save_findings
 from barlytics.plans.runs import LOAD, Run, audited_run
-from barlytics.sources.csv_files import scan_csv
+from barlytics.sources.csv_files import damaged_lines_are_faults, scan_fields, typed_fields
 from barlytics.sources.versioned import VersionedTable
 from barlytics.sources.warehouse import METADATA, PRICES, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def run_load(
     warehouse: Warehouse,
@@ -28,16 +34,24 @@ def run_load(
     universe: DataFrame,
     run_ts: datetime,
     allow_renames: bool = True,
+    multiline: bool = True,
 ) -> Run:
     """Load features, given as a DataFrame or as the path of a feature CSV, and audit the attempt.
 
     A ticker with several company names is stored under its latest in the metadata. Without
     `allow_renames` it fails the load instead. Any failure raises and leaves the tables unchanged.
+    Without `multiline`, quotes may hold no line break, and a large file is read by many tasks.
+
+    The run's `report` names the dropped columns and counts rows by signal and by zone.
     """
-    with audited_run(warehouse, run_ts, LOAD) as run:
-        if isinstance(features, str):
-            features = scan_csv(warehouse.spark, features, schemas.FEATURES)
-        stage_load(run, features, universe, allow_renames)
+    with audited_run(warehouse, run_ts, LOAD) as run, damaged_lines_are_faults():
+        from_file = isinstance(features, str)
+        rows = scan_fields(warehouse.spark, features, multiline) if from_file else features
+        run.report["dropped_columns"] = dropped = unknown_columns(rows, schemas.PRICES.names)
+        if dropped:
+            log.warning("The price table has no place for these columns: %s", ", ".join(dropped))
+        typed = typed_fields(rows, schemas.PRICES) if from_file else rows
+        stage_load(run, typed, universe, allow_renames)
     return run
 
 
@@ -89,8 +103,13 @@ def _stage_prices(run: Run, features: DataFrame) -> tuple[DataFrame, int]:
     written = run.warehouse.write(run.run_id, PRICES, conform_fact(features, run.run_ts))
     prices = run.warehouse.read(run.run_id, PRICES)
     run.tickers = prices.select("ticker").distinct()
-    checks = [*quality.price_constraints(), _reads_back(written)]
-    quality.enforce(quality.validate_features(prices, *checks))
+    checks = [
+        *quality.price_constraints(),
+        _reads_back(written),
+        *quality.label_counts("signal", SIGNALS),
+        *quality.label_counts("rsi_zone", RSI_ZONES),
+    ]
+    run.report["counts"] = quality.enforce(quality.validate_features(prices, *checks))
     return prices, written
 
 
@@ -104,6 +123,13 @@ def _stage_metadata(run: Run, metadata: DataFrame, price_rows: int) -> int:
     ]
     quality.enforce(quality.run_checks(stored, checks))
     run.tickers = stored.select("ticker")
+
+    coverage = Observation()
+    span = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    sizes = stored.observe(coverage, *span).select("ticker", F.col("total_records").alias("n_rows"))
+    thin = sizes.where(F.col("n_rows") < quality.MIN_SERIES_ROWS)
+    run.report[THIN_SERIES] = save_findings(thin, run.findings, THIN_SERIES)
+    run.report |= {"tickers": written, **{name: str(day) for name, day in coverage.get.items()}}
     return written
 
 

@@ -3,7 +3,6 @@
 Each reads a single `Snapshot`, so all of its tables agree even if a load happens meanwhile.
 """
 
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from barlytics.operators import dashboard, reports
 from barlytics.operators.series import latest_per_ticker
 from barlytics.session import checkpointed
-from barlytics.sources.files import Folder, Journal, replacing
+from barlytics.sources.files import Editions
 from barlytics.sources.warehouse import Snapshot
 
 # Most tables are too small to fill a cluster, so several are written at once.
@@ -71,44 +70,50 @@ def dashboard_datasets(snapshot: Snapshot) -> Recipes:
 
 
 def publish_reports(snapshot: Snapshot, output: str) -> DataFrame:
-    """Replace each report's folder below `output`; return each `report` and its `n_rows`."""
+    """Replace all reports at `output` together; return each `report` and its `n_rows`."""
     saved = _save_all(snapshot.prices.sparkSession, standard_reports(snapshot), output)
     return saved.withColumnRenamed("name", "report")
 
 
+def read_published(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """One table of the newest complete edition at `output`."""
+    editions = Editions(spark, output).folders()
+    if not editions:
+        raise FileNotFoundError(f"Nothing has been published at {output}")
+    return spark.read.parquet(f"{editions[-1]}/{name}")
+
+
 class Dashboard:
     """The dashboard's data model below `location`. All of its tables switch over together."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._root = Folder(spark, location)
-        self._editions = Journal(self._root / "editions")
+        self.location = location
 
     def publish(self, snapshot: Snapshot) -> DataFrame:
         """Write a new edition; return each `page` and `dataset` with its `n_rows`."""
-        folder = f"data/{uuid.uuid4().hex}"
-        saved = _save_all(self.spark, dashboard_datasets(snapshot), (self._root / folder).path)
-        self._editions.add({"folder": folder, "run_id": snapshot.run_id})
+        saved = _save_all(self.spark, dashboard_datasets(snapshot), self.location)
         name = F.split("name", "/")
         return saved.select(name[0].alias("page"), name[1].alias("dataset"), "n_rows")
 
     def read(self, page: str, dataset: str) -> DataFrame:
         """One table of the newest complete edition."""
-        edition = self._editions.last()
-        if edition is None:
-            raise FileNotFoundError(f"No dashboard has been published at {self._root.path}")
-        return self.spark.read.parquet(f"{self._root.path}/{edition['folder']}/{page}/{dataset}")
+        return read_published(self.spark, self.location, f"{page}/{dataset}")
 
 
 def _save_all(spark: SparkSession, recipes: Recipes, output: str) -> DataFrame:
-    """Write each table as Parquet under its name, and count the rows that read back."""
+    """Publish the tables as one edition, as Parquet by name, and count the rows that read back."""
 
-    def save(name: str) -> DataFrame:
-        table, path = recipes[name](), f"{output}/{name}"
-        replacing(table, path).format("parquet").save()
+    def save(name: str, folder: str) -> DataFrame:
+        table, path = recipes[name](), f"{folder}/{name}"
+        table.write.parquet(path)
         saved = spark.read.schema(table.schema).parquet(path)
         return saved.agg(F.lit(name).alias("name"), F.count("*").alias("n_rows"))
 
-    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(save), name) for name in recipes]
+    in_thread = inheritable_thread_target(spark)
+    with (
+        Editions(spark, output).publishing() as edition,
+        ThreadPoolExecutor(PARALLEL_WRITES) as pool,
+    ):
+        pending = [pool.submit(in_thread(save), name, edition) for name in recipes]
         return reduce(DataFrame.unionByName, [count.result() for count in pending])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.errors import DataFault
-from barlytics.operators.ingest import LOOKBACK_DAYS, extract_bars, extraction_status
+from barlytics.operators.ingest import LOOKBACK_DAYS, extract_bars
 from barlytics.operators.quality import unique_bars
 from barlytics.plans.extract import gate_extraction
 from barlytics.plans.load import stage_load
@@ -39,17 +39,18 @@ def refresh_tables(
     """Replace the tables with the year before `as_of`, as fetched by `run_ts` (06:00 that day).
 
     The first fatal finding stops the run, is audited with its phase and raised as `DataFault`. To
-    recover from a failed or killed run, call this again.
+    recover from a failed or killed run, call this again. Every ticker's extraction status, and all
+    tickers with bad closes or short series, are saved in the run's `findings` folder.
     """
     run_ts = run_ts or datetime.combine(as_of, DAILY_RUN_TIME)
     with audited_run(warehouse, run_ts, EXTRACT) as run:
         extracted = extract_bars(quotes, universe, as_of, run_ts, lookback_days)
-        # One partitioning by ticker serves the checks, the windows and the table's layout.
+        # One partitioning by ticker serves the checks and the windows.
         with cached(extracted.repartition("ticker")) as bars:
-            gate_extraction(extraction_status(universe, bars))
+            gate_extraction(universe, bars, run.findings)
 
             run.phase = TRANSFORM
-            gate_bars(bars, unique_bars())
+            gate_bars(bars, run.findings, unique_bars())
             features = build_features(bars, run_ts)
 
             run.phase = LOAD

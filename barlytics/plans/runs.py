@@ -22,7 +22,7 @@ RUNNING = "RUNNING"
 
 @dataclass
 class Run:
-    """A run in progress. The job keeps `phase`, and what it loaded, up to date."""
+    """A run in progress. The job keeps `phase`, what it loaded and its `report` up to date."""
 
     warehouse: Warehouse
     run_id: int
@@ -31,8 +31,14 @@ class Run:
     rows_loaded: int = 0
     tickers: DataFrame | None = None
     notes: str = ""
+    report: dict[str, object] = field(default_factory=dict)
     started: float = field(default_factory=time.monotonic)
 
+    @property
+    def findings(self) -> str:
+        """The folder for the run's lists of doubtful tickers."""
+        return self.warehouse.findings_folder(self.run_id)
+
 
 @contextmanager
 def audited_run(warehouse: Warehouse, run_ts: datetime, phase: str) -> Iterator[Run]:
@@ -72,5 +78,7 @@ def _record_status(run: Run, status: str) -> None:
             "rows_loaded": run.rows_loaded,
             "seconds": round(time.monotonic() - run.started, 2),
             "notes": run.notes,
+            "findings": run.findings,
+            "report": run.report,
         }
     )

@@ -1,4 +1,7 @@
-"""The transform jobs: raw bars in, the feature CSV out."""
+"""The transform jobs: raw bars in, the feature CSV out.
+
+A run publishes its features and its lists of findings together, as one edition of its output.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -13,17 +16,19 @@ from barlytics.operators import quality
 from barlytics.operators.dimensions import attach_market
 from barlytics.operators.indicators import drop_warmup, enrich_bars, has_return
 from barlytics.operators.ingest import add_absent_columns, stamp
-from barlytics.operators.quality import FATAL, WARNING, Check
+from barlytics.operators.quality import FATAL, Check
 from barlytics.operators.scaling import broadcast_if_small
 from barlytics.operators.series import BAR_VERSION, drop_superseded, thin_hot_tickers
+from barlytics.plans import findings
+from barlytics.plans.findings import save_findings
 from barlytics.session import cached, checkpointed
 from barlytics.sources import bar_files
-from barlytics.sources.csv_files import scan_csv, write_csv, write_sorted_csv
+from barlytics.sources.csv_files import damaged_lines_are_faults, scan_csv, write_csv
+from barlytics.sources.files import Editions
 
 log = logging.getLogger(__name__)
 
-# The folders that the jobs write below their output.
-FEATURES, REJECTED_FILES, MALFORMED_LINES = "features", "rejected_files", "malformed_lines"
+FEATURES = "features"
 
 
 @dataclass(frozen=True)
@@ -50,46 +55,25 @@ def build_features(series: DataFrame, run_ts: datetime) -> DataFrame:
     return stamp(drop_warmup(enrich_bars(series)), "transformed_at", run_ts)
 
 
-def gate_bars(bars: DataFrame, *more: Check) -> int:
-    """Raise `DataFault` if the bars are unusable, warn if they are doubtful, and count them."""
+def gate_bars(bars: DataFrame, folder: str, *rules: Check) -> tuple[int, DataFrame]:
+    """Raise `DataFault` if the bars are unusable, and list those with bad closes below `folder`.
+
+    The bars are read once. Returns their number and their tallies per ticker.
+    """
     quality.require_columns(bars, schemas.REQUIRED_BAR_COLUMNS)
-    checks = [*quality.null_warnings(bars.columns), quality.row_count(), *more]
-    findings = quality.enforce(quality.validate_bars(bars, *checks))
-    if findings["nonpositive_close"]:
-        quality.warn_about(quality.nonpositive_close(bars), "Tickers with non-positive closes")
-    return findings["rows"]
+    with damaged_lines_are_faults():
+        tallies = checkpointed(quality.ticker_tallies(bars, rules))
+    offenders = tallies.where(F.col("bad_rows") > 0).select("ticker", "bad_rows")
+    save_findings(offenders, folder, findings.NONPOSITIVE_CLOSES)
+    return quality.enforce(quality.validate_tallies(tallies, rules))["rows"], tallies
 
 
 def run_transform(
-    bars: DataFrame,
-    universe: DataFrame,
-    output: str,
-    run_ts: datetime,
-    version: Sequence[str] = BAR_VERSION,
+    bars: DataFrame, universe: DataFrame, output: str, run_ts: datetime
 ) -> TransformResult:
-    """Check the bars, derive the indicators and replace the feature CSV below `output`.
-
-    Of several rows for one ticker and date, the greatest in the `version` columns counts.
-    """
-    rows_read = gate_bars(bars)
-    thinned = thin_hot_tickers(add_absent_columns(bars, schemas.BARS), version)
-    # The market is joined first, so that ranges of tickers serve the windows and the sorted write.
-    in_ranges = attach_market(thinned, universe).repartitionByRange("ticker")
-    tally = Observation()
-    enriched = enrich_bars(drop_superseded(in_ranges, version)).observe(
-        tally, F.count_if(has_return()).alias("written"), F.count_if(~has_return()).alias("dropped")
-    )
-    features = stamp(drop_warmup(enriched), "transformed_at", run_ts)
-    path = f"{output}/{FEATURES}"
-    write_sorted_csv(features.select(*schemas.FEATURES.names), path)
-
-    saved = scan_csv(bars.sparkSession, path, schemas.FEATURES)
-    quality.warn_about(
-        quality.thin_series(saved), f"Tickers with fewer than {quality.MIN_SERIES_ROWS} rows"
-    )
-    rows = RowCounts(read=rows_read, superseded=rows_read - sum(tally.get.values()), **tally.get)
-    log.info("Transformed: %s", rows)
-    return TransformResult(saved, path, rows)
+    """Check the bars, derive the indicators and publish the feature CSV at `output`."""
+    with Editions(bars.sparkSession, output).publishing() as folder:
+        return _transform(bars, universe, folder, run_ts, BAR_VERSION)
 
 
 def run_file_transform(
@@ -100,26 +84,48 @@ def run_file_transform(
     Where files overlap, the newest file wins, and within it the last line.
     """
     newest = broadcast_if_small(bar_files.newest_file_ids(files))
-    with cached(bar_files.parse_lines(files.join(newest, "file_id", "left_semi"))) as lines:
-        gate_files(lines, output)
+    with (
+        Editions(files.sparkSession, output).publishing() as folder,
+        cached(bar_files.parse_lines(files.join(newest, "file_id", "left_semi"))) as lines,
+    ):
+        gate_files(lines, folder)
         bars = bar_files.accepted_bars(lines).dropna(subset=schemas.BAR_KEY)
-        return run_transform(bars, universe, output, run_ts, (*bar_files.FILE_VERSION, "line_no"))
+        return _transform(bars, universe, folder, run_ts, (*bar_files.FILE_VERSION, "line_no"))
 
 
-def gate_files(lines: DataFrame, output: str) -> None:
+def gate_files(lines: DataFrame, folder: str) -> None:
     """Save the rejected files and the malformed lines; raise `DataFault` if no file is usable."""
     verdicts = checkpointed(bar_files.file_verdicts(lines))
     accepted = F.col("accepted")
-    write_csv(verdicts.where(~accepted).drop("accepted"), f"{output}/{REJECTED_FILES}")
-    set_aside_malformed(lines, output)
-    checks = [
-        Check("no_usable_file", FATAL, F.count_if(accepted) == 0),
-        Check("rejected_files", WARNING, F.count_if(~accepted)),
-        Check("files_with_malformed_lines", WARNING, F.count_if(F.col("bad_lines") > 0)),
-    ]
-    quality.enforce(quality.run_checks(verdicts, checks))
+    save_findings(verdicts.where(~accepted).drop("accepted"), folder, findings.REJECTED_FILES)
+    set_aside_malformed(lines, folder)
+    any_usable = Check("no_usable_file", FATAL, F.count_if(accepted) == 0)
+    quality.enforce(quality.run_checks(verdicts, [any_usable]))
 
 
-def set_aside_malformed(lines: DataFrame, output: str) -> None:
+def set_aside_malformed(lines: DataFrame, folder: str) -> None:
     """Save the lines that cannot be read, with their file and line number, for repair."""
-    write_csv(bar_files.malformed_lines(lines), f"{output}/{MALFORMED_LINES}")
+    save_findings(bar_files.malformed_lines(lines), folder, findings.MALFORMED_LINES)
+
+
+def _transform(
+    bars: DataFrame, universe: DataFrame, folder: str, run_ts: datetime, version: Sequence[str]
+) -> TransformResult:
+    """Of several rows for one ticker and date, the greatest in the `version` columns counts."""
+    rows_read, tallies = gate_bars(bars, folder)
+    thinned = thin_hot_tickers(add_absent_columns(bars, schemas.BARS), version, tallies)
+    # The market is joined first, so that ranges of tickers serve the windows and the sorted write.
+    in_ranges = attach_market(thinned, universe).repartitionByRange("ticker")
+    tally = Observation()
+    enriched = enrich_bars(drop_superseded(in_ranges, version)).observe(
+        tally, F.count_if(has_return()).alias("written"), F.count_if(~has_return()).alias("dropped")
+    )
+    features = stamp(drop_warmup(enriched), "transformed_at", run_ts)
+    path = f"{folder}/{FEATURES}"
+    write_csv(features.select(*schemas.FEATURES.names).orderBy(*schemas.BAR_KEY), path)
+
+    saved = scan_csv(bars.sparkSession, path, schemas.FEATURES)
+    save_findings(quality.thin_series(saved), folder, findings.THIN_SERIES)
+    rows = RowCounts(read=rows_read, superseded=rows_read - sum(tally.get.values()), **tally.get)
+    log.info("Transformed: %s", rows)
+    return TransformResult(saved, path, rows)

@@ -25,7 +25,7 @@ from barlytics.queries.common import (
 from barlytics.session import scratch_folder
 from barlytics.sources.inputs import Inputs
 from barlytics.sources.versioned import VersionedTable
-from barlytics.sources.warehouse import METADATA
+from barlytics.sources.warehouse import METADATA, PRICES
 
 # One example of each usual kind of lookup.
 LOOKUPS = {
@@ -47,7 +47,7 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, inputs.audit_log())
     for run_ts in (RUN_TS, RUN_TS + timedelta(hours=1)):
         run_load(warehouse, feature_csv, inputs.universe(), run_ts)
-    return warehouse.published().prices
+    return warehouse.published().prices.drop("month")
 
 
 def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def metadata_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive and give every price row with its ticker's metadata, as one flat table."""
     snapshot = loaded_warehouse(spark, data_dir).published()
-    return dimensions.join_metadata(snapshot.prices, snapshot.metadata)
+    return dimensions.join_metadata(snapshot.prices.drop("month"), snapshot.metadata)
 
 
 def append_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +83,10 @@ def append_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the price table once and answer the usual lookups from it."""
-    table = VersionedTable(spark, scratch_folder(spark, "prices"), schemas.PRICES)
-    table.replace(conform_fact(spark, data_dir))
-    prices, profiles = table.read(), universe(spark, data_dir)
+    """Store the price table once, as a load does, and answer the usual lookups from it."""
+    warehouse, run_id = new_warehouse(spark), 1
+    warehouse.write(run_id, PRICES, conform_fact(spark, data_dir))
+    prices, profiles = warehouse.read(run_id, PRICES), universe(spark, data_dir)
     answers = [
         lookups.slice_prices(prices, profiles, **filters).withColumn("lookup", F.lit(name))
         for name, filters in LOOKUPS.items()
@@ -100,7 +100,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(spark, inputs.audit_log())
     try_refresh(warehouse, inputs.quotes(), inputs.universe(), AS_OF)
-    return warehouse.published().prices
+    return warehouse.published().prices.drop("month")
 
 
 def scheduled_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:

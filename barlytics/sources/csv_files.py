@@ -1,15 +1,25 @@
 """Headed CSV that survives a round trip: commas, quotes, outer spaces and line breaks in text."""
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from barlytics import schemas
 from barlytics.errors import DataFault
-from barlytics.functions.parsing import nan_to_null, parse_count
-from barlytics.operators.ingest import add_absent_columns, normalize_columns
+from barlytics.functions.parsing import parse_count, parse_date, parse_fine_timestamp, parse_number
+from barlytics.operators.ingest import add_absent_columns, normalize_columns, unknown_columns
+from barlytics.operators.scaling import broadcast_if_small
 from barlytics.session import shuffle_partitions
-from barlytics.sources.files import Folder, replacing
+from barlytics.sources.files import Editions, Folder, published
+
+log = logging.getLogger(__name__)
+
+BY_TICKER = "by_ticker"
 
 _DIALECT = {
     "header": True,
@@ -18,12 +28,25 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# An empty field is always null. Naming another null text keeps a quoted "" the empty string.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "nullValue": "\u0000"}
+_READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": True,
+    "enforceSchema": False,
+    "recursiveFileLookup": True,
+    # An empty field is always null. Naming another null text keeps a quoted "" the empty string.
+    "nullValue": "\u0000",
+    # Spark counts a line's fields only if it splits all of them.
+    "mode": "FAILFAST",
+    "columnPruning": False,
+}
 
-# Per-ticker folders are spread over this many parents, so that no folder gets too many entries and
-# the store is listed in parallel. An existing store cannot be updated under another number.
-_SHARDS = 64
+_PARSERS = {
+    schemas.DATE: parse_date,
+    schemas.STAMP: parse_fine_timestamp,
+    schemas.NUMBER: parse_number,
+    schemas.COUNT: parse_count,
+    schemas.FLAG: parse_count,
+}
 
 
 def scan_csv(
@@ -31,56 +54,104 @@ def scan_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of them with one header, into the declared types.
 
-    Columns are matched by name. Unknown ones are dropped and absent ones stay absent, for the
-    caller's checks to find. For files with differing headers, see `barlytics.sources.bar_files`.
+    Columns are matched by name. Unknown ones are logged and dropped, and absent ones stay absent,
+    for the caller's checks to find. For differing headers, see `barlytics.sources.bar_files`.
+    """
+    fields = scan_fields(spark, path, multiline)
+    if unknown := unknown_columns(fields, schema.names):
+        log.warning("Dropping these columns of %s: %s", path, ", ".join(unknown))
+    return typed_fields(fields, schema)
+
+
+def scan_fields(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The fields as text. A line with more or fewer than the header fails whatever reads it.
 
     Allowing line breaks in quotes keeps each file in one task, which suits the parts Spark writes.
     For one very large file without such breaks, turn `multiline` off and it is read in splits.
     """
-    if not Folder(spark, path).names():
+    current = published(spark, path)
+    if not Folder(spark, current).names():
         raise DataFault(f"No CSV file at {path}")
-    text = spark.read.options(**_READ_OPTIONS).csv(
-        path, multiLine=multiline, recursiveFileLookup=True
-    )
-    named = normalize_columns(text, schema.names)
+    return spark.read.options(**_READ_OPTIONS).csv(current, multiLine=multiline)
+
+
+def typed_fields(fields: DataFrame, schema: StructType) -> DataFrame:
+    """The known columns in their types. What is not strictly a value, such as `inf`, is null."""
+    named = normalize_columns(fields, schema.names)
     return named.withColumns(
         {name: _from_text(F.col(name), schema[name].dataType) for name in named.columns}
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the folder with CSV parts that, taken in name order, hold the rows in order."""
-    replacing(_with_text_stamps(df), path).format("csv").options(**_DIALECT).save()
+@contextmanager
+def damaged_lines_are_faults() -> Iterator[None]:
+    """Raise `DataFault` in place of Spark's error for a line with the wrong number of fields."""
+    try:
+        yield
+    except Exception as error:
+        _, found, detail = str(error).partition("[MALFORMED_RECORD_IN_PARSING")
+        if not found:
+            raise
+        record = detail.partition(": ")[2].splitlines()[0]
+        raise DataFault(f"A CSV line has the wrong number of fields: {record}") from error
+
+
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Write CSV parts that, taken in name order, hold the rows in order. The folder must be new."""
+    _with_text_stamps(df).write.options(**_DIALECT).csv(folder)
 
 
 def write_sorted_csv(bars: DataFrame, path: str) -> None:
-    """Replace the folder with the bars, sorted by ticker and date."""
-    write_csv(bars.orderBy(*schemas.BAR_KEY), path)
+    """Publish the bars, sorted by ticker and date, in place of what `path` held."""
+    with Editions(bars.sparkSession, path).publishing() as folder:
+        write_csv(bars.orderBy(*schemas.BAR_KEY), folder)
 
 
-def write_by_ticker(bars: DataFrame, path: str) -> None:
-    """Write one CSV per ticker, replacing the files of these tickers and of no other.
+def write_ticker_files(bars: DataFrame, folder: str) -> None:
+    """Write one CSV per ticker, in `<folder>/shard=<n>/file_key=<its name>`.
 
-    A ticker's file lies in `<path>/shard=<n>/file_key=<its name>`.
+    A shard is what one task writes, so Spark commits it with one rename, however many tickers it
+    has. The task count is fixed because the cost lies in opening files, not in their bytes.
     """
-    folders = {"shard": F.pmod(F.xxhash64("ticker"), F.lit(_SHARDS)), "file_key": _folder_name()}
+    tasks = shuffle_partitions(bars.sparkSession)
+    places = {"shard": F.pmod(F.hash("ticker"), F.lit(tasks)), "file_key": _folder_name()}
     complete = add_absent_columns(bars, schemas.BARS).select(*schemas.BARS.names)
     (
         _with_text_stamps(complete)
-        .withColumns(folders)
-        # A fixed task count, because the cost lies in opening files and Spark sizes tasks by bytes.
-        .repartition(shuffle_partitions(bars.sparkSession), *folders)
-        .sortWithinPartitions(*folders, "date")
-        .write.options(**_DIALECT, partitionOverwriteMode="dynamic")
-        .partitionBy(*folders)
-        .csv(path, mode="overwrite")
+        .repartition(tasks, "ticker")
+        .withColumns(places)
+        .sortWithinPartitions(*places, "date")
+        .write.options(**_DIALECT)
+        .partitionBy(*places)
+        .csv(folder)
     )
 
 
-def read_by_ticker(spark: SparkSession, path: str) -> DataFrame:
-    """The bars of all tickers that `write_by_ticker` has stored, if any."""
-    reader = spark.read.schema(schemas.BARS).options(**_READ_OPTIONS, mode="FAILFAST")
-    return reader.csv(path, recursiveFileLookup=True)
+def write_by_ticker(bars: DataFrame, store: str, keep_others: bool = True) -> None:
+    """Publish one CSV per ticker in place of these tickers' files.
+
+    To fold many such writes into one, write `read_by_ticker` back without `keep_others`.
+    """
+    with Editions(bars.sparkSession, store).publishing(amend=keep_others) as folder:
+        write_ticker_files(bars, f"{folder}/{BY_TICKER}")
+
+
+def read_by_ticker(spark: SparkSession, store: str) -> DataFrame:
+    """Each ticker's bars from the last write that had any, also from an extraction's output."""
+    reader = spark.read.schema(schemas.BARS).options(**_READ_OPTIONS)
+    writes = [
+        reader.csv(f"{folder}/{BY_TICKER}").withColumn("write_no", F.lit(number))
+        for number, folder in enumerate(Editions(spark, store).folders())
+    ]
+    if not writes:
+        raise DataFault(f"No per-ticker files have been published at {store}")
+    bars = reduce(DataFrame.union, writes)
+    if amendments := writes[1:]:
+        tickers = reduce(DataFrame.union, amendments).groupBy(F.col("ticker").alias("rewritten"))
+        last = broadcast_if_small(tickers.agg(F.max("write_no").alias("last_write")))
+        stale = (F.col("ticker") == F.col("rewritten")) & (F.col("write_no") < F.col("last_write"))
+        bars = bars.join(last, stale, "left_anti")
+    return bars.drop("write_no")
 
 
 def file_key() -> Column:
@@ -101,8 +172,4 @@ def _with_text_stamps(df: DataFrame) -> DataFrame:
 
 
 def _from_text(text: Column, kind: DataType) -> Column:
-    if kind == schemas.NUMBER:
-        return nan_to_null(text.try_cast(kind))
-    if kind in (schemas.COUNT, schemas.FLAG):
-        return parse_count(text).try_cast(kind)
-    return text.try_cast(kind)
+    return text if kind == schemas.TEXT else _PARSERS[kind](text).try_cast(kind)

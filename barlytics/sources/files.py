@@ -2,9 +2,11 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -81,14 +83,6 @@ class Folder:
             raise OSError(f"Could not rename {source.toString()} to {target.toString()}")
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer whose `save()` replaces earlier output at `path`, and never any other files."""
-    present = Folder(df.sparkSession, path).names()
-    if foreign := [name for name in present if not name.startswith("part-")]:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not output of an earlier run.")
-    return df.write.mode("overwrite").option("path", path)
-
-
 class Journal:
     """Numbered JSON records in a folder. Records are only added, and the last one is in force."""
 
@@ -106,3 +100,55 @@ class Journal:
             name = self.folder.last_name("*.json")
             number = int(name.removesuffix(".json")) + 1 if name else 1
         self.folder.add_text(f"{number:012d}.json", json.dumps(record, indent=2))
+
+
+class Editions:
+    """Output that a rerun replaces as a whole, or not at all.
+
+    Every run writes to a new folder below `location`, and one record then publishes it. Nothing is
+    deleted or renamed, so a failed run leaves the last edition as it was. There is one writer at a
+    time.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._root = Folder(spark, location)
+        self._records = Journal(self._root / "published")
+
+    def folders(self) -> list[str]:
+        """The published edition, followed by any amendments to it. Empty before the first run."""
+        return [f"{self._root.path}/{name}" for name in self._record()["folders"]]
+
+    @contextmanager
+    def publishing(self, amend: bool = False) -> Iterator[str]:
+        """A new folder, published if the block ends normally: alone, or as an amendment."""
+        last = self._record()
+        number = last["number"] + 1
+        name = f"edition-{number}-{uuid.uuid4().hex[:12]}"
+        yield f"{self._root.path}/{name}"
+        folders = [*last["folders"], name] if amend else [name]
+        self._records.add({"number": number, "folders": folders}, number)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced and of failed runs, for a retention policy to expire."""
+        last = self._record()
+        editions = (name for name in self._root.names() if name.startswith("edition-"))
+        return [
+            f"{self._root.path}/{name}"
+            for name in editions
+            if name not in last["folders"] and int(name.split("-")[1]) <= last["number"]
+        ]
+
+    def _record(self) -> dict[str, Any]:
+        return self._records.last() or {"number": 0, "folders": []}
+
+
+def published(spark: SparkSession, path: str) -> str:
+    """Where `<output>` or `<output>/<name>` is in the current edition. Other paths are returned."""
+    if editions := Editions(spark, path).folders():
+        return editions[-1]
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if parent and not parent.endswith((":", "/")):
+        inside = [f"{edition}/{name}" for edition in Editions(spark, parent).folders()]
+        if inside and Folder(spark, inside[-1]).exists():
+            return inside[-1]
+    return path

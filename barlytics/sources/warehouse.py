@@ -1,7 +1,8 @@
 """The published price and metadata tables, their audit log and the last run's status.
 
-    <location>/loads/<run_id>/stock_prices      written once, never changed
+    <location>/loads/<run_id>/stock_prices      by month; written once, never changed
     <location>/loads/<run_id>/stock_metadata
+    <location>/loads/<run_id>/findings          the run's lists of doubtful tickers
     <location>/etl_audit_log                    one row appended per run
     <location>/status                           one record added per change of state
 
@@ -17,13 +18,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.functions.dates import wall_clock
+from barlytics.functions.dates import month_label, wall_clock
 from barlytics.sources.files import Folder, Journal
 
 PRICES, METADATA, AUDIT_LOG = "stock_prices", "stock_metadata", "etl_audit_log"
 
 _SCHEMAS = {PRICES: schemas.PRICES, METADATA: schemas.METADATA, AUDIT_LOG: schemas.AUDIT_LOG}
-_SORT_KEYS = {PRICES: schemas.BAR_KEY, METADATA: ("ticker",)}
+_STORED = {**_SCHEMAS, PRICES: schemas.schema(schemas.PRICES, month=schemas.TEXT)}
+
+# A ticker has some twenty rows in a month's file. Small pages let its lookup skip most of the rest.
+_PAGE_ROWS = {"parquet.page.row.count.limit": 1024}
 
 # The load, with two empty tables, that is published until a run succeeds.
 _EMPTY_LOAD = "empty"
@@ -31,7 +35,10 @@ _EMPTY_LOAD = "empty"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """Both tables of one load. It stays readable, and the same, while later loads happen."""
+    """Both tables of one load. It stays readable, and the same, while later loads happen.
+
+    `prices` ends with its partition column `month`, as yyyy-MM.
+    """
 
     run_id: int | None
     prices: DataFrame
@@ -83,17 +90,26 @@ class Warehouse:
     def write(self, run_id: int, table: str, rows: DataFrame) -> int:
         """Write one table of a run, unpublished, and return the number of rows.
 
-        Files are sorted by their key, so that Parquet's statistics serve lookups by ticker.
+        Prices are partitioned by month, which serves lookups by date; a large month is split over
+        tasks. Files are sorted by ticker, so that Parquet's statistics serve lookups by ticker.
         """
+        if table == PRICES:
+            monthly = rows.withColumn("month", month_label("date")).hint("rebalance", "month")
+            ordered, partitions = monthly.sortWithinPartitions("month", *schemas.BAR_KEY), ["month"]
+        else:
+            ordered, partitions = rows.sortWithinPartitions("ticker"), []
         written = Observation()
-        ordered = rows.sortWithinPartitions(*_SORT_KEYS[table])
-        counted = ordered.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(self._folder(run_id, table).path)
+        writer = ordered.observe(written, F.count("*").alias("rows")).write.options(**_PAGE_ROWS)
+        writer.partitionBy(*partitions).parquet(self._folder(run_id, table).path)
         return written.get["rows"]
 
     def read(self, run_id: int | None, table: str) -> DataFrame:
         """One table of a run, published or not."""
-        return self.spark.read.schema(_SCHEMAS[table]).parquet(self._folder(run_id, table).path)
+        return self.spark.read.schema(_STORED[table]).parquet(self._folder(run_id, table).path)
+
+    def findings_folder(self, run_id: int) -> str:
+        """Where a run, whether it succeeds or not, keeps its lists of doubtful tickers."""
+        return self._folder(run_id, "findings").path
 
     def append_audit(
         self,
@@ -132,7 +148,9 @@ class Warehouse:
             name = f"{self.database}.{table}"
             folder = self._audit if table == AUDIT_LOG else self._folder(run_id, table)
             if not self.spark.catalog.tableExists(name):
-                self.spark.catalog.createTable(name, folder.uri, "parquet", schema)
+                # Without partitions of its own, a table moves to a new load in a single statement.
+                options = {"recursiveFileLookup": "true"}
+                self.spark.catalog.createTable(name, folder.uri, "parquet", schema, **options)
             self.spark.sql(
                 "ALTER TABLE IDENTIFIER(:name) SET LOCATION :path",
                 {"name": name, "path": folder.uri},

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barlytics import schemas
+from barlytics.sources.csv_files import scan_fields
 
 TABLES = {
     "ticker_universe": schemas.UNIVERSE,
@@ -135,6 +136,11 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[values.to_pylist() for values in table.columns], strict=True))
 
 
+def saved_list(spark: SparkSession, folder: object, name: str) -> DataFrame:
+    """A list of findings, as text, from a job's output or a run's folder."""
+    return scan_fields(spark, f"{folder}/{name}")
+
+
 def stored_rows(folder: Path) -> int:
     """The rows in all Parquet files below a folder, current or not."""
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))

@@ -1,11 +1,15 @@
 import csv
 from datetime import datetime
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.errors import DataFault
 from barlytics.sources.csv_files import read_by_ticker, scan_csv, write_by_ticker, write_sorted_csv
+from barlytics.sources.files import Editions, published
 from tests.support import bar, bars_of, closes, rows_of, settings
 
 # Made-up names, each awkward for CSV in its own way.
@@ -41,7 +45,7 @@ def test_the_parts_hold_the_rows_in_order(spark, tmp_path):
     rows = [row for n in range(40) for row in closes(f"T{n * 7 % 40}", [1.0] * 5)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         write_sorted_csv(bars_of(spark, reversed(rows)), str(tmp_path))
-    parts = sorted(tmp_path.glob("*.csv"))
+    parts = sorted(Path(published(spark, str(tmp_path))).glob("*.csv"))
     written = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
     assert len(parts) > 1
     assert [(line["ticker"], line["date"]) for line in written] == sorted(
@@ -74,11 +78,38 @@ def test_a_large_file_without_line_breaks_in_quotes_can_be_read_in_splits(spark,
         assert rows_of(bars) == [(None, n) for n in range(999)]
 
 
-def test_a_folder_with_other_files_is_never_replaced(awkward, tmp_path):
+def test_other_files_in_the_folder_are_neither_removed_nor_read(spark, awkward, tmp_path):
     (tmp_path / "thesis.txt").write_text("the only copy")
-    with pytest.raises(FileExistsError):
+    for _ in range(2):
         write_sorted_csv(awkward, str(tmp_path))
     assert (tmp_path / "thesis.txt").exists()
+    assert scan_csv(spark, str(tmp_path), schemas.BARS).count() == awkward.count()
+    assert len(Editions(spark, str(tmp_path)).superseded_folders()) == 1
+
+
+@pytest.mark.parametrize("write", [write_sorted_csv, write_by_ticker])
+def test_a_failed_rewrite_leaves_the_old_output(spark, tmp_path, write):
+    write(bars_of(spark, closes("A", [1.0, 2.0])), str(tmp_path))
+    failing = F.when(F.assert_true(F.col("close") < 4).isNull(), F.col("close"))
+    new = bars_of(spark, closes("A", [3.0, 4.0])).repartition(2)
+    with pytest.raises(PySparkException):
+        write(new.withColumn("open", failing), str(tmp_path))
+    assert rows_of(scan_csv(spark, str(tmp_path), schemas.BARS), "close") == [(1.0,), (2.0,)]
+
+
+def test_each_shard_of_ticker_files_comes_from_one_task(spark, tmp_path):
+    write_by_ticker(bars_of(spark, [bar(f"T{n}", 0, 1.0) for n in range(40)]), str(tmp_path))
+    files = list(tmp_path.rglob("part-*.csv"))
+    assert len(files) == 40
+    assert all(file.parts[-3] == f"shard={int(file.name.split('-')[1])}" for file in files)
+
+
+def test_only_strict_values_are_read(spark, tmp_path, caplog):
+    # Made-up lines with values that Spark's casts would take.
+    lines = ["date,close,volume,extracted_at,remark", "2024,inf,1d,2024-01,x", "2024-1-2,1d,,1:2,x"]
+    (tmp_path / "bars.csv").write_text("\n".join(lines))
+    assert rows_of(scan_csv(spark, str(tmp_path), schemas.BARS)) == [(None,) * 4] * 2
+    assert "remark" in caplog.text
 
 
 def test_a_file_without_a_header_has_no_columns(spark, tmp_path):

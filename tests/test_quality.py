@@ -81,8 +81,3 @@ def test_a_bar_is_listed_once_for_each_rule_that_it_breaks(spark):
         ("B", "high_below_low"),
         ("B", "open_outside_range"),
     ]
-
-
-def test_a_long_list_of_offenders_is_cut_short_in_the_log(spark, caplog):
-    quality.warn_about(bars_of(spark, [bar(f"T{n:02d}", 0, 1.0) for n in range(30)]), "Suspects")
-    assert "Suspects: T00, T01" in caplog.text and "T19 and more" in caplog.text

@@ -2,15 +2,17 @@ import uuid
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from barlytics import schemas
 from barlytics.errors import DataFault
 from barlytics.operators.audit import load_freshness
+from barlytics.operators.lookups import slice_prices
 from barlytics.plans.drill import DyingWarehouse, Killed
 from barlytics.plans.load import run_load
-from barlytics.plans.publish import Dashboard, publish_reports
+from barlytics.plans.publish import Dashboard, publish_reports, read_published
 from barlytics.plans.refresh import refresh_days, refresh_tables
-from barlytics.sources.warehouse import PRICES, Warehouse
+from barlytics.sources.warehouse import PRICES, Snapshot, Warehouse
 from tests.support import (
     AS_OF,
     RUN_TS,
@@ -22,6 +24,7 @@ from tests.support import (
     quote,
     quotes_of,
     rows_of,
+    settings,
     universe_of,
 )
 
@@ -109,6 +112,57 @@ def test_the_price_files_are_sorted_for_lookups(spark, tmp_path):
     assert [row.close for row in warehouse.published().prices.collect()] == [1.0, 2.0, 3.0]
 
 
+def scan_figures(lookup):
+    """The rows that a lookup returns, and the files and rows that its scan reads."""
+    found = len(lookup.collect())
+    metrics = lookup._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    return found, metrics.apply("numFiles").value(), metrics.apply("numOutputRows").value()
+
+
+def test_a_date_lookup_opens_one_month_and_a_ticker_lookup_skips_pages(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load(warehouse, [bar(f"T{n:03d}", number, 1.0) for n in range(400) for number in range(91)])
+    prices = warehouse.published().prices
+    assert scan_figures(slice_prices(prices, start=day(40), end=day(40))) == (400, 1, 400 * 29)
+    assert scan_figures(slice_prices(prices, start=day(59)))[:2] == (400 * 32, 2)
+    found, _, scanned = scan_figures(slice_prices(prices, tickers=["T123"]))
+    assert found == 91 and scanned < prices.count() / 8
+
+
+# Made-up feature files. All lines but the first are damaged on purpose.
+FEATURE_HEADER = ",".join([*schemas.REQUIRED_FEATURE_COLUMNS, "Remark"])
+FEATURE_LINE = "X,X Ltd,2024-01-02,1,2,1,12.5,1204,0.5,1,1,1,50,Buy,fine"
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize(
+    "line, cause",
+    [
+        (FEATURE_LINE.replace("1204", "1,204"), "wrong number of fields"),
+        (FEATURE_LINE.partition(".5")[0], "wrong number of fields"),
+        (FEATURE_LINE.replace("12.5", "inf").replace("-01-02", ""), "date_not.*close_not_null"),
+    ],
+)
+def test_a_damaged_line_fails_the_load(loaded, tmp_path, line, cause, multiline):
+    (tmp_path / "features.csv").write_text(f"{FEATURE_HEADER}\n{FEATURE_LINE}\nY{line}\n")
+    with pytest.raises(DataFault, match=cause):
+        load(loaded, str(tmp_path), multiline=multiline)
+    assert last_audit(loaded).status == "FAILED"
+    assert_holds_the_good_load(loaded)
+
+
+def test_a_load_reports_dropped_columns_coverage_and_signals(spark, tmp_path):
+    lines = [FEATURE_HEADER, *[f"{n}{FEATURE_LINE}" for n in range(60)]]
+    (tmp_path / "features.csv").write_text("\n".join(lines))
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        load(warehouse, str(tmp_path / "features.csv"), multiline=False)
+    report = warehouse.status.last()["report"]
+    assert (report["dropped_columns"], report["tickers"]) == (["Remark"], 60)
+    assert (report["first_date"], report["last_date"]) == ("2024-01-02", "2024-01-02")
+    assert (report["counts"]["signal Buy"], report["counts"]["signal Sell"]) == (60, 0)
+
+
 def test_a_load_needs_the_required_columns(spark, loaded):
     with pytest.raises(DataFault, match="rsi_14"):
         load(loaded, frame(spark, schemas.FEATURES, GOOD).drop("rsi_14", "dividends"))
@@ -188,10 +242,13 @@ def test_a_failed_day_does_not_hold_up_the_next(spark, tmp_path):
     ]
 
 
-def test_reports_are_replaced_and_the_tables_answer_sql(spark, loaded, tmp_path):
-    spark.range(99).write.parquet(str(tmp_path / "top_moves"))
-    sizes = dict(rows_of(publish_reports(loaded.register_views(), str(tmp_path))))
-    assert sorted(sizes) == sorted(folder.name for folder in tmp_path.iterdir())
+def test_reports_are_replaced_together_and_the_tables_answer_sql(spark, loaded, tmp_path):
+    snapshot, output = loaded.register_views(), str(tmp_path)
+    sizes = dict(rows_of(publish_reports(snapshot, output)))
+    unusable = Snapshot(None, snapshot.prices.limit(0).drop("rsi_zone"), snapshot.metadata)
+    with pytest.raises(AnalysisException):
+        publish_reports(unusable, output)
+    assert {name: read_published(spark, output, name).count() for name in sizes} == sizes
     assert (len(sizes), sizes["top_moves"], sizes["rsi_zone_by_country"]) == (13, 2, 0)
     joined = spark.sql("SELECT country FROM stock_prices JOIN stock_metadata USING (ticker)")
     assert rows_of(joined) == [("Northland",), ("Northland",), ("Unknown",)]
