@@ -144,11 +144,11 @@ class Editions:
 
 def published(spark: SparkSession, path: str) -> str:
     """Where `<output>` or `<output>/<name>` is in the current edition. Other paths are returned."""
-    if editions := Editions(spark, path).folders():
-        return editions[-1]
     parent, _, name = path.rstrip("/").rpartition("/")
-    if parent and not parent.endswith((":", "/")):
-        inside = [f"{edition}/{name}" for edition in Editions(spark, parent).folders()]
-        if inside and Folder(spark, inside[-1]).exists():
-            return inside[-1]
-    return path
+    current = Editions(spark, path).folders()
+    if not current and parent and not parent.endswith((":", "/")):
+        inside = (f"{edition}/{name}" for edition in Editions(spark, parent).folders())
+        current = [folder for folder in inside if Folder(spark, folder).exists()]
+    if len(current) > 1:
+        raise ValueError(f"{path} has been amended, so no single folder holds all of it.")
+    return current[0] if current else path

@@ -59,6 +59,10 @@ def test_only_the_written_tickers_are_replaced_even_if_they_share_a_file_name(sp
     for _ in range(2):
         write_by_ticker(bars_of(spark, [bar("A.B", 7, 3.0)]), store)
     assert rows_of(read_by_ticker(spark, store), "ticker", "close") == [("A.B", 3.0), ("A_B", 2.0)]
+    with pytest.raises(ValueError, match="amended"):
+        scan_csv(spark, store, schemas.BARS)
+    write_by_ticker(read_by_ticker(spark, store), store, keep_others=False)
+    assert rows_of(scan_csv(spark, store, schemas.BARS), "close") == [(2.0,), (3.0,)]
 
 
 def test_a_foreign_file_is_read_by_its_header(spark, tmp_path):
