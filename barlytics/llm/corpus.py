@@ -31,7 +31,7 @@ class Corpus:
         return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
 
     def labels(self) -> DataFrame:
-        """Reviewed documents: `doc_id`, and `toxic` as 0 or 1."""
+        """Labelled documents: `doc_id`, and `toxic` as 0 or 1."""
         return self._read("labels")
 
     def benchmark(self) -> DataFrame:

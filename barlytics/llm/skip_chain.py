@@ -41,13 +41,13 @@ class SkipChainCrf:
     weights: np.ndarray
     couplings: np.ndarray
 
-    def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, graph: Graph, sweeps: int = SWEEPS) -> tuple[np.ndarray, np.ndarray]:
         """`probabilities[label, token]`, and for every edge the probability that its ends agree."""
         own = (self.weights.take(graph.features, axis=1) * graph.values).sum(axis=1)
         senders, receivers = graph.edges.ravel(), graph.edges[::-1].ravel()
         pull = np.expm1(self.couplings)[graph.edge_kinds]
         beliefs, messages = own, np.zeros((len(own), len(senders)))
-        for _ in range(SWEEPS):
+        for _ in range(sweeps):
             # A sender's belief without what the receiver has told it.
             views = _normalised(beliefs.take(senders, 1) - np.roll(messages, len(pull), 1))
             messages = DAMPING * messages + (1 - DAMPING) * np.log1p(np.tile(pull, 2) * views)

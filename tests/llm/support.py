@@ -2,10 +2,19 @@
 
 import random
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = "doc_id long, text string"
 
+thorough = settings(
+    max_examples=400,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=[HealthCheck.too_slow],
+)
+
 # Texts that tend to break offsets, splitting or encoding.
 AWKWARD_TEXTS = [
     None,

@@ -4,15 +4,15 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from barlytics.llm import encoding
 from barlytics.llm.encoding import Encoder, Vocabulary
-from tests.llm.support import AWKWARD_TEXTS, prose
+from tests.llm.support import AWKWARD_TEXTS, prose, thorough
 
 FRAGMENTS = [" ", " ", "\n", "\t", "a", "th", "'s", "1", ".", "é", "\u00a0", "\u2003", "😀", "€"]
-TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"]), max_size=14).map("".join)
+TEXTS = st.lists(st.sampled_from([*FRAGMENTS, *",'", "<|endoftext|>"]), max_size=14).map("".join)
 
 
 @pytest.fixture(scope="module", params=["special", "special as text", "word_bpe_49k.json"])
@@ -33,7 +33,7 @@ def assert_same_tokens(encoder, tokenizer, texts):
         assert list(zip(tokens.starts[first:end], tokens.ends[first:end])) == expected.offsets
 
 
-@settings(max_examples=300, deadline=None)
+@thorough
 @given(texts=st.lists(TEXTS | st.text(max_size=10), max_size=6))
 def test_ids_and_offsets_are_the_tokenizers_own(pair, texts):
     assert_same_tokens(*pair, texts)

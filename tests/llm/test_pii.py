@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from barlytics.llm import queries
@@ -18,7 +18,7 @@ from barlytics.llm.pii_examples import planted_examples
 from barlytics.llm.pii_graph import Edge
 from barlytics.llm.pii_patterns import PATTERNS, find_patterns
 from barlytics.llm.skip_chain import Graph, SkipChainCrf
-from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, thorough
 
 FRAGMENTS = [*"a@.+- (1", "a.b@", "x.org", "1.2.", "256", "007", "+1 (555) ", "4111 1111 ", "1111"]
 REPORT = "Yesterday Okafor left. A note by Dr. Amara Okafor on New York came. Then OKAFOR spoke."
@@ -62,7 +62,7 @@ def found(spark, model, texts):
     ]
 
 
-@settings(max_examples=500, deadline=None)
+@thorough
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
 def test_the_linear_scan_finds_what_the_plain_patterns_find(text):
     matches = find_patterns(pa.array([text])).tolist()
@@ -78,7 +78,10 @@ def test_messages_give_the_marginals_of_enumeration(loop, tolerance):
     for labels in map(np.array, product(range(3), repeat=5)):
         bonus = field.couplings[graph.edge_kinds] @ (labels[edges[0]] == labels[edges[1]])
         exact[labels, range(5)] += np.exp(field.weights[labels, range(5)].sum() + bonus)
-    assert field.marginals(graph)[0] == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
+    # Damped messages approach their fixed point geometrically.
+    converged = field.marginals(graph, sweeps=60)[0]
+    assert converged == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
+    assert field.marginals(graph)[0] == pytest.approx(converged, abs=1e-5)
 
 
 def test_one_clear_mention_reveals_the_others(spark, model):
