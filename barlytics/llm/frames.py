@@ -66,6 +66,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """The columns by name and in order, whatever characters their names hold."""
+    return [F.col("`{}`".format(name.replace("`", "``"))) for name in df.columns]
+
+
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns. They replace input columns of the same name."""
     name = free_name(df, "result")

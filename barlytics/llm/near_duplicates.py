@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import lists
-from barlytics.llm.frames import map_texts, slices, whole_text, with_fields
+from barlytics.llm.frames import columns_of, map_texts, slices, whole_text, with_fields
 from barlytics.llm.order_minhash import OrderMinHash
 from barlytics.operators.components import connected_components
 from barlytics.operators.scaling import broadcast_if_small
@@ -52,15 +52,15 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     Of several rows with that id, one with the least text stays. Rows without an id all stay.
     """
     later = _copies(docs, method, BLOCK_TEXTS).select("doc_id")
-    kept = docs.join(broadcast_if_small(later), "doc_id", "left_anti").to(docs.schema)
+    kept = docs.join(broadcast_if_small(later), "doc_id", "left_anti")
     rows = docs.groupBy("doc_id").count()
     repeated = rows.where(F.col("doc_id").isNotNull() & (F.col("count") > 1)).select("doc_id")
     repeated = broadcast_if_small(repeated)
     if repeated.isEmpty():
-        return kept
+        return kept.select(*columns_of(docs))
     versions = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
     firsts = versions.agg(F.min_by(F.struct("*"), whole_text("text")).alias("row")).select("row.*")
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(firsts).to(docs.schema)
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(firsts).select(*columns_of(docs))
 
 
 def _copies(docs: DataFrame, method: OrderMinHash, block_texts: int) -> DataFrame:

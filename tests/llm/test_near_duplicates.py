@@ -6,14 +6,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from barlytics.llm import near_duplicates
 from barlytics.llm.alignment import within_edits
 from barlytics.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from barlytics.llm.order_minhash import OrderMinHash
-from tests.llm.support import AWKWARD_TEXTS, documents, invented_words
+from tests.llm.support import AWKWARD_TEXTS, documents, invented_words, thorough
 
 
 def edit_distance(left, right):
@@ -51,7 +51,7 @@ def agreeing_sketches(one, other):
     return np.equal(*sketched.field("keys").to_pylist()).mean()
 
 
-@settings(max_examples=400, deadline=None)
+@thorough
 @given(st.lists(st.integers(0, 2), max_size=70), st.lists(st.integers(0, 2), max_size=70))
 def test_the_band_decides_as_the_full_table_does(left, right):
     distance, arrays = edit_distance(left, right), (np.array(left, int), np.array(right, int))
@@ -126,7 +126,7 @@ def test_odd_rows(spark):
     rows += [(30, " ".join(book)), (31, " ".join(edited(rng, book, 40)))]
     rows += [(40, "twice"), (40, "twice"), (41, "other"), (41, "twice"), (42, "OTHER")]
     rows += [(None, "twice"), (None, "twice")]
-    columns = "root string, doc_id long, text string"
+    columns = "`root.x` string not null, doc_id long, text string"
     docs = spark.createDataFrame([("x", *row) for row in rows], columns).coalesce(2)
     moved = {1: 0, 20: 4, 22: 5, 31: 30, 41: 40, 42: 40}
     classes = Counter(map(tuple, near_duplicate_classes(docs).collect()))
