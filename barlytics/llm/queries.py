@@ -13,7 +13,7 @@ from barlytics.llm.pii import find_personal_data, fit_pii_model
 from barlytics.llm.pii_patterns import PATTERNS
 from barlytics.llm.token_counts import count_tokens
 from barlytics.llm.token_files import read_token_files, write_token_files
-from barlytics.llm.toxicity import fit_from_reviews, score_toxicity
+from barlytics.llm.toxicity import fit_from_labels, score_toxicity
 from barlytics.session import scratch_folder
 
 END_OF_DOCUMENT = 2
@@ -68,7 +68,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that saw neither text nor label of a held-out row."""
     corpus = Corpus(spark, data_dir)
     docs = corpus.documents().select("doc_id", "text")
-    model = fit_from_reviews(docs.where(~held_out()), corpus.labels().where(~held_out()))
+    model = fit_from_labels(docs.where(~held_out()), corpus.labels().where(~held_out()))
     return score_toxicity(docs, model).select("doc_id", _held_out(), "score", "predicted")
 
 

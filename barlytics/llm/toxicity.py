@@ -1,6 +1,6 @@
 """A toxicity score, learned from confirmed toxic documents and unlabelled text.
 
-Reviewers confirm toxic documents, but rarely vouch for clean ones. The classifier therefore never
+Moderators confirm toxic documents, but rarely vouch for clean ones. The classifier therefore never
 sees a negative label: it contrasts the confirmed documents with the corpus at large, and corrects
 for the toxic share of that corpus (see `positive_unlabelled`).
 
@@ -91,17 +91,17 @@ def fit_toxicity_model(
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
-def fit_from_reviews(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from a corpus and `labels` (`doc_id`, `toxic`) for a random part of it.
 
     Documents with any label 1 are the confirmed ones, and all of `docs` is the unlabelled text.
     Labels 0 serve only to estimate the prior. A label with a null id or value is ignored.
     """
     verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic")).dropna()
-    reviewed = docs.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id")
-    texts = reviewed.groupBy(_draw()).agg(F.bool_or("toxic").alias("toxic"))
+    labelled = docs.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id")
+    texts = labelled.groupBy(_draw()).agg(F.bool_or("toxic").alias("toxic"))
     confirmed, total = texts.agg(F.count_if("toxic"), F.count("*")).first()
-    return fit_toxicity_model(reviewed.where("toxic"), docs, (confirmed + 0.5) / (total + 1))
+    return fit_toxicity_model(labelled.where("toxic"), docs, (confirmed + 0.5) / (total + 1))
 
 
 def score_toxicity(

@@ -2,8 +2,12 @@
 
 Every stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but
 the last return the columns of `docs`. `data_dir` is the corpus folder with labels and benchmark.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus> <output>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlytics.llm.corpus import Corpus
@@ -11,13 +15,13 @@ from barlytics.llm.decontamination import drop_contaminated
 from barlytics.llm.near_duplicates import drop_near_duplicates
 from barlytics.llm.pii import fit_pii_model, redact_personal_data
 from barlytics.llm.queries import packing_manifest
-from barlytics.llm.toxicity import drop_toxic, fit_from_reviews
-from barlytics.session import materialized
+from barlytics.llm.toxicity import drop_toxic, fit_from_labels
+from barlytics.session import build_session, materialized
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a classifier of the confirmed toxic documents rejects, if there are any."""
-    return drop_toxic(docs, fit_from_reviews(docs, Corpus(spark, data_dir).labels()))
+    return drop_toxic(docs, fit_from_labels(docs, Corpus(spark, data_dir).labels()))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,3 +59,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the pieces and their places, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from barlytics.llm import queries
 from barlytics.llm.positive_unlabelled import risk_slopes, sigmoid
-from barlytics.llm.toxicity import drop_toxic, fit_from_reviews, fit_toxicity_model, score_toxicity
+from barlytics.llm.toxicity import drop_toxic, fit_from_labels, fit_toxicity_model, score_toxicity
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, invented_words
 
 # Made-up insults: three words, and a stem that takes any ending.
@@ -30,7 +30,7 @@ def model(spark):
 
 
 @pytest.mark.parametrize("unlabelled_margin", [0.5, -4.0])
-def test_slopes_follow_the_risk_and_turn_round_when_it_is_negative(unlabelled_margin):
+def test_slopes_follow_the_risk_and_reverse_when_it_is_negative(unlabelled_margin):
     margins, positive = np.r_[2.0, 3.0, unlabelled_margin, -5.0], np.arange(4) < 2
 
     def objective(margins):
@@ -64,7 +64,7 @@ def test_odd_rows(spark, model):
 def test_without_confirmed_documents_nothing_is_toxic(spark, texts):
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(0, None), (None, 1), (1, 0), (1, 0), (9, 1)], LABELS)
-    scored = score_toxicity(docs, fit_from_reviews(docs, labels)).collect()
+    scored = score_toxicity(docs, fit_from_labels(docs, labels)).collect()
     assert [(row.score, row.predicted) for row in scored] == [(0, 0)] * len(texts)
 
 
