@@ -113,7 +113,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in place of its ids."""
     pieces = cut_documents(docs, Cutter(Vocabulary.read(), END_OF_DOCUMENT))
-    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_best_fit(summed, keys=("doc_id", "piece", "ids_crc32"))
 
 
 def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
