@@ -39,7 +39,13 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """Each node's `least` neighbour.
+
+    The node is restated as an aggregate so that a join shuffles this side afresh. Spark splits a
+    hot key, such as the centre of a large star, only where it has shuffled both sides for the join.
+    """
+    least = links.groupBy(F.col("node").alias("key")).agg(F.min("node"), F.min("root"))
+    return least.drop("key").toDF("node", "least")
 
 
 def _only_stars(links: DataFrame) -> bool:
