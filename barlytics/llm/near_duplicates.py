@@ -68,10 +68,12 @@ def _copies(docs: DataFrame, method: OrderMinHash, block_texts: int) -> DataFram
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     digest = F.unhex(F.sha2(whole_text("text"), 256))
     sketches = materialized(_sketched(texts.withColumn("digest", digest), method), "sketches")
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("root"))
-    equal = sketches.join(firsts, "digest").select("doc_id", "root")
+    by_text = sketches.groupBy("digest", "size", "keys")
+    firsts = checkpointed(by_text.agg(F.min("doc_id").alias("root"), F.count("*").alias("rows")))
+    copied = firsts.where(F.col("rows") > 1).select("digest", "root")
+    equal = sketches.join(copied, "digest").select("doc_id", "root")
 
-    members = _neighbourhoods(sketches, block_texts)
+    members = _neighbourhoods(firsts.withColumnRenamed("root", "doc_id"), block_texts)
     involved = broadcast_if_small(members.select("doc_id").distinct())
     details = _sketched(texts.join(involved, "doc_id", "left_semi"), method, with_words=True)
     details = materialized(details.distinct(), "candidates")
@@ -99,12 +101,8 @@ def _sketched(texts: DataFrame, method: OrderMinHash, with_words: bool = False)
 
 def _neighbourhoods(sketches: DataFrame, block_texts: int) -> DataFrame:
     """Each text with a candidate, once per `pivot`, and the `blocks` of that neighbourhood."""
-    entries = (
-        sketches.where(F.col("size") > 0)
-        .groupBy("digest", "size", "keys")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select(F.explode("keys").alias("key"), "doc_id", "size")
-    )
+    worded = sketches.where(F.col("size") > 0)
+    entries = worded.select(F.explode("keys").alias("key"), "doc_id", "size")
     buckets = entries.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
     shared = entries.join(broadcast_if_small(buckets.where(F.col("n") > 1).drop("n")), "key")
     members = checkpointed(shared.select("pivot", "doc_id", "size").distinct())
@@ -161,8 +159,9 @@ def _linkable(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     listed = texts.select("doc_id", "label", "size", kmers_of("words").alias("kmers"))
     kmers = checkpointed(listed).withColumn("kmer", F.explode("kmers")).drop("kmers")
     spread = kmers.groupBy("kmer").agg((F.min("label") < F.max("label")).alias("shared"))
-    shared = kmers.join(spread.where("shared"), "kmer").groupBy("doc_id", "size").count()
-    return shared.where(F.col("count") >= F.floor(F.col("size") * method.threshold))
+    shared = broadcast_if_small(spread.where("shared").select("kmer"))
+    counts = kmers.join(shared, "kmer", "left_semi").groupBy("doc_id", "size").count()
+    return counts.where(F.col("count") >= F.floor(F.col("size") * method.threshold))
 
 
 def _verified_links(visits: DataFrame, details: DataFrame, method: OrderMinHash) -> DataFrame:
