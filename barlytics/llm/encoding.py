@@ -2,10 +2,12 @@
 
 import json
 import os
+import re
 import zlib
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,19 @@ from barlytics.llm.arrays import binaries, bounds_of, ranges, raw_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# A task remembers the ids of this many words, in about 80 MB, and then starts afresh.
-REMEMBERED_WORDS = 500_000
+# A task remembers the ids of this many words, in about 100 MB, and then starts afresh.
+REMEMBERED_WORDS = 650_000
 REMEMBERED_WORD_BYTES = 64
 WORDS_PER_CALL = 256
 
+PUNCTUATION = ".,;:!?"
+_SPACE, _MAY_BE_SPACE, _LETTER, _PUNCTUATION, _OTHER = range(5)
+_BYTE_KINDS = np.full(256, _OTHER, np.uint8)
 # The first UTF-8 bytes of all characters that are white space.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_BYTE_KINDS[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = _MAY_BE_SPACE
+_BYTE_KINDS[list(b" \n")] = _SPACE
+_BYTE_KINDS[list(ascii_letters.encode())] = _LETTER
+_BYTE_KINDS[list(PUNCTUATION.encode())] = _PUNCTUATION
 
 
 @dataclass(frozen=True)
@@ -74,8 +82,8 @@ class Tokens:
 class Encoder:
     """Encodes whole texts exactly as `Tokenizer.encode(text, add_special_tokens=False)` does.
 
-    Byte-level BPE never merges across the white space in front of a word. For such a vocabulary a
-    task sends each distinct word through the tokenizer only once, which is several times faster.
+    Byte-level BPE never merges across the edges of a word. For such a vocabulary a task sends each
+    distinct word through the tokenizer only once, which is several times faster.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -147,10 +155,12 @@ def _flat_ids(encodings: list) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that is surely followed by a word of the same text."""
+    """Marks the last white space before a word of the same text, and punctuation after a letter."""
+    kinds = _BYTE_KINDS.take(data)
     edges = np.zeros(len(data) + 1, bool)
-    edges[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & ~_MAY_BE_SPACE[data[1:]]
+    edges[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] > _MAY_BE_SPACE)
     edges[bounds - 1] = False
+    edges[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
     return edges
 
 
@@ -167,7 +177,7 @@ def _token_bytes(settings: dict) -> np.ndarray | None:
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not any(character.isspace() for token in added for character in token["content"])
+        and not any(re.search(rf"[\s{PUNCTUATION}]", token["content"]) for token in added)
     )
     if not plain:
         return None
