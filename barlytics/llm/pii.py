@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import lists, structs
-from barlytics.llm.frames import map_texts, whole_text, with_new_text
+from barlytics.llm.frames import map_texts, with_new_text
 from barlytics.llm.pii_examples import Example, planted_examples
 from barlytics.llm.pii_graph import N_FEATURES, N_SHARED_FEATURES, Cue, Edge, Shape, TokenGraph
 from barlytics.llm.pii_patterns import PATTERNS, find_patterns
+from barlytics.llm.sampling import sample_texts
 from barlytics.llm.skip_chain import SkipChainCrf
 from barlytics.llm.text import replace_spans, runs
 
@@ -54,9 +55,8 @@ def fit_pii_model(
     At most `examples` texts are collected for that, drawn by hash from those with no more than
     `example_chars` characters. With no such text, the planted sentences stand alone.
     """
-    texts = docs.select(whole_text("text").alias("text")).where(F.length("text") <= example_chars)
-    drawn = texts.orderBy(F.xxhash64("text")).limit(examples).collect()
-    return fit_annotated(planted_examples([row.text for row in drawn], examples))
+    drawn = sample_texts(docs.where(F.length("text") <= example_chars), examples).collect()
+    return fit_annotated(planted_examples(sorted(row.text for row in drawn), examples))
 
 
 def find_personal_data(docs: DataFrame, model: SkipChainCrf) -> DataFrame:

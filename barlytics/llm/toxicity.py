@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from barlytics.llm.arrays import RangeHashes, distinct, find, lists, mix, sorted_set
 from barlytics.llm.frames import map_texts, text_batches, whole_text
 from barlytics.llm.positive_unlabelled import Examples, fit_positive_unlabelled, sigmoid
+from barlytics.llm.sampling import draw, sample_texts
 from barlytics.llm.text import Texts
 from barlytics.operators.scaling import broadcast_if_small
-from barlytics.session import materialized
 
 THRESHOLD = 0.3
 STEM_SIZES = (3, 4, 5, 6, 7, 8)
@@ -66,9 +66,9 @@ def fit_toxicity_model(
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1.")
-    kinds = [(toxic, max_toxic, True), (unlabelled, max_unlabelled, False)]
-    first, second = (_sample(df, size).withColumn("toxic", F.lit(kind)) for df, size, kind in kinds)
-    sample = materialized(first.union(second), "toxicity-sample")
+    confirmed = sample_texts(toxic, max_toxic).withColumn("toxic", F.lit(True))
+    others = sample_texts(unlabelled, max_unlabelled).withColumn("toxic", F.lit(False))
+    sample = confirmed.union(others)
     features = _promising_features(sample, prior, max_features)
     if not len(features):
         return ToxicityModel(features, np.zeros(0), -np.inf)
@@ -78,7 +78,7 @@ def fit_toxicity_model(
         return lists(np.searchsorted(rows, np.arange(len(texts) + 1)), columns.astype(np.int32))
 
     known = map_texts("text", places, "array<int>").alias("known")
-    table = sample.select("toxic", _draw().alias("draw"), known).toArrow()
+    table = sample.select("toxic", draw().alias("draw"), known).toArrow()
     table = table.sort_by([("toxic", "ascending"), ("draw", "ascending")])
     examples = Examples(
         pc.list_parent_indices(table["known"]).to_numpy(),
@@ -99,7 +99,7 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic")).dropna()
     labelled = docs.select("doc_id", "text").join(broadcast_if_small(verdicts), "doc_id")
-    texts = labelled.groupBy(_draw()).agg(F.bool_or("toxic").alias("toxic"))
+    texts = labelled.groupBy(draw()).agg(F.bool_or("toxic").alias("toxic"))
     confirmed, total = texts.agg(F.count_if("toxic"), F.count("*")).first()
     return fit_toxicity_model(labelled.where("toxic"), docs, (confirmed + 0.5) / (total + 1))
 
@@ -163,17 +163,6 @@ def _score(model: ToxicityModel) -> Column:
     return map_texts("text", scores, "double")
 
 
-def _draw() -> Column:
-    return F.xxhash64(whole_text("text"))
-
-
-def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """The distinct texts with the least hashes. Only hashes are shuffled to find them."""
-    least = docs.select(_draw().alias("draw")).distinct().orderBy("draw").limit(size)
-    last = least.agg(F.max("draw")).first()[0]
-    return docs.where(_draw() <= F.lit(last)).select(whole_text("text").alias("text")).distinct()
-
-
 def _promising_features(sample: DataFrame, prior: float, limit: int) -> np.ndarray:
     """The features that toxic examples have most clearly more often than chance would give."""
 
