@@ -15,6 +15,9 @@ from barlytics.sources.files import Folder, Journal
 # Beyond this many layers, the newest ones are folded into one.
 MAX_LAYERS = 24
 
+# Up to this many keys go into the scan as a filter, so that Parquet skips the other keys' pages.
+MAX_PUSHED_KEYS = 200
+
 
 class LayeredTable:
     """The table at `location`, empty until it is first written.
@@ -41,11 +44,11 @@ class LayeredTable:
         return self._state()["number"]
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that match one of `keys`. Later writes do not affect them."""
+        """The current rows, or those of one column of `keys`. Later writes do not affect them."""
         layers = self._state()["layers"]
         rows = self._read(layers)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = _matching(rows, keys)
         return (self._reduce(rows) if len(layers) > 1 else rows).select(*self.schema.names)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
@@ -100,3 +103,11 @@ class LayeredTable:
         name = f"{number}-{uuid.uuid4().hex}"
         self._reduce(rows).to(self.schema).write.parquet(f"{self._data.path}/{name}")
         self._journal.add({**state, "number": number, "layers": [*kept, name]}, number)
+
+
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    (name,) = keys.columns
+    first = keys.take(MAX_PUSHED_KEYS + 1)
+    if len(first) > MAX_PUSHED_KEYS:
+        return rows.join(keys, name, "left_semi")
+    return rows.where(rows[name].isin([key for (key,) in first]))

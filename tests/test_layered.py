@@ -26,7 +26,15 @@ def test_layers_are_reduced_on_reading_and_a_repeated_batch_is_skipped(spark, ta
     for batch_id, count in [(0, 3), (1, 2), (1, 2)]:
         table.merge(once_each(spark, count), batch_id)
     assert rows_of(table.read()) == [(0, 2), (1, 2), (2, 1)]
-    assert rows_of(table.read(spark.range(1, 2))) == [(1, 2)]
+
+
+@pytest.mark.parametrize("keys", [0, 30, 300])
+def test_reading_some_keys_pushes_a_few_of_them_into_the_scan(spark, table, keys):
+    for _ in range(2):
+        table.merge(once_each(spark, 500))
+    found = table.read(spark.range(keys))
+    assert ("PushedFilters: [In(id" in plan_of(found)) == (keys == 30)
+    assert rows_of(found) == [(key, 2) for key in range(keys)]
 
 
 def test_compacting_keeps_the_rows_the_last_batch_and_earlier_readers(spark, table):
