@@ -77,13 +77,15 @@ def with_neighbours(fingerprints: DataFrame, tables: BlockTables = BlockTables()
 
     found = checkpointed(_search(fingerprints, tables, summed, "node long, root long, near long"))
     own = fingerprints.select(F.col("fingerprint").alias("node"), F.lit(1).alias("near"))
-    facts = (
-        own.unionByName(found.drop("root"))
-        .unionByName(connected_components(found.drop("near")), allowMissingColumns=True)
-        .groupBy(F.col("node").alias("fingerprint"))
-        .agg((F.sum("near") - 1).alias("n_links"), F.min(F.least("root", "node")).alias("class_id"))
+    roots = connected_components(found.drop("near"))
+    parts = own.unionByName(found.drop("root")).unionByName(roots, allowMissingColumns=True)
+    facts = parts.groupBy("node").agg(
+        # As an aggregate the key is shuffled afresh, which lets Spark split a hot one in the join.
+        F.min("node").alias("fingerprint"),
+        (F.sum("near") - 1).alias("n_links"),
+        F.min(F.least("root", "node")).alias("class_id"),
     )
-    return fingerprints.drop("n_links", "class_id").join(facts, "fingerprint", "left")
+    return fingerprints.drop("n_links", "class_id").join(facts.drop("node"), "fingerprint", "left")
 
 
 def _search(
