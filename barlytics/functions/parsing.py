@@ -15,7 +15,8 @@ _DATE = rf"\A{_DAY}\z"
 _TIMESTAMP = rf"\A{_DAY} \d\d:\d\d:\d\d\z"
 _FINE_TIMESTAMP = rf"\A{_DAY}[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?\z"
 _INTEGER = r"\A[+-]?\d+\z"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+# Without any such character, the cast takes nothing but decimal numbers.
+_NOT_DECIMAL = r"[^-+.0-9eE]"
 
 # Possessive quantifiers keep the cost linear, and the stack flat, on very long fields.
 _ENCLOSED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -40,8 +41,9 @@ def parse_fine_timestamp(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number, with or without an exponent."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast(schemas.NUMBER))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = F.when(~text.rlike(_NOT_DECIMAL), text.try_cast(schemas.NUMBER))
+    # This remainder changes only an infinite number, to NaN. A test would parse the text twice.
+    return nan_to_null(number % float("inf"))
 
 
 def parse_count(text: Column) -> Column:

@@ -1,5 +1,7 @@
 import csv
+import re
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.errors import DataFault
+from barlytics.functions.parsing import parse_number
 from barlytics.sources.csv_files import read_by_ticker, scan_csv, write_by_ticker, write_sorted_csv
 from barlytics.sources.files import Editions, published
 from tests.support import bar, bars_of, closes, rows_of, settings
@@ -108,6 +111,15 @@ def test_each_shard_of_ticker_files_comes_from_one_task(spark, tmp_path):
     assert all(file.parts[-3] == f"shard={int(file.name.split('-')[1])}" for file in files)
 
 
+def test_a_number_is_exactly_a_finite_decimal(spark):
+    texts = ["".join(chars) for size in range(6) for chars in product("+-.0e d", repeat=size)]
+    texts += ["1e999", "-1E999", "1E308", "0x1p3", "NaN", "Infinity", "1\n", "٣"]
+    fields = spark.createDataFrame([(text,) for text in texts], "text string")
+    for text, number in fields.select("text", parse_number(F.col("text"))).collect():
+        decimal = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+        assert repr(number) == repr(float(text) if decimal and "999" not in text else None)
+
+
 def test_only_strict_values_are_read(spark, tmp_path, caplog):
     # Made-up lines with values that Spark's casts would take.
     lines = ["date,close,volume,extracted_at,remark", "2024,inf,1d,2024-01,x", "2024-1-2,1d,,1:2,x"]

@@ -7,12 +7,14 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
+from barlytics import schemas
 from barlytics.functions import kernels
 from barlytics.operators.indicators import enrich_bars
 from barlytics.operators.lookups import slice_prices
 from barlytics.operators.series import drop_superseded
 from barlytics.queries import analytics, checks, features, reporting
 from barlytics.sources.bar_files import parse_lines
+from barlytics.sources.csv_files import scan_csv
 from barlytics.sources.inputs import Inputs
 from tests.support import day, plan_of, settings
 
@@ -45,9 +47,13 @@ def test_a_tracked_list_too_large_to_broadcast_adds_no_shuffle_of_the_bars(spark
     assert plan.count("Exchange hashpartitioning(ticker") == plan.count("FileScan") == 2
 
 
-def test_the_code_that_runs_per_row_is_short_enough_for_the_jit_compiler(spark, data_dir, capsys):
+def test_the_code_that_runs_per_row_is_short_enough_for_the_jit_compiler(
+    spark, data_dir, tmp_path, capsys
+):
     inputs = Inputs(spark, data_dir)
+    (tmp_path / "features.csv").write_text(",".join(schemas.FEATURES.names))
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        scan_csv(spark, str(tmp_path), schemas.FEATURES).explain("codegen")
         parse_lines(inputs.bar_files()).explain("codegen")
         enrich_bars(drop_superseded(inputs.bars())).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
