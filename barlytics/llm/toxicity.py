@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.llm.arrays import RangeHashes, distinct, find, lists, mix, sorted_set
-from barlytics.llm.frames import map_texts, text_batches, whole_text
+from barlytics.llm.frames import map_texts, text_batches
 from barlytics.llm.positive_unlabelled import Examples, fit_positive_unlabelled, sigmoid
 from barlytics.llm.sampling import draw, sample_texts
 from barlytics.llm.text import Texts
