@@ -20,7 +20,6 @@ FATAL, WARNING, INFO = "fatal", "warning", "info"
 
 NULL_PCT_LIMIT = 5
 MIN_SERIES_ROWS = 50
-NAMES_PER_LOG_LINE = 20
 
 # The columns whose null counts are reported before a load, and those that may hold no null.
 KEY_FEATURES = ("close", "daily_return_pct", "ma_7", "rsi_14", "signal")

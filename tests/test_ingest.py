@@ -7,6 +7,7 @@ from barlytics import schemas
 from barlytics.errors import DataFault
 from barlytics.operators import ingest
 from barlytics.plans.extract import run_extract
+from barlytics.sources.files import published
 from tests.support import (
     AS_OF,
     RUN_TS,
@@ -101,7 +102,7 @@ def test_the_job_reports_each_ticker_and_replaces_its_output(spark, tmp_path: Pa
         ("SILENT", "FAILED", 0, None, None, 0, 0),
     ]
     assert "tickers_without_data: 1" in caplog.text and "tickers_with_bad_closes: 1" in caplog.text
-    [own_file] = (tmp_path / "by_ticker").glob("*/*A_NS/*.csv")
+    [own_file] = Path(published(spark, f"{output}/by_ticker")).glob("*/*A_NS/*.csv")
     header, *lines = own_file.read_text().splitlines()
     assert header.split(",") == schemas.BARS.names
     assert lines[0] == "A.NS,A.NS Ltd,2024-01-01,2.0,2.0,2.0,2.0,100,,,2024-10-01 06:00:00"
