@@ -16,6 +16,7 @@ from barlytics.operators.ingest import LOOKBACK_DAYS
 from barlytics.plans.extract import run_extract
 from barlytics.plans.load import run_load
 from barlytics.plans.publish import Dashboard, publish_reports
+from barlytics.plans.readjust import run_readjust
 from barlytics.plans.refresh import refresh_days, refresh_tables
 from barlytics.plans.transform import run_file_transform, run_transform
 from barlytics.queries.catalog import all_queries
@@ -23,7 +24,7 @@ from barlytics.session import build_session
 from barlytics.sources.bar_files import list_csv_files
 from barlytics.sources.csv_files import scan_csv
 from barlytics.sources.inputs import Inputs
-from barlytics.sources.warehouse import Warehouse
+from barlytics.sources.warehouse import REPORTS, Warehouse
 from barlytics.streaming.landing import backfill
 from barlytics.streaming.quotes import FeedHealth, LatestSignals, NewestBars, NewestExtracts
 from barlytics.streaming.uploads import CurrentFiles
@@ -115,6 +116,19 @@ def _catch_up(spark: SparkSession, args: Arguments) -> None:
         raise DataFault(last_run["notes"])
 
 
+def _readjust(spark: SparkSession, args: Arguments) -> None:
+    """Rescale the archive for later splits and dividends, and store it as a table of its own."""
+    inputs = Inputs(spark, args.data)
+    _show(args, run_readjust(inputs.bars(), inputs.quotes(), args.output))
+
+
+def _run_report(spark: SparkSession, args: Arguments) -> None:
+    """Show what a refresh or a load reported about itself; by default the last one that did."""
+    saved = Warehouse(spark, args.warehouse).reports(args.kind)
+    run_id = args.run_id or saved.agg({"run_id": "max"}).first()[0]
+    _show(args, saved.where(saved.run_id == run_id).orderBy(*saved.columns))
+
+
 def _status(spark: SparkSession, args: Arguments) -> None:
     """Print how the last run ended."""
     record = Warehouse(spark, args.warehouse).status.last()
@@ -223,7 +237,11 @@ def _parser() -> argparse.ArgumentParser:
     for job in (load, refresh, catch_up):
         job.add_argument("--database", help="catalog database to keep pointing at the tables")
 
+    command("readjust", _readjust, "data", "output")
     command("status", _status, "warehouse")
+    run_report = command("run-report", _run_report, "warehouse")
+    run_report.add_argument("kind", choices=REPORTS)
+    run_report.add_argument("--run-id", type=int)
     command("describe", _describe, "warehouse")
     command("reports", _reports, "warehouse", "output")
     command("dashboard", _dashboard, "warehouse", "output")

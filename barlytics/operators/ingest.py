@@ -157,8 +157,11 @@ def extract_bars(
     return stamp(tag_identity(bars, universe), "extracted_at", run_ts).select(*schemas.BARS.names)
 
 
-def extraction_status(universe: DataFrame, bars: DataFrame) -> DataFrame:
-    """For each tracked ticker: whether the extraction got bars, how many and with which defects."""
+def extraction_status(universe: DataFrame, bars: DataFrame, **counts: Column) -> DataFrame:
+    """For each tracked ticker: whether the extraction got bars, how many and with which defects.
+
+    Further `counts` are aggregates over a ticker's bars, and 0 where it has none.
+    """
     null_cells = sum(F.col(name).isNull().cast(schemas.COUNT) for name in _NULLABLE_VALUES)
     found = bars.groupBy("ticker").agg(
         F.lit(schemas.SUCCESS).alias("status"),
@@ -167,8 +170,10 @@ def extraction_status(universe: DataFrame, bars: DataFrame) -> DataFrame:
         F.max("date").alias("last_date"),
         F.sum(null_cells).alias("null_cells"),
         F.count_if(F.col("close") <= 0).alias("nonpositive_closes"),
+        *[count.alias(name) for name, count in counts.items()],
     )
-    nothing = {"status": schemas.FAILED, "n_rows": 0, "null_cells": 0, "nonpositive_closes": 0}
+    zeros = dict.fromkeys(("n_rows", "null_cells", "nonpositive_closes", *counts), 0)
+    nothing = {"status": schemas.FAILED, **zeros}
     return universe.select("ticker").join(found, "ticker", "left").fillna(nothing)
 
 

@@ -119,18 +119,23 @@ def ticker_tallies(bars: DataFrame, rules: Sequence[Check] = ()) -> DataFrame:
 def validate_tallies(tallies: DataFrame, rules: Sequence[Check] = ()) -> DataFrame:
     """The findings on all bars, from their `ticker_tallies`."""
     rows = F.coalesce(F.sum("n_rows"), F.lit(0))
-    nulls = [name for name in tallies.columns if name.startswith("null_")]
     checks = [
         Check("empty_input", FATAL, rows == 0),
         Check("rows", INFO, rows),
         *[Check(rule.name, rule.severity, F.sum(rule.name)) for rule in rules],
     ]
-    for name in nulls:
-        excessive = F.when(_percentage(F.sum(name), rows) > NULL_PCT_LIMIT, F.sum(name))
-        checks.append(Check(f"many_nulls_in_{name.removeprefix('null_')}", WARNING, excessive))
+    for name, nulls in _excessive_nulls(tallies).items():
+        checks.append(Check(f"many_nulls_in_{name}", WARNING, nulls))
     return run_checks(tallies, checks)
 
 
+def high_null_columns(tallies: DataFrame) -> DataFrame:
+    """The columns with too many nulls, and their `null_count`, from `ticker_tallies`."""
+    checks = [Check(name, WARNING, nulls) for name, nulls in _excessive_nulls(tallies).items()]
+    flagged = run_checks(tallies, checks).where(F.col("violations") > 0)
+    return flagged.drop("severity").toDF("column_name", "null_count")
+
+
 def label_counts(column: str, labels: Sequence[str]) -> list[Check]:
     """Not rules: they let a job learn how often each label occurs from the pass that checks it."""
     return [Check(f"{column} {each}", INFO, F.count_if(F.col(column) == each)) for each in labels]
@@ -252,6 +257,16 @@ def _nonpositive_close() -> Check:
     return Check("nonpositive_close", WARNING, F.count_if(F.col("close") <= 0))
 
 
+def _excessive_nulls(tallies: DataFrame) -> dict[str, Column]:
+    """Per tallied column, an aggregate: its nulls if they exceed the limit, else null."""
+    sums = {name: F.sum(name) for name in tallies.columns if name.startswith("null_")}
+    rows = F.sum("n_rows")
+    return {
+        name.removeprefix("null_"): F.when(_percentage(nulls, rows) > NULL_PCT_LIMIT, nulls)
+        for name, nulls in sums.items()
+    }
+
+
 def _null_pct(column: str) -> Column:
     return _percentage(nulls_in(column), F.count("*"))
 

@@ -44,15 +44,15 @@ def run_extract(
     spark = quotes.sparkSession
     extracted = extract_bars(quotes, universe, as_of, run_ts, lookback_days)
     with Editions(spark, output).publishing() as folder, cached(extracted) as bars:
-        status = gate_extraction(universe, bars, folder)
+        status = checkpointed(extraction_status(universe, bars))
+        gate_extraction(status, folder)
         write_ticker_files(bars, f"{folder}/{BY_TICKER}")
         write_csv(bars.orderBy(*schemas.BAR_KEY), f"{folder}/{COMBINED}")
     return ExtractResult(scan_csv(spark, f"{folder}/{COMBINED}", schemas.BARS), status)
 
 
-def gate_extraction(universe: DataFrame, bars: DataFrame, folder: str) -> DataFrame:
-    """Save and return every tracked ticker's status; raise `DataFault` if none has data."""
-    status = checkpointed(extraction_status(universe, bars))
+def gate_extraction(status: DataFrame, folder: str) -> None:
+    """Save every tracked ticker's status; raise `DataFault` if none has data."""
     write_csv(status, f"{folder}/{STATUS}")
     log.info("Every ticker's outcome is listed in %s/%s", folder, STATUS)
     has_data = F.col("status") == schemas.SUCCESS
@@ -62,4 +62,3 @@ def gate_extraction(universe: DataFrame, bars: DataFrame, folder: str) -> DataFr
         Check("tickers_with_bad_closes", WARNING, F.count_if(F.col("nonpositive_closes") > 0)),
     ]
     enforce(run_checks(status, checks))
-    return status

@@ -1,21 +1,31 @@
 """Complete lists of what a job found doubtful. The log gets their size and where they are."""
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.sources.csv_files import write_csv
+from barlytics import schemas
+from barlytics.sources.csv_files import scan_fields, write_csv
 
 log = logging.getLogger(__name__)
 
 # The lists, by the name of their CSV folder.
 STATUS = "status"
 NONPOSITIVE_CLOSES = "nonpositive_closes"
+HIGH_NULL_COLUMNS = "high_null_columns"
 THIN_SERIES = "thin_series"
 REJECTED_FILES = "rejected_files"
 MALFORMED_LINES = "malformed_lines"
 
+# The lists that pair a ticker or a column with a number of rows, and what one entry is called.
+_WARNINGS = {
+    NONPOSITIVE_CLOSES: "nonpositive_close",
+    HIGH_NULL_COLUMNS: "high_null_column",
+    THIN_SERIES: "thin_series",
+}
+
 
 def save_findings(offenders: DataFrame, folder: str, name: str) -> int:
     """Have the tasks write all offenders to `<folder>/<name>`, warn if there are any, and count."""
@@ -24,3 +34,17 @@ def save_findings(offenders: DataFrame, folder: str, name: str) -> int:
     if count := written.get["rows"]:
         log.warning("%s: %d, listed in %s/%s", name, count, folder, name)
     return count
+
+
+def read_warnings(spark: SparkSession, folder: str) -> DataFrame:
+    """The warnings in a transform's output, or in the findings of a refresh that succeeded.
+
+    Each has its `finding`, the ticker or column that is its `subject`, and its `n_rows`.
+    """
+    lists = [
+        scan_fields(spark, f"{folder}/{name}")
+        .toDF("subject", "n_rows")
+        .select(F.lit(finding).alias("finding"), "subject", F.col("n_rows").cast(schemas.COUNT))
+        for name, finding in _WARNINGS.items()
+    ]
+    return reduce(DataFrame.unionByName, lists)

@@ -18,12 +18,13 @@ from barlytics.operators.dimensions import build_metadata, conform_fact
 from barlytics.operators.indicators import daily_return, drop_warmup, has_return
 from barlytics.operators.ingest import unknown_columns
 from barlytics.operators.quality import FATAL, Check
+from barlytics.operators.run_reports import load_report
 from barlytics.operators.series import daily_series
 from barlytics.plans.findings import THIN_SERIES, save_findings
 from barlytics.plans.runs import LOAD, Run, audited_run
 from barlytics.sources.csv_files import damaged_lines_are_faults, scan_fields, typed_fields
 from barlytics.sources.versioned import VersionedTable
-from barlytics.sources.warehouse import METADATA, PRICES, Warehouse
+from barlytics.sources.warehouse import LOAD_REPORT, METADATA, PRICES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,8 @@ def run_load(
     `allow_renames` it fails the load instead. Any failure raises and leaves the tables unchanged.
     Without `multiline`, quotes may hold no line break, and a large file is read by many tasks.
 
-    The run's `report` names the dropped columns and counts rows by signal and by zone.
+    The run's `report` names the dropped columns and counts rows by signal and by zone. A load that
+    succeeds adds the same, with every ticker's coverage, to the warehouse's load reports.
     """
     with audited_run(warehouse, run_ts, LOAD) as run, damaged_lines_are_faults():
         from_file = isinstance(features, str)
@@ -52,6 +54,9 @@ def run_load(
             log.warning("The price table has no place for these columns: %s", ", ".join(dropped))
         typed = typed_fields(rows, schemas.PRICES) if from_file else rows
         stage_load(run, typed, universe, allow_renames)
+        prices, metadata = (warehouse.read(run.run_id, table) for table in (PRICES, METADATA))
+        report = load_report(prices, metadata, dropped)
+        warehouse.save_report(LOAD_REPORT, run.run_id, schemas.SUCCESS, report)
     return run
 
 

@@ -5,7 +5,8 @@ cumulative return. So a refresh recomputes the window instead of appending a day
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, time
 from functools import reduce
 
@@ -14,14 +15,15 @@ from pyspark.sql import functions as F
 
 from barlytics import schemas
 from barlytics.errors import DataFault
-from barlytics.operators.ingest import LOOKBACK_DAYS, extract_bars
+from barlytics.operators.ingest import LOOKBACK_DAYS, extract_bars, extraction_status
 from barlytics.operators.quality import unique_bars
+from barlytics.operators.run_reports import refresh_report
 from barlytics.plans.extract import gate_extraction
 from barlytics.plans.load import stage_load
 from barlytics.plans.runs import EXTRACT, LOAD, TRANSFORM, Run, audited_run
 from barlytics.plans.transform import build_features, gate_bars
-from barlytics.session import cached
-from barlytics.sources.warehouse import Warehouse
+from barlytics.session import cached, checkpointed
+from barlytics.sources.warehouse import METADATA, REFRESH_REPORT, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,21 +42,26 @@ def refresh_tables(
 
     The first fatal finding stops the run, is audited with its phase and raised as `DataFault`. To
     recover from a failed or killed run, call this again. Every ticker's extraction status, and all
-    tickers with bad closes or short series, are saved in the run's `findings` folder.
+    tickers with bad closes or short series, are saved in the run's `findings` folder. What became
+    of each tracked ticker is added to the warehouse's refresh reports, also if the run fails,
+    unless it could not even read its input.
     """
     run_ts = run_ts or datetime.combine(as_of, DAILY_RUN_TIME)
     with audited_run(warehouse, run_ts, EXTRACT) as run:
         extracted = extract_bars(quotes, universe, as_of, run_ts, lookback_days)
         # One partitioning by ticker serves the checks and the windows.
         with cached(extracted.repartition("ticker")) as bars:
-            gate_extraction(universe, bars, run.findings)
+            repeats = unique_bars().violations
+            status = checkpointed(extraction_status(universe, bars, duplicate_bars=repeats))
+            with _reported(run, as_of, status):
+                gate_extraction(status, run.findings)
 
-            run.phase = TRANSFORM
-            gate_bars(bars, run.findings, unique_bars())
-            features = build_features(bars, run_ts)
+                run.phase = TRANSFORM
+                gate_bars(bars, run.findings, unique_bars())
+                features = build_features(bars, run_ts)
 
-            run.phase = LOAD
-            stage_load(run, features, universe)
+                run.phase = LOAD
+                stage_load(run, features, universe)
     return run
 
 
@@ -87,3 +94,19 @@ def refresh_days(
         raise ValueError("There is no day to refresh.")
     runs = warehouse.audit_log().select("run_id", "run_timestamp", "status", "rows_loaded")
     return runs.join(reduce(DataFrame.unionByName, states), "run_id").orderBy("run_id")
+
+
+@contextmanager
+def _reported(run: Run, as_of: date, status: DataFrame) -> Iterator[None]:
+    """Save the run's report when the block ends, whether it staged the tables or failed."""
+
+    def save(outcome: str, metadata: DataFrame | None = None) -> None:
+        report = refresh_report(as_of, status, metadata)
+        run.warehouse.save_report(REFRESH_REPORT, run.run_id, outcome, report)
+
+    try:
+        yield
+        save(schemas.SUCCESS, run.warehouse.read(run.run_id, METADATA))
+    except Exception:
+        save(schemas.FAILED)
+        raise

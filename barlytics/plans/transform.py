@@ -56,15 +56,16 @@ def build_features(series: DataFrame, run_ts: datetime) -> DataFrame:
 
 
 def gate_bars(bars: DataFrame, folder: str, *rules: Check) -> tuple[int, DataFrame]:
-    """Raise `DataFault` if the bars are unusable, and list those with bad closes below `folder`.
+    """Raise `DataFault` if the bars are unusable; list bad closes and sparse columns in `folder`.
 
     The bars are read once. Returns their number and their tallies per ticker.
     """
     quality.require_columns(bars, schemas.REQUIRED_BAR_COLUMNS)
     with damaged_lines_are_faults():
         tallies = checkpointed(quality.ticker_tallies(bars, rules))
-    offenders = tallies.where(F.col("bad_rows") > 0).select("ticker", "bad_rows")
+    offenders = tallies.where(F.col("bad_rows") > 0).select("ticker", "bad_rows").dropna()
     save_findings(offenders, folder, findings.NONPOSITIVE_CLOSES)
+    save_findings(quality.high_null_columns(tallies), folder, findings.HIGH_NULL_COLUMNS)
     return quality.enforce(quality.validate_tallies(tallies, rules))["rows"], tallies
 
 
@@ -81,7 +82,8 @@ def run_file_transform(
 ) -> TransformResult:
     """Transform the newest landed file of each name. Rejected files and bad lines are set aside.
 
-    Where files overlap, the newest file wins, and within it the last line.
+    Where files overlap, the newest file wins, and within it the last line. Rows without a ticker or
+    a date count in the findings, but give no features.
     """
     newest = broadcast_if_small(bar_files.newest_file_ids(files))
     with (
@@ -89,7 +91,7 @@ def run_file_transform(
         cached(bar_files.parse_lines(files.join(newest, "file_id", "left_semi"))) as lines,
     ):
         gate_files(lines, folder)
-        bars = bar_files.accepted_bars(lines).dropna(subset=schemas.BAR_KEY)
+        bars = bar_files.accepted_bars(lines)
         return _transform(bars, universe, folder, run_ts, (*bar_files.FILE_VERSION, "line_no"))
 
 

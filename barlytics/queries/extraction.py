@@ -7,6 +7,7 @@ from barlytics import schemas
 from barlytics.operators import ingest
 from barlytics.plans.extract import run_extract
 from barlytics.plans.merge import BarHistory, replace_tickers
+from barlytics.plans.readjust import run_readjust
 from barlytics.plans.transform import set_aside_malformed
 from barlytics.queries.common import AS_OF, RUN_TS, extracted, series, universe
 from barlytics.session import materialized, scratch_folder
@@ -100,5 +101,11 @@ def upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def readjust_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive rescaled for later splits and dividends, up to the newest extract's end."""
+    inputs = Inputs(spark, data_dir)
+    return run_readjust(inputs.bars(), inputs.quotes(), scratch_folder(spark, "readjusted"))
+
+
 def _landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_files.parse_lines(Inputs(spark, data_dir).bar_files())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlytics.functions.dates import wall_clock
 from barlytics.operators import dimensions, indicators, reports
+from barlytics.plans.findings import read_warnings
 from barlytics.plans.merge import FeatureStore
 from barlytics.plans.transform import run_file_transform, run_transform
 from barlytics.queries.common import RUN_TS, facts, returns, series, universe
@@ -32,6 +33,21 @@ def transform_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_file_transform(inputs.bar_files(), inputs.universe(), output, RUN_TS).features
 
 
+def transform_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run both transform jobs and read back their warnings: bad closes, nulls and short series."""
+    inputs = Inputs(spark, data_dir)
+    from_archive, from_files = (scratch_folder(spark, "processed") for _ in range(2))
+    run_transform(inputs.bars_as_stored(), inputs.universe(), from_archive, RUN_TS)
+    run_file_transform(inputs.bar_files(), inputs.universe(), from_files, RUN_TS)
+
+    def warnings(job: str, output: str) -> DataFrame:
+        return read_warnings(spark, output).select(F.lit(job).alias("job"), "*")
+
+    return warnings("transform_bars", from_archive).unionByName(
+        warnings("transform_bar_files", from_files)
+    )
+
+
 def incremental_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features of the early bars, apply the late ones, and list the rows that changed."""
     bars = Inputs(spark, data_dir).bars()

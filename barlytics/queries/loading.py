@@ -1,5 +1,6 @@
 """Loading and refreshing the price and metadata tables, and looking rows up in them."""
 
+from contextlib import suppress
 from datetime import date, timedelta
 from functools import reduce
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics import schemas
+from barlytics.errors import DataFault
 from barlytics.functions.formulas import BUY, OVERBOUGHT
 from barlytics.operators import dimensions, lookups, quality
 from barlytics.plans.drill import run_recovery_drill
@@ -25,7 +27,7 @@ from barlytics.queries.common import (
 from barlytics.session import scratch_folder
 from barlytics.sources.inputs import Inputs
 from barlytics.sources.versioned import VersionedTable
-from barlytics.sources.warehouse import METADATA, PRICES
+from barlytics.sources.warehouse import LOAD_REPORT, METADATA, PRICES, REFRESH_REPORT
 
 # One example of each usual kind of lookup.
 LOOKUPS = {
@@ -38,6 +40,9 @@ LOOKUPS = {
 # The days that `scheduled_refreshes` catches up on.
 REFRESH_DAYS = (date(2024, 9, 25), date(2024, 9, 26), date(2024, 9, 27))
 
+# The days whose runs `refresh_report` shows.
+REPORTED_DAYS = (date(2024, 9, 26), AS_OF)
+
 
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feature CSV, load it again an hour later, and read back the price table."""
@@ -50,6 +55,17 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.published().prices.drop("month")
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feature CSV and read back the load's own report, which is empty if it fails."""
+    inputs = Inputs(spark, data_dir)
+    output = scratch_folder(spark, "processed")
+    feature_csv = run_transform(inputs.bars(), inputs.universe(), output, RUN_TS).path
+    warehouse = new_warehouse(spark, inputs.audit_log())
+    with suppress(DataFault):
+        run_load(warehouse, feature_csv, inputs.universe(), RUN_TS)
+    return warehouse.reports(LOAD_REPORT).drop("run_status")
+
+
 def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-ticker dimension from the archive's fact rows, store it and read it back."""
     table = VersionedTable(spark, scratch_folder(spark, METADATA), schemas.METADATA)
@@ -103,6 +119,16 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.published().prices.drop("month")
 
 
+def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on two days and read back what became of every tracked ticker in each."""
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    for as_of in REPORTED_DAYS:
+        try_refresh(warehouse, inputs.quotes(), inputs.universe(), as_of)
+    key = ("as_of", "ticker")
+    outcome = [name for name in schemas.REFRESH_REPORT.names if name not in key]
+    return warehouse.reports(REFRESH_REPORT).select(*key, "run_status", *outcome)
+
+
 def scheduled_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the morning refresh for three days in order and return the history of those runs."""
     inputs = Inputs(spark, data_dir)

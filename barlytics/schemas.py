@@ -77,6 +77,13 @@ BARS = schema(BAR_IDENTITY, BAR_VALUES, extracted_at=STAMP)
 
 BAR_HISTORY = schema(only(BARS, BAR_KEY), BAR_VALUES, extracted_at=STAMP)
 
+READJUSTED_HISTORY = schema(
+    schema(only(BARS, BAR_KEY), source=TEXT),
+    only(BARS, (*PRICE_COLUMNS, "volume")),
+    price_factor=NUMBER,
+    volume_factor=NUMBER,
+)
+
 INDICATORS = schema(
     daily_return_pct=NUMBER,
     ma_7=NUMBER,
@@ -117,6 +124,19 @@ AUDIT_LOG = schema(
     notes=TEXT,
 )
 
+REFRESH_REPORT = schema(
+    as_of=DATE,
+    ticker=TEXT,
+    extract_status=TEXT,
+    n_bars=COUNT,
+    nonpositive_closes=COUNT,
+    duplicate_bars=COUNT,
+    rows_loaded=COUNT,
+    thin=BOOLEAN,
+)
+
+LOAD_REPORT = schema(section=TEXT, item=TEXT, n_rows=COUNT, first_date=DATE, last_date=DATE)
+
 # The outcomes of a run, as the audit log spells them.
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"

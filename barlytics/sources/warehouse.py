@@ -3,6 +3,7 @@
     <location>/loads/<run_id>/stock_prices      by month; written once, never changed
     <location>/loads/<run_id>/stock_metadata
     <location>/loads/<run_id>/findings          the run's lists of doubtful tickers
+    <location>/reports/<kind>/run_id=<run_id>   what each run reported; outlives its load
     <location>/etl_audit_log                    one row appended per run
     <location>/status                           one record added per change of state
 
@@ -26,6 +27,11 @@ PRICES, METADATA, AUDIT_LOG = "stock_prices", "stock_metadata", "etl_audit_log"
 _SCHEMAS = {PRICES: schemas.PRICES, METADATA: schemas.METADATA, AUDIT_LOG: schemas.AUDIT_LOG}
 _STORED = {**_SCHEMAS, PRICES: schemas.schema(schemas.PRICES, month=schemas.TEXT)}
 
+REFRESH_REPORT, LOAD_REPORT = "refresh", "load"
+
+REPORTS = {REFRESH_REPORT: schemas.REFRESH_REPORT, LOAD_REPORT: schemas.LOAD_REPORT}
+_REPORTED_RUN = schemas.schema(run_id=schemas.COUNT, run_status=schemas.TEXT)
+
 # A ticker has some twenty rows in a month's file. Small pages let its lookup skip most of the rest.
 _PAGE_ROWS = {"parquet.page.row.count.limit": 1024}
 
@@ -54,6 +60,7 @@ class Warehouse:
         self._root = Folder(spark, location)
         self._loads = self._root / "loads"
         self._audit = self._root / AUDIT_LOG
+        self._reports = self._root / "reports"
         self.status = Journal(self._root / "status")
 
     def create_tables(self, history: DataFrame | None = None) -> None:
@@ -111,6 +118,23 @@ class Warehouse:
         """Where a run, whether it succeeds or not, keeps its lists of doubtful tickers."""
         return self._folder(run_id, "findings").path
 
+    def save_report(self, kind: str, run_id: int, status: str, rows: DataFrame) -> None:
+        """Keep a run's report. It shows once the audit log says that the run ended in `status`."""
+        folder = self._reports / f"{kind}/run_id={run_id}/run_status={status}"
+        rows.to(REPORTS[kind]).write.parquet(folder.path)
+
+    def reports(self, kind: str) -> DataFrame:
+        """All runs' reports of one kind, led by `run_id` and `run_status`. A killed run has none.
+
+        A filter on `run_id` opens only that run's files.
+        """
+        folder, schema = self._reports / kind, schemas.schema(_REPORTED_RUN, REPORTS[kind])
+        if not folder.exists():
+            return self.spark.createDataFrame([], schema)
+        saved = self.spark.read.schema(schema).parquet(folder.path)
+        ended = self.audit_log().select("run_id", F.col("status").alias("run_status"))
+        return saved.join(ended, _REPORTED_RUN.names, "left_semi").select(*schema.names)
+
     def append_audit(
         self,
         run_id: int,

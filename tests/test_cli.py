@@ -32,6 +32,13 @@ def test_the_three_phases_through_csv_load_what_the_refresh_loads(spark, run, tm
     status = json.loads(run("status --warehouse {out}/whole"))
     assert (status["status"], status["rows_loaded"]) == ("SUCCESS", whole.prices.count())
     assert "Insufficient Data" in run("describe --warehouse {out}/whole")
+    assert "2024-10-01" in run("run-report refresh --warehouse {out}/whole")
+    assert "extracted_at" in run("run-report load --run-id 1 --warehouse {out}/stepwise")
+    assert "SUCCESS" not in run("run-report refresh --warehouse {out}/stepwise")
+
+
+def test_the_archive_can_be_readjusted(run):
+    assert "archive" in run("readjust --data {data} --output {out}")
 
 
 def test_a_folder_of_uploads_can_be_transformed_loaded_and_reported_on(run, tmp_path):

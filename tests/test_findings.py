@@ -3,6 +3,7 @@
 import pytest
 
 from barlytics.plans.extract import run_extract
+from barlytics.plans.findings import read_warnings
 from barlytics.plans.refresh import refresh_tables
 from barlytics.plans.transform import run_file_transform, run_transform
 from barlytics.sources.csv_files import read_by_ticker
@@ -60,6 +61,33 @@ def test_all_offenders_can_be_read_back(spark, tmp_path, caplog, job):
         assert f"{name}: 30, listed in {tmp_path}" in caplog.text
 
 
+def test_warnings_count_repeated_rows_and_rows_without_a_key(spark, tmp_path):
+    # A made-up file. Its last four lines lack a ticker or a date on purpose.
+    sound = [f" A ,Acme,{day(number)},1,1,1,2,5" for number in range(14)]
+    repeated = [f" A ,Acme,{day(14)},,1,1,0,5", f" A ,Acme,{day(14)},1,1,1,0,5"]
+    keyless = [f",Acme,{day(0)},1,1,1,-1,5"] * 2 + ["B,Acme,never,1,1,1,-1,5"] * 2
+    files = files_of(spark, upload(1, "\n".join([HEADER, *sound, *repeated, *keyless])))
+    result = run_file_transform(files, universe_of(spark), str(tmp_path), RUN_TS)
+    assert (result.rows.read, result.rows.written) == (20, 14)
+    # One null open in twenty rows is exactly five percent, and so no finding.
+    assert rows_of(read_warnings(spark, str(tmp_path))) == [
+        ("high_null_column", "date", 2),
+        ("high_null_column", "dividends", 20),
+        ("high_null_column", "extracted_at", 20),
+        ("high_null_column", "stock_splits", 20),
+        ("high_null_column", "ticker", 2),
+        ("nonpositive_close", " A ", 2),
+        ("nonpositive_close", "B", 2),
+        ("thin_series", " A ", 14),
+    ]
+
+
+def test_sound_bars_give_no_warning(spark, tmp_path):
+    rows = [bar("A", number, 5.0, dividends=0.0, stock_splits=0.0) for number in range(51)]
+    run_transform(bars_of(spark, rows), universe_of(spark), str(tmp_path), RUN_TS)
+    assert read_warnings(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_second_extraction_replaces_all_its_outputs(spark, tmp_path):
     quotes = quotes_of(spark, [quote("A", 0, 1.0), quote("B", 0, 1.0)])
     for tracked in (["A", "B"], ["A", "C"]):

@@ -24,7 +24,9 @@ NEED_ROWS = {
     "extract_bars",
     "transform_bars",
     "transform_bar_files",
+    "transform_findings",
     "load_prices",
+    "load_report",
     "metadata_listing",
     "join_metadata",
     "append_audit",
