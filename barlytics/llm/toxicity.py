@@ -5,7 +5,8 @@ sees a negative label: it contrasts the confirmed documents with the corpus at l
 for the toxic share of that corpus (see `positive_unlabelled`).
 
 Its features are the presence of a word or of a word's first few letters, so one insult counts as
-much in a book as in a line, and inflected forms share their evidence.
+much in a book as in a line, and inflected forms share their evidence. A beginning that two different
+words of a text have is a further feature, which tells a theme from a chance resemblance.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlytics.llm.arrays import RangeHashes, distinct, find, lists, mix, sorted_set
+from barlytics.llm.arrays import RangeHashes, distinct, find, lists, mix, run_starts, sorted_set
 from barlytics.llm.frames import map_texts, text_batches
 from barlytics.llm.positive_unlabelled import Examples, fit_positive_unlabelled, sigmoid
 from barlytics.llm.sampling import draw, sample_texts
@@ -121,14 +122,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 class _Stems:
-    """The hashes of the distinct lower-cased words of some texts, and of their beginnings."""
+    """The hashes of the distinct lower-cased words of some texts, and of their beginnings.
+
+    The complement of a beginning's hash is the feature that several words of one text have it.
+    """
 
     def __init__(self, texts: pa.Array):
         batch = Texts(pc.utf8_lower(texts))
         words, hashes = batch.words(), RangeHashes(batch.points)
         whole = hashes(words.starts, words.ends)
-        examples, self._numbers = distinct(whole)
-        self._rows = words.rows()
+        examples, numbers = distinct(whole)
+        uses = sorted_set(words.rows() << 32 | numbers)
+        self._rows, self._numbers = uses >> 32, uses & 0xFFFFFFFF
         starts, ends = words.starts[examples], words.ends[examples]
         stems = (
             np.where(starts + size <= ends, hashes(starts, np.minimum(starts + size, ends)), 0)
@@ -137,22 +142,27 @@ class _Stems:
         self._keys = np.stack([mix(whole[examples]), *stems]).view(np.int64)
 
     def features(self) -> np.ndarray:
-        """All features that occur, sorted."""
-        return sorted_set(self._keys[self._keys != _NO_FEATURE])
+        """All features that may occur, sorted."""
+        words, stems = self._keys[0], self._keys[1:]
+        stems = sorted_set(stems[stems != _NO_FEATURE])
+        return sorted_set(np.r_[words, stems, ~stems])
 
     def occurrences(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of a text and a place in the sorted `features` that it has, in order."""
-        pairs = sorted_set(np.concatenate(list(self._pairs(features))))
+        once = [self._pairs(keys, features) for keys in self._keys]
+        by_stem = (np.sort(self._pairs(~keys, features)) for keys in self._keys[1:])
+        again = [pairs[~run_starts(pairs)] for pairs in by_stem]
+        pairs = sorted_set(np.concatenate(once + again))
         return pairs >> 32, pairs & 0xFFFFFFFF
 
-    def _pairs(self, features: np.ndarray) -> Iterator[np.ndarray]:
-        for keys in self._keys:
-            found, places = find(keys, features)
-            column = np.full(len(keys), -1)
-            column[found] = places
-            column = column[self._numbers]
-            words = np.flatnonzero(column >= 0)
-            yield self._rows[words] << 32 | column[words]
+    def _pairs(self, keys: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The text and the feature's place, for each of its distinct words whose key is one."""
+        found, places = find(keys, features)
+        column = np.full(len(keys), -1)
+        column[found] = places
+        column = column[self._numbers]
+        words = np.flatnonzero(column >= 0)
+        return self._rows[words] << 32 | column[words]
 
 
 def _score(model: ToxicityModel) -> Column:
@@ -173,7 +183,9 @@ def _promising_features(sample: DataFrame, prior: float, limit: int) -> np.ndarr
             rows, columns = stems.occurrences(features)
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
             both = np.bincount(2 * columns + toxic, minlength=2 * len(features))
-            yield pa.record_batch({"feature": features, "seen": both[1::2], "usual": both[::2]})
+            usual, seen = both[::2], both[1::2]
+            tallies = pa.record_batch({"feature": features, "seen": seen, "usual": usual})
+            yield tallies.filter(seen + usual > 0)
 
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:

@@ -50,6 +50,21 @@ def test_new_texts_are_classified_without_any_negative_label(spark, model):
     assert np.mean([row.predicted == row.doc_id % 2 for row in scored]) > 0.99
 
 
+def test_a_stem_in_two_words_is_told_from_one_in_a_single_word(spark):
+    rng = random.Random(3)
+
+    def texts(count, *repeats):
+        def forms():
+            return "".join(f" {STEM}{invented_words(rng, 1)[0]}" * times for times in repeats)
+
+        return [written(rng, False) + forms() for _ in range(count)]
+
+    unlabelled = documents(spark, texts(100, 1, 1) + texts(400, 1))
+    model = fit_toxicity_model(documents(spark, texts(80, 1, 1)), unlabelled, prior=0.2)
+    scored = by_id(score_toxicity(documents(spark, texts(20, 1, 1) + texts(20, 3)), model))
+    assert [scored[number].predicted for number in range(40)] == [1] * 20 + [0] * 20
+
+
 def test_odd_rows(spark, model):
     book = " ".join(ORDINARY * 600)
     texts = [*AWKWARD_TEXTS, book, book + " ZWONK!", "zwonk", "zwonk"]
