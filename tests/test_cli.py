@@ -2,7 +2,9 @@ import json
 
 import pytest
 
+from barlytics import schemas
 from barlytics.cli import main
+from barlytics.sources.versioned import VersionedTable
 from barlytics.sources.warehouse import Warehouse
 from tests.support import HEADER, day, rows_of
 
@@ -37,8 +39,10 @@ def test_the_three_phases_through_csv_load_what_the_refresh_loads(spark, run, tm
     assert "SUCCESS" not in run("run-report refresh --warehouse {out}/stepwise")
 
 
-def test_the_archive_can_be_readjusted(run):
-    assert "archive" in run("readjust --data {data} --output {out}")
+def test_the_archive_can_be_readjusted(spark, run, tmp_path):
+    assert "price_factor" in run("readjust --data {data} --output {out}")
+    stored = VersionedTable(spark, str(tmp_path), schemas.READJUSTED_HISTORY).read()
+    assert set(rows_of(stored, "source")) == {("archive",), ("vendor",)}
 
 
 def test_a_folder_of_uploads_can_be_transformed_loaded_and_reported_on(run, tmp_path):
