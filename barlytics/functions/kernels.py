@@ -1,19 +1,77 @@
-"""The few numeric steps that column expressions cannot state, run on Arrow batches inside tasks.
+"""The few steps that column expressions cannot state, run on Arrow batches inside tasks.
 
 This module imports nothing else from the package and is sent along with each task, so executors
 need NumPy, pandas and PyArrow but no copy of the library.
 """
 
+import re
 import sys
+import uuid
 from collections.abc import Iterator, Mapping
+from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The punctuation that Spark, too, leaves unescaped in the name of a partition's folder.
+_PLAIN_IN_NAMES = " !$&()+,;<>@`|}"
+
+# A line break ends a CSV record unless it stands between quotes.
+_RECORD = re.compile(rb'(?:[^"\r\n]+|"[^"]*"?)+')
+_BATCH_RECORDS = 10_000
+
+
+def draft_shards(
+    batches: Iterator[pa.RecordBatch], folder: str, header: str
+) -> Iterator[pa.RecordBatch]:
+    """Append each `line` to the headed file of its `shard` and `file_key`, best sorted by these.
+
+    Every attempt writes to hidden folders of its own, and returns each `shard` with its `draft`.
+    """
+    attempt = uuid.uuid4().hex
+    name = f"part-{TaskContext.get().partitionId():05d}-{attempt}.csv"
+    drafts = {}
+    for batch in filter(len, batches):
+        keys = batch.select(["shard", "file_key"])
+        ends = np.union1d(*[pc.run_end_encode(values).run_ends for values in keys.columns])
+        bounds = pa.array([0, *ends], pa.int32())
+        runs = pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.binary()))
+        places = keys.take(bounds[:-1]).to_pydict().values()
+        for shard, key, text in zip(*places, pc.binary_join(runs, b"\n").to_pylist(), strict=True):
+            draft = drafts.setdefault(shard, f"_draft-{shard}-{attempt}")
+            own = Path(folder, draft, f"file_key={quote(key, _PLAIN_IN_NAMES)}")
+            own.mkdir(parents=True, exist_ok=True)
+            with (own / name).open("ab") as file:
+                if not file.tell():
+                    file.write(f"{header}\n".encode())
+                file.write(text + b"\n")
+    if drafts:
+        yield pa.record_batch({"shard": list(drafts), "draft": list(drafts.values())})
+
+
+def shard_records(batches: Iterator[pa.RecordBatch], header: str) -> Iterator[pa.RecordBatch]:
+    """Every CSV record, as an unparsed `line`, in the headed files below each `shard` folder."""
+    shards = (shard for batch in batches for shard in batch["shard"].to_pylist())
+    folders = (own for shard in shards for own in Path(shard).iterdir() if own.is_dir())
+    files = (file for own in folders for file in own.iterdir() if file.name[0] not in "._")
+    lines = []
+    for file in files:
+        records = _RECORD.findall(file.read_bytes())
+        if records and records[0].decode("utf-8-sig").lower() != header:
+            raise ValueError(f"{file} does not start with the header {header}")
+        lines += records[1:]
+        if len(lines) >= _BATCH_RECORDS:
+            yield pa.record_batch({"line": lines})
+            lines = []
+    if lines:
+        yield pa.record_batch({"line": lines})
+
 
 def smooth_columns(
     batches: Iterator[pa.RecordBatch], rates: Mapping[str, float], starts: str

@@ -111,6 +111,35 @@ def test_each_shard_of_ticker_files_comes_from_one_task(spark, tmp_path):
     assert all(file.parts[-3] == f"shard={int(file.name.split('-')[1])}" for file in files)
 
 
+def test_ticker_files_on_a_mount_equal_hadoops_without_its_side_files(spark, awkward, tmp_path):
+    def contents(store):
+        return {file.parts[-3:-1]: file.read_bytes() for file in (tmp_path / store).rglob("*.csv")}
+
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.bars.link./in", tmp_path.as_uri())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        write_by_ticker(awkward, str(tmp_path / "mounted"))
+    write_by_ticker(awkward, "viewfs://bars/in/remote")
+    assert len(contents("mounted")) == 10
+    assert contents("mounted") == contents("remote")
+    assert not list((tmp_path / "mounted").rglob("*.csv.crc"))
+    for store in ("viewfs://bars/in/mounted", str(tmp_path / "remote")):
+        assert rows_of(read_by_ticker(spark, store)) == rows_of(awkward)
+
+
+def test_ticker_files_are_listed_and_opened_only_by_the_tasks_that_read_them(spark, tmp_path):
+    write_by_ticker(bars_of(spark, closes("A", [1.0]) + closes("B", [2.0])), str(tmp_path))
+    write_by_ticker(bars_of(spark, closes("A", [3.0])), str(tmp_path))
+    stored = read_by_ticker(spark, str(tmp_path))
+    assert rows_of(stored, "ticker", "close") == [("A", 3.0), ("B", 2.0)]
+    assert stored.inputFiles() == []
+    # Made-up damage, which only a task that opens these files can meet.
+    for file in tmp_path.glob("edition-2-*/**/*.csv"):
+        file.write_text("not,the,header\n1,2,3\n")
+    unread = read_by_ticker(spark, str(tmp_path))
+    with pytest.raises(PySparkException, match="header"):
+        unread.collect()
+
+
 def test_a_number_is_exactly_a_finite_decimal(spark):
     texts = ["".join(chars) for size in range(6) for chars in product("+-.0e d", repeat=size)]
     texts += ["1e999", "-1E999", "1E308", "0x1p3", "NaN", "Infinity", "1\n", "٣"]
