@@ -1,5 +1,6 @@
 """A recovery drill: proof, on real storage, that a refresh which dies in mid-load does no harm."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, timedelta
 from functools import reduce
@@ -18,10 +19,10 @@ class Killed(BaseException):
 class DyingWarehouse(Warehouse):
     """A warehouse whose writer dies after the prices and before the metadata."""
 
-    def write(self, run_id: int, table: str, rows: DataFrame) -> int:
+    def write(self, run_id: int, table: str, rows: DataFrame, in_place: Sequence[str] = ()) -> int:
         if table == METADATA:
             raise Killed
-        return super().write(run_id, table, rows)
+        return super().write(run_id, table, rows, in_place)
 
 
 def run_recovery_drill(

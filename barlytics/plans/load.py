@@ -1,7 +1,8 @@
 """The load job: replace the price and metadata tables together, or not at all.
 
 A load writes both tables where no reader looks, checks what it wrote, and only then publishes it.
-Checking the written Parquet means that the input is computed, or parsed, just once.
+Checking the written Parquet means that the input is computed, or parsed, just once. Of a large CSV,
+a sample of the dates is read beforehand.
 """
 
 import logging
@@ -23,11 +24,19 @@ from barlytics.operators.series import daily_series
 from barlytics.plans.findings import THIN_SERIES, save_findings
 from barlytics.plans.runs import LOAD, Run, audited_run
 from barlytics.sources.csv_files import damaged_lines_are_faults, scan_fields, typed_fields
+from barlytics.sources.files import Folder, published
 from barlytics.sources.versioned import VersionedTable
-from barlytics.sources.warehouse import LOAD_REPORT, METADATA, PRICES, Warehouse
+from barlytics.sources.warehouse import LOAD_REPORT, METADATA, PRICES, Warehouse, full_months
 
 log = logging.getLogger(__name__)
 
+# A smaller CSV is shuffled whole, and so is one that gives a task more than it can sort in memory.
+LARGE_CSV_BYTES = 64 * 1024 * 1024
+MAX_TASK_BYTES = 256 * 1024 * 1024
+
+# About this many files tell the size of each month. Only the table's layout depends on them.
+SAMPLED_FILES = 16
+
 
 def run_load(
     warehouse: Warehouse,
@@ -53,7 +62,8 @@ def run_load(
         if dropped:
             log.warning("The price table has no place for these columns: %s", ", ".join(dropped))
         typed = typed_fields(rows, schemas.PRICES) if from_file else rows
-        stage_load(run, typed, universe, allow_renames)
+        in_place = _full_months_of_csv(rows, features) if from_file else []
+        stage_load(run, typed, universe, allow_renames, in_place)
         prices, metadata = (warehouse.read(run.run_id, table) for table in (PRICES, METADATA))
         report = load_report(prices, metadata, dropped)
         warehouse.save_report(LOAD_REPORT, run.run_id, schemas.SUCCESS, report)
@@ -61,10 +71,17 @@ def run_load(
 
 
 def stage_load(
-    run: Run, features: DataFrame, universe: DataFrame, allow_renames: bool = True
+    run: Run,
+    features: DataFrame,
+    universe: DataFrame,
+    allow_renames: bool = True,
+    in_place: Sequence[str] = (),
 ) -> None:
-    """Write, check and verify both tables of a run. The end of the run publishes them."""
-    prices, rows = _stage_prices(run, features)
+    """Write, check and verify both tables of a run. The end of the run publishes them.
+
+    The months named `in_place` are written without a shuffle.
+    """
+    prices, rows = _stage_prices(run, features, in_place)
     if not allow_renames:
         quality.enforce(quality.check_single_names(prices))
     tickers = _stage_metadata(run, build_metadata(prices, universe, run.run_ts), rows)
@@ -103,18 +120,34 @@ def reconcile_counts(bars: DataFrame, location: str) -> DataFrame:
     )
 
 
-def _stage_prices(run: Run, features: DataFrame) -> tuple[DataFrame, int]:
+def _full_months_of_csv(fields: DataFrame, path: str) -> list[str]:
+    spark = fields.sparkSession
+    size = Folder(spark, published(spark, path)).size()
+    if size < LARGE_CSV_BYTES:
+        return []
+    tasks = fields.rdd.getNumPartitions()
+    if size > tasks * MAX_TASK_BYTES:
+        return []
+    step = max(1, len(fields.inputFiles()) // SAMPLED_FILES)
+    drawn = F.pmod(F.hash(fields.metadataColumn("_metadata")["file_path"]), F.lit(step)) == 0
+    sample = typed_fields(fields.where(drawn), schemas.PRICES)
+    return full_months(sample, tasks, 1 / step) if "date" in sample.columns else []
+
+
+def _stage_prices(run: Run, features: DataFrame, in_place: Sequence[str]) -> tuple[DataFrame, int]:
     quality.require_columns(features, schemas.REQUIRED_FEATURE_COLUMNS)
-    written = run.warehouse.write(run.run_id, PRICES, conform_fact(features, run.run_ts))
+    written = run.warehouse.write(run.run_id, PRICES, conform_fact(features, run.run_ts), in_place)
     prices = run.warehouse.read(run.run_id, PRICES)
     run.tickers = prices.select("ticker").distinct()
+    repeats = quality.count_repeated_bars(prices)
     checks = [
-        *quality.price_constraints(),
+        *quality.price_constraints(repeats),
         _reads_back(written),
         *quality.label_counts("signal", SIGNALS),
         *quality.label_counts("rsi_zone", RSI_ZONES),
     ]
-    run.report["counts"] = quality.enforce(quality.validate_features(prices, *checks))
+    findings = quality.validate_features(prices, *checks, repeats=repeats)
+    run.report["counts"] = quality.enforce(findings)
     return prices, written
 
 

@@ -48,10 +48,10 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feature CSV, load it again an hour later, and read back the price table."""
     inputs = Inputs(spark, data_dir)
     output = scratch_folder(spark, "processed")
-    feature_csv = run_transform(inputs.bars(), inputs.universe(), output, RUN_TS).path
+    feature_csv = run_transform(inputs.bars(), inputs.universe(), output, RUN_TS, compress=True)
     warehouse = new_warehouse(spark, inputs.audit_log())
     for run_ts in (RUN_TS, RUN_TS + timedelta(hours=1)):
-        run_load(warehouse, feature_csv, inputs.universe(), run_ts)
+        run_load(warehouse, feature_csv.path, inputs.universe(), run_ts)
     return warehouse.published().prices.drop("month")
 
 

@@ -3,6 +3,7 @@
     <location>/loads/<run_id>/stock_prices      by month; written once, never changed
     <location>/loads/<run_id>/stock_metadata
     <location>/loads/<run_id>/findings          the run's lists of doubtful tickers
+    <location>/loads/<run_id>/thin_months       a large load's rows that waited to be gathered
     <location>/reports/<kind>/run_id=<run_id>   what each run reported; outlives its load
     <location>/etl_audit_log                    one row appended per run
     <location>/status                           one record added per change of state
@@ -12,6 +13,7 @@ therefore switches both tables at once, and whatever a failed or killed run wrot
 A warehouse has one writer at a time.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -35,6 +37,11 @@ _REPORTED_RUN = schemas.schema(run_id=schemas.COUNT, run_status=schemas.TEXT)
 # A ticker has some twenty rows in a month's file. Small pages let its lookup skip most of the rest.
 _PAGE_ROWS = {"parquet.page.row.count.limit": 1024}
 
+# A task writes its own file for a month if it has about this many of the month's rows.
+MIN_FILE_ROWS = 2_000
+
+_THIN_MONTHS = "thin_months"
+
 # The load, with two empty tables, that is published until a run succeeds.
 _EMPTY_LOAD = "empty"
 
@@ -94,21 +101,28 @@ class Warehouse:
         audited = self.audit_log().agg(F.max("run_id")).first()[0]
         return max([audited or 0, *self._written_run_ids()]) + 1
 
-    def write(self, run_id: int, table: str, rows: DataFrame) -> int:
+    def write(self, run_id: int, table: str, rows: DataFrame, in_place: Sequence[str] = ()) -> int:
         """Write one table of a run, unpublished, and return the number of rows.
 
         Prices are partitioned by month, which serves lookups by date; a large month is split over
         tasks. Files are sorted by ticker, so that Parquet's statistics serve lookups by ticker.
+
+        The months named `in_place`, see `full_months`, are written by the tasks that hold them.
+        The others are gathered by a shuffle, which keeps them from scattering over tiny files.
         """
-        if table == PRICES:
-            monthly = rows.withColumn("month", month_label("date")).hint("rebalance", "month")
-            ordered, partitions = monthly.sortWithinPartitions("month", *schemas.BAR_KEY), ["month"]
-        else:
-            ordered, partitions = rows.sortWithinPartitions("ticker"), []
-        written = Observation()
-        writer = ordered.observe(written, F.count("*").alias("rows")).write.options(**_PAGE_ROWS)
-        writer.partitionBy(*partitions).parquet(self._folder(run_id, table).path)
-        return written.get["rows"]
+        folder = self._folder(run_id, table)
+        if table != PRICES:
+            return _write_sorted(rows, folder, ["ticker"])
+        if not in_place:
+            return _gather_months(rows, folder)
+        month = month_label("date")
+        place = F.when(month.isin(list(in_place)), month).otherwise(_THIN_MONTHS)
+        written = _write_sorted(rows.withColumn("month", place), folder, schemas.BAR_KEY, ["month"])
+        thin, waiting = folder / f"month={_THIN_MONTHS}", self._folder(run_id, _THIN_MONTHS)
+        if thin.exists():
+            thin.move_to(waiting)
+            _gather_months(self.spark.read.parquet(waiting.path), folder, "append")
+        return written
 
     def read(self, run_id: int | None, table: str) -> DataFrame:
         """One table of a run, published or not."""
@@ -201,3 +215,29 @@ class Warehouse:
             return None
         complete = F.col("run_id").isin(written) & (F.col("status") == schemas.SUCCESS)
         return self.audit_log().where(complete).agg(F.max("run_id")).first()[0]
+
+
+def full_months(rows: DataFrame, tasks: int, share: float = 1.0) -> list[str]:
+    """The months with enough rows for a file from each task, judged by a `share` of the rows."""
+    sizes = rows.groupBy(month_label("date").alias("month")).count().dropna()
+    full = sizes.where(F.col("count") >= MIN_FILE_ROWS * tasks * share)
+    return sorted(row.month for row in full.collect())
+
+
+def _gather_months(prices: DataFrame, folder: Folder, mode: str = "error") -> int:
+    monthly = prices.withColumn("month", month_label("date")).hint("rebalance", "month")
+    return _write_sorted(monthly, folder, schemas.BAR_KEY, ["month"], mode)
+
+
+def _write_sorted(
+    rows: DataFrame,
+    folder: Folder,
+    order: Sequence[str],
+    partitions: Sequence[str] = (),
+    mode: str = "error",
+) -> int:
+    written = Observation()
+    ordered = rows.sortWithinPartitions(*partitions, *order)
+    writer = ordered.observe(written, F.count("*").alias("rows")).write.options(**_PAGE_ROWS)
+    writer.partitionBy(*partitions).parquet(folder.path, mode, compression="zstd")
+    return written.get["rows"]
