@@ -4,6 +4,7 @@ from barlytics import schemas
 from barlytics.operators import quality
 from barlytics.plans import load
 from barlytics.plans.transform import run_transform
+from barlytics.sources.csv_files import write_csv
 from barlytics.sources.warehouse import PRICES, Warehouse
 from tests.support import RUN_TS, bar, bars_of, rows_of, settings, universe_of
 
@@ -36,3 +37,11 @@ def test_days_marked_as_bits_count_exactly_the_repeated_keys(spark):
     bars = bars_of(spark, [*rows, *rows[::3], *rows[::7], *[bar("A", 0, 1.0, date=None)] * 2])
     expected = bars.agg(quality.repeats_of(schemas.BAR_KEY)).first()[0]
     assert quality.count_repeated_bars(bars) == expected == 187 + 80
+
+
+def test_a_large_task_writes_bounded_csv_parts_in_order(spark, tmp_path):
+    write_csv(spark.range(450_000, numPartitions=1), f"{tmp_path}/csv")
+    parts = [part.read_text().split() for part in sorted(tmp_path.glob("csv/*.csv"))]
+    assert [len(part) - 1 for part in parts] == [200_000, 200_000, 50_000]
+    assert {part[0] for part in parts} == {"id"}
+    assert [int(line) for part in parts for line in part[1:]] == list(range(450_000))
