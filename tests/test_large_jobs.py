@@ -4,9 +4,10 @@ from barlytics import schemas
 from barlytics.operators import quality
 from barlytics.plans import load
 from barlytics.plans.transform import run_transform
+from barlytics.sources import csv_files
 from barlytics.sources.csv_files import write_csv
 from barlytics.sources.warehouse import PRICES, Warehouse
-from tests.support import RUN_TS, bar, bars_of, rows_of, settings, universe_of
+from tests.support import RUN_TS, bar, bars_of, closes, column, rows_of, settings, universe_of
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -45,3 +46,12 @@ def test_a_large_task_writes_bounded_csv_parts_in_order(spark, tmp_path):
     assert [len(part) - 1 for part in parts] == [200_000, 200_000, 50_000]
     assert {part[0] for part in parts} == {"id"}
     assert [int(line) for part in parts for line in part[1:]] == list(range(450_000))
+
+
+def test_the_features_of_one_task_are_read_back_from_several_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_PART_ROWS", 20)
+    bars = bars_of(spark, closes("A", [n + 1.0 for n in range(61)], company_name="two\nlines"))
+    features = run_transform(bars, universe_of(spark), str(tmp_path), RUN_TS).features
+    assert len(features.inputFiles()) == 3
+    assert column(features, "close") == [n + 2.0 for n in range(60)]
+    assert set(column(features, "company_name")) == {"two\nlines"}
