@@ -3,6 +3,7 @@
 from barlytics import schemas
 from barlytics.operators import quality
 from barlytics.plans import load
+from barlytics.plans.findings import read_warnings
 from barlytics.plans.transform import run_transform
 from barlytics.sources import csv_files
 from barlytics.sources.csv_files import write_csv
@@ -55,3 +56,12 @@ def test_the_features_of_one_task_are_read_back_from_several_parts(spark, tmp_pa
     assert len(features.inputFiles()) == 3
     assert column(features, "close") == [n + 2.0 for n in range(60)]
     assert set(column(features, "company_name")) == {"two\nlines"}
+
+
+def test_a_series_that_spans_parts_is_counted_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_PART_ROWS", 20)
+    bars = bars_of(spark, closes("LONG", [1.0] * 51) + closes("THIN", [1.0] * 50))
+    features = run_transform(bars, universe_of(spark), str(tmp_path), RUN_TS).features
+    thin = read_warnings(spark, str(tmp_path)).where("finding = 'thin_series'")
+    assert len(features.inputFiles()) >= 5
+    assert rows_of(thin, "subject", "n_rows") == [("THIN", 49)]
