@@ -3,12 +3,25 @@
 from barlytics import schemas
 from barlytics.operators import quality
 from barlytics.plans import load
+from barlytics.plans.extract import run_extract
 from barlytics.plans.findings import read_warnings
 from barlytics.plans.transform import run_transform
 from barlytics.sources import csv_files
-from barlytics.sources.csv_files import write_csv
+from barlytics.sources.csv_files import read_by_ticker, write_csv
 from barlytics.sources.warehouse import PRICES, Warehouse
-from tests.support import RUN_TS, bar, bars_of, closes, column, rows_of, settings, universe_of
+from tests.support import (
+    AS_OF,
+    RUN_TS,
+    bar,
+    bars_of,
+    closes,
+    column,
+    quote,
+    quotes_of,
+    rows_of,
+    settings,
+    universe_of,
+)
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -65,3 +78,12 @@ def test_a_series_that_spans_parts_is_counted_whole(spark, tmp_path, monkeypatch
     thin = read_warnings(spark, str(tmp_path)).where("finding = 'thin_series'")
     assert len(features.inputFiles()) >= 5
     assert rows_of(thin, "subject", "n_rows") == [("THIN", 49)]
+
+
+def test_an_extraction_makes_one_file_per_ticker_and_no_side_files(spark, tmp_path):
+    tickers = [f"T{n}.X" for n in range(100)]
+    quotes = quotes_of(spark, [quote(ticker, n, 1.5) for ticker in tickers for n in range(3)])
+    result = run_extract(quotes, universe_of(spark, *tickers), str(tmp_path), AS_OF, RUN_TS)
+    folders = [file.parent.name for file in tmp_path.glob("*/by_ticker/*/*/*")]
+    assert sorted(folders) == sorted(f"file_key=T{n}_X" for n in range(100))
+    assert rows_of(read_by_ticker(spark, str(tmp_path))) == rows_of(result.bars)
