@@ -22,8 +22,8 @@ from barlytics.plans.extract import gate_extraction
 from barlytics.plans.load import stage_load
 from barlytics.plans.runs import EXTRACT, LOAD, TRANSFORM, Run, audited_run
 from barlytics.plans.transform import build_features, gate_bars
-from barlytics.session import cached, checkpointed
-from barlytics.sources.warehouse import METADATA, REFRESH_REPORT, Warehouse
+from barlytics.session import cached, checkpointed, shuffle_partitions
+from barlytics.sources.warehouse import METADATA, REFRESH_REPORT, Warehouse, full_months
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,8 @@ def refresh_tables(
                 features = build_features(bars, run_ts)
 
                 run.phase = LOAD
-                stage_load(run, features, universe)
+                in_place = full_months(bars, shuffle_partitions(warehouse.spark))
+                stage_load(run, features, universe, in_place=in_place)
     return run
 
 

@@ -5,6 +5,7 @@ from barlytics.operators import quality
 from barlytics.plans import load
 from barlytics.plans.extract import run_extract
 from barlytics.plans.findings import read_warnings
+from barlytics.plans.refresh import refresh_tables
 from barlytics.plans.transform import run_transform
 from barlytics.sources import csv_files
 from barlytics.sources.csv_files import read_by_ticker, write_csv
@@ -87,3 +88,16 @@ def test_an_extraction_makes_one_file_per_ticker_and_no_side_files(spark, tmp_pa
     folders = [file.parent.name for file in tmp_path.glob("*/by_ticker/*/*/*")]
     assert sorted(folders) == sorted(f"file_key=T{n}_X" for n in range(100))
     assert rows_of(read_by_ticker(spark, str(tmp_path))) == rows_of(result.bars)
+
+
+def test_a_large_refresh_writes_its_full_months_without_a_shuffle(spark, tmp_path):
+    tickers = [f"T{n}" for n in range(600)]
+    quotes = quotes_of(spark, [quote(ticker, n, 1.0) for ticker in tickers for n in range(32)])
+    warehouse = Warehouse(spark, str(tmp_path))
+    with settings(spark, UNMERGED_TASKS):
+        run = refresh_tables(warehouse, quotes, universe_of(spark, *tickers), AS_OF)
+    files = files_per_month(tmp_path)
+    assert files.pop("2024-01") > 1 and files == {"2024-02": 1}
+    months = warehouse.published().prices.groupBy("month").count()
+    assert rows_of(months) == [("2024-01", 600 * 30), ("2024-02", 600)]
+    assert run.rows_loaded == 600 * 31
