@@ -1,7 +1,9 @@
 """What keeps the jobs' files, tasks and shuffles small as the tables grow."""
 
+import csv
+
 from barlytics import schemas
-from barlytics.operators import quality
+from barlytics.operators import quality, scaling
 from barlytics.plans import load
 from barlytics.plans.extract import run_extract
 from barlytics.plans.findings import read_warnings
@@ -17,6 +19,7 @@ from tests.support import (
     bars_of,
     closes,
     column,
+    day,
     quote,
     quotes_of,
     rows_of,
@@ -32,6 +35,12 @@ def files_per_month(location):
     return {month.name.removeprefix("month="): len(list(month.glob("part-*"))) for month in months}
 
 
+def keys_per_part(location, name):
+    parts = sorted(location.glob(f"*/{name}/*.csv"))
+    lines = [csv.DictReader(part.read_text().splitlines()) for part in parts]
+    return [[(line["ticker"], line["date"]) for line in part] for part in lines]
+
+
 def test_a_large_load_gathers_only_its_thin_months(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(load, "LARGE_CSV_BYTES", 0)
     days = [-400, -399, *range(31)]
@@ -101,3 +110,15 @@ def test_a_large_refresh_writes_its_full_months_without_a_shuffle(spark, tmp_pat
     months = warehouse.published().prices.groupBy("month").count()
     assert rows_of(months) == [("2024-01", 600 * 30), ("2024-02", 600)]
     assert run.rows_loaded == 600 * 31
+
+
+def test_a_larger_archive_gets_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scaling, "ROWS_PER_RANGE", 50, raising=False)
+    tickers = [f"T{n:03d}" for n in range(100)]
+    bars = bars_of(spark, [bar(ticker, n, 1.0) for n in range(5) for ticker in reversed(tickers)])
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        result = run_transform(bars, universe_of(spark), str(tmp_path), RUN_TS)
+    parts = keys_per_part(tmp_path, "features")
+    assert max(map(len, parts)) <= 50
+    assert sum(parts, []) == [(ticker, str(day(n))) for ticker in tickers for n in range(1, 5)]
+    assert (result.rows.written, result.rows.dropped, result.rows.superseded) == (400, 100, 0)
