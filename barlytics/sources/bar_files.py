@@ -5,6 +5,7 @@ alone, in one scan of the files' contents. The bars, the malformed lines and eac
 follow from its result, so a job that needs all three parses once.
 """
 
+import math
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ FILE_VERSION = ("landed_at", "file_id")
 # A combined file can hold a large share of all lines, so files are parsed in pieces.
 LINES_PER_PIECE = 2_000
 
+# About 300,000 lines of bars.
+TEXT_BYTES_PER_TASK = 32 * 1024 * 1024
+
 # The kinds of line.
 HEADER, DATA, EMPTY = "header", "data", "empty"
 UNCLOSED_QUOTE, WRONG_WIDTH = "unclosed quote", "wrong field count"
@@ -47,14 +51,21 @@ def newest_file_ids(files: DataFrame) -> DataFrame:
     return files.groupBy("file_name").agg(newest).select("file_id")
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
+def parsing_tasks(files: DataFrame) -> int:
+    """The number of tasks that gives each a bounded share of the text. This scans the contents."""
+    size = files.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    return max(shuffle_partitions(files.sparkSession), math.ceil(size / TEXT_BYTES_PER_TASK))
+
+
+def parse_lines(files: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per line, with its file, `line_no` and `kind`. Even an empty file has a header.
 
-    A data line carries its typed bar, and a malformed one its text as `line`.
+    A data line carries its typed bar, and a malformed one its text as `line`. The lines are dealt
+    over so many `tasks`, by default one per shuffle partition.
     """
     about_file = [*_FILE, *_layout()]
     # The outer form spares a test for empty files, for which Spark would split each file twice.
-    lines = _pieces(files).select(
+    lines = _pieces(files, tasks or shuffle_partitions(files.sparkSession)).select(
         *about_file, "lines_before", F.posexplode_outer("lines").alias("index", "line")
     )
     # A one-row generator keeps later filters from being pushed down and splitting the line again.
@@ -105,7 +116,7 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     return counts.withColumns({"accepted": reason.isNull(), "reason": reason})
 
 
-def _pieces(files: DataFrame) -> DataFrame:
+def _pieces(files: DataFrame, tasks: int) -> DataFrame:
     """Runs of lines, dealt evenly over the tasks: one for most files, and many for a large one."""
     lines = F.split(F.replace(_content(), F.lit("\r\n"), F.lit("\n")), "\n")
     described = files.withColumn("header", _header()).withColumns({**_layout(), "text": lines})
@@ -114,7 +125,7 @@ def _pieces(files: DataFrame) -> DataFrame:
         lambda before: F.struct(before, F.slice("text", before + 1, LINES_PER_PIECE)),
     )
     cut = described.select(*_FILE, *_layout(), F.inline(pieces).alias("lines_before", "lines"))
-    return cut.repartition(shuffle_partitions(files.sparkSession), "file_id", "lines_before")
+    return cut.repartition(tasks, "file_id", "lines_before")
 
 
 def _content() -> Column:

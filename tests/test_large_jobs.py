@@ -8,23 +8,27 @@ from barlytics.plans import load
 from barlytics.plans.extract import run_extract
 from barlytics.plans.findings import read_warnings
 from barlytics.plans.refresh import refresh_tables
-from barlytics.plans.transform import run_transform
-from barlytics.sources import csv_files
+from barlytics.plans.transform import run_file_transform, run_transform
+from barlytics.sources import bar_files, csv_files
 from barlytics.sources.csv_files import read_by_ticker, write_csv
 from barlytics.sources.warehouse import PRICES, Warehouse
 from tests.support import (
     AS_OF,
+    HEADER,
     RUN_TS,
     bar,
     bars_of,
     closes,
     column,
     day,
+    files_of,
     quote,
     quotes_of,
     rows_of,
+    saved_list,
     settings,
     universe_of,
+    upload,
 )
 
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -122,3 +126,17 @@ def test_a_larger_archive_gets_more_tasks_and_not_larger_ones(spark, tmp_path, m
     assert max(map(len, parts)) <= 50
     assert sum(parts, []) == [(ticker, str(day(n))) for ticker in tickers for n in range(1, 5)]
     assert (result.rows.written, result.rows.dropped, result.rows.superseded) == (400, 100, 0)
+
+
+def test_more_landed_text_is_parsed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bar_files, "TEXT_BYTES_PER_TASK", 1_000, raising=False)
+    # Made-up files, each with a broken line that is saved by the task that parsed it.
+    text = HEADER + "\n{0},Co,2024-01-01,1,1,1,1,1\n{0},Co,2024-01-02,1,1,1,1,1\nbroken"
+    tickers = [f"T{n:02d}" for n in range(90)]
+    uploads = [upload(n, text.format(ticker), f"{ticker}.csv") for n, ticker in enumerate(tickers)]
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        run_file_transform(files_of(spark, *uploads), universe_of(spark), str(tmp_path), RUN_TS)
+    malformed = saved_list(spark, tmp_path, "malformed_lines")
+    assert len(malformed.inputFiles()) >= 10 and malformed.count() == 90
+    thin = read_warnings(spark, str(tmp_path)).where("finding = 'thin_series'")
+    assert rows_of(thin, "subject", "n_rows") == [(ticker, 1) for ticker in tickers]
