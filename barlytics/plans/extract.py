@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlytics import schemas
-from barlytics.operators.ingest import LOOKBACK_DAYS, extract_bars, extraction_status
+from barlytics.operators.ingest import LOOKBACK_DAYS, extract_bars, extraction_status, stamp
 from barlytics.operators.quality import FATAL, WARNING, Check, enforce, run_checks
 from barlytics.plans.findings import STATUS
 from barlytics.session import cached, checkpointed
-from barlytics.sources.csv_files import BY_TICKER, scan_csv, write_csv, write_ticker_files
+from barlytics.sources.csv_files import (
+    BY_TICKER,
+    in_sorted_shards,
+    scan_csv,
+    write_csv,
+    write_shards,
+)
 from barlytics.sources.files import Editions
 
 log = logging.getLogger(__name__)
@@ -43,11 +49,14 @@ def run_extract(
     """
     spark = quotes.sparkSession
     extracted = extract_bars(quotes, universe, as_of, run_ts, lookback_days)
-    with Editions(spark, output).publishing() as folder, cached(extracted) as bars:
+    shards = in_sorted_shards(extracted.drop("extracted_at"), universe)
+    with Editions(spark, output).publishing() as folder, cached(shards):
+        # Set after the cache, the run's time is a constant, which is turned into text only once.
+        bars = stamp(shards, "extracted_at", run_ts)
         status = checkpointed(extraction_status(universe, bars))
         gate_extraction(status, folder)
-        write_ticker_files(bars, f"{folder}/{BY_TICKER}")
-        write_csv(bars.orderBy(*schemas.BAR_KEY), f"{folder}/{COMBINED}")
+        write_shards(bars, f"{folder}/{BY_TICKER}")
+        write_csv(bars.select(*schemas.BARS.names), f"{folder}/{COMBINED}")
     return ExtractResult(scan_csv(spark, f"{folder}/{COMBINED}", schemas.BARS), status)
 
 

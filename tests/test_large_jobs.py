@@ -140,3 +140,15 @@ def test_more_landed_text_is_parsed_by_more_tasks(spark, tmp_path, monkeypatch):
     assert len(malformed.inputFiles()) >= 10 and malformed.count() == 90
     thin = read_warnings(spark, str(tmp_path)).where("finding = 'thin_series'")
     assert rows_of(thin, "subject", "n_rows") == [(ticker, 1) for ticker in tickers]
+
+
+def test_one_sorted_layout_serves_both_outputs_of_an_extraction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "TICKERS_PER_SHARD", 2, raising=False)
+    tickers = [f"T{n:03d}" for n in range(120)]
+    quotes = quotes_of(spark, [quote(ticker, n, 1.5) for n in (2, 0, 1, 0) for ticker in tickers])
+    run_extract(quotes, universe_of(spark, *reversed(tickers)), str(tmp_path), AS_OF, RUN_TS)
+    parts = keys_per_part(tmp_path, "combined")
+    assert sum(parts, []) == [(ticker, str(day(n))) for ticker in tickers for n in range(3)]
+    assert max(map(len, parts)) <= 2 * 3
+    for shard, part in enumerate(parts):
+        assert sum(keys_per_part(tmp_path, f"by_ticker/shard={shard}/*"), []) == part
